@@ -1,0 +1,14 @@
+"""Fixed-size vocabularies, which bound a model's size whatever the size of the data."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hustings.operators.prepare import having_values
+
+
+def most_common(df: DataFrame, term: Column, size: int) -> list[str]:
+    """The ``size`` most frequent non-null values of ``term``; ties go by name, so reruns agree."""
+    counts = having_values(df.select(term.alias("term")), "term").groupBy("term").count()
+    return [row.term for row in counts.orderBy(F.desc("count"), "term").limit(size).collect()]

@@ -1,0 +1,114 @@
+"""A Parquet table in which rows are replaced by key, one atomic version at a time.
+
+Plain Parquet cannot be changed in place, and rewriting a large table for a few corrections is too
+dear. So each change is a new numbered folder:
+
+    <path>/0000000000/all     every row of the table
+    <path>/0000000001/rows    the new rows of some keys ...
+    <path>/0000000001/keys    ... and those keys, whose earlier rows no longer count
+
+A version exists once its ``all`` or ``keys`` table is complete, so a stopped write is invisible.
+After a run of partial versions a whole one is written, which keeps reads short. Versions older
+than the latest whole one are only history, and can be left to the storage's retention rules.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hustings.sources import folders
+from hustings.sources.tables import is_written, write_table
+
+
+class VersionedTable:
+    """A table with one writer, in which a ``key`` may have any number of rows."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], max_partial_versions: int = 16
+    ):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self.max_partial_versions = max_partial_versions
+        self._schema: StructType | None = None
+
+    def latest_version(self) -> int | None:
+        """The number of the newest complete version, or None before the first."""
+        return max(self._live_versions(), default=None)
+
+    def exists(self) -> bool:
+        """Whether any version is complete."""
+        return self.latest_version() is not None
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood at version ``as_of``."""
+        versions = self._live_versions(as_of)
+        if not versions:
+            raise FileNotFoundError(f"no complete version in {self.path}")
+        whole, *partial = versions
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(f"{self._folder(whole)}/all").schema
+        rows = self._read_part("all", [whole])
+        if not partial:
+            return rows.drop("_version")
+        rows = rows.unionByName(self._read_part("rows", partial))
+        keys = self._read_part("keys", partial)
+        replaced = [rows[name] == keys[name] for name in self.key]
+        replaced.append(rows["_version"] < keys["_version"])
+        return rows.join(keys, replaced, "left_anti").drop("_version")
+
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, version: int | None = None
+    ) -> None:
+        """Make ``rows`` the only rows of ``keys``; a listed key without rows is removed.
+
+        ``keys`` defaults to the keys of ``rows``. A stream passes its batch number as ``version``.
+        """
+        versions = self._live_versions()
+        following = max(versions, default=-1) + 1
+        if version is not None and version < following:
+            raise ValueError(f"{self.path} is already past version {version}")
+        folder = self._folder(following if version is None else version)
+        if not versions:
+            self._schema = write_table(rows, folder, "all").schema
+            return
+        rows = write_table(rows, folder, "rows")
+        keys = (rows if keys is None else keys).select(*self.key).distinct()
+        if len(versions) <= self.max_partial_versions:
+            write_table(keys, folder, "keys")
+            return
+        kept = self.read().join(folders.materialize(keys), self.key, "left_anti")
+        write_table(rows.unionByName(kept), folder, "all")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:010d}"
+
+    def _live_versions(self, as_of: int | None = None) -> list[int]:
+        """The latest whole version, followed by the partial ones after it."""
+        names = folders.children(self.spark, self.path)
+        live = []
+        for version in sorted((int(name) for name in names if name.isdigit()), reverse=True):
+            if as_of is not None and version > as_of:
+                continue
+            if is_written(self.spark, self._folder(version), "all"):
+                return [version, *reversed(live)]
+            if is_written(self.spark, self._folder(version), "keys"):
+                live.append(version)
+        return []
+
+    def _read_part(self, part: str, versions: Sequence[int]) -> DataFrame:
+        schema = self._schema
+        if part == "keys":
+            schema = StructType([schema[name] for name in self.key])
+        frames = (
+            self.spark.read.schema(schema)
+            .parquet(f"{self._folder(version)}/{part}")
+            .withColumn("_version", F.lit(version))
+            for version in versions
+        )
+        return reduce(lambda earlier, later: earlier.unionByName(later), frames)
