@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column name wherever a column is expected."""
-    return F.col(value) if isinstance(value, str) else value
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def clamp(value: Column | str, low: Column | float, high: Column | float) -> Column:

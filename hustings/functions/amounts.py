@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hustings.functions import as_column
+from hustings.functions import quoted
 
 
-def midpoint(low: Column | str = "amount_low", high: Column | str = "amount_high") -> Column:
+def midpoint(low: str = "amount_low", high: str = "amount_high") -> Column:
     """The middle of a range, or its only bound; null without any."""
-    low, high = as_column(low), as_column(high)
-    return F.coalesce(low / 2 + high / 2, low, high)
+    low, high = quoted(low), quoted(high)
+    return F.expr(f"coalesce({low} / 2 + {high} / 2, {low}, {high})")

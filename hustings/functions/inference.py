@@ -5,26 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hustings.functions import quoted
 from hustings.functions.parsing import parse_boolean, parse_decimal, parse_integer
 
-# Tried in this order. Dates are left as text.
-_CANDIDATES = {"bigint": parse_integer, "double": parse_decimal, "boolean": parse_boolean}
+# The parser of each type, in the order in which they are tried. Dates are left as text.
+INFERABLE = {"bigint": parse_integer, "double": parse_decimal, "boolean": parse_boolean}
 
 
-def stated(text: Column) -> Column:
-    """The text, unless it is the "NaN" that spreadsheet tools write for a missing value."""
-    return F.when(text != "NaN", text)
+def stated(name: str) -> Column:
+    """A column's text, unless it is the "NaN" that data tools write for a missing value."""
+    return F.nullif(quoted(name), F.lit("NaN"))
 
 
-def inferred_type(text: Column) -> Column:
+def inferred_type(name: str) -> Column:
     """Aggregate: the name of the first type that fits every non-null value, else "string"."""
-    n_values = F.count(text)
+    n_values = F.count(quoted(name))
     choice = F.when(n_values == 0, "string")
-    for name, parse in _CANDIDATES.items():
-        choice = choice.when(F.count(parse(text)) == n_values, name)
+    for type_name, parse in INFERABLE.items():
+        choice = choice.when(F.count(parse(name)) == n_values, type_name)
     return choice.otherwise("string")
-
-
-def parse_inferred(text: Column, type_name: str) -> Column:
-    """Read text as the type that ``inferred_type`` named."""
-    return _CANDIDATES[type_name](text) if type_name in _CANDIDATES else text

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hustings.functions import as_column
-
 DAY_PATTERN = "dd/MM/yyyy"
 
 
@@ -15,15 +13,13 @@ def date_label(day: Column | str, pattern: str = DAY_PATTERN) -> Column:
     return F.date_format(day, pattern)
 
 
-def value_label(
-    value: Column | str, decimals: int | None = 1, unit: Column | str | None = None
-) -> Column:
-    """A number as text, followed by its unit; null for a null number.
+def value_label(name: str, decimals: int | None = 1, unit: Column | str | None = None) -> Column:
+    """A column's number as text, followed by its unit; null for a null number.
 
     The exact binary value is rounded half to even and has no thousands separators. With
     ``decimals=None`` it is not rounded. ``unit`` is literal text or a column.
     """
-    value = as_column(value)
+    value = F.col(name)
     if decimals is None:
         number = value.cast("string")
     else:

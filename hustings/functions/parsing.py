@@ -1,14 +1,15 @@
-"""Lenient reading of hand-typed text: what is not a valid value becomes null, never an error."""
+"""Lenient reading of hand-typed text: what is not a valid value becomes null, never an error.
 
-from __future__ import annotations
+Each function takes the name of a column.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hustings.functions import as_column
+from hustings.functions import quoted
 
 # Spark's own casts also accept "NaN", "12d", "0x1p3" and "2024-1", so the form is checked first.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -16,50 +17,56 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
-_LARGEST_EXACT_DOUBLE = 2.0**53
+# Nearly all numbers are this plain, which is quicker to check and cannot overflow.
+_PLAIN_DECIMAL = r"\A[0-9.]{1,99}+\z"
+
+
+def finite(name: str) -> Column:
+    """A numeric column as a double, or null where it is NaN or infinite."""
+    number = f"double({quoted(name)})"
+    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
 
 
-def finite(number: Column | str) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+def _cast_matching(name: str, pattern: str, type_name: str) -> Column:
+    text = quoted(name)
+    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {type_name}) END")
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(name: str) -> Column:
     """A finite double from decimal text, which may have a sign, an exponent and padding."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    text = quoted(name)
+    number = f"try_cast({text} AS DOUBLE)"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN {number}
+                 WHEN {text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf') THEN {number}
+            END"""
+    )
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(name: str) -> Column:
     """A 64-bit integer from optionally signed and padded digits."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    return _cast_matching(name, _INTEGER, "BIGINT")
 
 
-def parse_truncated(text: Column | str) -> Column:
+def parse_truncated(name: str) -> Column:
     """A decimal number cut toward zero, so that "740.0" gives 740; null beyond 64 bits."""
-    text = as_column(text)
-    number = parse_decimal(text)
-    return F.when(F.abs(number) < _LARGEST_EXACT_DOUBLE, number.try_cast("long")).when(
-        F.abs(number) <= 2.0**63, text.try_cast("decimal(38, 18)").try_cast("long")
-    )
+    number = parse_decimal(name)
+    exact = F.expr(f"try_cast(try_cast({quoted(name)} AS DECIMAL(38, 18)) AS BIGINT)")
+    fits_double, fits_long = F.abs(number) < 2.0**53, F.abs(number) <= 2.0**63
+    return F.when(fits_double, number.try_cast("long")).when(fits_long, exact)
 
 
-def parse_day(text: Column | str) -> Column:
+def parse_day(name: str) -> Column:
     """A real calendar day written yyyy-MM-dd."""
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return _cast_matching(name, _ISO_DAY, "DATE")
 
 
-def parse_boolean(text: Column | str) -> Column:
+def parse_boolean(name: str) -> Column:
     """The word true or false, in any case."""
-    text = as_column(text)
-    return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))
+    return _cast_matching(name, _BOOLEAN, "BOOLEAN")
 
 
 _PARSERS = {
-    T.StringType(): as_column,
     T.DoubleType(): parse_decimal,
     T.LongType(): parse_truncated,
     T.DateType(): parse_day,
@@ -67,7 +74,15 @@ _PARSERS = {
 }
 
 
-def parse_as(text: Column | str, data_type: T.DataType) -> Column:
-    """Read text as ``data_type``; types without a rule of their own use Spark's lenient cast."""
-    parser = _PARSERS.get(data_type)
-    return parser(text) if parser else as_column(text).try_cast(data_type)
+def parse_fields(schema: T.StructType) -> dict[str, Column]:
+    """For ``withColumns``: read text columns as the fields of ``schema`` that are not text.
+
+    Types without a rule of their own use Spark's lenient cast.
+    """
+    return {
+        field.name: _PARSERS[field.dataType](field.name)
+        if field.dataType in _PARSERS
+        else F.col(quoted(field.name)).try_cast(field.dataType)
+        for field in schema
+        if field.dataType != T.StringType()
+    }

@@ -1,4 +1,4 @@
-"""Sample weights and the weighted mean, in one step or as sums that can be merged later.
+"""The weighted mean, in one step or as sums that can be merged later.
 
 A poll average is unknown as soon as one of its scores is: leaving that score out would quietly
 change which polls the figure stands for. Jobs that want to skip such readings filter them first.
@@ -9,51 +9,41 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from hustings.functions import as_column
+from hustings.functions import quoted
 
-# A poll without a usable sample size counts as 1000 respondents; none counts as fewer than one.
-DEFAULT_SAMPLE_SIZE = 1000
-MIN_SAMPLE_SIZE = 1
-
-# The mergeable form of a weighted mean.
-SUMS = ("weighted_sum", "total_weight", "n_unscored", "n_rows")
+# The mergeable form of a weighted mean, from rows with a score and a weight.
+SUMS = {
+    "weighted_sum": "sum(score * weight)",
+    "total_weight": "sum(weight)",
+    "n_unscored": "count_if(score IS NULL)",
+    "n_rows": "count(*)",
+}
 
 _SETTLED_DECIMALS = 9
 
 
-def sample_weight(
-    sample_size: Column | str, default: float = DEFAULT_SAMPLE_SIZE, floor: float = MIN_SAMPLE_SIZE
-) -> Column:
-    """The square root of the sample size, filled in before it is clamped."""
-    return F.sqrt(F.greatest(F.coalesce(as_column(sample_size), F.lit(default)), F.lit(floor)))
-
-
-def weighted_mean(value: Column | str = "score", weight: Column | str = "weight") -> Column:
-    """Aggregate: the weighted mean of a group, null if any of its values is null."""
-    value, weight = as_column(value), as_column(weight)
-    return F.when(F.count(value) == F.count("*"), F.sum(value * weight) / F.sum(weight))
+def weighted_mean(value: str = "score", weight: str = "weight") -> Column:
+    """Aggregate: the weighted mean of the rows that have a weight; null if one lacks its value."""
+    value, weight = quoted(value), quoted(weight)
+    mean = f"sum({value} * {weight}) / sum({weight})"
+    return F.expr(f"CASE WHEN count({value}) = count({weight}) THEN {mean} END")
 
 
 def weighted_sums() -> list[Column]:
-    """Aggregates: the ``SUMS`` of a group of rows with ``score`` and ``weight``."""
-    return [
-        F.sum(F.col("score") * F.col("weight")).alias("weighted_sum"),
-        F.sum("weight").alias("total_weight"),
-        (F.count("*") - F.count("score")).alias("n_unscored"),
-        F.count("*").alias("n_rows"),
-    ]
+    """Aggregates: the ``SUMS`` of a group."""
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in SUMS.items()]
 
 
 def merged_sums(window: WindowSpec | None = None) -> list[Column]:
     """Aggregates, or window totals, that merge rows which already hold ``SUMS``."""
     if window is None:
-        return [F.sum(name).alias(name) for name in SUMS]
+        return [F.expr(f"sum({name}) AS {name}") for name in SUMS]
     return [F.sum(name).over(window).alias(name) for name in SUMS]
 
 
 def mean_of_sums() -> Column:
     """The weighted mean of a row that holds ``SUMS``."""
-    return F.when(F.col("n_unscored") == 0, F.try_divide("weighted_sum", "total_weight"))
+    return F.expr("CASE WHEN n_unscored = 0 THEN try_divide(weighted_sum, total_weight) END")
 
 
 def settled(value: Column | str) -> Column:

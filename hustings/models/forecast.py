@@ -8,66 +8,89 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions import clamp
-from hustings.keys import CONTEST, SERIES
-from hustings.models.smoothing import daily_scores
+from hustings.functions.weights import weighted_mean
+from hustings.keys import CANDIDATE, CONTEST, SERIES
 from hustings.operators.prepare import having_values
 from hustings.sources.folders import materialize
 
 _RECENT_DAYS = 8
-_FEATURES = ("to_last", "to_recent", "to_overall")
+_FEATURES = ("to_last_score", "to_recent", "to_overall", "drift", "house")
 
 # A larger move, in points, is more likely a typing slip than news.
 _LARGEST_MOVE = 8.0
 
+# A mean of earlier moves counts in this many days without any, so that one day cannot sway it.
+_QUIET_DAYS = 3
 
-def _examples(readings: DataFrame) -> DataFrame:
-    """Each polled day after a series' first, described by earlier days only.
 
-    The ``anchor`` is the middle of three views of the past: the last score, the mean of recent
-    days and the mean of all days. The features say where each view lies from the anchor.
+def _polled_days(readings: DataFrame) -> DataFrame:
+    """Each series' polled days, with one of the day's institutes and the contest's last day."""
+    days = (
+        having_values(readings, "field_end", "score")
+        .groupBy(*SERIES, "field_end")
+        .agg(
+            weighted_mean().alias("actual"),
+            F.sum("weight").alias("weight"),
+            F.max(F.xxhash64("source")).alias("institute"),
+        )
+    )
+    return days.withColumn("target_date", F.max("field_end").over(Window.partitionBy(*CONTEST)))
+
+
+def _anchored(days: DataFrame) -> DataFrame:
+    """The days after a series' first, with an ``anchor`` and where the past lies from it.
+
+    The anchor is the middle of three views of the past: the last score, the mean of recent days
+    and the mean of all days.
     """
     history = Window.partitionBy(*SERIES).orderBy("field_end")
 
     def mean_since(first_row: int) -> Column:
         earlier = history.rowsBetween(first_row, -1)
-        weighted = clamp("score", 0, 100) * F.col("weight")
+        weighted = clamp("actual", 0, 100) * F.col("weight")
         return F.sum(weighted).over(earlier) / F.sum("weight").over(earlier)
 
     views = {
-        "last_score": F.lag("score").over(history),
+        "last_score": F.lag("actual").over(history),
         "recent": mean_since(-_RECENT_DAYS),
         "overall": mean_since(Window.unboundedPreceding),
     }
-    days = (
-        daily_scores(readings)
-        .repartition(*CONTEST)
-        .withColumns(views)
-        .withColumn("target_date", F.max("field_end").over(Window.partitionBy(*CONTEST)))
-    )
-    last, recent, overall = map(F.col, views)
+    last, recent, overall = views
     anchor = clamp(overall, F.least(last, recent), F.greatest(last, recent))
-    return having_values(days, "last_score").select(
-        *SERIES,
-        "target_date",
-        (F.col("field_end") == F.col("target_date")).alias("held_out"),
-        F.col("score").alias("actual"),
-        "last_score",
-        anchor.alias("anchor"),
-        *(
-            clamp(F.col(view) - anchor, -_LARGEST_MOVE, _LARGEST_MOVE).alias(feature)
-            for view, feature in zip(views, _FEATURES)
-        ),
+    offsets = {
+        f"to_{view}": clamp(F.col(view) - anchor, -_LARGEST_MOVE, _LARGEST_MOVE) for view in views
+    }
+    return having_values(days.withColumns(views), last).withColumns({"anchor": anchor, **offsets})
+
+
+def _examples(readings: DataFrame) -> DataFrame:
+    """Each day's ``move`` from its anchor, and features that use the scores of earlier days only.
+
+    ``drift`` is the candidate's usual move in any line-up, and ``house`` its usual move in the
+    polls of the day's institute.
+    """
+
+    def usual_move(*key: str) -> Column:
+        by_day = Window.partitionBy(*key).orderBy(F.unix_date("field_end"))
+        earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+        total = F.sum(clamp("move", -_LARGEST_MOVE / 2, _LARGEST_MOVE / 2)).over(earlier)
+        return F.zeroifnull(total) / (F.count("*").over(earlier) + _QUIET_DAYS)
+
+    moves = _anchored(_polled_days(readings)).withColumn("move", F.expr("actual - anchor"))
+    habits = {"drift": usual_move(*CANDIDATE), "house": usual_move(*CANDIDATE, "institute")}
+    outcome = ["target_date", "field_end = target_date AS held_out", "actual", "move"]
+    return moves.withColumns(habits).selectExpr(
+        *SERIES, *outcome, "last_score", "anchor", *_FEATURES
     )
 
 
 def _learned_move(examples: DataFrame) -> Column:
     """The expected move from the anchor, by one ridge regression over all contests."""
-    moves = examples.withColumn("label", F.col("actual") - F.col("anchor"))
-    train = moves.where(~F.col("held_out") & (F.abs("label") <= _LARGEST_MOVE))
+    train = examples.where(~F.col("held_out") & (F.abs("move") <= _LARGEST_MOVE))
     if train.isEmpty():
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(train)
-    model = LinearRegression(solver="normal", regParam=0.01).fit(vectors)
+    model = LinearRegression(labelCol="move", solver="normal", regParam=0.01).fit(vectors)
     # Rounding hides the order in which partitions were summed, so that reruns agree.
     terms = (round(float(slope), 6) * F.col(x) for slope, x in zip(model.coefficients, _FEATURES))
     return sum(terms, F.lit(round(model.intercept, 6)))

@@ -104,10 +104,14 @@ def _pair_chances(means: np.ndarray) -> Iterator[np.ndarray]:
     with_first_name = positive_odds[1:] * none_positive
     with_first_name[0] += (1 + positive_odds[0]) * none_positive
 
+    # Dividing by the sum over all pairs removes the quadrature's small error from it.
+    with_earlier = at_mark[1:] * odds.cumsum(axis=0)[:-1] + odds[1:] * at_mark.cumsum(axis=0)[:-1]
+    total = with_earlier.sum(axis=(0, -1)) + with_first_name.sum(axis=0)
+
     for index in range(len(means) - 1):
         later = slice(index + 1, None)
         chances = (at_mark[index] * odds[later] + odds[index] * at_mark[later]).sum(axis=-1)
-        yield (chances + with_first_name if index == 0 else chances).clip(0, 1)
+        yield (chances + with_first_name if index == 0 else chances) / total
 
 
 def _equal_fields(races: Groups) -> Iterator[np.ndarray]:

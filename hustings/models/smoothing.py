@@ -15,7 +15,7 @@ from hustings.models.batches import Groups, solve_groups
 from hustings.operators.prepare import having_values
 
 
-def daily_scores(readings: DataFrame) -> DataFrame:
+def _daily_scores(readings: DataFrame) -> DataFrame:
     """The weighted mean ``score`` and total ``weight`` of each series on each polled day."""
     return (
         having_values(readings, "field_end", "score")
@@ -55,5 +55,5 @@ def smoothed_trend(readings: DataFrame, stiffness: float = 1000.0) -> DataFrame:
         smoothed = _smooth(series, stiffness)
         yield series.result(kept, np.arange(len(smoothed)), smoothed=smoothed)
 
-    days = daily_scores(readings)
+    days = _daily_scores(readings)
     return solve_groups(days, SERIES, ["field_end"], solve, kept, "smoothed double")

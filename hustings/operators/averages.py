@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.weights import mean_of_sums, merged_sums, weighted_mean, weighted_sums
@@ -75,7 +75,7 @@ def score_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     Each quantile is one of the scores, and its rank is off by at most ``1 / accuracy``.
     """
-    sketch: Column = F.percentile_approx("score", list(_QUANTILES.values()), accuracy)
+    sketch = F.percentile_approx("score", list(_QUANTILES.values()), accuracy)
     spreads = readings.groupBy(*SERIES).agg(
         F.count("score").alias("n_rows"),
         F.min("score").alias("min_score"),

@@ -66,11 +66,11 @@ def typed_rows(files: DataFrame, kind: str) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """The type that each column of each file would get without a declared schema."""
-    value = stated(F.col("value"))
     return (
         csv_text.cells(files.select("file_id", "content"))
+        .withColumn("value", stated("value"))
         .groupBy("file_id", "column_no", "column_name")
-        .agg(inferred_type(value).alias("data_type"), F.count(value).alias("n_values"))
+        .agg(inferred_type("value").alias("data_type"), F.count("value").alias("n_values"))
     )
 
 

@@ -8,41 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from hustings.functions import weights
+from hustings.functions import quoted
 from hustings.functions.parsing import finite, parse_decimal
 
 Aliases = DataFrame | Mapping[str, str]
 
+# A poll without a usable sample size counts as 1000 respondents; none counts as fewer than one.
+DEFAULT_SAMPLE_SIZE = 1000
+MIN_SAMPLE_SIZE = 1
+
 AMOUNTS = ("amount_announced", "amount_low", "amount_high")
 
 
 def having_values(df: DataFrame, *columns: str) -> DataFrame:
     """Keep rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
-    for name in columns:
-        df = df.where(F.col(name).isNotNull())
-    return df
+    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Make ``cols`` doubles. What is not a finite number becomes null, and its row stays."""
-    schema = df.schema
+    is_text = {field.name: field.dataType == StringType() for field in df.schema}
     return df.withColumns(
-        {
-            name: parse_decimal(name)
-            if schema[name].dataType == StringType()
-            else finite(F.col(name).cast("double"))
-            for name in cols
-        }
+        {name: parse_decimal(name) if is_text[name] else finite(name) for name in cols}
     )
 
 
 def sample_weight(
-    df: DataFrame,
-    default: float = weights.DEFAULT_SAMPLE_SIZE,
-    floor: float = weights.MIN_SAMPLE_SIZE,
+    df: DataFrame, default: float = DEFAULT_SAMPLE_SIZE, floor: float = MIN_SAMPLE_SIZE
 ) -> DataFrame:
     """Add ``weight``, the square root of ``sample_size``: larger polls count more, but gently."""
-    return df.withColumn("weight", weights.sample_weight("sample_size", default, floor))
+    respondents = F.greatest(F.coalesce("sample_size", F.lit(default)), F.lit(floor))
+    return df.withColumn("weight", F.sqrt(respondents))
 
 
 def normalize_labels(df: DataFrame, aliases: Aliases) -> DataFrame:
@@ -54,9 +50,9 @@ def normalize_labels(df: DataFrame, aliases: Aliases) -> DataFrame:
         pairs = F.create_map(*(F.lit(text) for pair in aliases.items() for text in pair))
         alias = F.try_element_at(pairs.cast("map<string, string>"), "entity")
         return df.withColumn("entity_norm", F.coalesce(alias, "entity"))
-    lookup = aliases.select(F.col("label").alias("_label"), F.col("entity_norm").alias("_alias"))
+    lookup = aliases.selectExpr("label AS _label", "entity_norm AS _alias")
     return (
-        df.join(lookup, F.col("entity") == F.col("_label"), "left")
+        df.join(lookup, F.expr("entity = _label"), "left")
         .withColumn("entity_norm", F.coalesce("_alias", "entity"))
         .drop("_label", "_alias")
     )

@@ -119,3 +119,42 @@ TABLE_SCHEMAS = {
     ),
     "entity_aliases": _schema(label=_TEXT, entity_norm=_TEXT),
 }
+
+# The column headers of French-language files, and the columns they stand for.
+FRENCH_HEADERS = {
+    "publication": "published_on",
+    "terrain_start": "field_start",
+    "terrain_end": "field_end",
+    "institut": "source",
+    "commanditaire": "sponsor",
+    "poll_id": "wave_id",
+    "candidat": "entity",
+    "echantillon_exprimes": "sample_size",
+    "couverture": "coverage",
+    "nsp_pct": "undecided_pct",
+    "parti": "party",
+    "mesure": "measure",
+    "categorie": "category",
+    "sens_budgetaire": "budget_direction",
+    "montant_annonce_mde": "amount_announced",
+    "montant_externe_bas_mde": "amount_low",
+    "montant_externe_haut_mde": "amount_high",
+    "financement_annonce": "funding_announced",
+    "source_officielle": "source_url",
+    "date_source": "source_date",
+    "statut_2027": "status",
+    "precision_chiffrage": "costing_precision",
+    "financement_identifie": "funding_identified",
+    "vehicule_juridique": "legal_vehicle",
+    "contrainte_europeenne": "eu_constraint",
+    "contrainte_politique": "political_constraint",
+    "realite_economique": "economic_note",
+    "realite_politique": "political_note",
+    "niveau_confiance": "confidence",
+    "indicateur": "indicator",
+    "valeur": "value",
+    "unite": "unit",
+    "url": "source_url",
+    "date": "changed_on",
+    "type": "kind",
+}

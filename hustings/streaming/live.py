@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hustings.functions.weights import weighted_mean
 from hustings.keys import QUESTION, RACE, SERIES
 from hustings.operators import duels, revisions, standings, trends
 from hustings.operators.prepare import having_values
@@ -28,14 +29,12 @@ def averages(readings: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """
     sightings = having_values(readings, "scenario_id").select(*SERIES, "scenario_id").distinct()
     figures = readings.select(*SERIES, "score", "weight", "field_end")
-    n_rows = F.count("weight")
-    mean = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
     totals = (
         figures.unionByName(sightings, allowMissingColumns=True)
         .groupBy(*SERIES)
         .agg(
-            F.when(F.count("score") == n_rows, mean).alias("score"),
-            n_rows.alias("n_rows"),
+            weighted_mean().alias("score"),
+            F.count("weight").alias("n_rows"),
             F.count("scenario_id").alias("n_readings"),
             F.max("field_end").alias("latest_date"),
         )

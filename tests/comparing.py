@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 
+from hustings.catalog import with_shared_terms
 from hustings.sources.schemas import TABLE_SCHEMAS
 
 
@@ -46,3 +50,25 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 2e
             f"{field.name} differs in {(~same).sum()} rows: "
             f"{actual.take(wrong).to_pylist()} is not {expected.take(wrong).to_pylist()}"
         )
+
+
+def grouped(term: str, data_dir: str, *key: str, filled: Sequence[str] = ()) -> dict[tuple, list]:
+    """The rows of a shared SQL term by ``key``, without those that lack a ``filled`` column."""
+    groups = defaultdict(list)
+    for row in run_sql(with_shared_terms(f"SELECT * FROM {term}"), data_dir).to_pylist():
+        if all(row[name] is not None for name in filled):
+            groups[tuple(row[name] for name in key)].append(row)
+    return dict(groups)
+
+
+def keyed(df: DataFrame, *key: str) -> dict[tuple, Row]:
+    """The rows of a result by ``key``, which must not repeat."""
+    rows = df.collect()
+    by_key = {tuple(row[name] for name in key): row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
+def column(rows: Sequence[dict], name: str) -> np.ndarray:
+    """One column of some rows."""
+    return np.array([row[name] for row in rows])
