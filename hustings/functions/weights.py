@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from hustings.functions import quoted
 
-# The mergeable form of a weighted mean, from rows with a score and a weight.
+# The mergeable form of a weighted mean. Only rows that have a weight count.
 SUMS = {
     "weighted_sum": "sum(score * weight)",
     "total_weight": "sum(weight)",
-    "n_unscored": "count_if(score IS NULL)",
-    "n_rows": "count(*)",
+    "n_unscored": "count(weight) - count(score)",
+    "n_rows": "count(weight)",
 }
 
 _SETTLED_DECIMALS = 9

@@ -36,14 +36,21 @@ def number_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.
     return number, example
 
 
+def _group_starts(cells: pa.Table, by: Sequence[str]) -> np.ndarray:
+    changes = np.arange(cells.num_rows) == 0
+    for name in by:
+        changes[1:] |= np.diff(label_codes(cells[name])) != 0
+    return np.flatnonzero(changes)
+
+
 class Groups:
     """The cells of some whole groups, each group's cells next to each other."""
 
-    def __init__(self, cells: pa.Table, starts: np.ndarray):
-        self.cells = cells
-        self.starts = starts
-        self.sizes = np.diff(starts, append=cells.num_rows)
-        self.group = np.repeat(np.arange(len(starts)), self.sizes)
+    def __init__(self, batches: Sequence[pa.RecordBatch], by: Sequence[str]):
+        self.cells = pa.Table.from_batches(batches).combine_chunks()
+        self.starts = _group_starts(self.cells, by)
+        self.sizes = np.diff(self.starts, append=self.cells.num_rows)
+        self.group = np.repeat(np.arange(len(self.starts)), self.sizes)
 
     def numbers(self, name: str) -> np.ndarray:
         """A numeric column; nulls are NaN."""
@@ -58,24 +65,17 @@ class Groups:
         return pa.table({**{name: self.cells[name].take(rows) for name in names}, **added})
 
 
-def _group_starts(cells: pa.Table, by: Sequence[str]) -> np.ndarray:
-    changes = np.arange(cells.num_rows) == 0
-    for name in by:
-        changes[1:] |= np.diff(label_codes(cells[name])) != 0
-    return np.flatnonzero(changes)
-
-
 def _whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[Groups]:
     """Regroup sorted batches, holding back each one's last group as it may continue."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        cells = pa.Table.from_batches([*held, batch]).combine_chunks()
-        starts = _group_starts(cells, by)
-        held = cells.slice(starts[-1]).to_batches()
-        if len(starts) > 1:
-            yield Groups(cells.slice(0, starts[-1]), starts[:-1])
+        last_start = _group_starts(pa.table(batch), by)[-1]
+        if last_start:
+            yield Groups([*held, batch.slice(0, last_start)], by)
+            held = []
+        held.append(batch.slice(last_start))
     if held:
-        yield Groups(pa.Table.from_batches(held), np.array([0]))
+        yield Groups(held, by)
 
 
 def solve_groups(

@@ -11,6 +11,7 @@ from hustings.functions import clamp
 from hustings.functions.weights import weighted_mean
 from hustings.keys import CANDIDATE, CONTEST, SERIES
 from hustings.operators.prepare import having_values
+from hustings.operators.standings import latest_date
 from hustings.sources.folders import materialize
 
 _RECENT_DAYS = 8
@@ -24,17 +25,16 @@ _QUIET_DAYS = 3
 
 
 def _polled_days(readings: DataFrame) -> DataFrame:
-    """Each series' polled days, with one of the day's institutes and the contest's last day."""
-    days = (
-        having_values(readings, "field_end", "score")
-        .groupBy(*SERIES, "field_end")
+    """Each series' polled days, with their score, their weight and one of their institutes."""
+    return (
+        readings.groupBy(*SERIES, "field_end")
         .agg(
             weighted_mean().alias("actual"),
             F.sum("weight").alias("weight"),
             F.max(F.xxhash64("source")).alias("institute"),
         )
+        .repartition(*CANDIDATE)
     )
-    return days.withColumn("target_date", F.max("field_end").over(Window.partitionBy(*CONTEST)))
 
 
 def _anchored(days: DataFrame) -> DataFrame:
@@ -78,15 +78,13 @@ def _examples(readings: DataFrame) -> DataFrame:
 
     moves = _anchored(_polled_days(readings)).withColumn("move", F.expr("actual - anchor"))
     habits = {"drift": usual_move(*CANDIDATE), "house": usual_move(*CANDIDATE, "institute")}
-    outcome = ["target_date", "field_end = target_date AS held_out", "actual", "move"]
-    return moves.withColumns(habits).selectExpr(
-        *SERIES, *outcome, "last_score", "anchor", *_FEATURES
-    )
+    figures = ["actual", "last_score", "anchor", "move", *_FEATURES]
+    return moves.withColumns(habits).select(*SERIES, "field_end", *figures)
 
 
-def _learned_move(examples: DataFrame) -> Column:
+def _learned_move(past: DataFrame) -> Column:
     """The expected move from the anchor, by one ridge regression over all contests."""
-    train = examples.where(~F.col("held_out") & (F.abs("move") <= _LARGEST_MOVE))
+    train = past.where(F.abs("move") <= _LARGEST_MOVE)
     if train.isEmpty():
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(train)
@@ -98,9 +96,14 @@ def _learned_move(examples: DataFrame) -> Column:
 
 def forecast_latest_day(readings: DataFrame) -> DataFrame:
     """Predict each contest's last polled day, whose scores take no part in the training."""
-    examples = materialize(_examples(readings))
-    predicted = F.round(clamp(F.col("anchor") + _learned_move(examples), 0, 100), 6)
-    return examples.where("held_out").select(
+    scored = having_values(readings, "field_end", "score")
+    last_days = latest_date(scored, CONTEST).selectExpr(
+        *CONTEST, "latest_date AS field_end", "latest_date AS target_date"
+    )
+    examples = materialize(_examples(scored).join(last_days, [*CONTEST, "field_end"], "left"))
+    move = _learned_move(examples.where("target_date IS NULL"))
+    predicted = F.round(clamp(F.col("anchor") + move, 0, 100), 6)
+    return having_values(examples, "target_date").select(
         *SERIES, "target_date", "actual", "last_score", predicted.alias("predicted")
     )
 

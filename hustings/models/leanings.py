@@ -9,6 +9,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hustings.functions import clamp
 from hustings.keys import CANDIDATE
@@ -31,6 +32,14 @@ _PROFILE_PARTIES = 256
 # An institute with this many candidates behind it has half a say in where the clusters lie.
 _HALF_TRUSTED_CANDIDATES = 50
 
+# The share of the scatter between institutes that a further cluster must explain.
+_GAIN_PER_CLUSTER = 0.05
+
+_CLUSTER_SCHEMA = (
+    "source string, cluster string, cluster_size bigint, distance double, "
+    "favoured_party string, disfavoured_party string, n_candidates bigint"
+)
+
 
 def party_leans(readings: DataFrame, measures: DataFrame) -> DataFrame:
     """Each institute's mean house effect, its ``lean`` in points, for each party's candidates.
@@ -52,81 +61,67 @@ def party_leans(readings: DataFrame, measures: DataFrame) -> DataFrame:
 
 
 def _profiles(leans: DataFrame, parties: list[str]) -> DataFrame:
-    """One row per institute, with the ``direction`` of its leans as a unit vector."""
-    axes = F.lit(parties).cast("array<string>")
-    lean = F.when(F.array_contains(axes, F.col("party")), F.col("lean"))
-    entries = F.collect_list(F.when(lean != 0, F.struct("party", "lean")))
+    """One row per institute, with its leans toward ``parties`` as a ``profile``."""
+    axes = F.lit(parties)
+    entry = F.when(F.array_contains(axes, F.col("party")), F.struct("party", "lean"))
+    by_party = F.map_from_entries(F.collect_list(entry))
     strongest = F.struct("lean", "party")
     profiles = leans.groupBy("source").agg(
-        F.map_from_entries(entries).alias("leans"),
-        F.sqrt(F.sum(lean * lean)).alias("length"),
-        F.sum("n_candidates").alias("n_candidates"),
+        by_party.alias("by_party"),
         F.max(F.when(F.col("lean") > 0, strongest))["party"].alias("favoured_party"),
         F.min(F.when(F.col("lean") < 0, strongest))["party"].alias("disfavoured_party"),
+        F.sum("n_candidates").alias("n_candidates"),
     )
-    direction = F.transform(
-        axes, lambda party: F.round(F.zeroifnull(F.col("leans")[party]) / F.col("length"), 6)
-    )
-    return profiles.withColumn("direction", F.when(F.col("length") > 0, direction)).drop("leans")
+    return profiles.withColumns(
+        {
+            "profile": F.transform(axes, lambda party: F.zeroifnull(F.col("by_party")[party])),
+            "trust": F.col("n_candidates") / (F.col("n_candidates") + _HALF_TRUSTED_CANDIDATES),
+        }
+    ).drop("by_party")
 
 
-def _best_clustering(points: DataFrame, cluster_counts: Sequence[int]) -> KMeansModel:
-    """The k-means fit with the best variance ratio (Caliński and Harabasz, 1974)."""
+def _scatter(points: DataFrame) -> float:
+    """The weighted squared distance of the profiles from their common centre."""
+    coordinates = points.select("trust", F.posexplode("profile").alias("axis", "x"))
+    along_axis = F.expr("sum(trust * x * x) - pow(sum(trust * x), 2) / sum(trust)")
+    axes = coordinates.groupBy("axis").agg(along_axis.alias("scatter"))
+    return axes.agg(F.sum("scatter")).first()[0]
 
-    def fit(k: int) -> KMeansModel:
-        return KMeans(k=k, weightCol="trust", seed=0, maxIter=20).fit(points)
 
-    coordinates = points.select("trust", F.posexplode("direction").alias("axis", "x"))
-    axes = coordinates.groupBy("axis").agg(
-        F.count("*").alias("n"),
-        F.sum("trust").alias("trust"),
-        F.sum(F.col("trust") * F.col("x")).alias("moment"),
-    )
-    n, trust, moment = axes.agg(F.max("n"), F.max("trust"), F.sum(F.col("moment") ** 2)).first()
-    scatter = trust - moment / trust
+def _best_clustering(points: DataFrame, cluster_counts: Sequence[int]) -> KMeansModel:
+    """The k-means fit beyond which further clusters explain too little."""
+    price = _GAIN_PER_CLUSTER * _scatter(points)
 
-    def variance_ratio(model: KMeansModel) -> float:
-        k, within = model.getK(), model.summary.trainingCost
-        return round((scatter - within) / (k - 1) * (n - k) / (within + 1e-6), 6)
+    def fit(k: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="trust", seed=0).fit(points)
 
     models = run_together(points.sparkSession, [partial(fit, k) for k in cluster_counts])
-    return max(models, key=variance_ratio)
+    return min(models, key=lambda model: model.summary.trainingCost + price * model.getK())
 
 
-def _cosine_to_centre(model: KMeansModel) -> Column:
-    centres = [centre / (centre.dot(centre) ** 0.5 or 1.0) for centre in model.clusterCenters()]
-    centre = F.get(F.array(*map(F.lit, centres)), "prediction")
-    products = F.zip_with("direction", centre, lambda own, shared: own * shared)
-    return F.round(F.aggregate(products, F.lit(0.0), lambda total, term: total + term), 4)
+def _distance_from_centre(model: KMeansModel) -> Column:
+    centre = F.get(F.array(*map(F.lit, model.clusterCenters())), "prediction")
+    squares = F.zip_with("profile", centre, lambda own, shared: (own - shared) ** 2)
+    total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return F.round(F.sqrt(total / F.array_size("profile")), 4)
 
 
 def cluster_sources(leans: DataFrame, cluster_counts: Sequence[int] = (2, 3, 4, 5, 6)) -> DataFrame:
-    """Group institutes by the direction of their ``party_leans``, choosing the number of groups.
+    """Group institutes by their ``party_leans``, choosing among the given numbers of groups.
 
-    A ``cluster`` is named after its most active institute, and ``similarity`` is the cosine between
-    an institute and its cluster's centre. An institute without any lean stands alone.
+    A ``cluster`` is named after its most active institute. ``distance`` is how many points an
+    institute's lean for a party typically differs from its cluster's. Institutes with little
+    evidence have small leans, and so fall in with the even-handed ones.
     """
     parties = most_common(leans, F.col("party"), _PROFILE_PARTIES)
+    if not parties:
+        return leans.sparkSession.createDataFrame([], _CLUSTER_SCHEMA)
     profiles = materialize(_profiles(leans, parties).sortWithinPartitions("source"))
-    described = ["favoured_party", "disfavoured_party", "n_candidates"]
-    neutral = profiles.where(F.col("direction").isNull()).select(
-        "source",
-        F.col("source").alias("cluster"),
-        F.lit(1).cast("long").alias("cluster_size"),
-        F.lit(None).cast("double").alias("similarity"),
-        *described,
-    )
-    trust = F.col("n_candidates") / (F.col("n_candidates") + _HALF_TRUSTED_CANDIDATES)
-    points = having_values(profiles, "direction").withColumns(
-        {"features": array_to_vector(F.col("direction")), "trust": trust}
-    )
-    if points.isEmpty():
-        return neutral
-
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = _best_clustering(points, cluster_counts)
-    assigned = model.transform(points).withColumn("similarity", _cosine_to_centre(model))
+    assigned = model.transform(points).withColumn("distance", _distance_from_centre(model))
     clusters = assigned.groupBy("prediction").agg(
         F.min_by("source", F.struct(-F.col("n_candidates"), "source")).alias("cluster"),
         F.count("*").alias("cluster_size"),
     )
-    return assigned.join(clusters, "prediction").select(*neutral.columns).unionByName(neutral)
+    return assigned.join(clusters, "prediction").to(StructType.fromDDL(_CLUSTER_SCHEMA))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hustings.keys import CANDIDATE, CONTEST
 from hustings.operators.components import component_roots
 from hustings.operators.prepare import Aliases, having_values, normalize_labels
+from hustings.operators.skew import spread_join
 from hustings.sources.folders import materialize
 
 
@@ -38,6 +39,24 @@ def _links_within(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
     return members.select(*CONTEST, F.col("form").alias("a"), lowest.alias("b"))
 
 
+def _possibly_close(forms: DataFrame) -> DataFrame:
+    """The forms that share a half with another, as any two within one edit must.
+
+    An edit leaves the first or the last half of the shorter form intact. This sets most forms
+    aside for the price of four rows each, however long they are.
+    """
+    form, length = F.col("form"), F.length("form")
+    halves = (
+        F.xxhash64(shorter, F.lit(end), cut(form, F.shiftright(shorter, 1)))
+        for shorter in (length, length - 1)
+        for end, cut in (("first", F.left), ("last", F.right))
+    )
+    keyed = forms.withColumn("half", F.explode(F.array(*halves)))
+    shared = keyed.groupBy(*CONTEST, "half").count().where("count > 1")
+    close = spread_join(keyed, shared, [*CONTEST, "half"], "left_semi", spread_by=["form"])
+    return close.drop("half").distinct()
+
+
 def _one_edit_links(forms: DataFrame) -> DataFrame:
     """Link forms one insertion, deletion or substitution apart, without comparing any two.
 
@@ -64,9 +83,7 @@ def label_clusters(tables: Sequence[DataFrame], aliases: Aliases) -> DataFrame:
     labels = normalize_labels(counted, aliases).withColumn("form", plain_form("entity"))
     labels = materialize(labels)
 
-    # Each form becomes dozens of patterns, so the forms are not left in a few coalesced tasks.
-    tasks = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forms = labels.select(*CONTEST, "form").repartition(tasks, *CONTEST, "form").distinct()
+    forms = _possibly_close(labels.select(*CONTEST, "form").distinct())
     links = _one_edit_links(forms).unionByName(_links_within(labels, ["entity_norm"]))
     roots = component_roots(links, CONTEST).withColumnRenamed("node", "form")
 

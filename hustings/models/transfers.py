@@ -28,7 +28,7 @@ from hustings.sources.folders import materialize
 _RESULT_KEY = (*CONTEST, "absent_entity", "entity")
 
 # Weights relative to one squared point of error in one wave.
-_PRIOR_WEIGHT = 2.0
+_PRIOR_WEIGHT = 20.0
 _SUM_TO_ONE_WEIGHT = 1e4
 
 # Added to every recipient's size, so that one polled at 0 can still receive support.

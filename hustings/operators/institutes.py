@@ -71,12 +71,8 @@ def cumulative_coverage(observations: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("source").orderBy("month")
-    return months.select(
-        "source",
-        "month",
-        F.sum("n_rows").over(so_far).alias("n_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in counted),
-    )
+    merged = {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)) for name in counted}
+    return months.withColumns({"n_rows": F.sum("n_rows").over(so_far), **merged})
 
 
 def exact_medians(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -107,8 +103,12 @@ def source_scorecard(rows: DataFrame) -> DataFrame:
         (100 * n_unsized / n_rows).alias("missing_size_pct"),
     )
     figures = ["size", "lag_days"]
-    values = having_values(batches.unpivot(["source", "n_rows"], figures, "figure", "value"), "value")
-    histogram = materialize(values.groupBy("source", "figure", "value").agg(n_rows.alias("n_rows")))
+    histogram = materialize(
+        batches.unpivot(["source", "n_rows"], figures, "figure", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("source", "figure", "value")
+        .agg(n_rows.alias("n_rows"))
+    )
     medians = (
         exact_medians(histogram, ["source", "figure"])
         .groupBy("source")

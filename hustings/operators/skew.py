@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hustings.sources.folders import materialize
 
+Order = Sequence[Column | str]
+
 # A key with more rows than this is split into shards of about this many.
 HOT_KEY_ROWS_SETTING = "spark.hustings.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -85,26 +87,58 @@ def spread_join(
     return dealt.join(copied, [*on, "_shard"], how).drop("_shard")
 
 
-def _cut_into_stretches(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], hot: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The quiet and the hot rows, each with a ``_stretch``: a range of one group's order.
+def _set_hot_groups_apart(
+    df: DataFrame, by: Sequence[str], order: Order
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of quiet groups, and those of hot groups if there are any.
 
-    A quiet group is a single stretch. The ranges of hot groups come from a sample, so they are
+    Hot rows are range-sorted over the cluster. A ``_stretch`` is one group's rows in one range, and
+    ``_place`` counts through it. There is at most one stretch per hot key plus one per range, so a
+    table of stretches is safe to broadcast. Spark picks the ranges from a sample, so the result is
     materialized: every later step, and every retry, must see the same cuts.
     """
-    marked = df.withColumn("_hot", _key_hash(by))
-    quiet = marked.join(hot, "_hot", "left_anti").withColumn("_part", F.lit(0))
-    ranged = materialize(
-        marked.join(hot, "_hot", "left_semi")
+    hot = hot_keys(df, by)
+    if hot is None:
+        return df, None
+    is_hot = _key_hash(by) == F.col("_hot")
+    stretch = F.struct(*by, F.spark_partition_id().alias("_range"))
+    ranged = (
+        df.join(hot, is_hot, "left_semi")
         .repartitionByRange(_shuffle_partitions(df), *by, *order)
-        .withColumn("_part", F.spark_partition_id())
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"_stretch": stretch, "_place": F.monotonically_increasing_id()})
     )
-    stretch = F.struct(*by, "_part")
-    return (
-        quiet.withColumn("_stretch", stretch).drop("_hot", "_part"),
-        ranged.withColumn("_stretch", stretch).drop("_hot", "_part"),
+    return df.join(hot, is_hot, "left_anti"), materialize(ranged)
+
+
+def _earlier_rows(partition: Sequence[Column | str], order: Order) -> WindowSpec:
+    window = Window.partitionBy(*partition).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _earlier_stretches(by: Sequence[str]) -> WindowSpec:
+    stretch = F.col("_stretch")
+    return _earlier_rows([stretch[name] for name in by], [stretch["_range"]])
+
+
+def with_position(
+    df: DataFrame, by: Sequence[str], order: Order, name: str = "position"
+) -> DataFrame:
+    """Number the rows of each group from 1. ``order`` must leave no ties."""
+    quiet, hot = _set_hot_groups_apart(df, by, order)
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    quiet = quiet.withColumn(name, number.cast("long"))
+    if hot is None:
+        return quiet
+
+    rows_before = F.zeroifnull(F.sum("_size").over(_earlier_stretches(by)))
+    shifts = (
+        hot.groupBy("_stretch")
+        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+        .select("_stretch", (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
+    hot = hot.join(F.broadcast(shifts), "_stretch").withColumn(name, F.expr("_place + _shift"))
+    return quiet.unionByName(hot.select(*quiet.columns))
 
 
 def _with_preceding(
@@ -112,7 +146,7 @@ def _with_preceding(
     name: str,
     value: Column | str,
     by: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
@@ -121,61 +155,45 @@ def _with_preceding(
     In a hot group this is the figure within the row's own stretch, combined with the figure
     carried over from the stretches before it.
     """
-
-    def earlier(partition: Sequence[Column | str], ordering: Sequence[Column | str]):
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    hot = hot_keys(df, by)
+    quiet, hot = _set_hot_groups_apart(df, by, order)
+    in_group = aggregate(value).over(_earlier_rows(by, order))
+    quiet = quiet.withColumn(name, combine(in_group, F.lit(None)))
     if hot is None:
-        return df.withColumn(name, combine(aggregate(value).over(earlier(by, order)), F.lit(None)))
+        return quiet
 
-    quiet, ranged = _cut_into_stretches(df, by, order, hot)
-    stretch = F.col("_stretch")
-    earlier_stretches = earlier([stretch[key] for key in by], [stretch["_part"]])
-    # At most one row per hot key plus one per range: no more than twice the shuffle partitions.
     carried = (
-        ranged.groupBy("_stretch")
+        hot.groupBy("_stretch")
         .agg(aggregate(value).alias("_total"))
-        .select("_stretch", aggregate("_total").over(earlier_stretches).alias("_carried"))
+        .select("_stretch", aggregate("_total").over(_earlier_stretches(by)).alias("_carried"))
     )
-    return (
-        quiet.unionByName(ranged)
-        .withColumn(name, aggregate(value).over(earlier(["_stretch"], order)))
-        .join(F.broadcast(carried), "_stretch", "left")
-        .withColumn(name, combine(F.col(name), F.col("_carried")))
-        .drop("_stretch", "_carried")
+    hot = (
+        hot.withColumn("_own", aggregate(value).over(_earlier_rows(["_stretch"], ["_place"])))
+        .join(F.broadcast(carried), "_stretch")
+        .withColumn(name, combine(F.col("_own"), F.col("_carried")))
     )
+    return quiet.unionByName(hot.select(*quiet.columns))
 
 
 def with_preceding_sum(
-    df: DataFrame, name: str, value: Column | str, by: Sequence[str], order: Sequence[Column | str]
+    df: DataFrame, name: str, value: Column | str, by: Sequence[str], order: Order
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows; 0 for its first row."""
 
     def add(own: Column, carried: Column) -> Column:
-        return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
+        return F.zeroifnull(own) + F.zeroifnull(carried)
 
     return _with_preceding(df, name, value, by, order, F.sum, add)
 
 
 def with_preceding_max(
-    df: DataFrame, name: str, value: Column | str, by: Sequence[str], order: Sequence[Column | str]
+    df: DataFrame, name: str, value: Column | str, by: Sequence[str], order: Order
 ) -> DataFrame:
     """Add the greatest ``value`` among the group's earlier rows; null for its first row."""
     return _with_preceding(df, name, value, by, order, F.max, F.greatest)
 
 
 def with_preceding_min(
-    df: DataFrame, name: str, value: Column | str, by: Sequence[str], order: Sequence[Column | str]
+    df: DataFrame, name: str, value: Column | str, by: Sequence[str], order: Order
 ) -> DataFrame:
     """Add the least ``value`` among the group's earlier rows; null for its first row."""
     return _with_preceding(df, name, value, by, order, F.min, F.least)
-
-
-def with_position(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "position"
-) -> DataFrame:
-    """Number the rows of each group from 1. ``order`` must leave no ties."""
-    counted = with_preceding_sum(df, name, F.lit(1), by, order)
-    return counted.withColumn(name, F.col(name) + 1)

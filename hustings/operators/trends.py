@@ -16,9 +16,10 @@ from hustings.functions.weights import (
     weighted_sums,
 )
 from hustings.keys import RACE, SERIES
-from hustings.operators.ordering import best_average_first, first_rows, sort_order
+from hustings.operators.ordering import best_average_first, first_rows
 from hustings.operators.prepare import having_values
-from hustings.operators.selection import filter_members
+from hustings.operators.selection import filter_facets
+from hustings.operators.standings import top_by_peak
 
 
 def weighted_trend(
@@ -26,27 +27,21 @@ def weighted_trend(
     entities: DataFrame | Sequence[str] | None = None,
     by: Sequence[str] = RACE,
 ) -> DataFrame:
-    """The weighted mean per last day of fieldwork, for the given candidates or for all."""
-    if entities is not None:
-        readings = filter_members(readings, "entity", entities, by)
+    """The weighted mean per last day of fieldwork, for all candidates or for the given ones.
+
+    ``entities`` is a list of names, or a table of the chosen candidates of each ``by`` group.
+    """
+    key = [*by, "entity"]
     dated = having_values(readings, "entity", "field_end")
-    return dated.groupBy(*by, "entity", "field_end").agg(weighted_mean().alias("score"))
+    days = dated.groupBy(*key, "field_end").agg(weighted_mean().alias("score"))
+    if isinstance(entities, DataFrame):
+        return days.join(entities.select(*key).distinct(), key)
+    return filter_facets(days, {"entity": entities})
 
 
 def leading_trend(readings: DataFrame, k: int = 4, by: Sequence[str] = RACE) -> DataFrame:
-    """``weighted_trend`` of the ``k`` candidates with the highest peaks, from a single scan."""
-    days = readings.groupBy(*by, "entity", "field_end").agg(
-        weighted_mean().alias("score"), F.max("score").alias("peak")
-    )
-    if by:
-        days = days.repartition(*by)
-    by_peak = Window.partitionBy(*by).orderBy(*sort_order({"peak": "desc"}, ties=["entity"]))
-    return (
-        days.withColumn("peak", F.max("peak").over(Window.partitionBy(*by, "entity")))
-        .withColumn("position", F.dense_rank().over(by_peak))
-        .where((F.col("position") <= k) & F.col("field_end").isNotNull())
-        .drop("peak", "position")
-    )
+    """``weighted_trend`` of the ``k`` candidates with the highest peaks."""
+    return weighted_trend(readings, top_by_peak(readings, k, by), by)
 
 
 def rolling_trend(readings: DataFrame, days: int = 28) -> DataFrame:
@@ -89,17 +84,17 @@ def rolling_trend(readings: DataFrame, days: int = 28) -> DataFrame:
 def average_as_published(readings: DataFrame) -> DataFrame:
     """The poll average as it stood after each publication day."""
     published = having_values(readings, "published_on")
-    sums = published.groupBy(*SERIES, "published_on").agg(*weighted_sums())
-    # A running distinct count is the running total of first appearances.
+    # A running distinct count is the running total of first appearances, here weightless rows.
     debuts = (
         having_values(published, "scenario_id")
         .groupBy(*SERIES, "scenario_id")
         .agg(F.min("published_on").alias("published_on"))
     )
     days = (
-        sums.unionByName(debuts, allowMissingColumns=True)
+        published.select(*SERIES, "published_on", "score", "weight")
+        .unionByName(debuts, allowMissingColumns=True)
         .groupBy(*SERIES, "published_on")
-        .agg(*merged_sums(), F.count("scenario_id").alias("n_new"))
+        .agg(*weighted_sums(), F.count("scenario_id").alias("n_new"))
     )
     so_far = Window.partitionBy(*SERIES).orderBy("published_on")
     running = days.select(
@@ -155,7 +150,7 @@ def weekly_trend_filled(readings: DataFrame) -> DataFrame:
 def leader_spells(readings: DataFrame) -> DataFrame:
     """Each longest run of polled days on which one candidate led a race."""
     days = weighted_trend(having_values(readings, "score"))
-    leaders = first_rows(days.repartition(*RACE), [*RACE, "field_end"], best_average_first())
+    leaders = first_rows(days, [*RACE, "field_end"], best_average_first())
     history = Window.partitionBy(*RACE).orderBy("field_end")
     takes_over = ~F.col("entity").eqNullSafe(F.lag("entity").over(history))
     return (

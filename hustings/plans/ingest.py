@@ -9,20 +9,20 @@ from hustings.operators import inbox, prepare, revisions
 from hustings.plans import inputs
 from hustings.publishing import corrections, loading, refresh
 from hustings.sources.folders import output_folder
-from hustings.sources.tables import read_aliases, read_table, write_table, write_tables
+from hustings.sources.tables import read_aliases, read_inbox, read_table, write_table, write_tables
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from each contest's newest files to all reports and exports; returns the poll averages."""
     folder = output_folder(spark, output_dir, "full_refresh")
-    files = inputs.delivered_files(spark, data_dir)
+    files = read_inbox(spark, data_dir)
     return refresh.refresh_everything(files, read_aliases(spark, data_dir), folder)
 
 
 def load_all_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every delivered file once into the typed table of its kind; returns the file audit."""
     folder = output_folder(spark, output_dir, "load_all_files")
-    loading.archive_files(inputs.delivered_files(spark, data_dir), folder)
+    loading.archive_files(read_inbox(spark, data_dir), folder)
     return loading.read_audit(spark, folder)
 
 
@@ -31,7 +31,7 @@ def replace_current_files(
 ) -> DataFrame:
     """Publish each contest's newest file of each kind; returns the current and prior versions."""
     folder = output_folder(spark, output_dir, "replace_current_files")
-    loading.publish_files(inputs.delivered_files(spark, data_dir), folder)
+    loading.publish_files(read_inbox(spark, data_dir), folder)
     return inbox.version_summary(loading.read_audit(spark, folder))
 
 
@@ -45,7 +45,7 @@ def ingest_observation_files(
 ) -> DataFrame:
     """Turn all delivered first-round files into typed, weighted, alias-folded readings."""
     folder = output_folder(spark, output_dir, "ingest_observation_files")
-    files = inputs.delivered_files(spark, data_dir)
+    files = read_inbox(spark, data_dir)
     weighted = prepare.sample_weight(inbox.typed_rows(files, "observations"))
     rows = prepare.normalize_labels(weighted, read_aliases(spark, data_dir))
     return _write_with_quarantine(rows, files, "observations", folder)
@@ -56,7 +56,7 @@ def ingest_duel_files(
 ) -> DataFrame:
     """Turn all delivered run-off files into typed duel rows."""
     folder = output_folder(spark, output_dir, "ingest_duel_files")
-    files = inputs.delivered_files(spark, data_dir)
+    files = read_inbox(spark, data_dir)
     return _write_with_quarantine(inbox.typed_rows(files, "duels"), files, "duels", folder)
 
 
@@ -65,19 +65,19 @@ def ingest_measure_files(
 ) -> DataFrame:
     """Turn all delivered programme files, with their multi-line prose, into typed measures."""
     folder = output_folder(spark, output_dir, "ingest_measure_files")
-    files = inputs.delivered_files(spark, data_dir)
+    files = read_inbox(spark, data_dir)
     return _write_with_quarantine(inbox.typed_rows(files, "measures"), files, "measures", folder)
 
 
 def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type found for each column of each programme and indicator file."""
-    files = inputs.delivered_files(spark, data_dir)
+    files = read_inbox(spark, data_dir)
     return inbox.column_types(files.where(F.col("kind").isin("measures", "indicators")))
 
 
 def file_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that each new version of a poll file adds, removes or rescores."""
-    return inbox.version_changes(inputs.delivered_files(spark, data_dir))
+    return inbox.version_changes(read_inbox(spark, data_dir))
 
 
 def prepare_observations(

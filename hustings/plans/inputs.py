@@ -58,10 +58,3 @@ def folded_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every macro-economic figure, finite or null."""
     return prepare.coerce_numeric(read_table(spark, data_dir, "macro_indicators"), ["value"])
-
-
-def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inbox. Its text compresses so well that a scan of few tasks is worth spreading."""
-    files = read_table(spark, data_dir, "csv_files")
-    cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files

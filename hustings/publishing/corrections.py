@@ -1,4 +1,9 @@
-"""Applying the correction feed to stored tables. Each run takes the whole feed so far."""
+"""Applying the correction feed to stored tables.
+
+Each job remembers the winning update of every key it has applied, and records them last. So the
+feed may be given whole or in parts, in any order and any number of times, and after a stop the
+same keys are simply replaced again.
+"""
 
 from __future__ import annotations
 
@@ -11,31 +16,51 @@ from hustings.operators import revisions
 from hustings.operators.prepare import Aliases, prepare_observations, to_readings
 from hustings.operators.skew import spread_join
 from hustings.sources.folders import materialize
-from hustings.sources.tables import run_together, write_table
+from hustings.sources.tables import run_together
 from hustings.sources.versioned import VersionedTable
 
 
+class _Feed:
+    """The ``winners`` among all updates seen so far, and the ``fresh`` ones not yet applied."""
+
+    def __init__(self, updates: DataFrame, path: str):
+        self._applied = VersionedTable(updates.sparkSession, path, READING)
+        if self._applied.exists():
+            applied = self._applied.read()
+            self.winners = materialize(revisions.winning_updates(updates.unionByName(applied)))
+            self.fresh = materialize(self.winners.join(applied, "update_id", "left_anti"))
+        else:
+            self.winners = self.fresh = materialize(revisions.winning_updates(updates))
+
+    def mark_applied(self) -> None:
+        """Record the fresh winners, once their effect is stored."""
+        self._applied.replace(self.fresh)
+
+
 def merge_updates(observations: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Apply inserts, replacements and withdrawals to the stored observations, and return them.
 
-    The first run stores ``observations``. After that only the keys in the feed are written.
+    The first run stores ``observations``. After that only the keys with a new winner are written.
     """
     spark = observations.sparkSession
-    target = VersionedTable(spark, f"{folder}/observations", READING)
+    target = VersionedTable(spark, f"{folder}/merged_observations", READING)
+    quarantine = VersionedTable(spark, f"{folder}/quarantined_updates", ["update_id"])
 
     def store_base() -> None:
         if not target.exists():
             target.replace(revisions.base_rows(observations))
 
-    winners, *_ = run_together(
+    feed, *_ = run_together(
         spark,
         [
-            lambda: materialize(revisions.winning_updates(updates)),
+            lambda: _Feed(updates, f"{folder}/merged_updates"),
+            lambda: quarantine.replace(revisions.unkeyed_updates(updates)),
             store_base,
-            lambda: write_table(revisions.unkeyed_updates(updates), folder, "quarantine"),
         ],
     )
-    target.replace(revisions.replacement_rows(winners), keys=winners)
+    if not feed.fresh.isEmpty():
+        target.replace(revisions.replacement_rows(feed.fresh), keys=feed.fresh)
+        feed.mark_applied()
     return target.read()
 
 
@@ -49,20 +74,27 @@ def _averages(observations: DataFrame, aliases: Aliases) -> DataFrame:
 def refresh_averages(
     observations: DataFrame, updates: DataFrame, aliases: Aliases, folder: str
 ) -> DataFrame:
-    """Recompute the stored averages of the contests that the feed touches.
+    """Recompute the stored averages of the contests in which a key has a new winner.
 
     Version 0 of the stored table holds the averages before any update. The result sets them beside
     the averages as they now stand.
     """
     spark = observations.sparkSession
-    stored = VersionedTable(spark, f"{folder}/averages", CONTEST)
-    if not stored.exists():
-        stored.replace(_averages(observations, aliases))
-
-    winners = materialize(revisions.winning_updates(updates))
-    touched = winners.select(*CONTEST).distinct()
-    affected = spread_join(observations, touched, CONTEST, "left_semi")
-    stored.replace(_averages(revisions.apply_updates(affected, winners), aliases), keys=touched)
+    stored = VersionedTable(spark, f"{folder}/corrected_averages", CONTEST)
+
+    def store_base() -> None:
+        if not stored.exists():
+            stored.replace(_averages(observations, aliases))
+
+    feed, _ = run_together(
+        spark, [lambda: _Feed(updates, f"{folder}/averaged_updates"), store_base]
+    )
+    if not feed.fresh.isEmpty():
+        touched = feed.fresh.select(*CONTEST).distinct()
+        affected = spread_join(observations, touched, CONTEST, "left_semi")
+        winners = spread_join(feed.winners, touched, CONTEST, "left_semi", spread_by=["update_id"])
+        stored.replace(_averages(revisions.apply_updates(affected, winners), aliases), keys=touched)
+        feed.mark_applied()
 
     before, after = (
         averages.withColumnsRenamed({"score": f"score_{when}", "n_rows": f"n_{when}"})

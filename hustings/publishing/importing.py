@@ -40,7 +40,8 @@ def import_contest(
         if already_there:
             raise ValueError(f"{target} already holds contest {contest_id}")
 
-    columns = [field for field in TABLE_SCHEMAS[table] if field.name not in ("row_id", "contest_id")]
+    added_here = ("row_id", "contest_id")
+    columns = [field for field in TABLE_SCHEMAS[table] if field.name not in added_here]
     rows = read_csv_typed(spark, path, StructType(columns), headers, multi_line)
     with_position(rows, (), ["row_id"]).select(
         (F.col("position") + (last_row_id or 0)).alias("row_id"),

@@ -17,6 +17,8 @@ from hustings.sources.schemas import TABLE_SCHEMAS
 Result = TypeVar("Result")
 
 _BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+_MIN_INBOX_BYTES_PER_TASK = 128 * 1024
+_MAX_INBOX_BYTES_PER_TASK = 32 * 1024 * 1024
 _CONCURRENT_JOBS = 8
 
 
@@ -43,6 +45,21 @@ def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return F.broadcast(aliases) if size <= _BROADCAST_LIMIT_BYTES else aliases
 
 
+def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files.
+
+    Their text compresses so well that Spark scans a modest inbox in one or two tasks. Such an
+    inbox is spread over the cores before it is parsed; a large one is left as it is.
+    """
+    files = read_table(spark, data_dir, "csv_files")
+    size = folders.size_in_bytes(spark, f"{data_dir}/csv_files.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_INBOX_BYTES_PER_TASK)
+    if size < cores * _MAX_INBOX_BYTES_PER_TASK and len(files.inputFiles()) < tasks:
+        return files.repartition(tasks, "file_id")
+    return files
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` of an output folder, and return it as stored.
 

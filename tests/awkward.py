@@ -19,8 +19,8 @@ BOM = "\N{BYTE ORDER MARK}"
 
 # The last two sort differently by code point and by UTF-16 unit.
 NAMES = ["Ana"] * 8 + ["Bo", "Cy", "Di"] * 2 + [
-    *("ana", "Ana ", "Ána", "A\N{COMBINING ACUTE ACCENT}na", "Ana / Bo", "Élan", 'Z, "z"', "", None),
-    *("\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{BALLOT BOX WITH BALLOT}"),
+    *("ana", "Ana ", "Ána", "A\N{COMBINING ACUTE ACCENT}na", "Ana / Bo", "Élan", 'Z, "z"'),
+    *("", None, "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{BALLOT BOX WITH BALLOT}"),
 ]
 ALIASES = {"Ana / Bo": "Ana", "Di": "Bo", "Bo": "Cy", "Élan": "Élan", "unused": "Ana"}
 NUMBERS = ["10", "10.0", "20", "33.5", "50", "50", "54.5", "13.25", "0.35", "46"] * 5 + [

@@ -33,7 +33,8 @@ def test_house_effects_solve_the_normal_equations(setup):
     groups = grouped("readings", setup[1], *CANDIDATE, filled=["score", "field_end"])
     for candidate, rows in groups.items():
         sources, by_source = indicator_matrix([row["source"] for row in rows])
-        _, by_level = indicator_matrix([(r["scenario"], r["field_end"].replace(day=1)) for r in rows])
+        levels = [(row["scenario"], row["field_end"].replace(day=1)) for row in rows]
+        _, by_level = indicator_matrix(levels)
         design = np.hstack([by_source, by_level])
         weighted = design.T * column(rows, "weight")
         penalty = np.diag([30.0] * len(sources) + [0.0] * by_level.shape[1])

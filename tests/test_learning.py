@@ -148,7 +148,7 @@ def test_institutes_with_a_planted_lean_fall_into_its_cluster(spark):
     for source, favourite in favourites.items():
         row = result[source,]
         assert (row.cluster, row.cluster_size) == (f"{favourite}-0", 4)
-        assert row.favoured_party == favourite and row.similarity > 0.9
+        assert row.favoured_party == favourite and row.distance < 0.35
 
 
 def test_clustering_copes_with_corrupted_data(spark, awkward_dir):

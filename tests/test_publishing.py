@@ -13,6 +13,7 @@ from hustings.plans import editing, first_round, ingest, programmes, runoff
 from hustings.publishing import loading, reports
 from hustings.sources import versioned
 from hustings.sources.schemas import FILE_SCHEMAS
+from tests import awkward
 from tests.building import add_part, sorted_tuples, write_data_folder
 from tests.comparing import assert_same_rows, grouped, run_sql
 
@@ -45,8 +46,8 @@ def stored_files(folder: Path) -> set[Path]:
 
 
 def delivery(file_id: int, contest_id: int, *entities: str) -> dict:
-    content = "\n".join(["entity", *entities])
-    return {"file_id": file_id, "contest_id": contest_id, "kind": "observations", "content": content}
+    text = "\n".join(["entity", *entities])
+    return {"file_id": file_id, "contest_id": contest_id, "kind": "observations", "content": text}
 
 
 def test_every_file_is_loaded_once_despite_stops_and_reruns(spark, awkward_dir, tmp_path):
@@ -77,8 +78,9 @@ def test_the_newest_file_replaces_only_its_own_contest(spark, tmp_path):
         rows = loading.current_table(spark, str(out), "observations").read()
         return sorted_tuples(rows, "contest_id", "entity")
 
-    first = [delivery(10, 1, "a", "b"), delivery(11, 2, "c"), delivery(12, 3, "d"), delivery(13, 4, "e")]
-    ingest.replace_current_files(spark, write_data_folder(tmp_path / "a", csv_files=first), str(out))
+    first = [delivery(9 + n, n, *names) for n, names in enumerate(["ab", "c", "d", "e"], start=1)]
+    first_dir = write_data_folder(tmp_path / "a", csv_files=first)
+    ingest.replace_current_files(spark, first_dir, str(out))
     original = published()
 
     newer, late, emptied = delivery(20, 1, "f", "too,long"), delivery(5, 2, "g"), delivery(21, 3)
@@ -129,18 +131,36 @@ def test_a_full_refresh_completes_after_a_stop(spark, awkward_dir, tmp_path):
         assert pq.read_table(tmp_path / "context" / name).num_rows == n_rows
 
 
-@pytest.mark.parametrize("job", [ingest.upsert_observations, ingest.refresh_averages_after_updates])
-def test_applying_the_feed_again_gives_the_same_table(spark, awkward_dir, tmp_path, job):
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        (ingest.upsert_observations, "merged_observations"),
+        (ingest.refresh_averages_after_updates, "corrected_averages"),
+    ],
+)
+def test_the_feed_may_come_in_parts_and_again(spark, awkward_dir, tmp_path, job, stored):
+    tables, out = awkward.tables(), tmp_path / "out"
+    updates = tables.pop("observation_updates")
+    first, second = (
+        write_data_folder(tmp_path / str(part), observation_updates=updates[part::2], **tables)
+        for part in range(2)
+    )
     with stopped_before(versioned, "keys"):
-        job(spark, awkward_dir, str(tmp_path))
-    for _ in range(2):
-        assert_same_rows(job(spark, awkward_dir, str(tmp_path)).toArrow(), defined(job, awkward_dir))
+        job(spark, first, str(out))
+    job(spark, first, str(out))
+    assert_same_rows(job(spark, second, str(out)).toArrow(), defined(job, awkward_dir))
+
+    before = stored_files(out / stored)
+    assert_same_rows(job(spark, awkward_dir, str(out)).toArrow(), defined(job, awkward_dir))
+    assert stored_files(out / stored) == before != set()
 
 
 def test_updates_without_a_key_are_quarantined_once(spark, awkward_dir, tmp_path):
-    ingest.upsert_observations(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        ingest.upsert_observations(spark, awkward_dir, str(tmp_path))
+    quarantine = versioned.VersionedTable(spark, f"{tmp_path}/quarantined_updates", ["update_id"])
     unkeyed = "SELECT DISTINCT * FROM observation_updates WHERE (scenario_id || entity) IS NULL"
-    assert_same_rows(pq.read_table(tmp_path / "quarantine"), run_sql(unkeyed, awkward_dir))
+    assert_same_rows(quarantine.read().toArrow(), run_sql(unkeyed, awkward_dir))
 
 
 def test_the_review_table_holds_the_raw_values(spark, awkward_dir, tmp_path):

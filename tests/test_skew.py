@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """Key 0 and the null key each hold a third of the rows. Nothing is small enough to broadcast."""
+    """Key 0 and the null key each hold a third of the rows. Joins are not broadcast."""
     session = spark.newSession()
     session.conf.set(skew.HOT_KEY_ROWS_SETTING, "300")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
