@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny plans, whose compiled code is worth keeping.
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Tests run thousands of tiny plans in several sessions, which may share compiled code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
