@@ -106,12 +106,13 @@ def conjugate_gradients(
     target: np.ndarray,
     diagonal: np.ndarray,
     group: np.ndarray,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-13,
 ) -> np.ndarray:
     """Solve one positive definite system per ``group`` of unknowns, all in step.
 
     The matrix is given only by its product with a vector, so memory stays linear in the cells.
-    ``diagonal`` preconditions it (Hestenes and Stiefel, 1952).
+    Its ``diagonal`` preconditions it (Hestenes and Stiefel, 1952). A group is solved once no
+    unknown, adjusted on its own, would move by more than ``tolerance``.
     """
 
     def ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
@@ -121,7 +122,7 @@ def conjugate_gradients(
     direction = residual / diagonal
     progress = np.bincount(group, residual * direction)
     for _ in range(100 + 20 * np.bincount(group).max()):
-        unsolved = np.bincount(group, np.abs(residual)) > tolerance
+        unsolved = np.bincount(group, np.abs(residual) > tolerance * diagonal) > 0
         if not unsolved.any():
             break
         product = multiply(direction)

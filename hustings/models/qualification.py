@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.keys import RACE
@@ -87,8 +87,8 @@ def _top_chances(means: np.ndarray, k: int) -> np.ndarray:
     return (chances + (k - chances.sum(axis=0)) * doubt / doubt.sum(axis=0)).clip(0, 1)
 
 
-def _pair_chances(means: np.ndarray) -> Iterator[np.ndarray]:
-    """For each candidate in turn, its chances of being a finalist with each later one."""
+def _pair_chances(means: np.ndarray, candidates: range) -> Iterator[np.ndarray]:
+    """For each of ``candidates``, its chances of being a finalist with each later one."""
 
     def odds_and_none(passing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         failing = np.maximum(1 - passing, 1e-12)
@@ -108,14 +108,15 @@ def _pair_chances(means: np.ndarray) -> Iterator[np.ndarray]:
     with_earlier = at_mark[1:] * odds.cumsum(axis=0)[:-1] + odds[1:] * at_mark.cumsum(axis=0)[:-1]
     total = with_earlier.sum(axis=(0, -1)) + with_first_name.sum(axis=0)
 
-    for index in range(len(means) - 1):
-        later = slice(index + 1, None)
-        chances = (at_mark[index] * odds[later] + odds[index] * at_mark[later]).sum(axis=-1)
+    # A pair qualifies when either one is at a mark, the other above it, and everyone else below.
+    own, partner = np.dstack([at_mark, odds]), np.dstack([odds, at_mark])
+    for index in candidates:
+        chances = np.einsum("rm,crm->cr", own[index], partner[index + 1 :])
         yield (chances + with_first_name if index == 0 else chances) / total
 
 
 def _equal_fields(races: Groups) -> Iterator[np.ndarray]:
-    """Row numbers as ``[candidate, race]``, for a few races of the same size at a time."""
+    """Row numbers as ``[candidate, race]``, for small races of one size or a single large one."""
     for size in np.unique(races.sizes):
         starts = races.starts[races.sizes == size]
         per_step = max(1, _CANDIDATES_PER_STEP // size)
@@ -124,7 +125,7 @@ def _equal_fields(races: Groups) -> Iterator[np.ndarray]:
 
 
 def _percent(chances: np.ndarray) -> np.ndarray:
-    return np.round(100 * chances.ravel(), 6)
+    return np.round(100 * chances.ravel(), 9)
 
 
 def _standardised(estimates: DataFrame, sigma: Column | float, by: Sequence[str]) -> DataFrame:
@@ -178,15 +179,15 @@ def finalist_pairs(
     """The ``probability``, in percent, that exactly ``entity_a`` and ``entity_b`` qualify.
 
     The pairs are the result itself. They are streamed out one candidate at a time, and are never
-    joined or shuffled.
+    joined or shuffled. A very large field goes to several tasks, each with a block of its pairs.
     """
 
     def solve(races: Groups) -> Iterator[pa.Table]:
         means, names = races.numbers("mean"), races.cells["entity"]
         for rows in _equal_fields(races):
-            if len(rows) < 2:
-                continue
-            for index, chances in enumerate(_pair_chances(means[rows])):
+            first = races.cells["block_start"][rows[0, 0]].as_py()
+            block = range(first, min(first + _CANDIDATES_PER_STEP, len(rows) - 1))
+            for index, chances in zip(block, _pair_chances(means[rows], block)):
                 yield races.result(
                     [*by, "entity"],
                     np.tile(rows[index], len(chances)),
@@ -194,7 +195,12 @@ def finalist_pairs(
                     probability=_percent(chances),
                 )
 
-    cells = _standardised(estimates, sigma, by)
+    block_starts = F.sequence(F.lit(0), F.col("n_entities") - 1, F.lit(_CANDIDATES_PER_STEP))
+    cells = (
+        _standardised(estimates, sigma, by)
+        .withColumn("n_entities", F.count("*").over(Window.partitionBy(*by)))
+        .select(*by, "entity", "mean", F.explode(block_starts).alias("block_start"))
+    )
     added = "entity_b string, probability double"
-    pairs = solve_groups(cells, by, ["entity"], solve, [*by, "entity"], added)
+    pairs = solve_groups(cells, [*by, "block_start"], ["entity"], solve, [*by, "entity"], added)
     return pairs.withColumnRenamed("entity", "entity_a")

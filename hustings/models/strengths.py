@@ -57,7 +57,7 @@ class _Pairings:
 
         slope = self.totals(surprise, -surprise) - 2 * penalty * log_strengths
         diagonal = self.totals(curvature, curvature) + 2 * penalty
-        return conjugate_gradients(multiply, slope, diagonal, self.contest, tolerance=1e-12)
+        return conjugate_gradients(multiply, slope, diagonal, self.contest)
 
 
 def _fit(contests: Groups, penalty: float) -> pa.Table:

@@ -27,9 +27,8 @@ from hustings.sources.folders import materialize
 
 _RESULT_KEY = (*CONTEST, "absent_entity", "entity")
 
-# Weights relative to one squared point of error in one wave.
+# The pull toward proportional shares, relative to one squared point of error in one wave.
 _PRIOR_WEIGHT = 20.0
-_SUM_TO_ONE_WEIGHT = 1e4
 
 # Added to every recipient's size, so that one polled at 0 can still receive support.
 _SMALLEST_LEVEL = 0.5
@@ -95,49 +94,65 @@ def _channels(comparisons: DataFrame) -> DataFrame:
     return having_values(channels, "level")
 
 
-def _fit(contests: Groups) -> pa.Table:
-    recipient, waves = contests.codes("entity"), contests.numbers("n_waves")
-    absent, _ = number_pairs(contests.group, contests.codes("absent_entity"))
-    share, example = number_pairs(absent, recipient)
-    comparison, _ = number_pairs(contests.group, contests.codes("comparison"))
-    equation, _ = number_pairs(comparison, recipient)
-    giver = absent[example]
-
-    def normalised(values: np.ndarray) -> np.ndarray:
-        return values / np.bincount(giver, values)[giver]
-
-    prior = normalised(np.bincount(share, waves * (contests.numbers("level") + _SMALLEST_LEVEL)))
-    stiffness = _PRIOR_WEIGHT / prior
-
-    # A recipient who stands on one side only has no gain to explain; it takes what is left.
-    gain = contests.numbers("gain")
-    freed = np.where(np.isnan(gain), 0, contests.numbers("freed"))
-    target = np.bincount(share, waves * freed * np.nan_to_num(gain))
-    target += _PRIOR_WEIGHT + _SUM_TO_ONE_WEIGHT
-    diagonal = np.bincount(share, waves * freed * freed) + stiffness
-    allowed = np.ones(len(example), dtype=bool)
-
-    def multiply(trial: np.ndarray) -> np.ndarray:
-        gains = np.bincount(equation, freed * trial[share])
-        explained = np.bincount(share, waves * freed * gains[equation])
-        totals = np.bincount(giver, trial)[giver]
-        return allowed * (explained + stiffness * trial + _SUM_TO_ONE_WEIGHT * totals)
-
-    # Shares that come out negative are fixed at 0 and the rest fitted again.
-    while True:
-        shares = conjugate_gradients(
-            multiply, allowed * target, diagonal, contests.group[example], tolerance=1e-5
+class _Shares:
+    """The least-squares problems of some contests, with one unknown per giver and recipient."""
+
+    def __init__(self, contests: Groups):
+        recipient = contests.codes("entity")
+        absent, _ = number_pairs(contests.group, contests.codes("absent_entity"))
+        comparison, _ = number_pairs(contests.group, contests.codes("comparison"))
+        self.unknown, self.rows = number_pairs(absent, recipient)
+        self.equation, _ = number_pairs(comparison, recipient)
+        self.giver, self.contest = absent[self.rows], contests.group[self.rows]
+        self.waves = contests.numbers("n_waves")
+        self.prior = self.normalised(self.totals(contests.numbers("level") + _SMALLEST_LEVEL))
+
+        # A recipient who stands on one side only has no gain to explain; it takes what is left.
+        gain = contests.numbers("gain")
+        self.freed = np.where(np.isnan(gain), 0, contests.numbers("freed"))
+        self.target = self.totals(self.freed * np.nan_to_num(gain)) + _PRIOR_WEIGHT
+        self.diagonal = self.totals(self.freed**2) + _PRIOR_WEIGHT / self.prior
+
+    def totals(self, values: np.ndarray | float) -> np.ndarray:
+        """Sum a figure over the waves behind each unknown."""
+        return np.bincount(self.unknown, self.waves * values)
+
+    def normalised(self, values: np.ndarray) -> np.ndarray:
+        """Scale each giver's values to sum to 1."""
+        return values / np.bincount(self.giver, values)[self.giver]
+
+    def _multiply(self, shares: np.ndarray) -> np.ndarray:
+        gains = np.bincount(self.equation, self.freed * shares[self.unknown])
+        return self.totals(self.freed * gains[self.equation]) + _PRIOR_WEIGHT * shares / self.prior
+
+    def refit(self, shares: np.ndarray) -> np.ndarray:
+        """The best fit that keeps each giver's sum, and leaves shares of 0 as they are."""
+        is_free = shares > 0
+        give = self.normalised(is_free / self.diagonal)
+
+        def balanced(pulls: np.ndarray) -> np.ndarray:
+            return is_free * (pulls - np.bincount(self.giver, give * pulls)[self.giver])
+
+        return shares + conjugate_gradients(
+            lambda trial: balanced(self._multiply(trial)),
+            balanced(self.target - self._multiply(shares)),
+            self.diagonal,
+            self.contest,
+            tolerance=1e-9,
         )
-        if not (shares < 0).any():
-            break
-        allowed &= shares >= 0
 
+
+def _fit(contests: Groups) -> pa.Table:
+    problem = _Shares(contests)
+    shares = problem.refit(problem.prior)
+    while (shares < 0).any():
+        shares = problem.refit(problem.normalised(shares.clip(0)))
     return contests.result(
         _RESULT_KEY,
-        example,
-        share=normalised(shares + 1e-12 * prior).round(6),
-        proportional_share=prior.round(6),
-        n_comparisons=np.bincount(share, waves).astype(np.int64),
+        problem.rows,
+        share=shares.round(6),
+        proportional_share=problem.prior.round(6),
+        n_comparisons=problem.totals(1).astype(np.int64),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.weights import mean_of_sums, merged_sums, weighted_mean, weighted_sums
@@ -21,11 +21,15 @@ def mean_scores(readings: DataFrame, by: Sequence[str] = RACE) -> DataFrame:
     return readings.groupBy(*by, "entity").agg(weighted_mean().alias("score"))
 
 
-def weighted_average(readings: DataFrame, by: Sequence[str] = RACE) -> DataFrame:
-    """Each candidate's weighted mean, the number of polled scenarios behind it, and its rank."""
-    averages = having_values(readings, "entity").groupBy(*by, "entity").agg(
-        weighted_mean().alias("score"), F.count_distinct("scenario_id").alias("n_readings")
-    )
+def weighted_average(
+    readings: DataFrame, by: Sequence[str] = RACE, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Each candidate's weighted mean, the number of polled scenarios behind it, and its rank.
+
+    The aggregates in ``also`` are computed in the same pass.
+    """
+    figures = [weighted_mean().alias("score"), F.count_distinct("scenario_id").alias("n_readings")]
+    averages = having_values(readings, "entity").groupBy(*by, "entity").agg(*figures, *also)
     return averages.withColumn("position", place(by, best_average_first()))
 
 

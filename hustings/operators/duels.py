@@ -14,6 +14,7 @@ from hustings.operators.ordering import best_row_first, first_rows, top_rows
 from hustings.operators.prepare import having_values, sample_weight
 from hustings.operators.skew import spread_join
 from hustings.operators.standings import latest_date
+from hustings.sources.folders import materialize
 
 
 def duel_summary(duels: DataFrame, duel: str | None = None, by: Sequence[str] = DUEL) -> DataFrame:
@@ -38,9 +39,10 @@ def duel_summary(duels: DataFrame, duel: str | None = None, by: Sequence[str] =
 
 def duel_wave_summary(duels: DataFrame) -> DataFrame:
     """``duel_summary`` wave by wave, with ``is_latest`` on the newest waves of each duel."""
-    duels = having_values(duels, "duel", "duel_id")
-    waves = duel_summary(duels, by=[*DUEL, "duel_id"])
-    newest = latest_date(duels, DUEL).withColumn("is_latest", F.lit(True))
+    waves = materialize(duel_summary(duels, by=[*DUEL, "duel_id"]))
+    newest = waves.groupBy(*DUEL).agg(
+        F.max("latest_date").alias("latest_date"), F.lit(True).alias("is_latest")
+    )
     marked = spread_join(waves, newest, [*DUEL, "latest_date"], "left", spread_by=["duel_id"])
     return marked.select(*waves.columns, F.col("is_latest").isNotNull().alias("is_latest"))
 

@@ -62,9 +62,14 @@ _BALANCE_NAME = r"\ABudget balance ([0-9]{4})\z"
 _IDENTITY = ("row_id", *MEASURE)
 
 
-def default_selection(measures: DataFrame) -> DataFrame:
-    """All candidates and all categories, which leaves out only uncategorised measures."""
-    return filter_facets(measures, {"category": None})
+def select_measures(
+    measures: DataFrame,
+    entities: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+) -> DataFrame:
+    """The measures of some candidates and categories; by default, all that have a category."""
+    candidates = {} if entities is None else {"entity": entities}
+    return filter_facets(measures, {**candidates, "category": categories})
 
 
 def measure_view(

@@ -21,8 +21,7 @@ _HIGHEST_TOTAL = 100.5
 _WAVE_CONTENT = ("source", "field_end", "scenario", "entity", "score")
 
 
-def _rules() -> dict[str, Column]:
-    score, size = parse_decimal("score"), parse_decimal("sample_size")
+def _rules(score: Column, size: Column) -> dict[str, Column]:
     keys = ("source", "wave_id", "scenario_id", "scenario", "entity")
     field_end = F.col("field_end")
     return {
@@ -39,8 +38,11 @@ def _rules() -> dict[str, Column]:
 
 def faulty_observations(observations: DataFrame) -> DataFrame:
     """One row per entered observation and ``rule`` that it breaks, with its raw values."""
-    broken = F.array(*(F.when(test, rule) for rule, test in _rules().items()))
-    return having_values(observations.select(F.explode(broken).alias("rule"), "*"), "rule")
+    numbers = {"_score": parse_decimal("score"), "_size": parse_decimal("sample_size")}
+    rules = _rules(*map(F.col, numbers))
+    broken = F.explode(F.array(*(F.when(test, rule) for rule, test in rules.items())))
+    checked = observations.withColumns(numbers).select(broken.alias("rule"), *observations.columns)
+    return having_values(checked, "rule")
 
 
 def _question_totals() -> list[Column]:
@@ -147,18 +149,25 @@ def republished_waves(rows: DataFrame) -> DataFrame:
 
 
 def unlogged_waves(observations: DataFrame, changes: DataFrame) -> DataFrame:
-    """Waves whose id is not a whole word of any log entry of their contest."""
-    waves = (
-        having_values(observations, "wave_id")
+    """Waves whose id is not a whole word of any log entry of their contest.
+
+    Rows and words meet in one aggregate. Spark would move an anti-join ahead of the aggregation,
+    and then shuffle every observation.
+    """
+    rows = having_values(observations, "wave_id").select(*WAVE, "row_id", "published_on")
+    words = changes.select(*CONTEST, F.explode(id_words("description")).alias("wave_id"))
+    return (
+        rows.unionByName(words, allowMissingColumns=True)
         .groupBy(*WAVE)
         .agg(
-            F.count("*").alias("n_rows"),
+            F.count("row_id").alias("n_rows"),
             F.min("row_id").alias("first_row_id"),
             F.min("published_on").alias("published_on"),
+            F.count_if(F.isnull("row_id")).alias("n_mentions"),
         )
+        .where(F.col("n_mentions") == 0)
+        .drop("n_mentions")
     )
-    words = changes.select(*CONTEST, F.explode(id_words("description")).alias("wave_id"))
-    return waves.join(words.distinct(), list(WAVE), "left_anti")
 
 
 def late_waves(observations: DataFrame, tolerated_days: int = 30) -> DataFrame:

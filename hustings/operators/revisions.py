@@ -9,7 +9,7 @@ from hustings.functions.parsing import parse_decimal
 from hustings.keys import READING
 from hustings.operators.ordering import first_rows
 from hustings.operators.prepare import coerce_numeric, having_values
-from hustings.operators.skew import spread_join, with_preceding_min, with_preceding_sum
+from hustings.operators.skew import drop_copies, spread_join, with_preceding_min, with_preceding_sum
 from hustings.sources.folders import materialize
 from hustings.sources.schemas import FILE_SCHEMAS
 
@@ -27,7 +27,7 @@ def _newest_first() -> list[Column]:
 def unkeyed_updates(updates: DataFrame) -> DataFrame:
     """Updates that name no reading and so cannot be applied, each once. Also runs on a stream."""
     unkeyed = updates.where(F.col("scenario_id").isNull() | F.col("entity").isNull())
-    return unkeyed.dropDuplicates(["update_id"])
+    return drop_copies(unkeyed, ["update_id"])
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def latest_states(updates: DataFrame) -> DataFrame:
     """
     figures = ["withdrawn", "scenario", "source", "field_end", "score", "sample_size"]
     keyed = having_values(updates, *READING).select(*READING, "update_id", "issued_at", *figures)
-    distinct = coerce_numeric(keyed.dropDuplicates(["update_id"]), ["score", "sample_size"])
+    distinct = coerce_numeric(drop_copies(keyed, ["update_id"]), ["score", "sample_size"])
     winner = F.max(F.struct("issued_at", "update_id", *figures))
     return (
         distinct.withColumn("withdrawn", _is_withdrawn())

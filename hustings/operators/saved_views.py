@@ -6,24 +6,57 @@ change nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.weights import mean_of_sums, merged_sums, weighted_sums
 from hustings.keys import CONTEST, RACE, SERIES
+from hustings.operators.matrices import scenario_cells
 from hustings.operators.ordering import best_average_first, place
 from hustings.operators.prepare import having_values
 from hustings.operators.selection import HISTORY_COLUMNS
 from hustings.operators.skew import spread_join
+from hustings.operators.standings import latest_leaders, leading_pair, top_by_peak
+from hustings.operators.trends import TREND_LINES
+from hustings.sources.folders import materialize
+
+_SETTING = ("setting_id",)
+_VIEW = ("setting_id", *RACE, "sources")
 
 
 def _allows(saved_list: str, value: str) -> Column:
     return F.col(saved_list).isNull() | F.array_contains(saved_list, F.col(value))
 
 
-def _selected(settings: DataFrame, summaries: DataFrame, condition: Column) -> DataFrame:
-    """Pair settings with per-institute summaries of their race, so no reading is read per view."""
-    return spread_join(settings, summaries, RACE, spread_by=["setting_id"]).where(condition)
+def _chosen(settings: DataFrame, summaries: DataFrame, on: Sequence[str] = RACE) -> DataFrame:
+    """Pair settings with the summaries of their institutes, so that no reading is read per view.
+
+    A summary is of one ``source``, or of something ``polled_by`` any of several.
+    """
+    polled_by = F.col("polled_by") if "polled_by" in summaries.columns else F.array("source")
+    paired = spread_join(settings, summaries, on, spread_by=_SETTING)
+    return paired.where(F.col("sources").isNull() | F.arrays_overlap("sources", polled_by))
+
+
+def _additive_counts(rows: DataFrame, by: Sequence[str], counted: str, name: str) -> DataFrame:
+    """Distinct counts that can be added up for any choice of institutes.
+
+    One id may have been entered under several institutes, so ids are counted per set of them.
+    """
+    return (
+        having_values(rows, counted)
+        .groupBy(*by, counted)
+        .agg(F.sort_array(F.collect_set("source")).alias("polled_by"))
+        .groupBy(*by, "polled_by")
+        .agg(F.count("*").alias(name))
+    )
+
+
+def _with_counts(per_source: DataFrame, counts: DataFrame) -> DataFrame:
+    as_sets = per_source.withColumn("polled_by", F.array("source"))
+    return as_sets.unionByName(counts, allowMissingColumns=True)
 
 
 def selected_measures(settings: DataFrame, measures: DataFrame) -> DataFrame:
@@ -40,51 +73,77 @@ def view_scores(settings: DataFrame, readings: DataFrame, *carried: str) -> Data
     """Each setting's weighted mean ``score`` per candidate, with ``carried`` setting columns."""
     sums = readings.groupBy(*SERIES, "source").agg(*weighted_sums())
     key = ["setting_id", *carried, "entity"]
-    selected = _selected(settings, sums, _allows("sources", "source"))
-    return selected.groupBy(*key).agg(*merged_sums()).select(*key, mean_of_sums().alias("score"))
+    totals = _chosen(settings, sums).groupBy(*key).agg(*merged_sums())
+    return totals.select(*key, mean_of_sums().alias("score"))
 
 
 def view_averages(settings: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each setting's weighted averages, with exact counts of polled scenarios and ranks.
-
-    One scenario id may have been entered under several institutes. Counting ids per set of
-    institutes keeps the counts additive, whichever of them a setting chooses.
-    """
+    """Each setting's weighted averages, with exact counts of polled scenarios and ranks."""
     sums = readings.groupBy(*SERIES, "source").agg(*weighted_sums())
-    sums = sums.withColumn("polled_by", F.array("source")).drop("source")
-    counts = (
-        having_values(readings, "scenario_id")
-        .groupBy(*SERIES, "scenario_id")
-        .agg(F.sort_array(F.collect_set("source")).alias("polled_by"))
-        .groupBy(*SERIES, "polled_by")
-        .agg(F.count("*").alias("n_readings"))
-    )
-    chosen = F.col("sources").isNull() | F.arrays_overlap("sources", "polled_by")
+    counts = _additive_counts(readings, SERIES, "scenario_id", "n_readings")
     totals = (
-        _selected(settings, sums.unionByName(counts, allowMissingColumns=True), chosen)
+        _chosen(settings, _with_counts(sums, counts))
         .groupBy("setting_id", "entity", *RACE)
         .agg(*merged_sums(), F.zeroifnull(F.sum("n_readings")).alias("n_readings"))
     )
     averages = totals.select(
         "setting_id", "entity", *RACE, mean_of_sums().alias("score"), "n_readings"
     )
-    return averages.withColumn("position", place(["setting_id"], best_average_first()))
+    return averages.withColumn("position", place(_SETTING, best_average_first()))
+
+
+def view_headlines(settings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each setting's coverage, latest date and leading pair.
+
+    A view's two best rows are always among the two best of each of its institutes.
+    """
+    waves = rows.select(*RACE, "source", "wave_id").distinct()
+    institutes = waves.drop("wave_id").distinct()
+    coverage = (
+        _chosen(settings, _with_counts(institutes, _additive_counts(waves, RACE, "wave_id", "n")))
+        .groupBy("setting_id", *RACE)
+        .agg(F.count("source").alias("n_sources"), F.zeroifnull(F.sum("n")).alias("n_waves"))
+    )
+    contenders = _chosen(settings, latest_leaders(rows, 2, [*RACE, "source"]))
+    return coverage.join(leading_pair(contenders, _SETTING), "setting_id", "left")
+
+
+def view_trends(settings: DataFrame, readings: DataFrame, k: int = TREND_LINES) -> DataFrame:
+    """Each setting's daily weighted means, for the ``k`` highest peaks among its institutes."""
+    peaks = readings.groupBy(*SERIES, "source").agg(F.max("score").alias("score"))
+    lines = materialize(top_by_peak(_chosen(settings, peaks), k, _VIEW).select(*_VIEW, "entity"))
+    dated = having_values(readings, "field_end")
+    days = dated.groupBy(*SERIES, "source", "field_end").agg(*weighted_sums())
+    key = ["setting_id", "entity", "field_end"]
+    totals = _chosen(lines, days, SERIES).groupBy(*key).agg(*merged_sums())
+    return totals.select(*key, mean_of_sums().alias("score"))
+
+
+def view_scenario_cells(settings: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each setting's candidate-by-scenario table: its institutes, but every line-up."""
+    sums = readings.groupBy(*SERIES, "source").agg(
+        F.sum("score").alias("total"), F.count("score").alias("n_scored")
+    )
+    means = (
+        _chosen(settings.drop("scenario"), sums, CONTEST)
+        .groupBy("setting_id", "entity", "scenario")
+        .agg(F.try_divide(F.sum("total"), F.sum("n_scored")).alias("score"))
+    )
+    return scenario_cells(means, _SETTING)
 
 
 def focus_histories(settings: DataFrame, readings: DataFrame) -> DataFrame:
     """The selected readings of each setting's candidate: its focus, or else the first by name."""
     first_names = readings.select(*SERIES, "source").distinct().groupBy(*RACE, "source")
     first_names = first_names.agg(F.min("entity").alias("entity"))
-    view = ["setting_id", *RACE, "sources"]
-    unfocused = settings.where(F.col("focus_entity").isNull())
     defaults = (
-        _selected(unfocused, first_names, _allows("sources", "source"))
-        .groupBy(*view)
+        _chosen(settings.where(F.col("focus_entity").isNull()), first_names)
+        .groupBy(*_VIEW)
         .agg(F.min("entity").alias("entity"))
     )
     focused = having_values(settings, "focus_entity").withColumnRenamed("focus_entity", "entity")
     return (
-        spread_join(readings, focused.select(*view, "entity").unionByName(defaults), SERIES)
+        spread_join(readings, focused.select(*_VIEW, "entity").unionByName(defaults), SERIES)
         .where(_allows("sources", "source"))
         .select("setting_id", "row_id", *HISTORY_COLUMNS)
     )

@@ -19,7 +19,9 @@ HISTORY_COLUMNS = ("entity", "field_end", "score", "source", "weight", "sponsor"
 
 
 def _chosen(col: str, values: Sequence[str] | None) -> Column:
-    return F.col(col).isNotNull() if values is None else F.col(col).isin(list(values))
+    if values is None:
+        return F.col(col).isNotNull()
+    return F.col(col).isin([values] if isinstance(values, str) else list(values))
 
 
 def filter_scenario(

@@ -1,14 +1,15 @@
-"""Joins and running figures that split a hot key over many tasks.
+"""Joins, running figures and deduplication that keep a hot key from filling one task.
 
-Each operator first looks for hot keys, which reads only the key columns. Without any it is the
-plain join or window. The look only decides how the work is split: results are the same whatever it
-finds, and no row is left out.
+A join or running figure first looks for hot keys, which reads only the key columns. Without any it
+is the plain join or window. The look only decides how the work is split: results are the same
+whatever it finds, and no row is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -87,6 +88,21 @@ def spread_join(
     return dealt.join(copied, [*on, "_shard"], how).drop("_shard")
 
 
+def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one of each set of identical rows, which ``key`` identifies. Also runs on a stream.
+
+    A streaming deduplication shuffles every row, so copies are first thinned out where they are
+    read. In a batch, Spark does that by itself.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return (df.mapInArrow(thin_out, df.schema) if df.isStreaming else df).dropDuplicates(list(key))
+
+
 def _set_hot_groups_apart(
     df: DataFrame, by: Sequence[str], order: Order
 ) -> tuple[DataFrame, DataFrame | None]:

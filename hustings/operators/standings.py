@@ -55,10 +55,10 @@ def top_by_peak(readings: DataFrame, k: int = 8, by: Sequence[str] = RACE) -> Da
     return strongest.select(*by, "position", "entity", "peak")
 
 
-def headlines(rows: DataFrame) -> DataFrame:
-    """One row per race: its coverage, latest date and the two best rows of that date."""
-    leaders = latest_leaders(rows.select(*RACE, "row_id", "field_end", "entity", "score"))
-    side_by_side = leaders.groupBy(*RACE).agg(
+def leading_pair(df: DataFrame, by: Sequence[str] = RACE) -> DataFrame:
+    """One row per dated group: its latest date, and the two best rows of that date side by side."""
+    leaders = latest_leaders(df.select(*by, "row_id", "field_end", "entity", "score"), 2, by)
+    return leaders.groupBy(*by).agg(
         F.max("field_end").alias("latest_date"),
         date_label(F.max("field_end")).alias("latest_label"),
         *(
@@ -67,4 +67,8 @@ def headlines(rows: DataFrame) -> DataFrame:
             for name in ("entity", "score")
         ),
     )
-    return coverage_counts(rows).join(side_by_side, list(RACE), "left")
+
+
+def headlines(rows: DataFrame) -> DataFrame:
+    """One row per race: its coverage and its leading pair."""
+    return coverage_counts(rows).join(leading_pair(rows), list(RACE), "left")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.weights import (
-    SUMS,
     mean_of_sums,
     merged_sums,
     settled,
@@ -21,6 +20,9 @@ from hustings.operators.prepare import having_values
 from hustings.operators.selection import filter_facets
 from hustings.operators.standings import top_by_peak
 
+# The number of candidates whose trend is shown unless others are chosen.
+TREND_LINES = 4
+
 
 def weighted_trend(
     readings: DataFrame,
@@ -39,7 +41,7 @@ def weighted_trend(
     return filter_facets(days, {"entity": entities})
 
 
-def leading_trend(readings: DataFrame, k: int = 4, by: Sequence[str] = RACE) -> DataFrame:
+def leading_trend(readings: DataFrame, k: int = TREND_LINES, by: Sequence[str] = RACE) -> DataFrame:
     """``weighted_trend`` of the ``k`` candidates with the highest peaks."""
     return weighted_trend(readings, top_by_peak(readings, k, by), by)
 
@@ -47,8 +49,8 @@ def leading_trend(readings: DataFrame, k: int = 4, by: Sequence[str] = RACE) ->
 def rolling_trend(readings: DataFrame, days: int = 28) -> DataFrame:
     """The weighted mean, readings and distinct institutes of the period ending on each polled day.
 
-    Institutes are counted without gathering them: each one enters on a day it polls, and leaves
-    when that day drops out of the period or it polls again.
+    Institutes are counted without gathering them. Each is present in spells: one starts on a day
+    it polls after a pause, and ends when the last day before its next pause leaves the period.
     """
     polled = (
         having_values(readings, "field_end")
@@ -56,29 +58,27 @@ def rolling_trend(readings: DataFrame, days: int = 28) -> DataFrame:
         .agg(*weighted_sums())
         .repartition(*SERIES)
     )
-    next_day = F.lead("day").over(Window.partitionBy(*SERIES, "source").orderBy("day"))
-    stays = polled.withColumn("gone_on", F.least(next_day, F.col("day") + days))
-    moves = stays.select(
-        *SERIES, *SUMS, F.posexplode(F.array("day", "gone_on")).alias("leaving", "day")
-    )
-    entering = F.col("leaving") == 0
-    daily = moves.groupBy(*SERIES, "day").agg(
-        *(F.sum(F.when(entering, F.col(name))).alias(name) for name in SUMS),
-        F.sum(F.when(entering, 1).otherwise(-1)).alias("net_sources"),
+    own_days = Window.partitionBy(*SERIES, "source").orderBy("day")
+    pauses = {
+        name: F.coalesce(F.abs(neighbour("day").over(own_days) - F.col("day")) >= days, F.lit(True))
+        for name, neighbour in (("starts", F.lag), ("ends", F.lead))
+    }
+    daily = (
+        polled.withColumns(pauses)
+        .groupBy(*SERIES, "day")
+        .agg(*merged_sums(), *(F.count_if(name).alias(name) for name in pauses))
     )
     series = Window.partitionBy(*SERIES).orderBy("day")
-    return (
-        daily.withColumn("n_sources", F.sum("net_sources").over(series))
-        .where(F.col("n_rows").isNotNull())
-        .select(*SERIES, "day", "n_sources", *merged_sums(series.rangeBetween(1 - days, 0)))
-        .select(
-            *SERIES,
-            F.date_from_unix_date("day").alias("field_end"),
-            mean_of_sums().alias("score"),
-            "n_rows",
-            "n_sources",
-        )
+    started = F.sum("starts").over(series)
+    ended = F.sum("ends").over(series.rangeBetween(Window.unboundedPreceding, -days))
+    periods = daily.select(
+        *SERIES,
+        F.date_from_unix_date("day").alias("field_end"),
+        *merged_sums(series.rangeBetween(1 - days, 0)),
+        (started - F.zeroifnull(ended)).alias("n_sources"),
     )
+    score = mean_of_sums().alias("score")
+    return periods.select(*SERIES, "field_end", score, "n_rows", "n_sources")
 
 
 def average_as_published(readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from hustings.models import spellings
 from hustings.operators import context, formatting, prepare, quality
 from hustings.plans import inputs
 from hustings.sources import csv_io
-from hustings.sources.folders import output_folder
+from hustings.sources.folders import output_folder, vacate
 from hustings.sources.tables import read_aliases, read_table, write_table
 
 
@@ -76,6 +76,6 @@ def export_csv(
 ) -> DataFrame:
     """Export a stored table as CSV for a spreadsheet; returns the rows read back from the files."""
     rows = read_table(spark, data_dir, table).drop("row_id")
-    path = f"{output_folder(spark, output_dir, 'export_csv')}/{table}_csv"
-    csv_io.export_csv(rows, path, mode="overwrite")
+    path = vacate(spark, f"{output_folder(spark, output_dir, 'export_csv')}/{table}_csv")
+    csv_io.export_csv(rows, path)
     return csv_io.read_csv_typed(spark, path, rows.schema, multi_line=True).drop("row_id")

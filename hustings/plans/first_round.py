@@ -32,11 +32,16 @@ def weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_round_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sources: Sequence[str] | None = None,
+    sigma: float = qualification.DEFAULT_SIGMA,
 ) -> DataFrame:
-    """Write the whole first-round report; returns each race's headline figures."""
+    """Write the first-round report from all or some institutes; returns each race's headlines."""
+    chosen = selection.filter_facets(inputs.prepared(spark, data_dir), {"source": sources})
     folder = output_folder(spark, output_dir, "first_round_report")
-    return reports.write_first_round(inputs.prepared(spark, data_dir), folder)["headlines"]
+    return reports.write_first_round(chosen, folder, sigma)["headlines"]
 
 
 def export_observations(

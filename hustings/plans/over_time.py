@@ -11,7 +11,7 @@ from hustings.publishing.evaluation import publish_predictions
 from hustings.sources.folders import output_folder
 
 
-def weighted_trend(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def weighted_trend(spark: SparkSession, data_dir: str, k: int = trends.TREND_LINES) -> DataFrame:
     """The weighted score per day of fieldwork of each race's leading candidates."""
     return trends.leading_trend(inputs.readings(spark, data_dir), k)
 

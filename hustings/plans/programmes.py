@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,33 +18,40 @@ from hustings.sources.folders import output_folder
 _RANGE = ("row_id", *MEASURE, "amount_low", "amount_high")
 
 
-def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.default_selection(inputs.measures(spark, data_dir))
-
-
 def programme_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    entities: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write the programme comparison; returns costed measures ordered by their midpoint."""
+    selected = measures.select_measures(inputs.measures(spark, data_dir), entities, categories)
     folder = output_folder(spark, output_dir, "programme_report")
-    return reports.write_programmes(_selected(spark, data_dir), folder)["midpoints"]
+    return reports.write_programmes(selected, folder)["midpoints"]
 
 
-def export_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the categorised measures, long notes included, as CSV."""
-    selected = _selected(spark, data_dir)
+def export_measures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    entities: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+) -> DataFrame:
+    """Export the selected measures, long notes included, as CSV."""
+    selected = measures.select_measures(inputs.measures(spark, data_dir), entities, categories)
     exports.MEASURES.write(selected, output_folder(spark, output_dir, "export_measures"))
     return exports.MEASURES.listing(selected)
 
 
 def measure_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison, budget and feasibility views of every categorised measure."""
-    return measures.stacked_views(_selected(spark, data_dir))
+    return measures.stacked_views(measures.select_measures(inputs.measures(spark, data_dir)))
 
 
 def measure_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail card of every candidate's measure: its first record."""
-    return measures.measure_detail(_selected(spark, data_dir))
+    """The detail card of every categorised measure: its first record."""
+    return measures.measure_detail(measures.select_measures(inputs.measures(spark, data_dir)))
 
 
 def drop_unestimated(spark: SparkSession, data_dir: str) -> DataFrame:

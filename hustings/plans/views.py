@@ -32,6 +32,22 @@ def saved_view_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
     return qualification.topk_probability(scores, sigma=sigma, by=["setting_id"])
 
 
+def saved_view_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage, latest date and two leading rows under every saved view."""
+    return saved_views.view_headlines(_settings(spark, data_dir), inputs.race_rows(spark, data_dir))
+
+
+def saved_view_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trend of the leading candidates under every saved view."""
+    return saved_views.view_trends(_settings(spark, data_dir), inputs.readings(spark, data_dir))
+
+
+def saved_view_scenario_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate-by-scenario table under every saved choice of institutes."""
+    readings = inputs.readings(spark, data_dir)
+    return saved_views.view_scenario_cells(_settings(spark, data_dir), readings)
+
+
 def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved view, the individual readings of its candidate."""
     return saved_views.focus_histories(_settings(spark, data_dir), inputs.readings(spark, data_dir))

@@ -15,9 +15,9 @@ from hustings.keys import CONTEST, READING, SERIES
 from hustings.operators import revisions
 from hustings.operators.prepare import Aliases, prepare_observations, to_readings
 from hustings.operators.skew import spread_join
+from hustings.publishing.versioned import VersionedTable
 from hustings.sources.folders import materialize
 from hustings.sources.tables import run_together
-from hustings.sources.versioned import VersionedTable
 
 
 class _Feed:
@@ -43,7 +43,7 @@ def merge_updates(observations: DataFrame, updates: DataFrame, folder: str) -> D
     The first run stores ``observations``. After that only the keys with a new winner are written.
     """
     spark = observations.sparkSession
-    target = VersionedTable(spark, f"{folder}/merged_observations", READING)
+    target = VersionedTable(spark, f"{folder}/merged_observations", READING, ["origin_id"])
     quarantine = VersionedTable(spark, f"{folder}/quarantined_updates", ["update_id"])
 
     def store_base() -> None:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from hustings.keys import CONTEST
 from hustings.operators import inbox
+from hustings.publishing.versioned import VersionedTable
 from hustings.sources import folders
 from hustings.sources.schemas import FILE_SCHEMAS
 from hustings.sources.tables import is_written, run_together, write_table
-from hustings.sources.versioned import VersionedTable
 
 _AUDIT_SCHEMA = (
     "file_id bigint, contest_id bigint, kind string, status string, "
@@ -81,7 +81,7 @@ def archive_files(files: DataFrame, folder: str) -> None:
 
 def current_table(spark: SparkSession, folder: str, kind: str) -> VersionedTable:
     """The table in which ``publish_files`` keeps the newest version of one kind."""
-    return VersionedTable(spark, f"{folder}/{kind}", CONTEST)
+    return VersionedTable(spark, f"{folder}/{kind}", CONTEST, spread_by=["record_no"])
 
 
 def publish_files(files: DataFrame, folder: str, kinds: Sequence[str] = (*FILE_SCHEMAS,)) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings.keys import SERIES
 from hustings.operators.inbox import current_files
-from hustings.operators.measures import default_selection
+from hustings.operators.measures import select_measures
 from hustings.operators.prepare import Aliases, prepare_observations
 from hustings.publishing import exports, loading, reports
 from hustings.sources.tables import run_together
@@ -30,7 +30,7 @@ def refresh_everything(files: DataFrame, aliases: Aliases, folder: str) -> DataF
 
     prepared = prepare_observations(current("observations"), aliases)
     duel_rows = current("duels")
-    selected = default_selection(current("measures"))
+    selected = select_measures(current("measures"))
     indicators, changes = current("indicators"), current("changes")
     first_round, *_ = run_together(
         spark,

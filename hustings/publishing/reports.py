@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hustings.keys import DUEL
-from hustings.models.qualification import topk_probability
+from hustings.models.qualification import DEFAULT_SIGMA, topk_probability
 from hustings.operators import averages, context, duels, matrices, measures, standings, trends
 from hustings.operators.formatting import format_values
 from hustings.operators.ordering import best_row_first
 from hustings.operators.prepare import having_values, to_readings
 from hustings.operators.skew import with_position
-from hustings.sources.tables import write_table, write_tables
+from hustings.sources.folders import materialize
+from hustings.sources.tables import write_tables
 
 Report = dict[str, DataFrame]
 
 
-def write_first_round(prepared: DataFrame, folder: str) -> Report:
-    """Write the headlines, averages, trends, scenario matrix and top-two chances."""
+def write_first_round(prepared: DataFrame, folder: str, sigma: float = DEFAULT_SIGMA) -> Report:
+    """Write the headlines, averages, top-two chances, trends and scenario matrix.
+
+    One pass summarises every series, and four of the five tables start from that summary.
+    """
     readings = to_readings(prepared)
+    extras = [F.max("score").alias("peak"), F.avg("score").alias("plain_mean")]
+    series = materialize(averages.weighted_average(readings, also=extras))
+    leading = standings.top_by_peak(series.withColumn("score", F.col("peak")), trends.TREND_LINES)
     tables = {
         "headlines": standings.headlines(having_values(prepared, "scenario", "source")),
-        "averages": averages.weighted_average(readings),
-        "trends": trends.leading_trend(readings),
-        "scenario_matrix": matrices.scenario_cells(readings),
+        "averages": series.drop("peak", "plain_mean"),
+        "top_two_chances": topk_probability(series, sigma=sigma),
+        "trends": trends.weighted_trend(readings, leading),
+        "scenario_matrix": matrices.scenario_cells(series.withColumn("score", F.col("plain_mean"))),
     }
-    report = write_tables(tables, folder)
-    chances = write_table(topk_probability(report["averages"]), folder, "top_two_chances")
-    return {**report, "top_two_chances": chances}
+    return write_tables(tables, folder)
 
 
 def write_runoff(duel_rows: DataFrame, folder: str) -> Report:

@@ -21,19 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hustings.operators.skew import spread_join
 from hustings.sources import folders
 from hustings.sources.tables import is_written, write_table
 
 
 class VersionedTable:
-    """A table with one writer, in which a ``key`` may have any number of rows."""
+    """A table with one writer, in which a ``key`` may have any number of rows.
+
+    Where one key can have very many, ``spread_by`` names columns that tell them apart, so that
+    reading splits that key over several tasks.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_partial_versions: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        spread_by: Sequence[str] = (),
+        max_partial_versions: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.spread_by = spread_by
         self.max_partial_versions = max_partial_versions
         self._schema: StructType | None = None
 
@@ -58,9 +69,12 @@ class VersionedTable:
             return rows.drop("_version")
         rows = rows.unionByName(self._read_part("rows", partial))
         keys = self._read_part("keys", partial)
-        replaced = [rows[name] == keys[name] for name in self.key]
-        replaced.append(rows["_version"] < keys["_version"])
-        return rows.join(keys, replaced, "left_anti").drop("_version")
+        replaced = keys.groupBy(*self.key).agg(F.max("_version").alias("_replaced_in"))
+        return (
+            self._join(rows, replaced, "left")
+            .where("_replaced_in IS NULL OR _version >= _replaced_in")
+            .select(*self._schema.names)
+        )
 
     def replace(
         self, rows: DataFrame, keys: DataFrame | None = None, version: int | None = None
@@ -82,9 +96,14 @@ class VersionedTable:
         if len(versions) <= self.max_partial_versions:
             write_table(keys, folder, "keys")
             return
-        kept = self.read().join(folders.materialize(keys), self.key, "left_anti")
+        kept = self._join(self.read(), keys, "left_anti")
         write_table(rows.unionByName(kept), folder, "all")
 
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if self.spread_by:
+            return spread_join(rows, keys, self.key, how, self.spread_by)
+        return rows.join(keys, self.key, how)
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version:010d}"
 

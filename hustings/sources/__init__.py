@@ -1 +1 @@
-"""Reading and writing: declared schemas, Parquet tables, CSV, and tables that change by key."""
+"""Reading and writing: declared schemas, Parquet tables, CSV and shared folders."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def vacate(spark: SparkSession, path: str) -> str:
+    """Free ``path`` for a new output, and return it.
+
+    What is there is kept in a ``_superseded`` folder beside it, which readers of Parquet skip. The
+    library deletes nothing; how long such outputs stay is for the storage's owner to decide.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        parent, _, name = path.rpartition("/")
+        stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        _, kept = _locate(spark, f"{parent}/_superseded/{stamp}-{name}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+            raise OSError(f"could not set {path} aside")
+    return path
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -63,11 +63,11 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` of an output folder, and return it as stored.
 
-    An earlier table of that name is replaced; nothing else in the folder is touched.
+    It takes the place of an earlier table of that name; nothing else in the folder is touched.
     """
-    path = f"{folder}/{name}"
+    path = folders.vacate(df.sparkSession, f"{folder}/{name}")
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from hustings.keys import QUESTION, RACE, READING, SERIES
 from hustings.operators import prepare
 from hustings.publishing.loading import current_table
+from hustings.publishing.versioned import VersionedTable
 from hustings.sources.folders import output_folder
 from hustings.sources.tables import read_aliases, stream_table
-from hustings.sources.versioned import VersionedTable
 from hustings.streaming import live
 from hustings.streaming.sinks import start, wait_for
 

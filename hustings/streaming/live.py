@@ -10,8 +10,9 @@ from hustings.functions.weights import weighted_mean
 from hustings.keys import QUESTION, RACE, SERIES
 from hustings.operators import duels, revisions, standings, trends
 from hustings.operators.prepare import having_values
+from hustings.operators.skew import drop_copies
 from hustings.publishing.loading import publish_files
-from hustings.sources.versioned import VersionedTable
+from hustings.publishing.versioned import VersionedTable
 from hustings.streaming.sinks import reducing, upserting
 
 
@@ -27,7 +28,8 @@ def averages(readings: DataFrame, table: VersionedTable) -> DataStreamWriter:
     bound in one state row. So first sightings of a scenario id flow in as weightless rows of their
     own, found by a deduplication whose state is spread over all partitions.
     """
-    sightings = having_values(readings, "scenario_id").select(*SERIES, "scenario_id").distinct()
+    polled = [*SERIES, "scenario_id"]
+    sightings = drop_copies(having_values(readings, "scenario_id").select(*polled), polled)
     figures = readings.select(*SERIES, "score", "weight", "field_end")
     totals = (
         figures.unionByName(sightings, allowMissingColumns=True)

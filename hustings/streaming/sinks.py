@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hustings.sources.versioned import VersionedTable
+from hustings.publishing.versioned import VersionedTable
 
 
 def start(writer: DataStreamWriter, progress_dir: str, every: str | None = None) -> StreamingQuery:

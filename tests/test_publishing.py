@@ -10,11 +10,11 @@ import pytest
 
 from hustings import catalog
 from hustings.plans import editing, first_round, ingest, programmes, runoff
-from hustings.publishing import loading, reports
-from hustings.sources import versioned
+from hustings.publishing import loading, versioned
+from hustings.sources import tables as parquet_tables
 from hustings.sources.schemas import FILE_SCHEMAS
 from tests import awkward
-from tests.building import add_part, sorted_tuples, write_data_folder
+from tests.building import add_part, poll, sorted_tuples, write_data_folder
 from tests.comparing import assert_same_rows, grouped, run_sql
 
 
@@ -112,7 +112,7 @@ def test_rejected_records_keep_their_file_number_and_text(spark, tmp_path):
 
 
 def test_a_full_refresh_completes_after_a_stop(spark, awkward_dir, tmp_path):
-    with stopped_before(reports, "top_two_chances"):
+    with stopped_before(parquet_tables, "top_two_chances"):
         ingest.full_refresh(spark, awkward_dir, str(tmp_path))
     result = ingest.full_refresh(spark, awkward_dir, str(tmp_path))
     assert_same_rows(result.toArrow(), defined(ingest.full_refresh, awkward_dir))
@@ -189,3 +189,19 @@ def test_a_rerun_replaces_a_reports_tables(spark, small_dir, awkward_dir, tmp_pa
     report(spark, awkward_dir, str(tmp_path))
     for name, job in tables.items():
         assert_same_rows(pq.read_table(tmp_path / name), defined(job, awkward_dir))
+
+
+def test_reports_follow_the_chosen_institutes_and_measures(spark, tmp_path):
+    polls = [poll("a", 30), poll("b", 20), poll("c", 19), poll("c", 90, source="T")]
+    measures = [
+        {"entity": entity, "category": category, "amount_low": 1.0}
+        for entity, category in [("a", "tax"), ("a", "health"), ("b", "tax"), (None, "tax")]
+    ]
+    data_dir = write_data_folder(tmp_path / "in", observations=polls, policy_measures=measures)
+    first_round.first_round_report(spark, data_dir, str(tmp_path), sources=["S"], sigma=0.01)
+    chances = spark.read.parquet(str(tmp_path / "top_two_chances"))
+    assert sorted_tuples(chances, "entity", "probability") == [("a", 100), ("b", 100), ("c", 0)]
+    taxes = programmes.programme_report(spark, data_dir, categories=["tax"])
+    assert sorted_tuples(taxes, "entity") == [("a",), ("b",), (None,)]
+    exported = programmes.export_measures(spark, data_dir, entities=["a"])
+    assert sorted_tuples(exported, "position", "category") == [(1, "tax"), (2, "health")]

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from hustings.publishing.versioned import VersionedTable
 from hustings.sources import folders, tables
-from hustings.sources.versioned import VersionedTable
 from tests.building import sorted_tuples
 
 
@@ -49,6 +49,14 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, tmp_path):
         table.replace(frame(spark, ("a", 4)), version=1)
 
 
+def test_a_replaced_table_is_kept_aside(spark, tmp_path):
+    tables.write_table(frame(spark, ("old", 1)), str(tmp_path), "report")
+    stored = tables.write_table(frame(spark, ("new", 2)), str(tmp_path), "report")
+    (earlier,) = (tmp_path / "_superseded").iterdir()
+    assert sorted_tuples(stored) == [("new", 2)]
+    assert sorted_tuples(spark.read.parquet(str(earlier))) == [("old", 1)]
+
+
 def test_outputs_and_checkpoints_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     first, second = (Path(folders.output_folder(spark, None, "job")) for _ in range(2))

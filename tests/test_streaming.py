@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from hustings import catalog
 from hustings.keys import RACE
 from hustings.operators.prepare import coerce_numeric
+from hustings.publishing.versioned import VersionedTable
 from hustings.sources.tables import stream_table
-from hustings.sources.versioned import VersionedTable
 from hustings.streaming import jobs, live
 from hustings.streaming.sinks import start
 from tests import awkward
