@@ -22,7 +22,7 @@ from hustings.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (ingest, first_round, over_time, pollsters, runoff, programmes, views, editing, streams)
+_MODULES = (first_round, over_time, pollsters, runoff, programmes, views, editing, ingest, streams)
 
 
 def jobs() -> dict[str, Job]:

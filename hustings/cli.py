@@ -8,10 +8,12 @@ import json
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from hustings import catalog
 from hustings.publishing import importing
 from hustings.session import build_session
-from hustings.sources.tables import write_table
+from hustings.sources.tables import read_table, write_table
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -72,6 +74,7 @@ def _import(args: argparse.Namespace) -> None:
         importing.import_aliases(spark, args.path, args.output)
     else:
         importing.import_contest(spark, args.path, args.output, args.table, args.contest)
+    print(f"{args.table} now holds {read_table(spark, args.output, args.table).count()} rows")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -79,4 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hustings").setLevel(logging.INFO)
-    args.command(args)
+    try:
+        args.command(args)
+    except AnalysisException as error:
+        raise SystemExit(str(error)) from None

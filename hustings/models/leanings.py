@@ -35,6 +35,9 @@ _HALF_TRUSTED_CANDIDATES = 50
 # The share of the scatter between institutes that a further cluster must explain.
 _GAIN_PER_CLUSTER = 0.05
 
+# K-means can settle on a poor split, so each number of clusters is tried from several starts.
+_STARTS = 3
+
 _CLUSTER_SCHEMA = (
     "source string, cluster string, cluster_size bigint, distance double, "
     "favoured_party string, disfavoured_party string, n_candidates bigint"
@@ -92,10 +95,11 @@ def _best_clustering(points: DataFrame, cluster_counts: Sequence[int]) -> KMeans
     """The k-means fit beyond which further clusters explain too little."""
     price = _GAIN_PER_CLUSTER * _scatter(points)
 
-    def fit(k: int) -> KMeansModel:
-        return KMeans(k=k, weightCol="trust", seed=0).fit(points)
+    def fit(k: int, seed: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="trust", seed=seed).fit(points)
 
-    models = run_together(points.sparkSession, [partial(fit, k) for k in cluster_counts])
+    fits = [partial(fit, k, seed) for k in cluster_counts for seed in range(_STARTS)]
+    models = run_together(points.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost + price * model.getK())
 
 

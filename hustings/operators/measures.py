@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions import clamp
 from hustings.functions.amounts import midpoint
 from hustings.functions.text import plain_title
 from hustings.functions.weights import settled
@@ -56,7 +57,7 @@ DETAILS = (
     "source_url",
 )
 
-_CUBE_DIMENSIONS = ("party", "legal_vehicle", "eu_constraint", "funding_identified")
+_CUBE_BITS = {"party": 8, "legal_vehicle": 4, "eu_constraint": 2, "funding_identified": 1}
 _COSTED_DIRECTIONS = ("spending", "revenue", "forgone revenue")
 _BALANCE_NAME = r"\ABudget balance ([0-9]{4})\z"
 _IDENTITY = ("row_id", *MEASURE)
@@ -160,18 +161,26 @@ def programme_totals(measures: DataFrame) -> DataFrame:
 def feasibility_cube(measures: DataFrame) -> DataFrame:
     """Measures and candidates by party, legal route, European constraint and funding.
 
-    ``rolled_up`` has a bit for each dimension left out. Measures are counted per candidate
-    before the cube multiplies them sixteenfold.
+    ``rolled_up`` has a bit for each dimension left out. Each candidate's own small cube is built
+    within one task and the cubes are then added up, so the sixteenfold rows that ``cube`` with a
+    distinct count would shuffle never leave their task.
     """
-    dimensions = [F.coalesce(name, F.lit("unknown")).alias(name) for name in _CUBE_DIMENSIONS]
+    dimensions = [F.coalesce(name, F.lit("unknown")).alias(name) for name in _CUBE_BITS]
     counted = distinct_measures(measures).groupBy(*CANDIDATE, *dimensions).agg(*_measure_counts())
-    cube = counted.cube(*_CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("long").alias("rolled_up"),
-        F.sum("n_measures").alias("n_measures"),
-        F.sum("n_estimated").alias("n_estimated"),
-        F.count_distinct(*CANDIDATE).alias("n_candidates"),
+    subsets = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sum(_CUBE_BITS.values()))))
+    cell = [
+        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in _CUBE_BITS.items()
+    ]
+    totals = [F.sum(name).alias(name) for name in ("n_measures", "n_estimated")]
+    return (
+        counted.repartition(*CANDIDATE)
+        .withColumn("rolled_up", subsets)
+        .groupBy(*CANDIDATE, "rolled_up", *cell)
+        .agg(*totals)
+        .groupBy("rolled_up", *_CUBE_BITS)
+        .agg(*totals, F.count("*").alias("n_candidates"))
     )
-    return cube.select("rolled_up", *_CUBE_DIMENSIONS, "n_measures", "n_estimated", "n_candidates")
 
 
 def announced_vs_estimated(measures: DataFrame) -> DataFrame:
@@ -186,7 +195,7 @@ def announced_vs_estimated(measures: DataFrame) -> DataFrame:
         low.alias("range_low"),
         high.alias("range_high"),
         verdict.alias("verdict"),
-        (announced - F.least(F.greatest(announced, low), high)).alias("gap"),
+        (announced - clamp(announced, low, high)).alias("gap"),
     )
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,11 +108,21 @@ def repeated_readings(rows: DataFrame) -> DataFrame:
     return repeats.where(F.col("n_rows") > 1)
 
 
-def _set_fingerprint(columns: Sequence[str]) -> Column:
-    """Aggregate: 128 bits that identify a set of distinct rows, in whatever order they come."""
+def _fingerprinted_waves(rows: DataFrame) -> DataFrame:
+    """Each wave with 128 bits that identify its set of values, in whatever order they come."""
     # The hash skips nulls, so each column also contributes whether it is one.
-    parts = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
-    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *parts)) for seed in (1, 2)))
+    parts = [part for name in _WAVE_CONTENT for part in (F.isnull(name), F.col(name))]
+    halves = ("left_half", "right_half")
+    values = (
+        having_values(rows, "wave_id")
+        .groupBy(*WAVE, *(F.xxhash64(F.lit(half), *parts).alias(half) for half in halves))
+        .agg(F.min("row_id").alias("row_id"))
+    )
+    return values.groupBy(*WAVE).agg(
+        F.min("row_id").alias("row_id"),
+        F.count("*").alias("n_values"),
+        F.struct(*map(F.bit_xor, halves)).alias("fingerprint"),
+    )
 
 
 def republished_waves(rows: DataFrame) -> DataFrame:
@@ -123,18 +131,7 @@ def republished_waves(rows: DataFrame) -> DataFrame:
     Waves meet by a fingerprint of their content and each copy is matched to the original only, so
     neither a large wave nor a large set of copies is gathered or paired up.
     """
-    values = (
-        having_values(rows, "wave_id")
-        .groupBy(*WAVE, *_WAVE_CONTENT)
-        .agg(F.min("row_id").alias("row_id"))
-    )
-    waves = materialize(
-        values.groupBy(*WAVE).agg(
-            F.min("row_id").alias("row_id"),
-            F.count("*").alias("n_values"),
-            _set_fingerprint(_WAVE_CONTENT).alias("fingerprint"),
-        )
-    )
+    waves = materialize(_fingerprinted_waves(rows))
     content = [*CONTEST, "n_values", "fingerprint"]
     originals = (
         waves.groupBy(*content)

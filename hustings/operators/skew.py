@@ -36,8 +36,9 @@ def _key_hash(keys: Sequence[Column | str]) -> Column:
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hash (``_hot``) and number of ``_shards`` of each hot key, or None if there is none.
 
-    The list has at most one entry per shuffle partition, which makes it safe to broadcast. A key
-    that misses so long a list holds no more than an even share of one partition.
+    Key sizes are estimated from a thin sample, so that finding them shuffles next to nothing. The
+    list has at most one entry per shuffle partition, which makes it safe to broadcast. A key that
+    misses so long a list holds no more than an even share of one partition.
     """
     spark = df.sparkSession
     shard_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -76,8 +76,8 @@ def refresh_averages(
 ) -> DataFrame:
     """Recompute the stored averages of the contests in which a key has a new winner.
 
-    Version 0 of the stored table holds the averages before any update. The result sets them beside
-    the averages as they now stand.
+    Version 0 of the stored table holds the averages before any update, and has to be kept: the
+    result sets them beside the averages as they now stand.
     """
     spark = observations.sparkSession
     stored = VersionedTable(spark, f"{folder}/corrected_averages", CONTEST)

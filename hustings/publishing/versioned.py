@@ -9,7 +9,7 @@ dear. So each change is a new numbered folder:
 
 A version exists once its ``all`` or ``keys`` table is complete, so a stopped write is invisible.
 After a run of partial versions a whole one is written, which keeps reads short. Versions older
-than the latest whole one are only history, and can be left to the storage's retention rules.
+than the latest whole one are needed only to read the table as it once stood.
 """
 
 from __future__ import annotations
@@ -130,4 +130,4 @@ class VersionedTable:
             .withColumn("_version", F.lit(version))
             for version in versions
         )
-        return reduce(lambda earlier, later: earlier.unionByName(later), frames)
+        return reduce(DataFrame.unionByName, frames)

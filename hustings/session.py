@@ -33,4 +33,10 @@ def build_session(
     builder = SparkSession.builder.appName("hustings")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+    # On one machine, Spark's default of 200 partitions gives a stream hundreds of state stores.
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

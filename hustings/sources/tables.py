@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -16,6 +17,8 @@ from hustings.sources.schemas import TABLE_SCHEMAS
 
 Result = TypeVar("Result")
 
+_LOG = logging.getLogger(__name__)
+
 _BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 _MIN_INBOX_BYTES_PER_TASK = 128 * 1024
 _MAX_INBOX_BYTES_PER_TASK = 32 * 1024 * 1024
@@ -28,21 +31,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read an input table as a stream to which new part files may be added."""
+    """Read an input table as a stream to which new part files may be added.
+
+    A large backlog is taken in several batches, so that a stop loses the work of only one.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alias dictionary, marked for broadcast only while its stored size is small."""
+def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame | Mapping[str, str]:
+    """The alias dictionary, if there is one, marked for broadcast only while it is small."""
+    path = f"{data_dir}/entity_aliases.parquet"
+    if not folders.exists(spark, path):
+        _LOG.warning("%s does not exist, so all labels count as published", path)
+        return {}
     aliases = read_table(spark, data_dir, "entity_aliases")
-    size = folders.size_in_bytes(spark, f"{data_dir}/entity_aliases.parquet")
-    return F.broadcast(aliases) if size <= _BROADCAST_LIMIT_BYTES else aliases
+    is_small = folders.size_in_bytes(spark, path) <= _BROADCAST_LIMIT_BYTES
+    return F.broadcast(aliases) if is_small else aliases
 
 
 def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:

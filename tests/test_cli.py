@@ -7,6 +7,7 @@ import pytest
 
 from hustings import catalog
 from hustings.cli import main
+from tests.building import add_part, poll
 
 POLLS = """institut,scenario_id,scenario,candidat,score,echantillon_exprimes
 S,w1-X,X,Ana / Bo,10,100.0
@@ -41,6 +42,15 @@ def test_from_csv_files_to_averages(spark, tmp_path):
     assert pq.read_table(out / "top_by_peak")["entity"].to_pylist() == ["Ana", "Ana"]
 
 
+def test_aliases_are_optional_but_polls_are_not(spark, tmp_path, capsys):
+    run = ["run", "weighted_average", "--input", str(tmp_path)]
+    with pytest.raises(SystemExit, match="observations.parquet"):
+        main(run)
+    add_part(tmp_path, "observations", [poll("Ana / Bo", 30)])
+    main(run)
+    assert "Ana / Bo" in capsys.readouterr().out
+
+
 def test_an_ambiguous_alias_is_refused(spark, tmp_path):
     (tmp_path / "aliases.csv").write_text("label,entity_norm\na,b\na,c\n")
     with pytest.raises(ValueError, match="several replacements"):
