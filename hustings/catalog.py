@@ -43,12 +43,23 @@ def with_shared_terms(query: str) -> str:
     return f"{terms}SELECT * FROM (\n{query})"
 
 
+def own_sql(job: Job) -> str | None:
+    """The SQL in the file named after a job. Jobs that estimate or fit have none."""
+    package = job.__module__.rpartition(".")[0]
+    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    return file.read_text("utf-8") if file.is_file() else None
+
+
 def definition(job: Job) -> str | None:
-    """DuckDB SQL for a job's result, over views named after the input tables.
+    """A whole DuckDB statement for a job's result, over views named after the input tables.
 
-    It is written for clarity rather than scale, and the tests hold the job to it. Jobs that
-    estimate or fit have none.
+    It is written for clarity rather than scale, and the tests hold the job to it.
     """
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return with_shared_terms(file.read_text("utf-8")) if file.is_file() else None
+    sql = own_sql(job)
+    return sql and with_shared_terms(sql)
+
+
+def options(job: Job) -> dict[str, object]:
+    """The arguments that a job takes after the session and data folder, with their defaults."""
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or build a data folder from CSV files."""
+"""The command line: list, describe and run the jobs, or build a data folder from CSV files."""
 
 from __future__ import annotations
 
@@ -34,6 +34,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="show a job's purpose, options and SQL")
+    describe.add_argument("job", choices=catalog.jobs(), metavar="JOB")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--input", required=True, help="the data folder")
@@ -55,9 +59,18 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    job = catalog.jobs()[args.job]
+    print(inspect.getdoc(job), end="\n\n")
+    for name, default in catalog.options(job).items():
+        print(f"--option {name}={json.dumps(default, ensure_ascii=False)}")
+    if sql := catalog.own_sql(job):
+        print(f"\n{sql}")
+
+
 def _run(args: argparse.Namespace) -> None:
     job, options = catalog.jobs()[args.job], dict(args.option)
-    _, _, *accepted = inspect.signature(job).parameters
+    accepted = list(catalog.options(job))
     if unknown := sorted(set(options) - set(accepted)):
         raise SystemExit(f"{args.job} has no option {unknown[0]}; it takes {accepted or 'none'}")
     if "output_dir" in accepted:

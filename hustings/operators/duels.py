@@ -150,26 +150,28 @@ def likely_runoff(readings: DataFrame, asked: DataFrame) -> DataFrame:
 def runoff_gain(duels: DataFrame, readings: DataFrame) -> DataFrame:
     """Each run-off score beside the same institute's latest first-round scores up to that day.
 
-    The as-of match is made once per calendar day on a merged timeline, not once per row.
+    The as-of match is made on one timeline of first-round and run-off days, not row by row. Each
+    first-round day takes the run-off days up to the next one, which the calendar bounds.
     """
     key = ["contest_id", "source", "entity"]
     sides = having_values(duels, "source", "field_end", "score")
     levels = (
         having_values(readings, "field_end")
-        .groupBy(*key, F.col("field_end").alias("first_round_date"), "scenario")
+        .groupBy(*key, "field_end", "scenario")
         .agg(F.avg("score").alias("first_round_score"))
     )
-    levels = having_values(levels, "first_round_score").repartition(*key)
-    polled_days = levels.withColumn("field_end", F.col("first_round_date"))
-    duel_days = sides.select(*key, "field_end").distinct()
-    so_far = Window.partitionBy(*key).orderBy("field_end")
-    matched_days = (
-        duel_days.unionByName(polled_days, allowMissingColumns=True)
-        .withColumn("first_round_date", F.max("first_round_date").over(so_far))
-        .where(F.col("scenario").isNull())
-        .select(*key, "field_end", "first_round_date")
-    )
-    matches = matched_days.join(levels, [*key, "first_round_date"])
+    timeline = having_values(levels, "first_round_score").unionByName(
+        sides.select(*key, "field_end").distinct(), allowMissingColumns=True
+    )
+    day, is_runoff = F.col("field_end"), F.isnull("scenario")
+    last_polled = F.max(F.when(~is_runoff, day)).over(Window.partitionBy(*key).orderBy(day))
+    same_poll = Window.partitionBy(*key, "first_round_date")
+    matches = (
+        timeline.withColumn("first_round_date", last_polled)
+        .withColumn("runoff_days", F.collect_list(F.when(is_runoff, day)).over(same_poll))
+        .where(~is_runoff)
+        .withColumn("field_end", F.explode("runoff_days"))
+    )
     return spread_join(sides, matches, [*key, "field_end"]).select(
         "row_id",
         "scenario",

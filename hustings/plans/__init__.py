@@ -2,4 +2,6 @@
 
 Every job answers for all contests at once and returns a DataFrame. Those that also write tables
 take an ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
+
+A *race* is one scenario of one contest, and a *series* is one candidate in one race.
 """

@@ -15,7 +15,10 @@ from hustings.sources.tables import read_aliases, read_table, write_table
 def validate_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List every fault in the first-round rows, and store them with their raw values for review."""
+    """List every fault in the first-round rows, and store them with their raw values for review.
+
+    Writes ``review``, and returns one row per observation and ``rule`` that it breaks.
+    """
     faults = quality.faulty_observations(read_table(spark, data_dir, "observations"))
     folder = output_folder(spark, output_dir, "validate_observations")
     return write_table(faults, folder, "review").select("row_id", "rule", "contest_id")
@@ -54,7 +57,11 @@ def late_waves(spark: SparkSession, data_dir: str, tolerated_days: int = 30) ->
 
 
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings of each candidate across polls, duels and programmes, to propose aliases."""
+    """The spellings of each candidate across polls, duels and programmes, to propose aliases.
+
+    A misspelt name splits a candidate's average in two. One row per contest and label, with the
+    ``canonical`` label of its cluster and the ``cluster_size``.
+    """
     names = ("observations", "duels", "policy_measures")
     tables = [read_table(spark, data_dir, name) for name in names]
     return spellings.label_clusters(tables, read_aliases(spark, data_dir))
@@ -75,7 +82,7 @@ def export_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "change_log"
 ) -> DataFrame:
     """Export a stored table as CSV for a spreadsheet; returns the rows read back from the files."""
-    rows = read_table(spark, data_dir, table).drop("row_id")
+    rows = read_table(spark, data_dir, table)
     path = vacate(spark, f"{output_folder(spark, output_dir, 'export_csv')}/{table}_csv")
     csv_io.export_csv(rows, path)
-    return csv_io.read_csv_typed(spark, path, rows.schema, multi_line=True).drop("row_id")
+    return csv_io.read_csv_typed(spark, path, rows.schema)

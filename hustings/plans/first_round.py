@@ -38,7 +38,11 @@ def first_round_report(
     sources: Sequence[str] | None = None,
     sigma: float = qualification.DEFAULT_SIGMA,
 ) -> DataFrame:
-    """Write the first-round report from all or some institutes; returns each race's headlines."""
+    """Write the first-round report from all or some institutes; returns each race's headlines.
+
+    Writes ``headlines``, ``averages``, ``top_two_chances``, ``trends`` and ``scenario_matrix``.
+    Headlines show labels as published; the other tables use folded names.
+    """
     chosen = selection.filter_facets(inputs.prepared(spark, data_dir), {"source": sources})
     folder = output_folder(spark, output_dir, "first_round_report")
     return reports.write_first_round(chosen, folder, sigma)["headlines"]
@@ -47,7 +51,11 @@ def first_round_report(
 def export_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export all first-round rows, with weights and folded names, as sorted CSV."""
+    """Export all first-round rows, with weights and folded names, as sorted CSV.
+
+    Writes ``observations_csv``: per contest, newest fieldwork first, then by scenario and best
+    score. Returns the same rows with their ``position``.
+    """
     prepared = inputs.prepared(spark, data_dir)
     exports.OBSERVATIONS.write(prepared, output_folder(spark, output_dir, "export_observations"))
     return exports.OBSERVATIONS.listing(prepared)
@@ -128,25 +136,43 @@ def scenario_swing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_transfer_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of an absent candidate's support that goes to each of the others."""
+    """The share of an absent candidate's support that goes to each of the others.
+
+    Learned from waves that tested several line-ups. One row per contest, ``absent_entity`` and
+    receiving ``entity``, with the fitted ``share``, the ``proportional_share`` that the recipient's
+    size alone would give it, and the ``n_comparisons`` behind them.
+    """
     return transfers.transfer_shares(inputs.readings(spark, data_dir))
 
 
 def topk_probability(
     spark: SparkSession, data_dir: str, k: int = 2, sigma: float = qualification.DEFAULT_SIGMA
 ) -> DataFrame:
-    """Each candidate's chance of reaching the run-off, in every race."""
+    """Each candidate's chance of reaching the run-off, in every race.
+
+    One row per candidate with a known average ``score``. ``probability`` is its percent chance of
+    the top ``k`` if every average is off by independent normal noise of ``sigma`` points. It
+    measures first-round uncertainty only, and says nothing of who would win the run-off.
+    """
     estimates = averages.mean_scores(inputs.readings(spark, data_dir))
     return qualification.topk_probability(estimates, k, sigma)
 
 
 def qualification_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each candidate's chance of the run-off depends on the assumed uncertainty."""
+    """How each candidate's chance of the run-off depends on the assumed uncertainty.
+
+    ``topk_probability`` for each ``sigma`` from 0.5 to 4 points in half steps, to show which
+    conclusions rest on that assumption.
+    """
     return qualification.sensitivity(averages.mean_scores(inputs.readings(spark, data_dir)))
 
 
 def finalist_pair_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of each possible run-off pairing, to tell which duels are worth polling."""
+    """The chance of each possible run-off pairing, to tell which duels are worth polling.
+
+    One row per race and two candidates with known averages, under the model of
+    ``topk_probability``. A race's probabilities sum to 100.
+    """
     return qualification.finalist_pairs(averages.mean_scores(inputs.readings(spark, data_dir)))
 
 
@@ -158,15 +184,27 @@ def recency_weighted_average(
 
 
 def robust_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A poll average that rogue waves and typing slips cannot drag far."""
+    """A poll average that rogue waves and typing slips cannot drag far.
+
+    One row per series with a score. A ``robust_score`` far from the ``mean_score`` points to a
+    reading worth checking.
+    """
     return robust.robust_average(inputs.readings(spark, data_dir))
 
 
 def average_bootstrap_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each average's uncertainty as shown by disagreement between its waves."""
+    """Each average's uncertainty as shown by disagreement between its waves.
+
+    One row per series polled in two or more waves. ``std_error`` is in points, and is a check on
+    the uncertainty that ``topk_probability`` assumes.
+    """
     return bootstrap.bootstrap_error(inputs.readings(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of each candidate's published scores: range, outer deciles and median."""
+    """The spread of each candidate's published scores: range, outer deciles and median.
+
+    One row per series with a score. Counts and extremes are exact; ``p10``, ``p50`` and ``p90`` are
+    within a thousandth of their rank.
+    """
     return averages.score_quantiles(inputs.readings(spark, data_dir))

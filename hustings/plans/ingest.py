@@ -13,14 +13,22 @@ from hustings.sources.tables import read_aliases, read_inbox, read_table, write_
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from each contest's newest files to all reports and exports; returns the poll averages."""
+    """Go from each contest's newest files to all reports and exports; returns the poll averages.
+
+    This is the job to schedule. It writes the folders ``tables``, ``first_round``, ``runoff``,
+    ``programmes``, ``context`` and ``exports``, and can be restarted at any point.
+    """
     folder = output_folder(spark, output_dir, "full_refresh")
     files = read_inbox(spark, data_dir)
     return refresh.refresh_everything(files, read_aliases(spark, data_dir), folder)
 
 
 def load_all_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load every delivered file once into the typed table of its kind; returns the file audit."""
+    """Load every delivered file once into the typed table of its kind; returns the file audit.
+
+    Keeps all versions. Appends to ``observations``, ``duels``, ``measures``, ``indicators`` and
+    ``changes``, to the ``quarantine`` of over-long records, and to the ``audit``.
+    """
     folder = output_folder(spark, output_dir, "load_all_files")
     loading.archive_files(read_inbox(spark, data_dir), folder)
     return loading.read_audit(spark, folder)
@@ -29,7 +37,11 @@ def load_all_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 def replace_current_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each contest's newest file of each kind; returns the current and prior versions."""
+    """Publish each contest's newest file of each kind; returns the current and prior versions.
+
+    Keeps one versioned table per kind, a ``quarantine`` and an ``audit``. A file with only a header
+    is a version too, and empties its contest.
+    """
     folder = output_folder(spark, output_dir, "replace_current_files")
     loading.publish_files(read_inbox(spark, data_dir), folder)
     return inbox.version_summary(loading.read_audit(spark, folder))
@@ -43,7 +55,10 @@ def _write_with_quarantine(rows: DataFrame, files: DataFrame, kind: str, folder:
 def ingest_observation_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn all delivered first-round files into typed, weighted, alias-folded readings."""
+    """Turn all delivered first-round files into typed, weighted, alias-folded readings.
+
+    Writes ``observations`` and ``observations_quarantine``.
+    """
     folder = output_folder(spark, output_dir, "ingest_observation_files")
     files = read_inbox(spark, data_dir)
     weighted = prepare.sample_weight(inbox.typed_rows(files, "observations"))
@@ -54,7 +69,10 @@ def ingest_observation_files(
 def ingest_duel_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn all delivered run-off files into typed duel rows."""
+    """Turn all delivered run-off files into typed duel rows.
+
+    Writes ``duels`` and ``duels_quarantine``.
+    """
     folder = output_folder(spark, output_dir, "ingest_duel_files")
     files = read_inbox(spark, data_dir)
     return _write_with_quarantine(inbox.typed_rows(files, "duels"), files, "duels", folder)
@@ -63,7 +81,10 @@ def ingest_duel_files(
 def ingest_measure_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn all delivered programme files, with their multi-line prose, into typed measures."""
+    """Turn all delivered programme files, with their multi-line prose, into typed measures.
+
+    Writes ``measures`` and ``measures_quarantine``.
+    """
     folder = output_folder(spark, output_dir, "ingest_measure_files")
     files = read_inbox(spark, data_dir)
     return _write_with_quarantine(inbox.typed_rows(files, "measures"), files, "measures", folder)
@@ -83,7 +104,10 @@ def file_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every first-round row with numbers read, a sample weight and a folded name."""
+    """Store every first-round row with numbers read, a sample weight and a folded name.
+
+    Writes ``prepared_observations``, on which operators can run without parsing any text again.
+    """
     folder = output_folder(spark, output_dir, "prepare_observations")
     return write_table(inputs.prepared(spark, data_dir), folder, "prepared_observations")
 
@@ -112,7 +136,11 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge new, corrected and withdrawn readings into a stored first-round table."""
+    """Merge new, corrected and withdrawn readings into a stored first-round table.
+
+    Keeps and returns the versioned table ``merged_observations``. Updates that name no reading go
+    to ``quarantined_updates``.
+    """
     return corrections.merge_updates(
         read_table(spark, data_dir, "observations"),
         read_table(spark, data_dir, "observation_updates"),
@@ -123,7 +151,11 @@ def upsert_observations(
 def refresh_averages_after_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring stored averages up to date with the correction feed, showing before and after."""
+    """Bring stored averages up to date with the correction feed, showing before and after.
+
+    Keeps the versioned table ``corrected_averages``, recomputing only the contests that new updates
+    touch.
+    """
     return corrections.refresh_averages(
         read_table(spark, data_dir, "observations"),
         read_table(spark, data_dir, "observation_updates"),
@@ -135,7 +167,10 @@ def refresh_averages_after_updates(
 def reading_revision_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of each corrected reading, with the period in which it held."""
+    """Store every version of each corrected reading, with the period in which it held.
+
+    Writes ``revision_history``, the audit trail of what was published when.
+    """
     history = revisions.revision_history(
         read_table(spark, data_dir, "observations"),
         read_table(spark, data_dir, "observation_updates"),

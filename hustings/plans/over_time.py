@@ -42,12 +42,21 @@ def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate's underlying support, with the noise of single polls smoothed away."""
+    """Each candidate's underlying support, with the noise of single polls smoothed away.
+
+    One row per series and polled day, with the day's ``score`` and the ``smoothed`` one. Polls
+    close in time pull on each other more than distant ones.
+    """
     return smoothing.smoothed_trend(inputs.readings(spark, data_dir))
 
 
 def trend_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast each contest's latest polled day from earlier ones, and report the error."""
+    """Forecast each contest's latest polled day from earlier ones, and report the error.
+
+    One row per series polled on that day and before, with the ``actual``, ``last_score`` and
+    ``predicted`` scores. Writes ``forecasts``, and ``forecasts_evaluation`` with the mean errors of
+    the model and of repeating the last score.
+    """
     forecasts = forecast.forecast_latest_day(inputs.readings(spark, data_dir))
     folder = output_folder(spark, output_dir, "trend_forecast")
     return publish_predictions(forecasts, forecast.forecast_errors, folder, "forecasts")

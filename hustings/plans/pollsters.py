@@ -17,7 +17,11 @@ def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many waves, candidates and sponsors each institute has covered up to each month."""
+    """About how many waves, candidates and sponsors each institute has covered up to each month.
+
+    One row per institute and month in which it polled. Row counts are exact, and the distinct
+    counts are typically within 1%.
+    """
     return institutes.cumulative_coverage(read_table(spark, data_dir, "observations"))
 
 
@@ -37,16 +41,29 @@ def source_deviation(spark: SparkSession, data_dir: str, days: int = 14) -> Data
 
 
 def house_effect_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each institute's leaning for a candidate, fitted together with real movement over time."""
+    """Each institute's leaning for a candidate, fitted together with real movement over time.
+
+    One row per contest, candidate and institute. ``effect`` is in points; a candidate's effects sum
+    to 0, so an institute polling alone has none.
+    """
     return house_effects.house_effects(inputs.readings(spark, data_dir))
 
 
 def source_party_leans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many points each institute adds to each party's candidates, across all contests."""
+    """How many points each institute adds to each party's candidates, across all contests.
+
+    One row per institute and party, with its ``lean`` and the ``n_candidates`` behind it.
+    Candidates without a programme have no known party and take no part.
+    """
     readings = inputs.readings(spark, data_dir)
     return leanings.party_leans(readings, inputs.folded_measures(spark, data_dir))
 
 
 def source_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of institutes that lean the same way toward the same parties."""
+    """Groups of institutes that lean the same way toward the same parties.
+
+    Agreement within a group is weaker evidence than agreement across groups. One row per institute
+    in ``source_party_leans``, with its ``cluster``, its ``distance`` from that cluster's centre,
+    and the parties it favours and disfavours most.
+    """
     return leanings.cluster_sources(materialize(source_party_leans(spark, data_dir)))

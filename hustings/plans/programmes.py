@@ -25,7 +25,11 @@ def programme_report(
     entities: Sequence[str] | None = None,
     categories: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write the programme comparison; returns costed measures ordered by their midpoint."""
+    """Write the programme comparison; returns costed measures ordered by their midpoint.
+
+    Writes the views ``comparison``, ``budget`` and ``feasibility``, the ``detail_cards`` and the
+    ``midpoints``, for all candidates and categories or the given ones.
+    """
     selected = measures.select_measures(inputs.measures(spark, data_dir), entities, categories)
     folder = output_folder(spark, output_dir, "programme_report")
     return reports.write_programmes(selected, folder)["midpoints"]
@@ -38,7 +42,10 @@ def export_measures(
     entities: Sequence[str] | None = None,
     categories: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Export the selected measures, long notes included, as CSV."""
+    """Export the selected measures, long notes included, as CSV.
+
+    Writes ``measures_csv``, and returns the same rows with their ``position`` in the contest.
+    """
     selected = measures.select_measures(inputs.measures(spark, data_dir), entities, categories)
     exports.MEASURES.write(selected, output_folder(spark, output_dir, "export_measures"))
     return exports.MEASURES.listing(selected)
@@ -99,7 +106,11 @@ def shared_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_measure_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Suggest a category from each measure's title, and report the held-out accuracy."""
+    """Suggest a category from each measure's title, and report the held-out accuracy.
+
+    Uncategorised measures drop out of every programme view. One row per titled measure, with its
+    ``split`` and ``predicted`` category. Writes ``categories`` and ``categories_evaluation``.
+    """
     suggested = suggestions.suggest_categories(inputs.measures(spark, data_dir))
     folder = output_folder(spark, output_dir, "classify_measure_category")
     return publish_predictions(suggested, suggestions.category_accuracy, folder, "categories")
@@ -108,7 +119,11 @@ def classify_measure_category(
 def estimate_missing_amounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Suggest an order of magnitude for each measure, and report the held-out error."""
+    """Suggest an order of magnitude for each measure, and report the held-out error.
+
+    Learned from the measures that have an outside estimate. One row per measure, with its
+    ``split``, ``midpoint`` and ``predicted`` amount. Writes ``amounts`` and ``amounts_evaluation``.
+    """
     suggested = suggestions.suggest_amounts(inputs.measures(spark, data_dir))
     folder = output_folder(spark, output_dir, "estimate_missing_amounts")
     return publish_predictions(suggested, suggestions.amount_errors, folder, "amounts")

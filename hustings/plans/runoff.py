@@ -13,13 +13,19 @@ from hustings.sources.folders import output_folder
 
 
 def runoff_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the run-off report; returns each duel's winner, margin, undecided share and base."""
+    """Write the run-off report; returns each duel's winner, margin, undecided share and base.
+
+    Writes ``summaries``, ``ranked_rows``, ``duel_matrix`` and ``winners``.
+    """
     folder = output_folder(spark, output_dir, "runoff_report")
     return reports.write_runoff(inputs.duel_rows(spark, data_dir), folder)["summaries"]
 
 
 def export_duels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all run-off rows in order of entry as CSV."""
+    """Export all run-off rows in order of entry as CSV.
+
+    Writes ``duels_csv``, and returns the same rows with their ``position`` in the contest.
+    """
     rows = inputs.duel_rows(spark, data_dir)
     exports.DUELS.write(rows, output_folder(spark, output_dir, "export_duels"))
     return exports.DUELS.listing(rows)
@@ -62,7 +68,11 @@ def duel_round_robin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duel_strength_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of a contest's candidates on one run-off scale, also where two never met."""
+    """All of a contest's candidates on one run-off scale, also where two never met.
+
+    One row per contest and candidate. A candidate with twice a rival's ``strength`` is expected to
+    win their duel two to one.
+    """
     return strengths.duel_strengths(inputs.questions(spark, data_dir))
 
 

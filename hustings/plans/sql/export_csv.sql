@@ -1,2 +1,3 @@
-SELECT contest_id, changed_on, nullif(kind, '') AS kind, nullif(description, '') AS description
+SELECT row_id, contest_id, changed_on, nullif(kind, '') AS kind,
+       nullif(description, '') AS description
 FROM change_log

@@ -52,7 +52,7 @@ def import_contest(
 
 def import_aliases(spark: SparkSession, path: str, data_dir: str) -> None:
     """Create the alias dictionary from a CSV with the columns ``label`` and ``entity_norm``."""
-    rows = read_csv_typed(spark, path, TABLE_SCHEMAS["entity_aliases"], multi_line=True)
+    rows = read_csv_typed(spark, path, TABLE_SCHEMAS["entity_aliases"])
     aliases = rows.drop("row_id").dropna().distinct()
     ambiguous = aliases.groupBy("label").count().where("count > 1").first()
     if ambiguous:

@@ -26,12 +26,16 @@ _AUDIT_SCHEMA = (
 )
 
 
+def _partition(table: str, load: int) -> str:
+    return folders.numbered(f"{table}/load=", load)
+
+
 def _next_load(spark: SparkSession, folder: str) -> int:
-    """Loads are numbered from 0 without gaps, and only the last can be unfinished."""
-    started = sum(name.startswith("load=") for name in folders.children(spark, f"{folder}/audit"))
-    if started and not is_written(spark, folder, f"audit/load={started - 1}"):
-        return started - 1
-    return started
+    """The number after that of the last finished load, counting from 0."""
+    for load in folders.numbers_newest_first(spark, f"{folder}/audit/load="):
+        if is_written(spark, folder, _partition("audit", load)):
+            return load + 1
+    return 0
 
 
 def read_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +63,7 @@ class _Load:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Write this load's partition of a table."""
-        write_table(rows, self.folder, f"{table}/load={self.number}")
+        write_table(rows, self.folder, _partition(table, self.number))
 
     def run(self, steps: Sequence[Callable[[], None]]) -> None:
         """Run the steps and write the quarantine, then finish the load by writing its audit."""

@@ -105,13 +105,12 @@ class VersionedTable:
         return rows.join(keys, self.key, how)
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{version:010d}"
+        return folders.numbered(f"{self.path}/", version)
 
     def _live_versions(self, as_of: int | None = None) -> list[int]:
         """The latest whole version, followed by the partial ones after it."""
-        names = folders.children(self.spark, self.path)
         live = []
-        for version in sorted((int(name) for name in names if name.isdigit()), reverse=True):
+        for version in folders.numbers_newest_first(self.spark, f"{self.path}/"):
             if as_of is not None and version > as_of:
                 continue
             if is_written(self.spark, self._folder(version), "all"):

@@ -6,11 +6,14 @@ import logging
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOG = logging.getLogger(__name__)
 
+_DIGITS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -69,12 +72,17 @@ def vacate(spark: SparkSession, path: str) -> str:
     return path
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def numbered(prefix: str, number: int) -> str:
+    """The name of one of a series of folders, padded so that names sort as their numbers do."""
+    return f"{prefix}{number:0{_DIGITS}d}"
+
+
+def numbers_newest_first(spark: SparkSession, prefix: str) -> Iterator[int]:
+    """The numbers of the ``numbered`` folders that exist, fetched only as far as they are read."""
+    file_system, pattern = _locate(spark, prefix + "[0-9]" * _DIGITS)
+    in_name_order = file_system.globStatus(pattern) or []
+    for index in reversed(range(len(in_name_order))):
+        yield int(in_name_order[index].getPath().getName()[-_DIGITS:])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

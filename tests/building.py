@@ -1,4 +1,4 @@
-"""Building small inputs. All rows and names in the tests are made up."""
+"""Building small inputs. The candidates and institutes in the tests are made up."""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ from hustings import catalog
 from hustings.cli import main
 from tests.building import add_part, poll
 
+# Polls made up for the test.
 POLLS = """institut,scenario_id,scenario,candidat,score,echantillon_exprimes
 S,w1-X,X,Ana / Bo,10,100.0
 T,w2-X,X,Ana,40,400.0
@@ -22,6 +23,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(catalog.jobs())
 
 
+def test_a_job_is_described_with_its_options_and_sql(capsys):
+    main(["describe", "top_by_peak"])
+    description = capsys.readouterr().out
+    assert all(part in description for part in ("highest single score", "k=8", "SELECT"))
+
+
 def test_from_csv_files_to_averages(spark, tmp_path):
     data, out = str(tmp_path / "data"), tmp_path / "out"
     (tmp_path / "polls.csv").write_text(POLLS, "utf-8-sig")

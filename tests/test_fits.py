@@ -203,6 +203,7 @@ def test_label_clusters_match_comparing_all_pairs(setup):
 
 
 def test_swapped_letters_are_two_edits_but_chains_connect(spark):
+    # Names and misspellings made up for the test.
     labels = ["martin", "matrin", "xy", "yx", "Léa\N{NO-BREAK SPACE} Roy ", "LEA ROY", "ﬁn", "fin"]
     labels += ["q" * length for length in range(4, 30)]
     mentions = spark.createDataFrame([(1, label) for label in labels], list(CANDIDATE))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
@@ -16,7 +15,7 @@ ITERATIVE = {"label_clusters", "scenario_transfer_model", "source_clusters"}
 READ_ONLY = [
     name
     for name, job in JOBS.items()
-    if "output_dir" not in inspect.signature(job).parameters and name not in ITERATIVE
+    if "output_dir" not in catalog.options(job) and name not in ITERATIVE
 ]
 
 

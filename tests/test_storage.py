@@ -33,6 +33,15 @@ def test_replacing_keys_through_partial_and_whole_versions(spark, tmp_path):
     assert sorted(int(path.parent.name) for path in tmp_path.glob("*/all")) == [0, 3]
 
 
+def test_a_hot_key_is_replaced_like_any_other(hot_spark, tmp_path):
+    table = VersionedTable(hot_spark, str(tmp_path), ["key"], ["value"], max_partial_versions=1)
+    many = [(key, value) for key in ("kept", "replaced") for value in range(20)]
+    table.replace(frame(hot_spark, *many))
+    for value in (-1, -2):
+        table.replace(frame(hot_spark, ("replaced", value)))
+        assert sorted_tuples(table.read()) == [*many[:20], ("replaced", value)]
+
+
 def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"])
     assert not table.exists()
