@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def label_codes(labels: pa.ChunkedArray) -> np.ndarray:
+def _label_codes(labels: pa.ChunkedArray) -> np.ndarray:
     """Small integers that are equal where the labels are, null equalling null."""
     encoded = pc.dictionary_encode(labels.combine_chunks(), null_encoding="encode")
     return encoded.indices.to_numpy().astype(np.int64)
@@ -39,7 +39,7 @@ def number_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.
 def _group_starts(cells: pa.Table, by: Sequence[str]) -> np.ndarray:
     changes = np.arange(cells.num_rows) == 0
     for name in by:
-        changes[1:] |= np.diff(label_codes(cells[name])) != 0
+        changes[1:] |= np.diff(_label_codes(cells[name])) != 0
     return np.flatnonzero(changes)
 
 
@@ -56,9 +56,13 @@ class Groups:
         """A numeric column; nulls are NaN."""
         return self.cells[name].to_numpy().astype(np.float64)
 
-    def codes(self, name: str) -> np.ndarray:
-        """A column of labels as integers."""
-        return label_codes(self.cells[name])
+    def labels(self, *names: str) -> pa.ChunkedArray:
+        """One or more columns of labels, end to end."""
+        return pa.chunked_array([chunk for name in names for chunk in self.cells[name].chunks])
+
+    def codes(self, *names: str) -> np.ndarray:
+        """The ``labels`` as integers."""
+        return _label_codes(self.labels(*names))
 
     def result(self, names: Sequence[str], rows: np.ndarray, **added) -> pa.Table:
         """The columns ``names`` of some cells, followed by computed columns."""

@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.keys import CONTEST, PAIRING
-from hustings.models.batches import (
-    Groups,
-    conjugate_gradients,
-    label_codes,
-    number_pairs,
-    solve_groups,
-)
+from hustings.models.batches import Groups, conjugate_gradients, number_pairs, solve_groups
 
 _MAX_NEWTON_STEPS = 200
 _CLOSE_ENOUGH = 1e-9
@@ -26,11 +20,10 @@ class _Pairings:
     """The polled pairings of some contests, as a graph on their candidates."""
 
     def __init__(self, contests: Groups):
-        sides = [contests.cells[name] for name in ("entity_a", "entity_b")]
-        names = pa.chunked_array([chunk for side in sides for chunk in side.chunks])
-        candidate, example = number_pairs(np.tile(contests.group, 2), label_codes(names))
+        sides = ("entity_a", "entity_b")
+        candidate, example = number_pairs(np.tile(contests.group, 2), contests.codes(*sides))
         self.a, self.b = np.split(candidate, 2)
-        self.names = names.take(example)
+        self.names = contests.labels(*sides).take(example)
         self.rows = example % len(self.a)
         self.contest = contests.group[self.rows]
         self.asked = contests.numbers("n_questions")

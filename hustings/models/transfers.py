@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from hustings.keys import CONTEST, WAVE
 from hustings.models.batches import Groups, conjugate_gradients, number_pairs, solve_groups
 from hustings.operators.lineups import wave_levels
-from hustings.operators.prepare import having_values
 from hustings.sources.folders import materialize
 
 _RESULT_KEY = (*CONTEST, "absent_entity", "entity")
@@ -73,57 +72,64 @@ def _comparisons(readings: DataFrame) -> DataFrame:
     )
 
 
-def _channels(comparisons: DataFrame) -> DataFrame:
-    """Per comparison, each leaver or entrant with the candidates who stand in its absence."""
-    before, after = F.col("before"), F.col("after")
+def _normal_equations(comparisons: DataFrame) -> DataFrame:
+    """All that the fit needs, summed over the comparisons, of which there can be any number.
+
+    A row says how the share that ``entity`` gets from ``absent_entity`` is coupled to its share
+    from ``partner``, who left or came in at the same time. Where those two are one candidate, the
+    row also carries that share's own evidence.
+    """
+    before, after, waves = F.col("before"), F.col("after"), F.col("n_waves")
+    key = [*CONTEST, "comparison"]
     movers = comparisons.where(before.isNull() | after.isNull()).select(
-        *CONTEST,
-        "comparison",
+        *key,
         F.col("entity").alias("absent_entity"),
         after.isNull().alias("leaves"),
         F.coalesce(before, -after).alias("freed"),
     )
-    channels = comparisons.join(movers, [*CONTEST, "comparison"]).select(
-        *_RESULT_KEY,
-        "comparison",
-        "n_waves",
-        "freed",
-        (after - before).alias("gain"),
-        F.when(F.col("leaves"), after).otherwise(before).alias("level"),
+    partners = movers.selectExpr(*key, "absent_entity AS partner", "freed AS partner_freed")
+    level_in_absence = F.when(F.col("leaves"), after).otherwise(before)
+    # A recipient who stands on one side only has no gain to explain; it takes what is left.
+    gain = after - before
+    exposure = F.when(gain.isNotNull(), waves * F.col("freed"))
+    return (
+        comparisons.join(movers, key)
+        .where(level_in_absence.isNotNull())
+        .join(partners, key)
+        .where(gain.isNotNull() | (F.col("partner") == F.col("absent_entity")))
+        .groupBy(*_RESULT_KEY, "partner")
+        .agg(
+            F.zeroifnull(F.sum(exposure * F.col("partner_freed"))).alias("coupling"),
+            F.zeroifnull(F.sum(exposure * gain)).alias("evidence"),
+            F.sum(waves * (level_in_absence + _SMALLEST_LEVEL)).alias("size"),
+            F.sum(waves).alias("n_comparisons"),
+        )
     )
-    return having_values(channels, "level")
 
 
 class _Shares:
     """The least-squares problems of some contests, with one unknown per giver and recipient."""
 
     def __init__(self, contests: Groups):
-        recipient = contests.codes("entity")
-        absent, _ = number_pairs(contests.group, contests.codes("absent_entity"))
-        comparison, _ = number_pairs(contests.group, contests.codes("comparison"))
-        self.unknown, self.rows = number_pairs(absent, recipient)
-        self.equation, _ = number_pairs(comparison, recipient)
-        self.giver, self.contest = absent[self.rows], contests.group[self.rows]
-        self.waves = contests.numbers("n_waves")
-        self.prior = self.normalised(self.totals(contests.numbers("level") + _SMALLEST_LEVEL))
-
-        # A recipient who stands on one side only has no gain to explain; it takes what is left.
-        gain = contests.numbers("gain")
-        self.freed = np.where(np.isnan(gain), 0, contests.numbers("freed"))
-        self.target = self.totals(self.freed * np.nan_to_num(gain)) + _PRIOR_WEIGHT
-        self.diagonal = self.totals(self.freed**2) + _PRIOR_WEIGHT / self.prior
-
-    def totals(self, values: np.ndarray | float) -> np.ndarray:
-        """Sum a figure over the waves behind each unknown."""
-        return np.bincount(self.unknown, self.waves * values)
+        absentees = contests.codes("absent_entity", "partner")
+        givers, _ = number_pairs(np.tile(contests.group, 2), absentees)
+        unknowns, _ = number_pairs(givers, np.tile(contests.codes("entity"), 2))
+        self.own, self.partner = np.split(unknowns, 2)
+        own_rows = np.flatnonzero(self.own == self.partner)
+        self.rows = own_rows[np.argsort(self.own[own_rows])]
+        self.giver, self.contest = givers[self.rows], contests.group[self.rows]
+        self.coupling = contests.numbers("coupling")
+        self.prior = self.normalised(contests.numbers("size")[self.rows])
+        self.target = contests.numbers("evidence")[self.rows] + _PRIOR_WEIGHT
+        self.diagonal = self.coupling[self.rows] + _PRIOR_WEIGHT / self.prior
 
     def normalised(self, values: np.ndarray) -> np.ndarray:
         """Scale each giver's values to sum to 1."""
         return values / np.bincount(self.giver, values)[self.giver]
 
     def _multiply(self, shares: np.ndarray) -> np.ndarray:
-        gains = np.bincount(self.equation, self.freed * shares[self.unknown])
-        return self.totals(self.freed * gains[self.equation]) + _PRIOR_WEIGHT * shares / self.prior
+        explained = np.bincount(self.own, self.coupling * shares[self.partner])
+        return explained + _PRIOR_WEIGHT * shares / self.prior
 
     def refit(self, shares: np.ndarray) -> np.ndarray:
         """The best fit that keeps each giver's sum, and leaves shares of 0 as they are."""
@@ -152,7 +158,7 @@ def _fit(contests: Groups) -> pa.Table:
         problem.rows,
         share=shares.round(6),
         proportional_share=problem.prior.round(6),
-        n_comparisons=problem.totals(1).astype(np.int64),
+        n_comparisons=contests.cells["n_comparisons"].take(problem.rows),
     )
 
 
@@ -162,7 +168,7 @@ def transfer_shares(readings: DataFrame) -> DataFrame:
     def solve(contests: Groups) -> Iterator[pa.Table]:
         yield _fit(contests)
 
-    channels = _channels(materialize(_comparisons(readings)))
-    order = ["absent_entity", "entity", "comparison"]
+    cells = _normal_equations(materialize(_comparisons(readings)))
+    order = ["absent_entity", "entity", "partner"]
     added = "share double, proportional_share double, n_comparisons bigint"
-    return solve_groups(channels, CONTEST, order, solve, _RESULT_KEY, added)
+    return solve_groups(cells, CONTEST, order, solve, _RESULT_KEY, added)

@@ -52,8 +52,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position``.
 
-    Spark keeps only ``k`` rows per group in each task before it shuffles, so groups of any size
-    are safe.
+    For ``k`` up to 1000, Spark keeps only ``k`` rows per group in each task before it shuffles, so
+    groups of any size are safe.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     kept = df.withColumn("position", position).where(F.col("position") <= k)

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from hustings import catalog
 from hustings.keys import SERIES
 from hustings.models import forecast, leanings, suggestions, transfers
 from hustings.operators.prepare import prepare_measures
 from hustings.plans import first_round, over_time, pollsters, programmes
-from tests.building import day, poll, readings, sorted_tuples, table
-from tests.comparing import column, grouped, keyed
+from hustings.sources.schemas import TABLE_SCHEMAS
+from hustings.sources.tables import run_together
+from tests.building import add_part, day, poll, readings, sorted_tuples, table
+from tests.comparing import assert_same_rows, column, grouped, keyed
+
+ESTIMATING_JOBS = [job for job in catalog.jobs().values() if not catalog.own_sql(job)]
 
 
 def evaluation(spark, folder, name):
@@ -187,3 +193,23 @@ def test_transfer_shares_add_up_to_one(spark, small_dir):
     totals = shares.groupBy("contest_id", "absent_entity").agg(F.sum("share"), F.min("share"))
     rows = totals.collect()
     assert rows and all(row[2] == approx(1, abs=1e-4) and row[3] >= 0 for row in rows)
+
+
+@pytest.fixture(scope="module")
+def rearranged_dir(small_dir, tmp_path_factory) -> str:
+    """The small tables in reverse order, dealt out over three files each."""
+    folder = tmp_path_factory.mktemp("rearranged")
+    for name in TABLE_SCHEMAS:
+        rows = grouped(name, small_dir)[()][::-1]
+        for part in range(3):
+            add_part(folder, name, rows[part::3])
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ESTIMATING_JOBS)
+def test_estimates_do_not_depend_on_how_rows_are_stored(spark, small_dir, rearranged_dir, job):
+    def run(data_dir):
+        return job(spark, data_dir).toArrow()
+
+    runs = [partial(run, data_dir) for data_dir in (small_dir, rearranged_dir)]
+    assert_same_rows(*run_together(spark, runs))
