@@ -46,7 +46,7 @@ def house_effects(readings: DataFrame, penalty: float = 30.0) -> DataFrame:
     """Fit, per candidate, a level for each scenario and month and an ``effect`` per institute.
 
     Together they minimise Σ weight·(score − level − effect)² + penalty·Σ effect². Sums per
-    scenario, month and institute carry all that the fit needs from the readings.
+    scenario, month and institute carry all that the fit needs, however many readings there are.
     """
     cell = ["scenario", "month", "source"]
     cells = (

@@ -79,6 +79,9 @@ def duel_strengths(asked: DataFrame, penalty: float = 0.05) -> DataFrame:
     The strengths maximise the likelihood of the shares in all ``questions`` with two positive
     scores, less penalty·Σ (ln s)². The penalty keeps candidates who never met comparable, and
     makes a contest's strengths multiply to 1.
+
+    Questions are summed per pairing first, so however often a contest is polled, its fit has one
+    cell for each two candidates who met.
     """
     share = F.col("score_a") / (F.col("score_a") + F.col("score_b"))
     pairings = (

@@ -16,6 +16,9 @@ from hustings.sources.folders import materialize
 # 2^13 registers give distinct counts a standard error of about 1%.
 _SKETCH_BITS = 13
 
+# A day's sums beyond this dwarf those of an ordinary poll, as after a wildly mistyped sample size.
+_OUTSIZE = 1e7
+
 
 def _month() -> Column:
     return F.trunc("field_end", "month").alias("month")
@@ -170,10 +173,16 @@ def peer_gaps(readings: DataFrame, days: int = 14) -> DataFrame:
         for key in (SERIES, (*SERIES, "source"))
     )
 
-    def of_peers(name: str) -> Column:
-        return F.sum(name).over(everyone) - F.sum(name).over(itself)
+    def of_peers(value: Column | str) -> Column:
+        return F.sum(value).over(everyone) - F.sum(value).over(itself)
+
+    def peer_total(name: str) -> Column:
+        """Outsize days are summed apart, or subtracting one would wipe out the others' digits."""
+        is_outsize = F.greatest("total_weight", F.abs("weighted_sum")) > _OUTSIZE
+        outsize = F.when(is_outsize, F.col(name)).otherwise(0)
+        return of_peers(outsize) + of_peers(F.col(name) - outsize)
 
-    peer_score = F.try_divide(of_peers("weighted_sum"), of_peers("total_weight"))
+    peer_score = F.try_divide(peer_total("weighted_sum"), peer_total("total_weight"))
     gap = F.when(of_peers("n_rows") > 0, mean_of_sums() - peer_score)
     gaps = polled.select(*SERIES, "source", "total_weight", "n_rows", gap.alias("gap"))
     return having_values(gaps, "gap")

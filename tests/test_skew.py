@@ -65,3 +65,12 @@ def test_a_hot_key_ends_up_in_several_tasks(rows):
     for result in (joined, numbered):
         placed = result.withColumn("task", F.spark_partition_id()).toPandas()
         assert placed[placed.key == 0].task.value_counts(normalize=True).max() < 0.7
+
+
+def test_results_survive_the_loss_of_all_shuffle_output(rows):
+    lookup = rows.sparkSession.range(500).withColumnRenamed("id", "key")
+    numbered = skew.with_position(skew.spread_join(rows, lookup, ["key"]), ["key"], ["row_id"])
+    before = numbered.toArrow()
+    executor = rows.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(numbered.toArrow(), before)
