@@ -7,6 +7,7 @@ whatever it finds, and no row is left out.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -22,18 +23,26 @@ HOT_KEY_ROWS_SETTING = "spark.hustings.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _PROBES_PER_SHARD = 200
+_BROADCAST_ROWS = 500_000
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session's shuffles have."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = _BROADCAST_ROWS) -> DataFrame:
+    """Materialize a table of narrow rows, and mark it for broadcast if it has few enough."""
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def _key_hash(keys: Sequence[Column | str]) -> Column:
     """A collision only makes a quiet key share the treatment of a hot one."""
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(df: DataFrame, keys: Sequence[str], shard_rows: int | None = None) -> DataFrame | None:
     """The hash (``_hot``) and number of ``_shards`` of each hot key, or None if there is none.
 
     Key sizes are estimated from a thin sample, so that finding them shuffles next to nothing. The
@@ -41,8 +50,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     misses so long a list holds no more than an even share of one partition.
     """
     spark = df.sparkSession
-    shard_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = _shuffle_partitions(df)
+    setting = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    shard_rows = min(setting, shard_rows or setting)
+    partitions = shuffle_partitions(df)
     share = min(1.0, _PROBES_PER_SHARD / shard_rows)
     shards = F.ceil(F.count("*") / (share * shard_rows))
     largest = (
@@ -54,9 +64,13 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .orderBy(F.desc("_shards"), "_hot")
         .limit(partitions)
         .withColumn("_shards", F.least("_shards", F.lit(partitions)))
-        .toArrow()
+        .collect()
     )
-    return F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None
+    if not largest:
+        return None
+    listed = F.lit(json.dumps([key.asDict() for key in largest]))
+    entries = F.from_json(listed, "array<struct<_hot: bigint, _shards: bigint>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(entries)))
 
 
 def spread_join(
@@ -65,15 +79,17 @@ def spread_join(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("row_id",),
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """An equi-join in which the hot keys of ``rows`` are salted.
 
     A hot key's rows are dealt to its shards by a hash of ``spread_by``, so a retried task deals
-    them the same way. Only that key's ``lookup`` rows are copied, once for each shard.
+    them the same way. Only that key's ``lookup`` rows are copied, once for each shard. A join that
+    is many to many can ask for smaller shards than the session's with ``shard_rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on, shard_rows)
     if hot is None:
         return rows.join(lookup, list(on), how)
 
@@ -104,28 +120,32 @@ def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return (df.mapInArrow(thin_out, df.schema) if df.isStreaming else df).dropDuplicates(list(key))
 
 
+def _in_stretches(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Range-sort a few large groups over the cluster.
+
+    A ``_stretch`` is one group's rows in one range, and ``_place`` counts through it. There is at
+    most one stretch per group plus one per range, so a table of stretches is safe to broadcast.
+    Spark picks the ranges from a sample, so the result is materialized: every later step, and every
+    retry, must see the same cuts.
+    """
+    stretch = F.struct(*by, F.spark_partition_id().alias("_range"))
+    return materialize(
+        df.repartitionByRange(shuffle_partitions(df), *by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"_stretch": stretch, "_place": F.monotonically_increasing_id()})
+    )
+
+
 def _set_hot_groups_apart(
     df: DataFrame, by: Sequence[str], order: Order
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of quiet groups, and those of hot groups if there are any.
-
-    Hot rows are range-sorted over the cluster. A ``_stretch`` is one group's rows in one range, and
-    ``_place`` counts through it. There is at most one stretch per hot key plus one per range, so a
-    table of stretches is safe to broadcast. Spark picks the ranges from a sample, so the result is
-    materialized: every later step, and every retry, must see the same cuts.
-    """
+    """The rows of quiet groups, and the stretches of hot groups if there are any."""
     hot = hot_keys(df, by)
     if hot is None:
         return df, None
     is_hot = _key_hash(by) == F.col("_hot")
-    stretch = F.struct(*by, F.spark_partition_id().alias("_range"))
-    ranged = (
-        df.join(hot, is_hot, "left_semi")
-        .repartitionByRange(_shuffle_partitions(df), *by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns({"_stretch": stretch, "_place": F.monotonically_increasing_id()})
-    )
-    return df.join(hot, is_hot, "left_anti"), materialize(ranged)
+    stretches = _in_stretches(df.join(hot, is_hot, "left_semi"), by, order)
+    return df.join(hot, is_hot, "left_anti"), stretches
 
 
 def _earlier_rows(partition: Sequence[Column | str], order: Order) -> WindowSpec:
@@ -138,6 +158,20 @@ def _earlier_stretches(by: Sequence[str]) -> WindowSpec:
     return _earlier_rows([stretch[name] for name in by], [stretch["_range"]])
 
 
+def _count_through(stretches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    rows_before = F.zeroifnull(F.sum("_size").over(_earlier_stretches(by)))
+    shifts = (
+        stretches.groupBy("_stretch")
+        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+        .select("_stretch", (rows_before + 1 - F.col("_first")).alias("_shift"))
+    )
+    return (
+        stretches.join(F.broadcast(shifts), "_stretch")
+        .withColumn(name, F.expr("_place + _shift"))
+        .drop("_stretch", "_place", "_shift")
+    )
+
+
 def with_position(
     df: DataFrame, by: Sequence[str], order: Order, name: str = "position"
 ) -> DataFrame:
@@ -145,17 +179,14 @@ def with_position(
     quiet, hot = _set_hot_groups_apart(df, by, order)
     number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     quiet = quiet.withColumn(name, number.cast("long"))
-    if hot is None:
-        return quiet
+    return quiet if hot is None else quiet.unionByName(_count_through(hot, by, name))
 
-    rows_before = F.zeroifnull(F.sum("_size").over(_earlier_stretches(by)))
-    shifts = (
-        hot.groupBy("_stretch")
-        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
-        .select("_stretch", (rows_before + 1 - F.col("_first")).alias("_shift"))
-    )
-    hot = hot.join(F.broadcast(shifts), "_stretch").withColumn(name, F.expr("_place + _shift"))
-    return quiet.unionByName(hot.select(*quiet.columns))
+
+def with_position_in_large_groups(
+    df: DataFrame, by: Sequence[str], order: Order, name: str = "position"
+) -> DataFrame:
+    """Number the rows of each group from 1, where there is a fixed number of groups of any size."""
+    return _count_through(_in_stretches(df, by, order), by, name)
 
 
 def _with_preceding(
