@@ -25,10 +25,16 @@ _BLOCK_ROWS = 16_384
 _POSITIVES_PER_STEP = 4_096
 _STEPS = 300
 _LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-4
+_WEIGHT_DECAY = 0.1
 _PRIOR_TURNS = 2
 _BIN_SHARES = np.array([1, 0.99, 0.98, 0.95, 0.9, 0.8, 0.6, 0.4, 0.2])
 
+# A feature that hardly varies is not blown up to look as if it did.
+_LEAST_SPREAD = 0.03
+
+# The chance that the bound by which the prior's bin is chosen fails to hold.
+_BOUND_RISK = 0.1
+
 # Training takes the prior this much, and two standard errors, below its estimate. Too high a prior
 # makes the model pass junk to fill it, while a slightly low one changes no verdict.
 _PRIOR_MARGIN = 0.02
@@ -51,21 +57,27 @@ class QualityModel(NamedTuple):
 def non_negative_risk(
     weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[float, np.ndarray]:
-    """The risk under the sigmoid loss, and the direction in which to descend.
+    """The risk, and the direction in which to descend.
 
-    While the estimated loss on bad documents is below zero, the step climbs back towards zero.
+    Rejecting a trusted document costs the logistic loss, which never gives up on one. Passing a bad
+    one costs the sigmoid loss, which is bounded, so that noise in its estimate is too. While that
+    estimate is below zero, the step climbs back towards zero.
     """
 
-    def accepted(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        chances = 0.5 + 0.5 * np.tanh(rows @ weights / 2)
-        return chances.mean(), (chances * (1 - chances)) @ rows / len(rows)
+    def chances(rows: np.ndarray) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh(rows @ weights / 2)
+
+    def passing_slope(rows: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        return (chance * (1 - chance)) @ rows / len(rows)
 
-    (of_good, good_slope), (of_all, all_slope) = accepted(positives), accepted(unlabelled)
-    good_risk = prior * (1 - of_good)
-    bad_risk, bad_slope = of_all - prior * of_good, all_slope - prior * good_slope
+    of_good, of_all = chances(positives), chances(unlabelled)
+    good_risk = prior * np.logaddexp(0, -positives @ weights).mean()
+    good_slope = prior * (of_good - 1) @ positives / len(positives)
+    bad_risk = of_all.mean() - prior * of_good.mean()
+    bad_slope = passing_slope(unlabelled, of_all) - prior * passing_slope(positives, of_good)
     if bad_risk < 0:
         return good_risk, -bad_slope
-    return good_risk + bad_risk, bad_slope - prior * good_slope
+    return good_risk + bad_risk, good_slope + bad_slope
 
 
 def _minimise(
@@ -76,7 +88,7 @@ def _minimise(
     mean = square = np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         _, slope = non_negative_risk(weights, parts[step % len(parts)], unlabelled, prior)
-        slope[:-1] += _WEIGHT_DECAY * weights[:-1]
+        slope[:-1] += _WEIGHT_DECAY / len(positives) * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-4)
         weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
@@ -94,7 +106,7 @@ class _Scale(NamedTuple):
         features = [F.col("features")[index] for index in range(width)]
         moments = corpus.agg(F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features)))
         centre, spread = map(np.array, moments.first())
-        return cls(centre, np.where(spread > 1e-9, spread, 1))
+        return cls(centre, np.maximum(spread, _LEAST_SPREAD))
 
     def rows(self, features: pa.Array) -> np.ndarray:
         """Standardised features, and a last column of ones for the bias."""
@@ -122,7 +134,8 @@ def _estimate_prior(corpus: DataFrame, score: Column, trusted: np.ndarray) -> tu
         return (share * (1 - share) + 1 / size) / size
 
     error = np.sqrt(variance(of_all, n_rows) + ratio**2 * variance(of_trusted, len(trusted)))
-    best = np.argmin(ratio + 3 * error / of_trusted)
+    slack = sum(math.sqrt(math.log(4 / _BOUND_RISK) / (2 * n)) for n in (n_rows, len(trusted)))
+    best = np.argmin(ratio + slack / of_trusted)
     return min(1.0, float(ratio[best])), float(error[best] / of_trusted[best])
 
 
