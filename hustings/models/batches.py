@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+class NotConverged(ArithmeticError):
+    """A solver ran out of steps, so what it has is not the answer."""
+
+
 def _label_codes(labels: pa.ChunkedArray) -> np.ndarray:
     """Small integers that are equal where the labels are, null equalling null."""
     encoded = pc.dictionary_encode(labels.combine_chunks(), null_encoding="encode")
@@ -128,11 +132,11 @@ def conjugate_gradients(
     for _ in range(100 + 20 * np.bincount(group).max()):
         unsolved = np.bincount(group, np.abs(residual) > tolerance * diagonal) > 0
         if not unsolved.any():
-            break
+            return solution
         product = multiply(direction)
         step = ratio(progress * unsolved, np.bincount(group, direction * product))
         solution += step * direction
         residual -= step * product
         previous, progress = progress, np.bincount(group, residual * residual / diagonal)
         direction = residual / diagonal + ratio(progress * unsolved, previous) * direction
-    return solution
+    raise NotConverged(f"conjugate gradients left {unsolved.sum()} systems unsolved")

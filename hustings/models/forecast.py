@@ -17,7 +17,7 @@ from hustings.sources.folders import materialize
 _RECENT_DAYS = 8
 _FEATURES = ("to_last_score", "to_recent", "to_overall", "drift", "house")
 
-# A larger move, in points, is more likely a typing slip than news.
+# A larger move, in points, is more likely a typing slip than news, and counts as one of this size.
 _LARGEST_MOVE = 8.0
 
 # A mean of earlier moves counts in this many days without any, so that one day cannot sway it.
@@ -25,15 +25,17 @@ _QUIET_DAYS = 3
 
 
 def _polled_days(readings: DataFrame) -> DataFrame:
-    """Each series' polled days, with their score, their weight and one of their institutes."""
+    """Each series' polled days, with their score, their weight and that of each institute."""
     return (
-        readings.groupBy(*SERIES, "field_end")
+        readings.groupBy(*SERIES, "field_end", "source")
+        .agg(weighted_mean().alias("score"), F.sum("weight").alias("weight"))
+        .repartition(*CANDIDATE)
+        .groupBy(*SERIES, "field_end")
         .agg(
             weighted_mean().alias("actual"),
             F.sum("weight").alias("weight"),
-            F.max(F.xxhash64("source")).alias("institute"),
+            F.collect_list(F.struct("source", F.col("weight").alias("part"))).alias("institutes"),
         )
-        .repartition(*CANDIDATE)
     )
 
 
@@ -67,7 +69,7 @@ def _examples(readings: DataFrame) -> DataFrame:
     """Each day's ``move`` from its anchor, and features that use the scores of earlier days only.
 
     ``drift`` is the candidate's usual move in any line-up, and ``house`` its usual move in the
-    polls of the day's institute.
+    polls of the day's institutes, each by its share of the day's weight.
     """
 
     def usual_move(*key: str) -> Column:
@@ -77,14 +79,19 @@ def _examples(readings: DataFrame) -> DataFrame:
         return F.zeroifnull(total) / (F.count("*").over(earlier) + _QUIET_DAYS)
 
     moves = _anchored(_polled_days(readings)).withColumn("move", F.expr("actual - anchor"))
-    habits = {"drift": usual_move(*CANDIDATE), "house": usual_move(*CANDIDATE, "institute")}
-    figures = ["actual", "last_score", "anchor", "move", *_FEATURES]
-    return moves.withColumns(habits).select(*SERIES, "field_end", *figures)
+    figures = ["actual", "last_score", "anchor", "move", *_FEATURES[:-1]]
+    return (
+        moves.withColumn("drift", usual_move(*CANDIDATE))
+        .select("*", F.inline("institutes"))
+        .withColumn("house", usual_move(*CANDIDATE, "source") * F.expr("part / weight"))
+        .groupBy(*SERIES, "field_end")
+        .agg(*(F.first(name).alias(name) for name in figures), F.sum("house").alias("house"))
+    )
 
 
 def _learned_move(past: DataFrame) -> Column:
     """The expected move from the anchor, by one ridge regression over all contests."""
-    train = past.where(F.abs("move") <= _LARGEST_MOVE)
+    train = past.withColumn("move", clamp("move", -_LARGEST_MOVE, _LARGEST_MOVE))
     if train.isEmpty():
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(train)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,7 +15,6 @@ from pyspark.sql.types import StructType
 from hustings.functions import clamp
 from hustings.keys import CANDIDATE
 from hustings.models.house_effects import house_effects
-from hustings.models.vocabulary import most_common
 from hustings.operators.ordering import first_rows
 from hustings.operators.prepare import having_values
 from hustings.sources.folders import materialize
@@ -26,8 +26,8 @@ _PRIOR_CANDIDATES = 2
 # Larger house effects, in points, come from typing slips.
 _LARGEST_EFFECT = 4.0
 
-# The number of parties, most polled first, that span the space in which institutes are clustered.
-_PROFILE_PARTIES = 256
+# Every party is hashed, with a sign, onto one of this many axes, which keeps distances nearly true.
+_PROFILE_AXES = 2**14
 
 # An institute with this many candidates behind it has half a say in where the clusters lie.
 _HALF_TRUSTED_CANDIDATES = 50
@@ -47,11 +47,13 @@ _CLUSTER_SCHEMA = (
 def party_leans(readings: DataFrame, measures: DataFrame) -> DataFrame:
     """Each institute's mean house effect, its ``lean`` in points, for each party's candidates.
 
-    A candidate's party is the one that its measures name most often.
+    A candidate's party is the one that its measures name most often. A score outside 0 to 100
+    counts as the nearer of the two.
     """
     named = having_values(measures, "party").groupBy(*CANDIDATE, "party").count()
     parties = first_rows(named, CANDIDATE, [F.desc("count"), "party"])
-    effects = house_effects(readings.where(F.col("score").between(0, 100)))
+    scored = having_values(readings, "score").withColumn("score", clamp("score", 0, 100))
+    effects = house_effects(scored)
     effect = clamp("effect", -_LARGEST_EFFECT, _LARGEST_EFFECT)
     return (
         effects.join(parties, list(CANDIDATE))
@@ -63,24 +65,33 @@ def party_leans(readings: DataFrame, measures: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(leans: DataFrame, parties: list[str]) -> DataFrame:
-    """One row per institute, with its leans toward ``parties`` as a ``profile``."""
-    axes = F.lit(parties)
-    entry = F.when(F.array_contains(axes, F.col("party")), F.struct("party", "lean"))
-    by_party = F.map_from_entries(F.collect_list(entry))
-    strongest = F.struct("lean", "party")
-    profiles = leans.groupBy("source").agg(
-        by_party.alias("by_party"),
-        F.max(F.when(F.col("lean") > 0, strongest))["party"].alias("favoured_party"),
-        F.min(F.when(F.col("lean") < 0, strongest))["party"].alias("disfavoured_party"),
-        F.sum("n_candidates").alias("n_candidates"),
+def _profiles(leans: DataFrame) -> DataFrame:
+    """One row per institute, with all its leans as a ``profile`` over the axes that are in use."""
+    code = F.xxhash64("party")
+    placed = leans.withColumn("axis", F.pmod(code, F.lit(_PROFILE_AXES)))
+    in_use = F.lit(json.dumps(placed.agg(F.collect_set("axis")).first()[0]))
+    axes = F.from_json(in_use, "array<long>")
+    origin = F.transform(axes, lambda axis: F.struct(axis, F.lit(0.0)))
+    own = F.map_from_entries(F.collect_list(F.struct("axis", "x")))
+    filled = F.map_zip_with(own, F.map_from_entries(origin), lambda _, x, zero: F.coalesce(x, zero))
+    strongest, n_candidates = F.struct("lean", "party"), F.sum("n_candidates")
+    return (
+        placed.groupBy("source", "axis")
+        .agg(
+            F.sum(F.signum(code) * F.col("lean")).alias("x"),
+            F.max(F.when(F.col("lean") > 0, strongest)).alias("favoured"),
+            F.min(F.when(F.col("lean") < 0, strongest)).alias("disfavoured"),
+            n_candidates.alias("n_candidates"),
+        )
+        .groupBy("source")
+        .agg(
+            F.sort_array(F.map_entries(filled))["value"].alias("profile"),
+            F.max("favoured")["party"].alias("favoured_party"),
+            F.min("disfavoured")["party"].alias("disfavoured_party"),
+            n_candidates.alias("n_candidates"),
+            (n_candidates / (n_candidates + _HALF_TRUSTED_CANDIDATES)).alias("trust"),
+        )
     )
-    return profiles.withColumns(
-        {
-            "profile": F.transform(axes, lambda party: F.zeroifnull(F.col("by_party")[party])),
-            "trust": F.col("n_candidates") / (F.col("n_candidates") + _HALF_TRUSTED_CANDIDATES),
-        }
-    ).drop("by_party")
 
 
 def _scatter(points: DataFrame) -> float:
@@ -103,11 +114,11 @@ def _best_clustering(points: DataFrame, cluster_counts: Sequence[int]) -> KMeans
     return min(models, key=lambda model: model.summary.trainingCost + price * model.getK())
 
 
-def _distance_from_centre(model: KMeansModel) -> Column:
+def _distance_from_centre(model: KMeansModel, n_parties: int) -> Column:
     centre = F.get(F.array(*map(F.lit, model.clusterCenters())), "prediction")
     squares = F.zip_with("profile", centre, lambda own, shared: (own - shared) ** 2)
     total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return F.round(F.sqrt(total / F.array_size("profile")), 4)
+    return F.round(F.sqrt(total / n_parties), 4)
 
 
 def cluster_sources(leans: DataFrame, cluster_counts: Sequence[int] = (2, 3, 4, 5, 6)) -> DataFrame:
@@ -117,13 +128,14 @@ def cluster_sources(leans: DataFrame, cluster_counts: Sequence[int] = (2, 3, 4,
     institute's lean for a party typically differs from its cluster's. Institutes with little
     evidence have small leans, and so fall in with the even-handed ones.
     """
-    parties = most_common(leans, F.col("party"), _PROFILE_PARTIES)
-    if not parties:
+    n_parties = leans.select("party").distinct().count()
+    if not n_parties:
         return leans.sparkSession.createDataFrame([], _CLUSTER_SCHEMA)
-    profiles = materialize(_profiles(leans, parties).sortWithinPartitions("source"))
+    profiles = materialize(_profiles(leans).sortWithinPartitions("source"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = _best_clustering(points, cluster_counts)
-    assigned = model.transform(points).withColumn("distance", _distance_from_centre(model))
+    distance = _distance_from_centre(model, n_parties)
+    assigned = model.transform(points).withColumn("distance", distance)
     clusters = assigned.groupBy("prediction").agg(
         F.min_by("source", F.struct(-F.col("n_candidates"), "source")).alias("cluster"),
         F.count("*").alias("cluster_size"),

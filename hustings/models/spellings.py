@@ -18,19 +18,24 @@ from hustings.sources.folders import materialize
 
 
 def plain_form(label: Column | str) -> Column:
-    """A label without accents, case or extra white space. Spark has no Unicode decomposition."""
+    """A label without accents, case or extra white space.
+
+    Spark has no Unicode decomposition, so the labels that are not ASCII go to Python for it.
+    """
 
     def simplify(text: str) -> str:
-        if not text.isascii():
-            parts = unicodedata.normalize("NFKD", text)
-            text = "".join(part for part in parts if unicodedata.category(part)[0] != "M")
+        parts = unicodedata.normalize("NFKD", text)
+        text = "".join(part for part in parts if unicodedata.category(part)[0] != "M")
         return " ".join(text.lower().split())
 
     @F.arrow_udf("string")
     def simplify_all(labels: pa.Array) -> pa.Array:
         return pa.array([text and simplify(text) for text in labels.to_pylist()], pa.string())
 
-    return simplify_all(label)
+    label = F.col(label) if isinstance(label, str) else label
+    accented = F.when(F.octet_length(label) > F.length(label), label)
+    plain = F.trim(F.regexp_replace(F.lower(label), r"[\s\x1c-\x1f]+", " "))
+    return F.coalesce(simplify_all(accented), plain)
 
 
 def _links_within(members: DataFrame, bucket: Sequence[str]) -> DataFrame:

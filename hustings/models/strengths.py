@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.keys import CONTEST, PAIRING
-from hustings.models.batches import Groups, conjugate_gradients, number_pairs, solve_groups
+from hustings.models.batches import (
+    Groups,
+    NotConverged,
+    conjugate_gradients,
+    number_pairs,
+    solve_groups,
+)
 
 _MAX_NEWTON_STEPS = 200
 _CLOSE_ENOUGH = 1e-9
@@ -63,6 +69,8 @@ def _fit(contests: Groups, penalty: float) -> pa.Table:
         log_strengths += step * (np.log1p(length) / length)[pairings.contest]
         if length.max() < _CLOSE_ENOUGH:
             break
+    else:
+        raise NotConverged(f"strengths still move after {_MAX_NEWTON_STEPS} Newton steps")
     means = np.bincount(pairings.contest, log_strengths) / np.bincount(pairings.contest)
     return contests.result(
         CONTEST,

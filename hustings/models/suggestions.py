@@ -5,8 +5,7 @@ Every fifth contest is held out whole, so that the test rows share no programme
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +13,22 @@ from pyspark.sql import functions as F
 from hustings.functions import clamp
 from hustings.functions.amounts import midpoint
 from hustings.functions.text import plain_title, title_words
-from hustings.models.vocabulary import most_common
+from hustings.models.batches import NotConverged
 from hustings.operators.prepare import having_values
+from hustings.operators.skew import lookup_join
+from hustings.sources.folders import materialize
 
 _HELD_OUT_EVERY = 5
 
-# The sizes of the two models.
-_WORD_BUCKETS = 2**13
-_CATEGORIES = 1000
-_AMOUNT_TERMS = 400
+# What a word counts for in a category in which it was never seen.
+_UNSEEN_WORD = 0.1
+
+# Every term is hashed to one of this many coefficients, of which only those in use are fitted.
+_TERM_BUCKETS = 2**20
+
+# A narrower regression is solved in one pass; a wider one by descent, to the same optimum.
+_ONE_PASS_WIDTH = 1500
+_DESCENT_STEPS = 2000
 
 # The weight, in rows, of the belief that a term says nothing about the amount.
 _AMOUNT_PRIOR_ROWS = 2.0
@@ -34,24 +40,66 @@ def _split(is_labelled: Column) -> Column:
     return F.when(is_labelled & held_out, "test").when(is_labelled, "train").otherwise("unlabelled")
 
 
+def _word_evidence(train: DataFrame, categories: DataFrame) -> DataFrame:
+    """Naive Bayes as a table with one row for each word and category that occur together.
+
+    A title's log-likelihood in a category is the ``prior``, plus ``per_word`` for each of its known
+    words, plus the ``evidence`` of those that the category has.
+    """
+    uses = train.select("category", F.explode("words").alias("word"))
+    counts = materialize(uses.groupBy("word", "category").count())
+    smoothing = _UNSEEN_WORD * counts.select("word").distinct().count()
+    baselines = categories.where("n_words > 0").select(
+        "category",
+        F.ln("n_titles").alias("prior"),
+        F.ln(_UNSEEN_WORD / (F.col("n_words") + smoothing)).alias("per_word"),
+    )
+    evidence = counts.withColumn("evidence", F.log1p(F.col("count") / _UNSEEN_WORD)).drop("count")
+    return lookup_join(evidence, baselines, ["category"], spread_by=["word"])
+
+
+def _likeliest_categories(titles: DataFrame, model: DataFrame) -> DataFrame:
+    """Each ``title``'s best category, among those with which it shares a word."""
+    words = titles.select("title", F.explode("words").alias("word")).distinct()
+    scores = (
+        lookup_join(words, model, ["word"], spread_by=["title"])
+        .groupBy("title", "category", "prior", "per_word")
+        .agg(F.sum("evidence").alias("evidence"))
+    )
+    known = lookup_join(words, model.select("word").distinct(), ["word"], spread_by=["title"])
+    likelihood = F.round(F.expr("prior + count * per_word + evidence"), 6)
+    return (
+        scores.join(known.groupBy("title").count(), "title")
+        .groupBy("title")
+        .agg(F.min_by("category", F.struct(-likelihood, "category")).alias("predicted"))
+    )
+
+
 def suggest_categories(measures: DataFrame) -> DataFrame:
-    """A ``predicted`` category for every titled measure, by naive Bayes on its title's words."""
+    """A ``predicted`` category for every titled measure, by naive Bayes on its title's words.
+
+    The model stays a table, so there may be any number of words and categories. A title without a
+    known word gets the commonest category.
+    """
     kept = ["row_id", "contest_id", "split", "category"]
-    titled = having_values(measures, "measure").withColumns(
-        {"split": _split(F.col("category").isNotNull()), "words": title_words("measure")}
+    words = F.sort_array(F.array_distinct(title_words("measure")))
+    titled = materialize(
+        having_values(measures, "measure")
+        .withColumn("split", _split(F.col("category").isNotNull()))
+        .select(*kept, words.alias("words"))
+        .withColumn("title", F.md5(F.array_join("words", " ")))
+    )
+    train = titled.where(F.col("split") == "train")
+    categories = train.groupBy("category").agg(
+        F.count("*").alias("n_titles"), F.sum(F.array_size("words")).alias("n_words")
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
-    vectors = hashing.setBinary(True).transform(titled.select(*kept, "words"))
-    train = vectors.where(F.col("split") == "train")
-    categories = most_common(train, F.col("category"), _CATEGORIES)
-    if not categories:
+    commonest = categories.orderBy(F.desc("n_titles"), "category").first()
+    if commonest is None:
         return titled.select(*kept, F.lit(None).cast("string").alias("predicted"))
 
-    known = F.lit(categories)
-    labelled = train.withColumn("label", F.array_position(known, F.col("category")) - 1)
-    model = NaiveBayes(smoothing=0.1).fit(labelled.where(F.col("label") >= 0))
-    predicted = F.get(known, F.col("prediction").cast("int"))
-    return model.transform(vectors).select(*kept, predicted.alias("predicted"))
+    best = _likeliest_categories(titled, _word_evidence(train, categories))
+    predicted = F.coalesce("predicted", F.lit(commonest.category)).alias("predicted")
+    return lookup_join(titled, best, ["title"], "left").select(*kept, predicted)
 
 
 def category_accuracy(suggestions: DataFrame) -> DataFrame:
@@ -71,11 +119,13 @@ def suggest_amounts(measures: DataFrame) -> DataFrame:
         F.concat_ws("=", F.lit(f"#{name}"), plain_title(name))
         for name in ("category", "budget_direction")
     )
+    terms = F.array_union(title_words("measure"), F.array(*tags))
+    buckets = F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(_TERM_BUCKETS)))
     described = measures.withColumns(
         {
             "split": _split(midpoint() >= 0),
             "midpoint": midpoint(),
-            "terms": F.array_union(title_words("measure"), F.array(*tags)),
+            "terms": buckets.cast("array<string>"),
         }
     ).select(*kept, "terms")
     is_train = F.col("split") == "train"
@@ -83,13 +133,21 @@ def suggest_amounts(measures: DataFrame) -> DataFrame:
     if not n_train:
         return described.select(*kept, F.lit(None).cast("double").alias("predicted"))
 
-    terms = most_common(described.where(is_train), F.explode("terms"), _AMOUNT_TERMS)
-    counter = CountVectorizerModel.from_vocabulary(terms, "terms", "features", binary=True)
-    vectors = counter.transform(described)
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=_TERM_BUCKETS, binary=True
+    )
+    vectors = counter.fit(described.where(is_train)).transform(described)
+    width = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
     regression = LinearRegression(
-        solver="normal", regParam=_AMOUNT_PRIOR_ROWS / n_train, standardization=False
+        solver="normal" if width <= _ONE_PASS_WIDTH else "l-bfgs",
+        regParam=_AMOUNT_PRIOR_ROWS / n_train,
+        standardization=False,
+        maxIter=_DESCENT_STEPS,
+        tol=1e-12,
     )
     model = regression.fit(vectors.where(is_train).withColumn("label", F.log1p("midpoint")))
+    if model.summary.totalIterations >= _DESCENT_STEPS:
+        raise NotConverged(f"the amounts' regression still moves after {_DESCENT_STEPS} steps")
     predicted = F.expm1(F.round(clamp("prediction", 0, _LARGEST_LOG_AMOUNT), 4))
     return model.transform(vectors).select(*kept, predicted.alias("predicted"))
 

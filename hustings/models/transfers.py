@@ -72,13 +72,8 @@ def _comparisons(readings: DataFrame) -> DataFrame:
     )
 
 
-def _normal_equations(comparisons: DataFrame) -> DataFrame:
-    """All that the fit needs, summed over the comparisons, of which there can be any number.
-
-    A row says how the share that ``entity`` gets from ``absent_entity`` is coupled to its share
-    from ``partner``, who left or came in at the same time. Where those two are one candidate, the
-    row also carries that share's own evidence.
-    """
+def _flows(comparisons: DataFrame) -> DataFrame:
+    """One cell per comparison, candidate who left or came in, and ``entity`` it may have fed."""
     before, after, waves = F.col("before"), F.col("after"), F.col("n_waves")
     key = [*CONTEST, "comparison"]
     movers = comparisons.where(before.isNull() | after.isNull()).select(
@@ -87,48 +82,53 @@ def _normal_equations(comparisons: DataFrame) -> DataFrame:
         after.isNull().alias("leaves"),
         F.coalesce(before, -after).alias("freed"),
     )
-    partners = movers.selectExpr(*key, "absent_entity AS partner", "freed AS partner_freed")
     level_in_absence = F.when(F.col("leaves"), after).otherwise(before)
     # A recipient who stands on one side only has no gain to explain; it takes what is left.
     gain = after - before
-    exposure = F.when(gain.isNotNull(), waves * F.col("freed"))
     return (
         comparisons.join(movers, key)
         .where(level_in_absence.isNotNull())
-        .join(partners, key)
-        .where(gain.isNotNull() | (F.col("partner") == F.col("absent_entity")))
-        .groupBy(*_RESULT_KEY, "partner")
-        .agg(
-            F.zeroifnull(F.sum(exposure * F.col("partner_freed"))).alias("coupling"),
-            F.zeroifnull(F.sum(exposure * gain)).alias("evidence"),
-            F.sum(waves * (level_in_absence + _SMALLEST_LEVEL)).alias("size"),
-            F.sum(waves).alias("n_comparisons"),
+        .select(
+            *_RESULT_KEY,
+            "comparison",
+            "n_waves",
+            F.when(gain.isNotNull(), F.col("freed")).otherwise(0).alias("freed"),
+            F.zeroifnull(gain).alias("gain"),
+            (waves * (level_in_absence + _SMALLEST_LEVEL)).alias("size"),
         )
     )
 
 
 class _Shares:
-    """The least-squares problems of some contests, with one unknown per giver and recipient."""
+    """The least-squares problems of some contests, with one unknown per giver and recipient.
+
+    The normal equations are never formed. They are applied in two sums over the cells: from shares
+    to the gains that they imply, and from those back to the shares.
+    """
 
     def __init__(self, contests: Groups):
-        absentees = contests.codes("absent_entity", "partner")
-        givers, _ = number_pairs(np.tile(contests.group, 2), absentees)
-        unknowns, _ = number_pairs(givers, np.tile(contests.codes("entity"), 2))
-        self.own, self.partner = np.split(unknowns, 2)
-        own_rows = np.flatnonzero(self.own == self.partner)
-        self.rows = own_rows[np.argsort(self.own[own_rows])]
+        givers, _ = number_pairs(contests.group, contests.codes("absent_entity"))
+        comparisons, _ = number_pairs(contests.group, contests.codes("comparison"))
+        self.unknown, self.rows = number_pairs(givers, contests.codes("entity"))
+        self.equation, _ = number_pairs(comparisons, contests.codes("entity"))
         self.giver, self.contest = givers[self.rows], contests.group[self.rows]
-        self.coupling = contests.numbers("coupling")
-        self.prior = self.normalised(contests.numbers("size")[self.rows])
-        self.target = contests.numbers("evidence")[self.rows] + _PRIOR_WEIGHT
-        self.diagonal = self.coupling[self.rows] + _PRIOR_WEIGHT / self.prior
+        self.freed = contests.numbers("freed")
+        self.exposure = contests.numbers("n_waves") * self.freed
+        self.prior = self.normalised(self.total(contests.numbers("size")))
+        self.target = self.total(self.exposure * contests.numbers("gain")) + _PRIOR_WEIGHT
+        self.diagonal = self.total(self.exposure * self.freed) + _PRIOR_WEIGHT / self.prior
+
+    def total(self, of_cells: np.ndarray) -> np.ndarray:
+        """Sum a figure over each unknown's cells."""
+        return np.bincount(self.unknown, of_cells)
 
     def normalised(self, values: np.ndarray) -> np.ndarray:
         """Scale each giver's values to sum to 1."""
         return values / np.bincount(self.giver, values)[self.giver]
 
     def _multiply(self, shares: np.ndarray) -> np.ndarray:
-        explained = np.bincount(self.own, self.coupling * shares[self.partner])
+        gains = np.bincount(self.equation, self.freed * shares[self.unknown])
+        explained = self.total(self.exposure * gains[self.equation])
         return explained + _PRIOR_WEIGHT * shares / self.prior
 
     def refit(self, shares: np.ndarray) -> np.ndarray:
@@ -158,7 +158,7 @@ def _fit(contests: Groups) -> pa.Table:
         problem.rows,
         share=shares.round(6),
         proportional_share=problem.prior.round(6),
-        n_comparisons=contests.cells["n_comparisons"].take(problem.rows),
+        n_comparisons=problem.total(contests.numbers("n_waves")).astype(np.int64),
     )
 
 
@@ -168,7 +168,7 @@ def transfer_shares(readings: DataFrame) -> DataFrame:
     def solve(contests: Groups) -> Iterator[pa.Table]:
         yield _fit(contests)
 
-    cells = _normal_equations(materialize(_comparisons(readings)))
-    order = ["absent_entity", "entity", "partner"]
+    cells = _flows(materialize(_comparisons(readings)))
+    order = ["absent_entity", "entity", "comparison"]
     added = "share double, proportional_share double, n_comparisons bigint"
     return solve_groups(cells, CONTEST, order, solve, _RESULT_KEY, added)

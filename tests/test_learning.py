@@ -13,6 +13,7 @@ from pytest import approx
 from hustings import catalog
 from hustings.keys import SERIES
 from hustings.models import forecast, leanings, suggestions, transfers
+from hustings.models.batches import NotConverged, conjugate_gradients
 from hustings.operators.prepare import prepare_measures
 from hustings.plans import first_round, over_time, pollsters, programmes
 from hustings.sources.schemas import TABLE_SCHEMAS
@@ -126,6 +127,54 @@ def test_amounts_are_learned_from_training_rows_only(spark):
     ]
 
 
+def made_up_word(number: int) -> str:
+    return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
+def test_the_rarest_of_1200_categories_is_predicted(spark):
+    rows = [{"measure": f"Fund {made_up_word(n)}", "category": f"c{n}"} for n in range(1_200)]
+    suggested = suggestions.suggest_categories(table(spark, "policy_measures", rows + rows[:1_100]))
+    assert suggested.where("predicted = category").count() == 2_300
+
+
+def test_the_rarest_of_3000_terms_moves_its_amount(spark):
+    amounts = [0.0, math.expm1(8)] * 1_500
+    rows = [{"measure": made_up_word(n), "amount_low": low} for n, low in enumerate(amounts)]
+    measures = prepare_measures(table(spark, "policy_measures", rows + rows[:2_000]))
+    suggested = suggestions.suggest_amounts(measures).collect()
+    errors = np.log1p(column(suggested, "predicted")) - np.log1p(column(suggested, "midpoint"))
+    # Without its term a row would be off by 4. A few terms in a thousand share a hash bucket.
+    assert np.mean(np.abs(errors[2_000:3_000]) < 1.5) > 0.99
+
+
+def test_a_lean_toward_the_rarest_of_300_parties_decides_the_clusters(spark):
+    rows = [(source, f"p{n}", 0.5, 9) for source in "ABCD" for n in range(299)]
+    rows += [(source, "rarest", 3.0, 9) for source in "BD"]
+    leans = spark.createDataFrame(rows, ["source", "party", "lean", "n_candidates"])
+    clusters = sorted_tuples(leanings.cluster_sources(leans, [2]), "source", "cluster")
+    assert clusters == [("A", "A"), ("B", "B"), ("C", "A"), ("D", "B")]
+
+
+def test_forecast_learns_from_large_moves_and_from_every_institute_of_a_day(spark):
+    def predicted(rows):
+        return forecast.forecast_latest_day(readings(spark, rows)).first().predicted
+
+    assert predicted([poll("a", 20 * n, field_end=day(n)) for n in range(4)]) == approx(28)
+    turns = enumerate([("L", 27), ("M", 30), ("H", 33)] * 20)
+    history = [poll("a", score, field_end=day(n), source=source) for n, (source, score) in turns]
+    low, both, high = (
+        predicted(history + [poll("a", 30, field_end=day(60), source=source) for source in sources])
+        for sources in ("L", "LH", "H")
+    )
+    assert low < high and both == approx((low + high) / 2, abs=1e-5)
+
+
+def test_a_solver_that_runs_out_of_steps_says_so():
+    rotation, group = np.array([[1.0, 3.0], [-3.0, 1.0]]), np.zeros(2, int)
+    with pytest.raises(NotConverged):
+        conjugate_gradients(rotation.dot, np.ones(2), np.ones(2), group)
+
+
 def test_suggestions_cover_every_corrupted_measure(spark, awkward_dir):
     measures = grouped("measures", awkward_dir)[()]
     amounts = programmes.estimate_missing_amounts(spark, awkward_dir).collect()
