@@ -14,6 +14,9 @@ CANDIDATE = ("contest_id", "entity")
 # One spell of fieldwork by one institute.
 WAVE = ("contest_id", "wave_id")
 
+# One scenario of one wave.
+POLLED_SCENARIO = ("contest_id", "scenario_id")
+
 # One published figure: a candidate in one scenario of one wave.
 READING = ("contest_id", "scenario_id", "entity")
 

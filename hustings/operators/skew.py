@@ -23,7 +23,9 @@ HOT_KEY_ROWS_SETTING = "spark.hustings.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _PROBES_PER_SHARD = 200
-_BROADCAST_ROWS = 500_000
+
+# A table of narrow rows may be broadcast up to the size of this many shards.
+_BROADCAST_SHARDS = 5
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -31,10 +33,18 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = _BROADCAST_ROWS) -> DataFrame:
+def _shard_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return stored.count() <= _BROADCAST_SHARDS * _shard_rows(stored)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize a table of narrow rows, and mark it for broadcast if it has few enough."""
     stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
 
 
 def _key_hash(keys: Sequence[Column | str]) -> Column:
@@ -50,8 +60,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], shard_rows: int | None = None)
     misses so long a list holds no more than an even share of one partition.
     """
     spark = df.sparkSession
-    setting = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    shard_rows = min(setting, shard_rows or setting)
+    shard_rows = min(_shard_rows(df), shard_rows or _shard_rows(df))
     partitions = shuffle_partitions(df)
     share = min(1.0, _PROBES_PER_SHARD / shard_rows)
     shards = F.ceil(F.count("*") / (share * shard_rows))
@@ -105,6 +114,30 @@ def spread_join(
     return dealt.join(copied, [*on, "_shard"], how).drop("_shard")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = ("row_id",),
+) -> DataFrame:
+    """A join that leaves ``rows`` unshuffled while ``lookup`` is small, else a ``spread_join``."""
+    stored = materialize(lookup)
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return spread_join(rows, stored, on, how, spread_by)
+
+
+def filter_keys(
+    rows: DataFrame, keys: DataFrame, spread_by: Sequence[str], keep: bool = True
+) -> DataFrame:
+    """Keep, or else drop, the rows that match a row of ``keys``. Here null matches null."""
+    key = F.struct(*keys.columns).alias("_key")
+    how = "left_semi" if keep else "left_anti"
+    listed = keys.select(key).distinct()
+    return lookup_join(rows.select("*", key), listed, ["_key"], how, spread_by).drop("_key")
+
+
 def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one of each set of identical rows, which ``key`` identifies. Also runs on a stream.
 
@@ -120,17 +153,18 @@ def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return (df.mapInArrow(thin_out, df.schema) if df.isStreaming else df).dropDuplicates(list(key))
 
 
-def _in_stretches(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Range-sort a few large groups over the cluster.
+def sort_into_stretches(
+    df: DataFrame, by: Sequence[str], order: Order, n_ranges: int | None = None
+) -> DataFrame:
+    """Range-sort groups of any size over the cluster, by default in as many ranges as they fill.
 
     A ``_stretch`` is one group's rows in one range, and ``_place`` counts through it. There is at
-    most one stretch per group plus one per range, so a table of stretches is safe to broadcast.
-    Spark picks the ranges from a sample, so the result is materialized: every later step, and every
-    retry, must see the same cuts.
+    most one stretch per group plus one per range. Spark picks the ranges from a sample, so the
+    result is materialized: every later step, and every retry, must see the same cuts.
     """
     stretch = F.struct(*by, F.spark_partition_id().alias("_range"))
     return materialize(
-        df.repartitionByRange(shuffle_partitions(df), *by, *order)
+        df.repartitionByRange(*([n_ranges] if n_ranges else []), *by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_stretch": stretch, "_place": F.monotonically_increasing_id()})
     )
@@ -139,12 +173,14 @@ def _in_stretches(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
 def _set_hot_groups_apart(
     df: DataFrame, by: Sequence[str], order: Order
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of quiet groups, and the stretches of hot groups if there are any."""
+    """The rows of quiet groups, and the stretches of any hot ones, which are few enough to list."""
     hot = hot_keys(df, by)
     if hot is None:
         return df, None
     is_hot = _key_hash(by) == F.col("_hot")
-    stretches = _in_stretches(df.join(hot, is_hot, "left_semi"), by, order)
+    # The sort reads its input twice, and this spares it a second pass over the quiet rows.
+    hot_rows = materialize(df.join(hot, is_hot, "left_semi"))
+    stretches = sort_into_stretches(hot_rows, by, order, shuffle_partitions(df))
     return df.join(hot, is_hot, "left_anti"), stretches
 
 
@@ -158,7 +194,8 @@ def _earlier_stretches(by: Sequence[str]) -> WindowSpec:
     return _earlier_rows([stretch[name] for name in by], [stretch["_range"]])
 
 
-def _count_through(stretches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+def count_through(stretches: DataFrame, by: Sequence[str], name: str = "position") -> DataFrame:
+    """Number each group's rows from 1, by one shift per stretch instead of another sort."""
     rows_before = F.zeroifnull(F.sum("_size").over(_earlier_stretches(by)))
     shifts = (
         stretches.groupBy("_stretch")
@@ -166,7 +203,7 @@ def _count_through(stretches: DataFrame, by: Sequence[str], name: str) -> DataFr
         .select("_stretch", (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
     return (
-        stretches.join(F.broadcast(shifts), "_stretch")
+        stretches.join(broadcast_if_small(shifts), "_stretch")
         .withColumn(name, F.expr("_place + _shift"))
         .drop("_stretch", "_place", "_shift")
     )
@@ -179,14 +216,14 @@ def with_position(
     quiet, hot = _set_hot_groups_apart(df, by, order)
     number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     quiet = quiet.withColumn(name, number.cast("long"))
-    return quiet if hot is None else quiet.unionByName(_count_through(hot, by, name))
+    return quiet if hot is None else quiet.unionByName(count_through(hot, by, name))
 
 
 def with_position_in_large_groups(
     df: DataFrame, by: Sequence[str], order: Order, name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1, where there is a fixed number of groups of any size."""
-    return _count_through(_in_stretches(df, by, order), by, name)
+    return count_through(sort_into_stretches(df, by, order, shuffle_partitions(df)), by, name)
 
 
 def _with_preceding(

@@ -16,7 +16,7 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Go from each contest's newest files to all reports and exports; returns the poll averages.
 
     This is the job to schedule. It writes the folders ``tables``, ``first_round``, ``runoff``,
-    ``programmes``, ``context`` and ``exports``, and can be restarted at any point.
+    ``labels``, ``programmes``, ``context`` and ``exports``, and can be restarted at any point.
     """
     folder = output_folder(spark, output_dir, "full_refresh")
     files = read_inbox(spark, data_dir)
@@ -139,7 +139,7 @@ def upsert_observations(
     """Merge new, corrected and withdrawn readings into a stored first-round table.
 
     Keeps and returns the versioned table ``merged_observations``. Updates that name no reading go
-    to ``quarantined_updates``.
+    to ``quarantined_updates``. A rerun also takes in what has changed in ``observations``.
     """
     return corrections.merge_updates(
         read_table(spark, data_dir, "observations"),
@@ -153,8 +153,8 @@ def refresh_averages_after_updates(
 ) -> DataFrame:
     """Bring stored averages up to date with the correction feed, showing before and after.
 
-    Keeps the versioned table ``corrected_averages``, recomputing only the contests that new updates
-    touch.
+    Keeps the versioned tables ``entered_averages`` and ``corrected_averages``, recomputing only the
+    contests that new updates or new observations touch.
     """
     return corrections.refresh_averages(
         read_table(spark, data_dir, "observations"),

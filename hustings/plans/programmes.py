@@ -47,8 +47,8 @@ def export_measures(
     Writes ``measures_csv``, and returns the same rows with their ``position`` in the contest.
     """
     selected = measures.select_measures(inputs.measures(spark, data_dir), entities, categories)
-    exports.MEASURES.write(selected, output_folder(spark, output_dir, "export_measures"))
-    return exports.MEASURES.listing(selected)
+    folder = output_folder(spark, output_dir, "export_measures")
+    return exports.MEASURES.write_and_list(selected, folder)
 
 
 def measure_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,104 +1,157 @@
-"""Applying the correction feed to stored tables.
+"""Keeping stored tables in line with the observations and their correction feed.
 
-Each job remembers the winning update of every key it has applied, and records them last. So the
-feed may be given whole or in parts, in any order and any number of times, and after a stop the
-same keys are simply replaced again.
+Each job remembers the winning update of every key, so the feed may be given whole or in parts, in
+any order and any number of times. It also remembers a digest of the inputs behind each part of its
+table, and recomputes only the parts whose inputs were added to, changed or removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.weights import weighted_mean
-from hustings.keys import CONTEST, READING, SERIES
+from hustings.keys import CONTEST, POLLED_SCENARIO, READING, SERIES
 from hustings.operators import revisions
-from hustings.operators.prepare import Aliases, prepare_observations, to_readings
-from hustings.operators.skew import spread_join
+from hustings.operators.prepare import Aliases, normalize_labels, prepare_observations, to_readings
+from hustings.operators.skew import filter_keys, lookup_join
 from hustings.publishing.versioned import VersionedTable
 from hustings.sources.folders import materialize
 from hustings.sources.tables import run_together
 
 
-class _Feed:
-    """The ``winners`` among all updates seen so far, and the ``fresh`` ones not yet applied."""
+def _winners(updates: DataFrame, path: str) -> DataFrame:
+    """Add the updates to the record at ``path``, and return the winner of every key ever seen."""
+    record = VersionedTable(updates.sparkSession, path, READING)
+    if not record.exists():
+        record.replace(revisions.winning_updates(updates))
+        return record.read()
+    rivals = record.rows_of(updates)
+    winners = revisions.winning_updates(updates.unionByName(rivals))
+    fresh = materialize(winners.join(rivals, "update_id", "left_anti"))
+    if not fresh.isEmpty():
+        record.replace(fresh)
+    return record.read()
+
+
+def _digests(observations: DataFrame, winners: DataFrame, part: Sequence[str]) -> DataFrame:
+    """For each ``part``, a sum of hashes that any added, changed or removed row alters."""
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so it is also told which columns are null.
+        digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        return rows.select(*part, digest.cast("decimal(28)").alias("digest"))
+
+    rows = hashed(observations).union(hashed(winners))
+    return rows.groupBy(*part).agg(F.sum("digest").alias("digest"))
+
+
+def _redo_changed(digests: DataFrame, path: str, redo: Callable[[DataFrame | None], None]) -> None:
+    """Call ``redo`` with the parts whose digests differ from the recorded ones, or None for all.
+
+    Their digests are blanked first and recorded last, so after a stop those parts are redone.
+    """
+    part = digests.drop("digest").columns
+    record = VersionedTable(digests.sparkSession, path, part)
+    if not record.exists():
+        redo(None)
+        record.replace(digests)
+        return
+    digests = materialize(digests)
+    unpaired = digests.union(record.read()).groupBy(*digests.columns).count().where("count = 1")
+    changed = materialize(unpaired.select(*part).distinct())
+    if not changed.isEmpty():
+        record.replace(changed.withColumn("digest", F.lit(None)))
+        redo(changed)
+        record.replace(filter_keys(digests, changed, part), keys=changed)
+
+
+def _within(rows: DataFrame, parts: DataFrame | None, row_id: str) -> DataFrame:
+    return rows if parts is None else filter_keys(rows, parts, [row_id])
 
-    def __init__(self, updates: DataFrame, path: str):
-        self._applied = VersionedTable(updates.sparkSession, path, READING)
-        if self._applied.exists():
-            applied = self._applied.read()
-            self.winners = materialize(revisions.winning_updates(updates.unionByName(applied)))
-            self.fresh = materialize(self.winners.join(applied, "update_id", "left_anti"))
-        else:
-            self.winners = self.fresh = materialize(revisions.winning_updates(updates))
 
-    def mark_applied(self) -> None:
-        """Record the fresh winners, once their effect is stored."""
-        self._applied.replace(self.fresh)
+def _replace_parts(table: VersionedTable, rows: DataFrame, parts: DataFrame | None) -> None:
+    table.replace(rows, keys=table.read() if parts is None and table.exists() else parts)
 
 
 def merge_updates(observations: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Apply inserts, replacements and withdrawals to the stored observations, and return them.
+    """Store the observations with inserts, replacements and withdrawals applied, and return them.
 
-    The first run stores ``observations``. After that only the keys with a new winner are written.
+    After the first run, only the polled scenarios with a new winner or other rows are replaced.
     """
     spark = observations.sparkSession
-    target = VersionedTable(spark, f"{folder}/merged_observations", READING, ["origin_id"])
+    target = VersionedTable(spark, f"{folder}/merged_observations", POLLED_SCENARIO, ["origin_id"])
     quarantine = VersionedTable(spark, f"{folder}/quarantined_updates", ["update_id"])
 
-    def store_base() -> None:
-        if not target.exists():
-            target.replace(revisions.base_rows(observations))
-
-    feed, *_ = run_together(
-        spark,
-        [
-            lambda: _Feed(updates, f"{folder}/merged_updates"),
-            lambda: quarantine.replace(revisions.unkeyed_updates(updates)),
-            store_base,
-        ],
-    )
-    if not feed.fresh.isEmpty():
-        target.replace(revisions.replacement_rows(feed.fresh), keys=feed.fresh)
-        feed.mark_applied()
+    def set_unkeyed_aside() -> None:
+        unkeyed = revisions.unkeyed_updates(updates)
+        if quarantine.exists():
+            unkeyed = unkeyed.join(quarantine.rows_of(unkeyed), "update_id", "left_anti")
+        if not (quarantine.exists() and unkeyed.isEmpty()):
+            quarantine.replace(unkeyed)
+
+    steps = [lambda: _winners(updates, f"{folder}/merged_updates"), set_unkeyed_aside]
+    winners, _ = run_together(spark, steps)
+
+    def merge(parts: DataFrame | None) -> None:
+        rows = _within(observations, parts, "row_id"), _within(winners, parts, "update_id")
+        _replace_parts(target, revisions.apply_updates(*rows), parts)
+
+    digests = _digests(observations, winners, POLLED_SCENARIO)
+    _redo_changed(digests, f"{folder}/merged_inputs", merge)
     return target.read()
 
 
-def _averages(observations: DataFrame, aliases: Aliases) -> DataFrame:
-    readings = to_readings(prepare_observations(observations, aliases))
-    return readings.groupBy(*SERIES).agg(
-        weighted_mean().alias("score"), F.count("*").alias("n_rows")
-    )
+def _before_and_after(observations: DataFrame, winners: DataFrame, aliases: Aliases) -> DataFrame:
+    """Each series' ``score`` and ``n_rows`` as structs ``before`` and ``after``, in one pass."""
+    superseded = winners.select(*READING, F.lit(False).alias("after"))
+    entered = lookup_join(observations, superseded, READING, "left").fillna(True, ["after"])
+    updated = revisions.replacement_rows(winners).withColumn("after", F.lit(True))
+    rows = entered.withColumn("before", F.lit(True)).unionByName(updated, allowMissingColumns=True)
+    times = ("before", "after")
+    counted = {
+        f"{name}_{time}": F.when(F.col(time), F.col(name))
+        for name in ("score", "weight")
+        for time in times
+    }
+
+    def average(time: str) -> Column:
+        score = weighted_mean(f"score_{time}", f"weight_{time}").alias("score")
+        return F.struct(score, F.count(f"weight_{time}").alias("n_rows")).alias(time)
+
+    readings = to_readings(prepare_observations(rows, aliases)).withColumns(counted)
+    return readings.groupBy(*SERIES).agg(*map(average, times))
 
 
 def refresh_averages(
     observations: DataFrame, updates: DataFrame, aliases: Aliases, folder: str
 ) -> DataFrame:
-    """Recompute the stored averages of the contests in which a key has a new winner.
+    """Keep the averages before and after the updates as two tables, and set them side by side.
 
-    Version 0 of the stored table holds the averages before any update, and has to be kept: the
-    result sets them beside the averages as they now stand.
+    A contest is recomputed when its observations, its winning updates or their aliases change.
     """
     spark = observations.sparkSession
-    stored = VersionedTable(spark, f"{folder}/corrected_averages", CONTEST)
-
-    def store_base() -> None:
-        if not stored.exists():
-            stored.replace(_averages(observations, aliases))
-
-    feed, _ = run_together(
-        spark, [lambda: _Feed(updates, f"{folder}/averaged_updates"), store_base]
-    )
-    if not feed.fresh.isEmpty():
-        touched = feed.fresh.select(*CONTEST).distinct()
-        affected = spread_join(observations, touched, CONTEST, "left_semi")
-        winners = spread_join(feed.winners, touched, CONTEST, "left_semi", spread_by=["update_id"])
-        stored.replace(_averages(revisions.apply_updates(affected, winners), aliases), keys=touched)
-        feed.mark_applied()
+    stored = {
+        "before": VersionedTable(spark, f"{folder}/entered_averages", CONTEST),
+        "after": VersionedTable(spark, f"{folder}/corrected_averages", CONTEST),
+    }
+    winners = _winners(updates, f"{folder}/averaged_updates")
+    entered = observations.select("row_id", *READING, "scenario", "source", "score", "sample_size")
+
+    def recompute(contests: DataFrame | None) -> None:
+        rows = _within(entered, contests, "row_id"), _within(winners, contests, "update_id")
+        both = materialize(_before_and_after(*rows, aliases))
+        for time, table in stored.items():
+            _replace_parts(table, both.select(*SERIES, f"{time}.*").where("n_rows > 0"), contests)
+
+    labelled = (normalize_labels(rows, aliases) for rows in (entered, winners))
+    _redo_changed(_digests(*labelled, CONTEST), f"{folder}/averaged_inputs", recompute)
 
     before, after = (
-        averages.withColumnsRenamed({"score": f"score_{when}", "n_rows": f"n_{when}"})
-        for when, averages in (("before", stored.read(as_of=0)), ("after", stored.read()))
+        table.read().withColumnsRenamed({"score": f"score_{time}", "n_rows": f"n_{time}"})
+        for time, table in stored.items()
     )
     counts = [F.zeroifnull(name).alias(name) for name in ("n_before", "n_after")]
     both = before.join(after, list(SERIES), "full")

@@ -1,36 +1,46 @@
 """A Parquet table in which rows are replaced by key, one atomic version at a time.
 
 Plain Parquet cannot be changed in place, and rewriting a large table for a few corrections is too
-dear. So each change is a new numbered folder:
+dear. So keys are hashed into buckets, and a change rewrites only the buckets that it touches:
 
-    <path>/0000000000/all     every row of the table
-    <path>/0000000001/rows    the new rows of some keys ...
-    <path>/0000000001/keys    ... and those keys, whose earlier rows no longer count
+    <path>/0000000007/rows/_bucket=12/   all rows of a bucket that version 7 changed
+    <path>/0000000007/manifest.json      the version that holds each bucket, as of version 7
 
-A version exists once its ``all`` or ``keys`` table is complete, so a stopped write is invisible.
-After a run of partial versions a whole one is written, which keeps reads short. Versions older
-than the latest whole one are needed only to read the table as it once stood.
+A version exists once its manifest does, so a stopped write is invisible. Reading is a plain scan of
+the listed buckets. Other copies of a bucket are needed only to read the table as it once stood.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hustings.operators.skew import spread_join
+from hustings.operators.skew import filter_keys, shuffle_partitions
 from hustings.sources import folders
-from hustings.sources.tables import is_written, write_table
+
+_BUCKETS_PER_CORE = 4
+
+# Buckets go by the contest and what comes next in the key, such as the question or the line-up.
+# That keeps a wave's changes in few buckets, yet spreads a very large contest over many.
+_BUCKET_COLUMNS = 2
+
+
+class _Manifest(NamedTuple):
+    schema: dict
+    n_buckets: int
+    holders: dict[str, int]
 
 
 class VersionedTable:
     """A table with one writer, in which a ``key`` may have any number of rows.
 
-    Where one key can have very many, ``spread_by`` names columns that tell them apart, so that
-    reading splits that key over several tasks.
+    Where one key can have very many, ``spread_by`` names columns that tell them apart. The number
+    of buckets is fixed by the first version; by default it follows the size of the cluster.
     """
 
     def __init__(
@@ -39,18 +49,21 @@ class VersionedTable:
         path: str,
         key: Sequence[str],
         spread_by: Sequence[str] = (),
-        max_partial_versions: int = 16,
+        n_buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.spread_by = spread_by
-        self.max_partial_versions = max_partial_versions
-        self._schema: StructType | None = None
+        self.spread_by = spread_by or key
+        self.n_buckets = n_buckets
 
-    def latest_version(self) -> int | None:
-        """The number of the newest complete version, or None before the first."""
-        return max(self._live_versions(), default=None)
+    def latest_version(self, as_of: int | None = None) -> int | None:
+        """The number of the newest complete version, up to ``as_of``, or None before the first."""
+        for version in folders.numbers_newest_first(self.spark, f"{self.path}/"):
+            is_wanted = as_of is None or version <= as_of
+            if is_wanted and folders.exists(self.spark, self._file(version, "manifest.json")):
+                return version
+        return None
 
     def exists(self) -> bool:
         """Whether any version is complete."""
@@ -58,75 +71,73 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood at version ``as_of``."""
-        versions = self._live_versions(as_of)
-        if not versions:
-            raise FileNotFoundError(f"no complete version in {self.path}")
-        whole, *partial = versions
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(f"{self._folder(whole)}/all").schema
-        rows = self._read_part("all", [whole])
-        if not partial:
-            return rows.drop("_version")
-        rows = rows.unionByName(self._read_part("rows", partial))
-        keys = self._read_part("keys", partial)
-        replaced = keys.groupBy(*self.key).agg(F.max("_version").alias("_replaced_in"))
-        return (
-            self._join(rows, replaced, "left")
-            .where("_replaced_in IS NULL OR _version >= _replaced_in")
-            .select(*self._schema.names)
-        )
+        manifest = self._manifest(as_of)
+        return self._scan(manifest, manifest.holders)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys, read from their buckets only."""
+        manifest, keys = self._manifest(), keys.select(*self.key)
+        rows = self._scan(manifest, self._touched(manifest, keys))
+        return filter_keys(rows, keys, self.spread_by)
 
     def replace(
         self, rows: DataFrame, keys: DataFrame | None = None, version: int | None = None
     ) -> None:
-        """Make ``rows`` the only rows of ``keys``; a listed key without rows is removed.
+        """Make ``rows`` the only rows of their keys, and remove any further ``keys``.
 
-        ``keys`` defaults to the keys of ``rows``. A stream passes its batch number as ``version``.
+        A stream passes its batch number as ``version``.
         """
-        versions = self._live_versions()
-        following = max(versions, default=-1) + 1
-        if version is not None and version < following:
+        latest = self.latest_version()
+        following = 0 if latest is None else latest + 1
+        version = following if version is None else version
+        if version < following:
             raise ValueError(f"{self.path} is already past version {version}")
-        folder = self._folder(following if version is None else version)
-        if not versions:
-            self._schema = write_table(rows, folder, "all").schema
-            return
-        rows = write_table(rows, folder, "rows")
-        keys = (rows if keys is None else keys).select(*self.key).distinct()
-        if len(versions) <= self.max_partial_versions:
-            write_table(keys, folder, "keys")
+        if latest is None:
+            cores = self.spark.sparkContext.defaultParallelism
+            n_buckets = self.n_buckets or min(shuffle_partitions(rows), _BUCKETS_PER_CORE * cores)
+            self._write(rows, _Manifest(rows.schema.jsonValue(), n_buckets, {}), version)
             return
-        kept = self._join(self.read(), keys, "left_anti")
-        write_table(rows.unionByName(kept), folder, "all")
-
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        if self.spread_by:
-            return spread_join(rows, keys, self.key, how, self.spread_by)
-        return rows.join(keys, self.key, how)
 
-    def _folder(self, version: int) -> str:
-        return folders.numbered(f"{self.path}/", version)
-
-    def _live_versions(self, as_of: int | None = None) -> list[int]:
-        """The latest whole version, followed by the partial ones after it."""
-        live = []
-        for version in folders.numbers_newest_first(self.spark, f"{self.path}/"):
-            if as_of is not None and version > as_of:
-                continue
-            if is_written(self.spark, self._folder(version), "all"):
-                return [version, *reversed(live)]
-            if is_written(self.spark, self._folder(version), "keys"):
-                live.append(version)
-        return []
-
-    def _read_part(self, part: str, versions: Sequence[int]) -> DataFrame:
-        schema = self._schema
-        if part == "keys":
-            schema = StructType([schema[name] for name in self.key])
-        frames = (
-            self.spark.read.schema(schema)
-            .parquet(f"{self._folder(version)}/{part}")
-            .withColumn("_version", F.lit(version))
-            for version in versions
-        )
-        return reduce(DataFrame.unionByName, frames)
+        manifest, rows = self._manifest(), folders.materialize(rows)
+        replaced = rows.select(*self.key)
+        if keys is not None:
+            replaced = replaced.union(keys.select(*self.key))
+        touched = self._touched(manifest, replaced)
+        kept = filter_keys(self._scan(manifest, touched), replaced, self.spread_by, keep=False)
+        others = {name: held for name, held in manifest.holders.items() if name not in touched}
+        self._write(kept.unionByName(rows), manifest._replace(holders=others), version)
+
+    def _file(self, version: int, name: str) -> str:
+        return f"{folders.numbered(f'{self.path}/', version)}/{name}"
+
+    def _manifest(self, as_of: int | None = None) -> _Manifest:
+        version = self.latest_version(as_of)
+        if version is None:
+            raise FileNotFoundError(f"no complete version in {self.path}")
+        text = folders.read_text(self.spark, self._file(version, "manifest.json"))
+        return _Manifest(**json.loads(text))
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        schema = StructType.fromJson(manifest.schema)
+        columns = [F.col(name).cast(schema[name].dataType) for name in self.key[:_BUCKET_COLUMNS]]
+        return F.pmod(F.xxhash64(*columns), F.lit(manifest.n_buckets))
+
+    def _touched(self, manifest: _Manifest, keys: DataFrame) -> set[str]:
+        numbers = keys.select(self._bucket(manifest)).distinct().collect()
+        return {f"_bucket={number}" for (number,) in numbers}
+
+    def _scan(self, manifest: _Manifest, buckets: Collection[str]) -> DataFrame:
+        holders = manifest.holders.items()
+        paths = [self._file(held, f"rows/{name}") for name, held in holders if name in buckets]
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+
+    def _write(self, rows: DataFrame, untouched: _Manifest, version: int) -> None:
+        """Rebalancing gives a small bucket one file, and a large one many."""
+        bucketed = rows.withColumn("_bucket", self._bucket(untouched)).hint("rebalance", "_bucket")
+        with folders.staging(self.spark, self._file(version, ""), ["rows"]) as staged:
+            bucketed.write.partitionBy("_bucket").parquet(f"{staged}/rows")
+        names = folders.names_in(self.spark, self._file(version, "rows"))
+        written = {name: version for name in names if name.startswith("_bucket=")}
+        manifest = untouched._replace(holders=untouched.holders | written)
+        text = json.dumps(manifest._asdict())
+        folders.write_text(self.spark, self._file(version, "manifest.json"), text)

@@ -6,7 +6,8 @@ import logging
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,20 +57,60 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def vacate(spark: SparkSession, path: str) -> str:
-    """Free ``path`` for a new output, and return it.
+def _move(spark: SparkSession, path: str, target: str) -> None:
+    (file_system, source), (_, destination) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(source, destination):
+        raise OSError(f"could not move {path} to {target}")
 
-    What is there is kept in a ``_superseded`` folder beside it, which readers of Parquet skip. The
-    library deletes nothing; how long such outputs stay is for the storage's owner to decide.
+
+@contextmanager
+def staging(spark: SparkSession, folder: str, names: Collection[str]) -> Iterator[str]:
+    """A folder in which to write the outputs ``names``, which end up in ``folder``.
+
+    Earlier outputs of those names stay in place until all the new ones are complete, and so also
+    after a failure. They then move to ``_superseded``, which readers of Parquet skip. The library
+    deletes nothing; how long they stay is for the storage's owner to decide.
     """
+    earlier = [name for name in names if exists(spark, f"{folder}/{name}")]
+    if not earlier:
+        yield folder
+        return
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    staged = f"{folder}/_staging/{stamp}"
+    yield staged
+    for name in names:
+        if name in earlier:
+            _move(spark, f"{folder}/{name}", f"{folder}/_superseded/{stamp}-{name}")
+        _move(spark, f"{staged}/{name}", f"{folder}/{name}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    _move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        parent, _, name = path.rpartition("/")
-        stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        _, kept = _locate(spark, f"{parent}/_superseded/{stamp}-{name}")
-        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
-            raise OSError(f"could not set {path} aside")
-    return path
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders."""
+    file_system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
 def numbered(prefix: str, number: int) -> str:

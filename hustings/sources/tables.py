@@ -72,12 +72,16 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` of an output folder, and return it as stored.
 
-    It takes the place of an earlier table of that name; nothing else in the folder is touched.
+    Once complete, it takes the place of an earlier table of that name. Nothing else is touched.
     """
-    path = folders.vacate(df.sparkSession, f"{folder}/{name}")
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with folders.staging(df.sparkSession, folder, [name]) as staged:
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{staged}/{name}")
+    return _as_stored(df, folder, name)
+
+
+def _as_stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
 def is_written(spark: SparkSession, folder: str, name: str) -> bool:
@@ -93,7 +97,8 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write several tables at once, and return them as stored."""
+    """Write several tables at once, and return them as stored. If one fails, none is replaced."""
     spark = next(iter(tables.values())).sparkSession
-    steps = [partial(write_table, df, folder, name) for name, df in tables.items()]
-    return dict(zip(tables, run_together(spark, steps)))
+    with folders.staging(spark, folder, tables) as staged:
+        run_together(spark, [partial(write_table, df, staged, name) for name, df in tables.items()])
+    return {name: _as_stored(df, folder, name) for name, df in tables.items()}

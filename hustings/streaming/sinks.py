@@ -59,8 +59,7 @@ def reducing(
         if batch_id == table.latest_version():
             return
         if table.exists():
-            kept = table.read().join(batch.select(*table.key).distinct(), table.key, "left_semi")
-            batch = batch.unionByName(as_rows(kept).select(*batch.columns))
+            batch = batch.unionByName(as_rows(table.rows_of(batch)).select(*batch.columns))
         table.replace(reduce(batch), version=batch_id)
 
     return rows.writeStream.foreachBatch(write)

@@ -10,7 +10,8 @@ import pytest
 
 from hustings import catalog
 from hustings.plans import editing, first_round, ingest, programmes, runoff
-from hustings.publishing import loading, versioned
+from hustings.publishing import exports, loading, versioned
+from hustings.sources import folders
 from hustings.sources import tables as parquet_tables
 from hustings.sources.schemas import FILE_SCHEMAS
 from tests import awkward
@@ -37,6 +38,21 @@ def stopped_before(module, table: str):
         yield
 
 
+@contextmanager
+def stopped_before_version(table: str):
+    """Stop a job once the rows of a new version of ``table`` are written, but not its manifest."""
+    write_text = folders.write_text
+
+    def write_or_stop(spark, path, text):
+        if f"/{table}/" in path:
+            raise Stopped
+        write_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(folders, "write_text", write_or_stop)
+        yield
+
+
 def defined(job, data_dir):
     return run_sql(catalog.definition(job), data_dir)
 
@@ -86,7 +102,7 @@ def test_the_newest_file_replaces_only_its_own_contest(spark, tmp_path):
     newer, late, emptied = delivery(20, 1, "f", "too,long"), delivery(5, 2, "g"), delivery(21, 3)
     blank = {**delivery(22, 4), "content": ""}
     later_dir = write_data_folder(tmp_path / "b", csv_files=[newer, late, emptied, blank])
-    with stopped_before(versioned, "keys"):
+    with stopped_before_version("observations"):
         ingest.replace_current_files(spark, later_dir, str(out))
     assert published() == original
 
@@ -145,7 +161,7 @@ def test_the_feed_may_come_in_parts_and_again(spark, awkward_dir, tmp_path, job,
         write_data_folder(tmp_path / str(part), observation_updates=updates[part::2], **tables)
         for part in range(2)
     )
-    with stopped_before(versioned, "keys"):
+    with stopped_before_version(stored):
         job(spark, first, str(out))
     job(spark, first, str(out))
     assert_same_rows(job(spark, second, str(out)).toArrow(), defined(job, awkward_dir))
@@ -155,6 +171,46 @@ def test_the_feed_may_come_in_parts_and_again(spark, awkward_dir, tmp_path, job,
     assert stored_files(out / stored) == before != set()
 
 
+@pytest.mark.parametrize("job", [ingest.upsert_observations, ingest.refresh_averages_after_updates])
+def test_a_rerun_follows_changes_of_the_observations(spark, tmp_path, job):
+    tables, out = awkward.tables(), tmp_path / "out"
+    whole = write_data_folder(tmp_path / "whole", **tables)
+    rows, updates = (grouped(name, whole)[()] for name in ("observations", "observation_updates"))
+
+    def assert_as_if_fresh(data_dir):
+        assert_same_rows(job(spark, data_dir, str(out)).toArrow(), defined(job, data_dir))
+
+    first = {**tables, "observations": rows[0::3], "observation_updates": updates[0::2]}
+    growing = write_data_folder(tmp_path / "growing", **first)
+    assert_as_if_fresh(growing)
+    add_part(growing, "observations", rows[1::3])
+    assert_as_if_fresh(growing)
+    add_part(growing, "observations", rows[2::3])
+    add_part(growing, "observation_updates", updates[1::2])
+    assert_as_if_fresh(growing)
+
+    before = stored_files(out)
+    assert_as_if_fresh(growing)
+    assert stored_files(out) == before
+    fewer = {"observations": rows[:20], "observation_updates": updates}
+    assert_as_if_fresh(write_data_folder(tmp_path / "shrunk, without aliases", **fewer))
+
+
+def test_a_failed_rerun_leaves_the_report_and_the_export_in_place(spark, tmp_path):
+    good = spark.range(5).selectExpr("id AS row_id", "1 AS contest_id", "id AS value")
+    failing = good.selectExpr("row_id", "contest_id", "if(value < 3, 9, raise_error('x')) AS value")
+    export, folder = exports.Export("values_csv", ["value"]), str(tmp_path)
+    parquet_tables.write_tables({"one": good, "two": good}, folder)
+    export.write(good, folder)
+    published = {path: path.read_bytes() for path in tmp_path.glob("[!_]*/part-*")}
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        parquet_tables.write_tables({"one": good.limit(1), "two": failing}, folder)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        export.write(failing, folder)
+    assert {path: path.read_bytes() for path in tmp_path.glob("[!_]*/part-*")} == published
+    assert {path.parent.name for path in published} == {"one", "two", "values_csv"}
+
+
 def test_updates_without_a_key_are_quarantined_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         ingest.upsert_observations(spark, awkward_dir, str(tmp_path))

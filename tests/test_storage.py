@@ -16,8 +16,8 @@ def frame(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value long")
 
 
-def test_replacing_keys_through_partial_and_whole_versions(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"], max_partial_versions=2)
+def test_replacing_keys_version_by_version(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], n_buckets=64)
     steps = [
         ([("a", 1), ("a", 1), ("b", 2), (None, 3)], None, [("a", 1), ("a", 1), ("b", 2)]),
         ([("a", 4), ("c", 5)], None, [("a", 4), ("b", 2), ("c", 5)]),
@@ -30,11 +30,14 @@ def test_replacing_keys_through_partial_and_whole_versions(spark, tmp_path):
     reopened = VersionedTable(spark, str(tmp_path), ["key"])
     for version, (_, _, expected) in enumerate(steps):
         assert sorted_tuples(reopened.read(as_of=version)) == [*expected, (None, 3)]
-    assert sorted(int(path.parent.name) for path in tmp_path.glob("*/all")) == [0, 3]
+    rewritten = [len(list(path.glob("rows/_bucket=*"))) for path in sorted(tmp_path.iterdir())]
+    assert rewritten == [3, 2, 0, 1, 1]
+    chosen = reopened.rows_of(frame(spark, ("b", 0), (None, 0)))
+    assert sorted_tuples(chosen) == [("b", 8), (None, 3)]
 
 
 def test_a_hot_key_is_replaced_like_any_other(hot_spark, tmp_path):
-    table = VersionedTable(hot_spark, str(tmp_path), ["key"], ["value"], max_partial_versions=1)
+    table = VersionedTable(hot_spark, str(tmp_path), ["key"], ["value"], n_buckets=1)
     many = [(key, value) for key in ("kept", "replaced") for value in range(20)]
     table.replace(frame(hot_spark, *many))
     for value in (-1, -2):
