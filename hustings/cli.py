@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("import-csv", help="add a CSV file to a data folder")
     load.add_argument("table", choices=[*importing.CONTEST_TABLES, "entity_aliases"])
-    load.add_argument("path", help="a CSV file, or a folder of files that share one header")
+    load.add_argument("path", help="a CSV file, or a folder of them")
     load.add_argument("--output", required=True, help="the data folder")
     load.add_argument("--contest", type=int, default=1, help="the contest that the file is about")
     load.set_defaults(command=_import)

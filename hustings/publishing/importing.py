@@ -24,11 +24,11 @@ def import_contest(
     table: str,
     contest_id: int,
     headers: Mapping[str, str] = FRENCH_HEADERS,
-    multi_line: bool = True,
 ) -> None:
     """Add one contest's CSV to an input table, numbering its rows on from those already there.
 
-    A contest that the table already holds is refused, as its rows would count twice.
+    A contest that the table already holds is refused, as its rows would count twice. Records with
+    more fields than their header go to ``<data_dir>/quarantine/<table>/contest_id=<contest_id>``.
     """
     if table not in CONTEST_TABLES:
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(CONTEST_TABLES)}")
@@ -42,8 +42,9 @@ def import_contest(
 
     added_here = ("row_id", "contest_id")
     columns = [field for field in TABLE_SCHEMAS[table] if field.name not in added_here]
-    rows = read_csv_typed(spark, path, StructType(columns), headers, multi_line)
-    with_position(rows, (), ["row_id"]).select(
+    quarantine = f"{data_dir}/quarantine/{table}/contest_id={contest_id}"
+    rows = read_csv_typed(spark, path, StructType(columns), headers, quarantine)
+    with_position(folders.materialize(rows), (), ["row_id"]).select(
         (F.col("position") + (last_row_id or 0)).alias("row_id"),
         F.lit(contest_id).cast("long").alias("contest_id"),
         *(field.name for field in columns),
