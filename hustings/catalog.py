@@ -46,8 +46,8 @@ def with_shared_terms(query: str) -> str:
 def own_sql(job: Job) -> str | None:
     """The SQL in the file named after a job. Jobs that estimate or fit have none."""
     package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return file.read_text("utf-8") if file.is_file() else None
+    file = package and resources.files(package) / "sql" / f"{job.__name__}.sql"
+    return file.read_text("utf-8") if file and file.is_file() else None
 
 
 def definition(job: Job) -> str | None:

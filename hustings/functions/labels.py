@@ -2,17 +2,44 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_PATTERN = "dd/MM/yyyy"
 
+# From here on doubles are whole numbers, and Spark prints their last digits as zeros.
+_HUGE = 2.0**53
+
+# The largest double has 309 digits.
+_GROUP_DIGITS = 18
+_GROUPS = 18
+
 
 def date_label(day: Column | str, pattern: str = DAY_PATTERN) -> Column:
     """A date as text, day first by default."""
     return F.date_format(day, pattern)
 
 
+def _exact_digits(size: Column) -> Column:
+    """All digits of a huge positive double, by doubling its leading bits in groups of digits."""
+    base = 10**_GROUP_DIGITS
+    doublings = F.greatest(F.floor(F.log2(size)) - 55, F.lit(0))
+    leading_bits = (size / F.pow(2.0, doublings)).cast("long")
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, index: Column) -> Column:
+            return 2 * group % base + F.when(2 * F.get(groups, index + 1) >= base, 1).otherwise(0)
+
+        return F.transform(groups, with_carry)
+
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _GROUPS - 1), leading_bits)
+    groups = F.aggregate(F.array_repeat(F.lit(0), doublings.cast("int")), start, doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+
+
 def value_label(name: str, decimals: int | None = 1, unit: Column | str | None = None) -> Column:
     """A column's number as text, followed by its unit; null for a null number.
 
@@ -24,7 +51,11 @@ def value_label(name: str, decimals: int | None = 1, unit: Column | str | None =
         number = value.cast("string")
     else:
         pattern = "0." + "0" * decimals if decimals else "0"
-        number = F.call_function("format_number", value, F.lit(pattern))
+        rounded = F.call_function("format_number", value, F.lit(pattern))
+        sign, size = F.when(value < 0, "-"), F.abs(value.cast("double"))
+        in_full = F.concat_ws("", sign, _exact_digits(size), F.lit(pattern[1:]))
+        is_huge = (F.typeof(value) == "double") & size.between(_HUGE, sys.float_info.max)
+        number = F.when(is_huge, in_full).otherwise(rounded)
     if unit is None:
         return number
     return F.when(value.isNotNull(), F.concat_ws(" ", number, F.lit(unit)))

@@ -14,10 +14,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.keys import RACE
+from hustings.keys import CANDIDATE, PAIRING, RACE, SERIES
 from hustings.models.batches import Groups, solve_groups
 from hustings.operators.prepare import having_values
 
@@ -87,8 +88,8 @@ def _top_chances(means: np.ndarray, k: int) -> np.ndarray:
     return (chances + (k - chances.sum(axis=0)) * doubt / doubt.sum(axis=0)).clip(0, 1)
 
 
-def _pair_chances(means: np.ndarray, candidates: range) -> Iterator[np.ndarray]:
-    """For each of ``candidates``, its chances of being a finalist with each later one."""
+def _pair_factors(means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two vectors per candidate. One's first times another's second is their chance as a pair."""
 
     def odds_and_none(passing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         failing = np.maximum(1 - passing, 1e-12)
@@ -103,16 +104,30 @@ def _pair_chances(means: np.ndarray, candidates: range) -> Iterator[np.ndarray]:
     positive_odds, none_positive = odds_and_none(_normal(means)[1])
     with_first_name = positive_odds[1:] * none_positive
     with_first_name[0] += (1 + positive_odds[0]) * none_positive
+    by_name = np.vstack([np.zeros_like(none_positive), with_first_name])
+    is_first = np.zeros_like(by_name)
+    is_first[0] = 1
+
+    # A pair qualifies when either one is at a mark, the other above it, and everyone else below.
+    own = np.dstack([at_mark, odds, is_first, by_name])
+    partner = np.dstack([odds, at_mark, by_name, is_first])
 
     # Dividing by the sum over all pairs removes the quadrature's small error from it.
-    with_earlier = at_mark[1:] * odds.cumsum(axis=0)[:-1] + odds[1:] * at_mark.cumsum(axis=0)[:-1]
-    total = with_earlier.sum(axis=(0, -1)) + with_first_name.sum(axis=0)
+    return own / _with_earlier(own, partner).sum(axis=0)[:, None], partner
 
-    # A pair qualifies when either one is at a mark, the other above it, and everyone else below.
-    own, partner = np.dstack([at_mark, odds]), np.dstack([odds, at_mark])
+
+def _with_earlier(own: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    """Each candidate's chance of being a finalist together with any candidate before it."""
+    chances = np.zeros(own.shape[:2])
+    chances[1:] = np.einsum("crm,crm->cr", own[1:], partner.cumsum(axis=0)[:-1])
+    return chances
+
+
+def _pair_chances(means: np.ndarray, candidates: range) -> Iterator[np.ndarray]:
+    """For each of ``candidates``, its chances of being a finalist with each later one."""
+    own, partner = _pair_factors(means)
     for index in candidates:
-        chances = np.einsum("rm,crm->cr", own[index], partner[index + 1 :])
-        yield (chances + with_first_name if index == 0 else chances) / total
+        yield np.einsum("rm,crm->cr", own[index], partner[index + 1 :])
 
 
 def _equal_fields(races: Groups) -> Iterator[np.ndarray]:
@@ -204,3 +219,57 @@ def finalist_pairs(
     added = "entity_b string, probability double"
     pairs = solve_groups(cells, [*by, "block_start"], ["entity"], solve, [*by, "entity"], added)
     return pairs.withColumnRenamed("entity", "entity_a")
+
+
+def _outcomes(races: Groups) -> Iterator[pa.Table]:
+    """Divide each chance of the top two by the outcome against the race's polled ``rivals``."""
+    means, listed = races.numbers("mean"), races.cells["rivals"].combine_chunks()
+    seats = pc.list_parent_indices(listed).to_numpy()
+    names, chances = listed.flatten().flatten()
+    polled = pa.table({"race": races.group[seats], "name": names, "seat": seats, "wins": chances})
+    field = pa.table(
+        {"race": races.group, "name": races.cells["entity"], "rival": np.arange(len(means))}
+    )
+    met = polled.join(field, ["race", "name"], join_type="inner", use_threads=False)
+    seat, rival, wins = (met[name].to_numpy() for name in ("seat", "rival", "wins"))
+
+    for rows in filter(lambda rows: len(rows) > 1, _equal_fields(races)):
+        own, partner = _pair_factors(means[rows])
+        qualifies = _with_earlier(own, partner) + _with_earlier(own[::-1], partner[::-1])[::-1]
+        place = np.full(len(means), -1)
+        place[rows.ravel()] = np.arange(rows.size)
+        here = place[seat] >= 0
+        a, b = place[seat[here]], place[rival[here]]
+        meets = (own.reshape(rows.size, -1)[a] * partner.reshape(rows.size, -1)[b]).sum(axis=1)
+        won = np.bincount(a, meets * wins[here], rows.size).astype(float)
+        lost = np.bincount(a, meets * (1 - wins[here]), rows.size).astype(float)
+        yield races.result(
+            SERIES,
+            rows.ravel(),
+            win_probability=_percent(won),
+            loss_probability=_percent(lost),
+            unpolled_probability=_percent((qualifies.ravel() - won - lost).clip(0)),
+        )
+
+
+def outcome_probabilities(
+    estimates: DataFrame, pairings: DataFrame, sigma: float = DEFAULT_SIGMA
+) -> DataFrame:
+    """Each candidate's percent chances of a run-off that it wins, loses, or that nobody polled.
+
+    ``pairings`` has the mean scores of the polled run-offs. Only those pairs are evaluated; what is
+    left of the chance of the top two is unpolled. A lone candidate has no run-off and no row.
+    """
+    sides = [
+        F.struct(*[F.col(f"{name}_{side}").alias(name) for name in ("entity", "score")])
+        for side in "ab"
+    ]
+    scores = pairings.select(*PAIRING, F.inline(F.array(*sides)))
+    runoffs = topk_probability(scores, 1, sigma, PAIRING)
+    other = F.expr("if(entity = entity_a, entity_b, entity_a)")
+    rivals = runoffs.groupBy(*CANDIDATE).agg(
+        F.sort_array(F.collect_list(F.struct(other, F.col("probability") / 100))).alias("rivals")
+    )
+    cells = _standardised(estimates, sigma, RACE).join(rivals, list(CANDIDATE), "left")
+    added = "win_probability double, loss_probability double, unpolled_probability double"
+    return solve_groups(cells, RACE, ["entity"], _outcomes, SERIES, added)

@@ -90,7 +90,8 @@ def pooled_pairings(asked: DataFrame) -> DataFrame:
     )
 
 
-def _plain_pairings(asked: DataFrame) -> DataFrame:
+def plain_pairings(asked: DataFrame) -> DataFrame:
+    """Each pairing's unweighted mean scores over all its ``questions``."""
     return asked.groupBy(*PAIRING).agg(
         F.avg("score_a").alias("score_a"),
         F.avg("score_b").alias("score_b"),
@@ -105,7 +106,7 @@ def round_robin(asked: DataFrame) -> DataFrame:
     def outcome(entity: str, own_lead: Column) -> Column:
         return F.struct(F.col(entity).alias("entity"), own_lead.alias("lead"))
 
-    outcomes = _plain_pairings(asked).select(
+    outcomes = plain_pairings(asked).select(
         *CONTEST, F.inline(F.array(outcome("entity_a", lead), outcome("entity_b", -lead)))
     )
     tallies = outcomes.groupBy(*CANDIDATE).agg(
@@ -137,7 +138,7 @@ def likely_runoff(readings: DataFrame, asked: DataFrame) -> DataFrame:
         score = F.when(is_side_a, F.col("score_a")).otherwise(F.col("score_b"))
         return score.alias(f"{finalist}_runoff_score")
 
-    return finalists.join(_plain_pairings(asked), list(PAIRING), "left").select(
+    return finalists.join(plain_pairings(asked), list(PAIRING), "left").select(
         *RACE,
         "first_entity",
         "second_entity",

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hustings.keys import CONTEST
 from hustings.operators.prepare import having_values
 from hustings.operators.selection import filter_facets
+from hustings.operators.skew import spread_join
+from hustings.sources.folders import materialize
 
 
 def _means(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -60,6 +62,21 @@ def duel_cells(duels: DataFrame, by: Sequence[str] = CONTEST) -> DataFrame:
     return _cells(duels, "duel", "entity", by)
 
 
+def duel_rows(duels: DataFrame, entities: Sequence[str] | None = None) -> DataFrame:
+    """A row per duel, with its contest's header in ``entities`` and its own cells in ``scores``."""
+    means = _means(filter_facets(duels, {"entity": entities}), ["duel", "entity"], CONTEST)
+    filled = F.map_from_entries(F.collect_list(F.struct("entity", "score")))
+    rows = materialize(means.groupBy(*CONTEST, "duel").agg(filled.alias("filled")))
+    headers = (
+        rows.select(*CONTEST, F.explode(F.map_keys("filled")).alias("entity"))
+        .groupBy(*CONTEST)
+        .agg(F.sort_array(F.collect_set("entity")).alias("entities"))
+    )
+    scores = F.transform("entities", lambda entity: F.try_element_at("filled", entity))
+    headed = spread_join(rows, headers, CONTEST, spread_by=["duel"])
+    return headed.select(*CONTEST, "duel", "entities", scores.alias("scores"))
+
+
 def duel_matrix(
     duels: DataFrame, entities: Sequence[str] | None = None, by: Sequence[str] = CONTEST
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -33,12 +33,16 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def respondents(default: float = DEFAULT_SAMPLE_SIZE, floor: float = MIN_SAMPLE_SIZE) -> Column:
+    """The ``sample_size`` that a row counts with."""
+    return F.greatest(F.coalesce("sample_size", F.lit(default)), F.lit(floor))
+
+
 def sample_weight(
     df: DataFrame, default: float = DEFAULT_SAMPLE_SIZE, floor: float = MIN_SAMPLE_SIZE
 ) -> DataFrame:
     """Add ``weight``, the square root of ``sample_size``: larger polls count more, but gently."""
-    respondents = F.greatest(F.coalesce("sample_size", F.lit(default)), F.lit(floor))
-    return df.withColumn("weight", F.sqrt(respondents))
+    return df.withColumn("weight", F.sqrt(respondents(default, floor)))
 
 
 def normalize_labels(df: DataFrame, aliases: Aliases) -> DataFrame:

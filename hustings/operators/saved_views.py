@@ -17,7 +17,7 @@ from hustings.operators.matrices import scenario_cells
 from hustings.operators.ordering import best_average_first, place
 from hustings.operators.prepare import having_values
 from hustings.operators.selection import HISTORY_COLUMNS
-from hustings.operators.skew import spread_join
+from hustings.operators.skew import lookup_join, spread_join
 from hustings.operators.standings import latest_leaders, leading_pair, top_by_peak
 from hustings.operators.trends import TREND_LINES
 from hustings.sources.folders import materialize
@@ -143,7 +143,7 @@ def focus_histories(settings: DataFrame, readings: DataFrame) -> DataFrame:
     )
     focused = having_values(settings, "focus_entity").withColumnRenamed("focus_entity", "entity")
     return (
-        spread_join(readings, focused.select(*_VIEW, "entity").unionByName(defaults), SERIES)
+        lookup_join(readings, focused.select(*_VIEW, "entity").unionByName(defaults), SERIES)
         .where(_allows("sources", "source"))
         .select("setting_id", "row_id", *HISTORY_COLUMNS)
     )

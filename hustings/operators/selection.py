@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hustings.keys import CONTEST
 from hustings.operators.ordering import place
 from hustings.operators.prepare import having_values
-from hustings.operators.skew import spread_join
+from hustings.operators.skew import lookup_join
 
 HISTORY_COLUMNS = ("entity", "field_end", "score", "source", "weight", "sponsor", "coverage")
 
@@ -39,7 +39,7 @@ def filter_members(
         return df.where(_chosen(col, members))
     key = [*by, col]
     spread_by = ["row_id"] if "row_id" in df.columns else df.columns
-    return spread_join(df, members.select(*key), key, "left_semi", spread_by).select(*df.columns)
+    return lookup_join(df, members.select(*key), key, "left_semi", spread_by).select(*df.columns)
 
 
 def filter_facets(df: DataFrame, selections: Mapping[str, Sequence[str] | None]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.labels import date_label
@@ -29,18 +29,34 @@ def latest_date(df: DataFrame, by: Sequence[str] = RACE) -> DataFrame:
 
 
 def latest_snapshot(df: DataFrame, by: Sequence[str] = RACE) -> DataFrame:
-    """Every row dated on its group's latest day of fieldwork, with its ``position`` by score."""
-    newest = latest_date(df, by).withColumnRenamed("latest_date", "field_end")
-    rows = materialize(spread_join(df, newest, [*by, "field_end"], "left_semi"))
+    """Every row dated on its group's latest day of fieldwork, with its ``position`` by score.
+
+    Each task first drops the rows that are older than its own latest for their group. Spark does
+    that before it shuffles, and a large group stays divided by task.
+    """
+    in_task = Window.partitionBy(*by, "_task").orderBy(F.desc("field_end"))
+    contenders = materialize(
+        having_values(df, "field_end")
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_age", F.rank().over(in_task))
+        .where("_age = 1")
+        .drop("_task", "_age")
+    )
+    newest = latest_date(contenders, by).withColumnRenamed("latest_date", "field_end")
+    rows = materialize(spread_join(contenders, newest, [*by, "field_end"], "left_semi"))
     return with_position(rows, by, best_row_first())
 
 
+def _newest_and_best_first() -> list[Column]:
+    return sort_order({"field_end": "desc", "score": "desc"})
+
+
 def latest_leaders(df: DataFrame, k: int = 2, by: Sequence[str] = RACE) -> DataFrame:
     """The first ``k`` rows of the latest snapshot, found in one pass.
 
     These are rows, not candidates: if two polls end on one day, a candidate can lead twice.
     """
-    order = sort_order({"field_end": "desc", "score": "desc"})
+    order = _newest_and_best_first()
     newest = top_rows(having_values(df, "field_end"), k, by, order)
     last_day = F.first("field_end").over(Window.partitionBy(*by).orderBy(*order))
     marked = newest.withColumn("_last_day", last_day)
@@ -70,5 +86,11 @@ def leading_pair(df: DataFrame, by: Sequence[str] = RACE) -> DataFrame:
 
 
 def headlines(rows: DataFrame) -> DataFrame:
-    """One row per race: its coverage and its leading pair."""
-    return coverage_counts(rows).join(leading_pair(rows), list(RACE), "left")
+    """One row per race: its coverage and its leading pair.
+
+    The two newest and best rows of every wave tell both, so the rows are read only once.
+    """
+    wave = [*RACE, "source", "wave_id"]
+    narrowed = rows.select(*wave, "row_id", "field_end", "entity", "score")
+    kept = materialize(top_rows(narrowed, 2, wave, _newest_and_best_first()).drop("position"))
+    return coverage_counts(kept).join(leading_pair(kept), list(RACE), "left")

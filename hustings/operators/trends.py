@@ -18,7 +18,6 @@ from hustings.keys import RACE, SERIES
 from hustings.operators.ordering import best_average_first, first_rows
 from hustings.operators.prepare import having_values
 from hustings.operators.selection import filter_facets
-from hustings.operators.standings import top_by_peak
 
 # The number of candidates whose trend is shown unless others are chosen.
 TREND_LINES = 4
@@ -42,8 +41,21 @@ def weighted_trend(
 
 
 def leading_trend(readings: DataFrame, k: int = TREND_LINES, by: Sequence[str] = RACE) -> DataFrame:
-    """``weighted_trend`` of the ``k`` candidates with the highest peaks."""
-    return weighted_trend(readings, top_by_peak(readings, k, by), by)
+    """``weighted_trend`` of the ``k`` candidates with the highest peaks, in one pass.
+
+    Undated readings count toward a peak, so they are dropped only after the ranking.
+    """
+    key = [*by, "entity"]
+    strongest_first = Window.partitionBy(*by).orderBy(F.desc_nulls_last("peak"), "entity")
+    days = (
+        having_values(readings, "entity")
+        .groupBy(*key, "field_end")
+        .agg(weighted_mean().alias("score"), F.max("score").alias("peak"))
+        .repartition(*(by or key))
+        .withColumn("peak", F.max("peak").over(Window.partitionBy(*key)))
+        .withColumn("position", F.dense_rank().over(strongest_first))
+    )
+    return having_values(days.where(F.col("position") <= k), "field_end").drop("peak", "position")
 
 
 def rolling_trend(readings: DataFrame, days: int = 28) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.models import spellings
-from hustings.operators import context, formatting, prepare, quality
+from hustings.operators import citations, context, formatting, prepare, quality, screening
 from hustings.plans import inputs
 from hustings.sources import csv_io
-from hustings.sources.folders import output_folder, vacate
+from hustings.sources.folders import output_folder, staging
 from hustings.sources.tables import read_aliases, read_table, write_table
 
 
@@ -56,6 +56,28 @@ def late_waves(spark: SparkSession, data_dir: str, tolerated_days: int = 30) ->
     return quality.late_waves(read_table(spark, data_dir, "observations"), tolerated_days)
 
 
+def rogue_waves(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Each contest's waves, ranked by how far they stand from others of the same weeks.
+
+    A ``misfit`` near 1 is what sampling error alone gives. Only scores from 0 to 100 have such an
+    error, so only they are compared, and only with peers that are neither all 0 nor all 100.
+    """
+    return screening.wave_misfits(inputs.readings(spark, data_dir), days)
+
+
+def citation_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that each contest cites, what rests on each, and what is uncited."""
+    tables = {
+        "observations": "observations",
+        "duels": "duels",
+        "measures": "policy_measures",
+        "indicators": "macro_indicators",
+    }
+    return citations.citation_register(
+        {name: read_table(spark, data_dir, table) for name, table in tables.items()}
+    )
+
+
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each candidate across polls, duels and programmes, to propose aliases.
 
@@ -83,6 +105,7 @@ def export_csv(
 ) -> DataFrame:
     """Export a stored table as CSV for a spreadsheet; returns the rows read back from the files."""
     rows = read_table(spark, data_dir, table)
-    path = vacate(spark, f"{output_folder(spark, output_dir, 'export_csv')}/{table}_csv")
-    csv_io.export_csv(rows, path)
-    return csv_io.read_csv_typed(spark, path, rows.schema)
+    folder, name = output_folder(spark, output_dir, "export_csv"), f"{table}_csv"
+    with staging(spark, folder, [name]) as staged:
+        csv_io.export_csv(rows, f"{staged}/{name}")
+    return csv_io.read_csv_typed(spark, f"{folder}/{name}", rows.schema)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.keys import RACE, SERIES
 from hustings.models import bootstrap, qualification, robust, transfers
-from hustings.operators import averages, lineups, matrices, ordering, selection, standings
+from hustings.operators import averages, duels, lineups, matrices, ordering, selection, standings
 from hustings.operators.formatting import format_values
 from hustings.plans import inputs
 from hustings.publishing import exports, reports
-from hustings.sources.folders import output_folder
+from hustings.sources.folders import materialize, output_folder
 
 # The line-ups that most contests test, and the institutes of the default selection.
 STANDARD_SCENARIOS = (
@@ -26,9 +26,15 @@ STANDARD_SCENARIOS = (
 DEFAULT_SOURCES = ("Orvanix", "Kelmétra", "Édravox")
 
 
-def weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_average(
+    spark: SparkSession,
+    data_dir: str,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
     """Each candidate's sample-weighted poll average and rank, in every race."""
-    return averages.weighted_average(inputs.readings(spark, data_dir))
+    readings = inputs.chosen(inputs.readings(spark, data_dir), scenario, sources)
+    return averages.weighted_average(readings)
 
 
 def first_round_report(
@@ -48,6 +54,26 @@ def first_round_report(
     return reports.write_first_round(chosen, folder, sigma)["headlines"]
 
 
+def report_labels(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write the reports' display labels, each beside the figure that it rounds.
+
+    Writes and returns ``labels``. The ``page`` "first round" has every average and top-two chance,
+    with the scenario as ``subject``. The page "run-off" has each duel's margin and undecided share.
+    """
+    readings = inputs.chosen(inputs.readings(spark, data_dir), scenario, sources)
+    estimates = materialize(averages.mean_scores(readings))
+    summaries = duels.duel_summary(inputs.duel_rows(spark, data_dir))
+    folder = output_folder(spark, output_dir, "report_labels")
+    chances = qualification.topk_probability(estimates)
+    return reports.write_labels(estimates, chances, summaries, folder)
+
+
 def export_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -56,9 +82,8 @@ def export_observations(
     Writes ``observations_csv``: per contest, newest fieldwork first, then by scenario and best
     score. Returns the same rows with their ``position``.
     """
-    prepared = inputs.prepared(spark, data_dir)
-    exports.OBSERVATIONS.write(prepared, output_folder(spark, output_dir, "export_observations"))
-    return exports.OBSERVATIONS.listing(prepared)
+    folder = output_folder(spark, output_dir, "export_observations")
+    return exports.OBSERVATIONS.write_and_list(inputs.prepared(spark, data_dir), folder)
 
 
 def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +128,17 @@ def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.latest_date(inputs.race_rows(spark, data_dir))
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
     """Every row from each race's most recent day of fieldwork, best first."""
     poll = ["field_end", "source", "wave_id", "entity", "score"]
-    rows = inputs.race_rows(spark, data_dir).select("row_id", *RACE, *poll)
-    snapshot = standings.latest_snapshot(rows).select("row_id", *RACE, "position", *poll)
-    return format_values(snapshot, "score", unit="%")
+    rows = inputs.chosen(inputs.race_rows(spark, data_dir), scenario, sources)
+    snapshot = standings.latest_snapshot(rows.select("row_id", *RACE, *poll))
+    return format_values(snapshot.select("row_id", *RACE, "position", *poll), "score", unit="%")
 
 
 def latest_leaders(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
@@ -117,9 +147,15 @@ def latest_leaders(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     return leaders.select(*RACE, "position", "row_id", "field_end", "entity", "score")
 
 
-def scenario_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
     """Each contest's candidate-by-scenario table of plain means, as its filled cells."""
-    return matrices.scenario_cells(inputs.readings(spark, data_dir))
+    readings = inputs.chosen(inputs.readings(spark, data_dir), scenario, sources)
+    return matrices.scenario_cells(readings)
 
 
 def scenario_matrix_wide(
@@ -146,7 +182,12 @@ def scenario_transfer_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topk_probability(
-    spark: SparkSession, data_dir: str, k: int = 2, sigma: float = qualification.DEFAULT_SIGMA
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 2,
+    sigma: float = qualification.DEFAULT_SIGMA,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each candidate's chance of reaching the run-off, in every race.
 
@@ -154,8 +195,8 @@ def topk_probability(
     the top ``k`` if every average is off by independent normal noise of ``sigma`` points. It
     measures first-round uncertainty only, and says nothing of who would win the run-off.
     """
-    estimates = averages.mean_scores(inputs.readings(spark, data_dir))
-    return qualification.topk_probability(estimates, k, sigma)
+    readings = inputs.chosen(inputs.readings(spark, data_dir), scenario, sources)
+    return qualification.topk_probability(averages.mean_scores(readings), k, sigma)
 
 
 def qualification_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

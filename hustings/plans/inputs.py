@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.operators import duels, prepare
+from hustings.operators import duels, prepare, selection
 from hustings.sources.tables import read_aliases, read_table
 
 
@@ -30,6 +32,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.to_readings(prepared(spark, data_dir))
 
 
+def chosen(rows: DataFrame, scenario: str | None, sources: Sequence[str] | None) -> DataFrame:
+    """The first-round rows of one scenario and of some institutes; None means all of them."""
+    return selection.filter_facets(rows, {"scenario": scenario, "source": sources})
+
+
 def duel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run-off row, with labels as published."""
     return prepare.prepare_duels(read_table(spark, data_dir, "duels"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.models import forecast, smoothing
@@ -11,9 +13,19 @@ from hustings.publishing.evaluation import publish_predictions
 from hustings.sources.folders import output_folder
 
 
-def weighted_trend(spark: SparkSession, data_dir: str, k: int = trends.TREND_LINES) -> DataFrame:
-    """The weighted score per day of fieldwork of each race's leading candidates."""
-    return trends.leading_trend(inputs.readings(spark, data_dir), k)
+def weighted_trend(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = trends.TREND_LINES,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+    entities: Sequence[str] | None = None,
+) -> DataFrame:
+    """The weighted score per day of fieldwork of each race's leading candidates, or chosen ones."""
+    readings = inputs.chosen(inputs.readings(spark, data_dir), scenario, sources)
+    if entities is None:
+        return trends.leading_trend(readings, k)
+    return trends.weighted_trend(readings, entities)
 
 
 def rolling_trend(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.keys import DUEL
-from hustings.models import strengths
-from hustings.operators import duels, matrices, ordering
+from hustings.models import qualification, strengths
+from hustings.operators import averages, duels, matrices, ordering
 from hustings.plans import inputs
 from hustings.publishing import exports, reports
 from hustings.sources.folders import output_folder
@@ -26,9 +28,8 @@ def export_duels(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Writes ``duels_csv``, and returns the same rows with their ``position`` in the contest.
     """
-    rows = inputs.duel_rows(spark, data_dir)
-    exports.DUELS.write(rows, output_folder(spark, output_dir, "export_duels"))
-    return exports.DUELS.listing(rows)
+    folder = output_folder(spark, output_dir, "export_duels")
+    return exports.DUELS.write_and_list(inputs.duel_rows(spark, data_dir), folder)
 
 
 def duel_summary(spark: SparkSession, data_dir: str, duel: str | None = None) -> DataFrame:
@@ -51,6 +52,17 @@ def duel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrices.duel_cells(inputs.duel_rows(spark, data_dir))
 
 
+def duel_matrix_wide(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] | None = None
+) -> DataFrame:
+    """Each contest's duel table as readers see it: a row per duel and a cell per candidate.
+
+    ``entities`` in the result is the contest's header, of all its scored candidates or the chosen
+    ones among them. ``scores`` has their plain means in that order, with null where untested.
+    """
+    return matrices.duel_rows(inputs.duel_rows(spark, data_dir), entities)
+
+
 def sort_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-off scores of all contests, from the highest to the lowest."""
     rows = inputs.duel_rows(spark, data_dir).select("row_id", *DUEL, "entity", "score")
@@ -81,6 +93,20 @@ def likely_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return duels.likely_runoff(inputs.readings(spark, data_dir), inputs.questions(spark, data_dir))
 
 
+def overall_win_probability(
+    spark: SparkSession, data_dir: str, sigma: float = qualification.DEFAULT_SIGMA
+) -> DataFrame:
+    """Each candidate's chance of winning both rounds, keeping unpolled run-offs apart.
+
+    One row per known average in a race with several. Its percent chance of the top two is divided
+    into ``win_probability``, ``loss_probability`` and ``unpolled_probability``. Only measured duels
+    decide a run-off, and they are as uncertain as the averages, by ``sigma`` points.
+    """
+    estimates = averages.mean_scores(inputs.readings(spark, data_dir))
+    pairings = duels.plain_pairings(inputs.questions(spark, data_dir))
+    return qualification.outcome_probabilities(estimates, pairings, sigma)
+
+
 def runoff_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run-off score beside the same institute's latest first-round score."""
     sides = inputs.folded_duel_rows(spark, data_dir)

@@ -32,7 +32,7 @@ def refresh_everything(files: DataFrame, aliases: Aliases, folder: str) -> DataF
     duel_rows = current("duels")
     selected = select_measures(current("measures"))
     indicators, changes = current("indicators"), current("changes")
-    first_round, *_ = run_together(
+    first_round, runoff, *_ = run_together(
         spark,
         [
             lambda: reports.write_first_round(prepared, f"{folder}/first_round"),
@@ -44,6 +44,8 @@ def refresh_everything(files: DataFrame, aliases: Aliases, folder: str) -> DataF
             lambda: exports.MEASURES.write(selected, f"{folder}/exports"),
         ],
     )
+    figures = first_round["averages"], first_round["top_two_chances"], runoff["summaries"]
+    reports.write_labels(*figures, folder)
     used = current_files(loading.read_audit(spark, tables)).where(F.col("kind") == "observations")
     averages = first_round["averages"].join(used, "contest_id")
     return averages.select(*SERIES, "score", "n_readings", "file_id")

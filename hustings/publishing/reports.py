@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.keys import DUEL
+from hustings.functions.labels import value_label
+from hustings.keys import CONTEST, DUEL, SERIES
 from hustings.models.qualification import DEFAULT_SIGMA, topk_probability
 from hustings.operators import averages, context, duels, matrices, measures, standings, trends
 from hustings.operators.formatting import format_values
@@ -13,7 +14,7 @@ from hustings.operators.ordering import best_row_first
 from hustings.operators.prepare import having_values, to_readings
 from hustings.operators.skew import with_position
 from hustings.sources.folders import materialize
-from hustings.sources.tables import write_tables
+from hustings.sources.tables import run_together, write_table, write_tables
 
 Report = dict[str, DataFrame]
 
@@ -21,14 +22,21 @@ Report = dict[str, DataFrame]
 def write_first_round(prepared: DataFrame, folder: str, sigma: float = DEFAULT_SIGMA) -> Report:
     """Write the headlines, averages, top-two chances, trends and scenario matrix.
 
-    One pass summarises every series, and four of the five tables start from that summary.
+    There are three passes: one for the headlines, one for the trends, and one that summarises every
+    series for the other tables and for the choice of trend lines.
     """
     readings = to_readings(prepared)
     extras = [F.max("score").alias("peak"), F.avg("score").alias("plain_mean")]
-    series = materialize(averages.weighted_average(readings, also=extras))
+    series, headlines = run_together(
+        prepared.sparkSession,
+        [
+            lambda: materialize(averages.weighted_average(readings, also=extras)),
+            lambda: standings.headlines(having_values(prepared, "scenario", "source")),
+        ],
+    )
     leading = standings.top_by_peak(series.withColumn("score", F.col("peak")), trends.TREND_LINES)
     tables = {
-        "headlines": standings.headlines(having_values(prepared, "scenario", "source")),
+        "headlines": headlines,
         "averages": series.drop("peak", "plain_mean"),
         "top_two_chances": topk_probability(series, sigma=sigma),
         "trends": trends.weighted_trend(readings, leading),
@@ -38,16 +46,48 @@ def write_first_round(prepared: DataFrame, folder: str, sigma: float = DEFAULT_S
 
 
 def write_runoff(duel_rows: DataFrame, folder: str) -> Report:
-    """Write the duel summaries, each duel's rows by score, the duel matrix and the winners."""
+    """Write the duel summaries, each duel's rows by score, the duel matrix and the winners.
+
+    The rows are parsed and ranked once, and all four tables are taken from that ranking.
+    """
+    ranked = materialize(with_position(having_values(duel_rows, "duel"), DUEL, best_row_first()))
     tables = {
-        "summaries": format_values(duels.duel_summary(duel_rows), "score", decimals=0, unit="%"),
-        "ranked_rows": with_position(having_values(duel_rows, "duel"), DUEL, best_row_first()),
-        "duel_matrix": matrices.duel_cells(duel_rows),
-        "winners": duels.duel_winners(duel_rows),
+        "summaries": format_values(duels.duel_summary(ranked), "score", decimals=0, unit="%"),
+        "ranked_rows": ranked,
+        "duel_matrix": matrices.duel_cells(ranked),
+        "winners": ranked.where("position = 1").select(*DUEL, "entity", "score"),
     }
     return write_tables(tables, folder)
 
 
+def write_labels(
+    estimates: DataFrame, chances: DataFrame, summaries: DataFrame, folder: str
+) -> DataFrame:
+    """Write ``labels``: the averages, chances, margins and undecided shares as readers see them."""
+    first_round = (
+        estimates.join(chances.drop("score"), list(SERIES), "left")
+        .withColumnsRenamed({"scenario": "subject", "score": "average"})
+        .withColumn("page", F.lit("first round"))
+    )
+    runoff = summaries.withColumnsRenamed({"duel": "subject", "winner": "entity"})
+    runoff = runoff.withColumn("page", F.lit("run-off"))
+    labels = first_round.unionByName(runoff, allowMissingColumns=True).select(
+        *CONTEST,
+        "page",
+        "subject",
+        "entity",
+        "average",
+        value_label("average", unit="%").alias("average_label"),
+        "probability",
+        value_label("probability", unit="%").alias("probability_label"),
+        "margin",
+        value_label("margin", decimals=0, unit="pts").alias("margin_label"),
+        "undecided_pct",
+        value_label("undecided_pct", unit="%").alias("undecided_label"),
+    )
+    return write_table(labels, folder, "labels")
+
+
 def write_programmes(selected: DataFrame, folder: str) -> Report:
     """Write the three views of the measures, their detail cards and the ordered midpoints."""
     tables = {

@@ -13,39 +13,48 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 
 from hustings.catalog import with_shared_terms
-from hustings.sources.schemas import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
 def _sorted(table: pa.Table) -> pa.Table:
     """Sort on the exact columns first, so that rounding noise cannot change the order."""
-    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    flat = [field for field in table.schema if not pa.types.is_list(field.type)]
+    fields = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
 
 
+def _layout(field: pa.Field) -> tuple:
+    """A column's name and type. Whether it, or an item of it, may be null is left aside."""
+    return field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 2e-9) -> None:
     """Both tables have the same columns, types and rows, in any row order."""
-    layouts = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
+    layouts = [[_layout(field) for field in table.schema] for table in (actual, expected)]
     assert layouts[0] == layouts[1], layouts
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:
         left, right = actual[field.name], expected[field.name]
+        rows = np.arange(len(left))
+        if pa.types.is_list(field.type):
+            assert pc.list_value_length(left).equals(pc.list_value_length(right)), field.name
+            rows = pc.list_parent_indices(left).to_numpy()
+            left, right = pc.list_flatten(left), pc.list_flatten(right)
         same = pc.equal(left.is_null(), right.is_null()).to_numpy()
-        if pa.types.is_floating(field.type):
+        if pa.types.is_floating(left.type):
             same = same & np.isclose(left, right, rtol=1e-11, atol=tolerance, equal_nan=True)
         else:
             same = same & pc.equal(left, right).fill_null(True).to_numpy()
-        wrong = np.flatnonzero(~same)[:2]
+        wrong = rows[~same][:2]
         assert not len(wrong), (
             f"{field.name} differs in {(~same).sum()} rows: "
             f"{actual.take(wrong).to_pylist()} is not {expected.take(wrong).to_pylist()}"
