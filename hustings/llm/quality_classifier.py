@@ -41,7 +41,7 @@ _PRIOR_MARGIN = 0.02
 
 
 class QualityModel(NamedTuple):
-    """A linear score of features, and the estimated share of good documents in the corpus."""
+    """A linear score of features, and the estimated share of good ones among distinct texts."""
 
     weights: list[float]
     bias: float
@@ -152,13 +152,17 @@ def fit(corpus: DataFrame, positives: DataFrame, max_positives: int = 20_000) ->
 
     At most ``max_positives`` trusted rows are used, and they travel with the tasks. The corpus is
     used whole: it is dealt into even blocks, each block minimises the risk from the same start, and
-    the weights are averaged. With fewer than two different trusted rows, or no corpus, there is
-    nothing to learn: the model scores everything 0.5 and has no prior.
+    the weights are averaged. Copies count once on both sides, or a much copied good document would
+    pass for a kind of its own that nobody trusts.
+
+    With fewer than two different trusted rows, or no corpus, there is nothing to learn: the model
+    scores everything 0.5 and has no prior.
     """
-    sample, n_rows = _sample(positives, max_positives), corpus.count()
+    distinct = materialize(corpus.select("features").distinct())
+    sample, n_rows = _sample(positives, max_positives), distinct.count()
     if len(sample) < 2 or not n_rows:
         return QualityModel([], 0.0, None)
-    blocks = materialize(corpus.select("features").repartition(math.ceil(n_rows / _BLOCK_ROWS)))
+    blocks = materialize(distinct.repartition(math.ceil(n_rows / _BLOCK_ROWS)))
     scale = _Scale.of(blocks, len(sample[0]))
     trusted = scale.rows(sample)
 
@@ -174,7 +178,8 @@ def fit(corpus: DataFrame, positives: DataFrame, max_positives: int = 20_000) ->
     for _ in range(_PRIOR_TURNS):
         weights = trained(start, trusted[::2], cautious)
         held_out = 0.5 + 0.5 * np.tanh(trusted[1::2] @ weights / 2)
-        prior, error = _estimate_prior(blocks, scale.model(weights, prior).score("features"), held_out)
+        score = scale.model(weights, prior).score("features")
+        prior, error = _estimate_prior(blocks, score, held_out)
         cautious = max(prior * (1 - _PRIOR_MARGIN) - 2 * error, 0.75 * prior)
     return scale.model(trained(start, trusted, cautious), prior)
 
@@ -187,7 +192,9 @@ def _described_and_model(
     return described, fit(described, positives, max_positives)
 
 
-def score_quality(docs: DataFrame, trusted_ids: DataFrame, max_positives: int = 20_000) -> DataFrame:
+def score_quality(
+    docs: DataFrame, trusted_ids: DataFrame, max_positives: int = 20_000
+) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from its whole text alone, and the ``class_prior``.
 
     ``trusted_ids`` lists the ``doc_id`` of documents known to be good; repeats and unknown ids do

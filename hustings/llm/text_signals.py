@@ -23,8 +23,8 @@ _CHARACTER_CLASSES = {
     "line_breaks": "\n",
 }
 _MEMBERS = np.array(
-    [[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()], float
-)
+    [[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()]
+).astype(float)
 
 SIGNALS = (
     *_CHARACTER_CLASSES,
@@ -37,7 +37,7 @@ SIGNALS = (
     "length",
 )
 
-# Shares are taken as if each text had this many more plain words, so that a short one isn't extreme.
+# Shares are taken as if each text had this many more plain words, so short ones aren't extreme.
 _PADDING_WORDS = 5
 _PLAIN_WORD_BYTES = 6
 

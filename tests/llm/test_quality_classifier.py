@@ -49,14 +49,15 @@ def test_odd_rows_all_get_a_score(spark):
     clean = [(n, prose(n, 30 + n, 25)) for n in range(120)]
     # Junk made up for the test.
     junk = [(200 + n, prose(n, 30 + n).replace(" ", "$$$ ")) for n in range(40)]
-    docs = clean + junk + odd_documents()
+    copies = [(1_000 + n, clean[-1][1]) for n in range(200)]
+    docs = clean + junk + copies + odd_documents()
     trusted = frame(spark, [*clean[::2], *clean[:10:2], (None, None), (777, "unknown")])
     rows = score_quality(frame(spark, docs), trusted).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in docs)
     assert all(0 <= row.score <= 1 for row in rows)
     scores = {row.doc_id: row.score for row in rows}
     assert scores[9000] == scores[9001] and len({r.score for r in rows if r.doc_id == 9005}) == 1
-    assert max(scores[n] for n, _ in junk) < 0.5 and sum(scores[n] >= 0.5 for n, _ in clean) > 115
+    assert max(scores[n] for n, _ in junk) < 0.5 <= min(scores[n] for n, _ in clean + copies)
 
 
 def test_with_nothing_to_learn_from_every_row_is_undecided(spark):
@@ -70,7 +71,7 @@ def test_the_job_is_accurate_on_labels_that_it_never_reads(spark, medium_dir, tm
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     quality = dict(stored(medium_dir, "labels", ["doc_id", "quality"]))
     for label in (0, 1):
-        tested = [row.predicted for row in rows if row.held_out and quality.get(row.doc_id) == label]
+        tested = [r.predicted for r in rows if r.held_out and quality.get(r.doc_id) == label]
         assert np.mean(np.array(tested) == label) > 0.95
 
     flipped = F.when(jobs.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
