@@ -92,9 +92,9 @@ def _intersect(
     wanted = candidates.join(
         broadcast_if_small(slots.select("phrase", "offset", "term")), "phrase", "left"
     ).withColumn("block", F.explode_outer(blocks))
-    posted = _postings_of(postings, slots).withColumn(
-        "block", F.floor(F.col("position") / _BLOCK_WORDS)
-    )
+    # Repeated rows post everything again, and must not multiply in the join.
+    posted = _postings_of(postings, slots).distinct()
+    posted = posted.withColumn("block", F.floor(F.col("position") / _BLOCK_WORDS))
 
     def all_within(distance: int) -> Column:
         found = F.when(F.abs(F.col("position") - expected) <= distance, F.col("offset"))
@@ -130,10 +130,9 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         (F.col("position") - F.col("offset")).alias("start"),
         "length",
         F.lit(True).alias("exact"),
-    )
-    paired = materialize(
-        _intersect(proposed, index, slots.where(rank == 1), F.least(length - 1, F.lit(1)), slop)
-    )
+    ).distinct()
+    second = F.least(length - 1, F.lit(1))
+    paired = materialize(_intersect(proposed, index, slots.where(rank == 1), second, slop))
     suspects = broadcast_if_small(paired.select("id", "digest").distinct())
     in_suspects = index.join(suspects, ["id", "digest"], "left_semi")
     rest = F.greatest(length - 2, F.lit(0))
