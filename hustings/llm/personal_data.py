@@ -84,8 +84,8 @@ KINDS = tuple(_FORMATS)
 
 # What could be an identifier at all: grouped digits, or a token with a digit or an at sign.
 _CANDIDATE = _Format(
-    r"(?<![\w@])(?:[+(]{0,2}[0-9]++(?:[ ()./-]{1,2}[0-9]++)++(?![\w@])"
-    r"|(?<![\w@][.%+/-])(?=(?:[A-Za-z_]++[.%+/-]?)*+[0-9@])[\w@]++(?:[.%+/-][\w@]++)*+)",
+    r"(?<![\w@])(?:[+(]{0,2}[0-9]++(?:[ ()./-]{1,2}[0-9]++)++"
+    r"|(?<![\w@][.%+/-])(?=(?:[A-Za-z_]++[.%+/-]?)*+[0-9@])[\w@]++)(?:[.%+/-]?[\w@]++)*+",
     "[0-9@]",
     lambda value: F.length(value) >= 6,
 )

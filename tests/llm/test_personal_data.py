@@ -53,7 +53,7 @@ def test_seeds_of_odd_rows_and_of_random_fragments(hot_spark):
     draw = random.Random(0)
     docs = [(n, "".join(draw.choices(parts, k=30))) for n in range(300)]
     docs += [*odd_documents(), (None, "x@y.z"), (9004, "1.2.3.4"), *[(400, "a@b.c_d@e.f")] * 2]
-    docs += [(401, "1 " * 20_000), (402, "a@b" + ".c" * 20_000), (403, "ab@c.de; " * 5_000)]
+    docs += [(401, "1 " * 200_000 + "1a"), (402, "a@b" + ".c" * 20_000), (403, "ab@c.de; " * 5_000)]
     docs += [(404, f"{prose(0, 40_000)} {'9' * 400}.1.1.1 end@example.org")]
     rows = find_personal_data(frame(hot_spark, docs)).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(docs)
@@ -80,7 +80,7 @@ def test_patterns_find_unseen_formats_step_by_step(hot_spark):
 def test_common_mixed_and_copied_wordings_discover_nothing(spark):
     texts = [f"of the u{n}@example.org" for n in range(10)] + ["of the AB-123456"]
     texts += [f"of the {prose(n)}" for n in range(60)]
-    texts += [f"mixed bag {value}" for n in range(5) for value in (f"10.0.0.{n}", f"v{n}@example.org")]
+    texts += [f"mixed bag {v}" for n in range(5) for v in (f"10.0.0.{n}", f"v{n}@example.org")]
     texts += ["mixed bag CD-123456", *["write to one@example.org"] * 20, "write to EF-123456"]
     assert not discovered(spark, texts)
 
