@@ -24,6 +24,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
 _BREAK = "\x00"
 
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # How far into a page the HTML standard looks for a declared encoding.
 _DECLARATION_BYTES = 1024
 
@@ -50,8 +53,12 @@ def decode(content: bytes, content_type: str) -> str:
     return content.decode("utf-8-sig", "replace")
 
 
+def _unescape(text: str) -> str:
+    return unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _tidy(text: str) -> str:
-    text = unescape(text).strip()
+    text = _unescape(text).strip()
     return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
@@ -61,7 +68,7 @@ def read_page(html: str) -> Page:
     metas, links = [], []
     for tag, rest, text in _DESCRIBING_TAG.findall(html):
         tag = tag.upper()
-        values = {name.lower(): unescape(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(rest)}
+        values = {key.lower(): _unescape(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(rest)}
         target = "href" if "href" in values else "src"
         if tag == "META":
             metas.append(values)

@@ -99,7 +99,7 @@ def _derive(data: bytes | None) -> list[Derivative]:
     except MalformedRecord as error:
         problem = problem or str(error)
 
-    source_id, uri, date = map(source.fields.get, ("warc-record-id", "warc-target-uri", "warc-date"))
+    source_id, uri = source.fields["warc-record-id"], source.fields.get("warc-target-uri") or None
     digests = [
         source.fields.get("warc-block-digest") or warc_records.digest(source.body),
         source.fields.get("warc-payload-digest") or warc_records.digest(response.body),
@@ -119,7 +119,7 @@ def _derive(data: bytes | None) -> list[Derivative]:
         headers = {
             "WARC-Type": kind,
             "WARC-Record-ID": ids[kind],
-            "WARC-Date": date,
+            "WARC-Date": source.fields.get("warc-date"),
             "WARC-Target-URI": uri,
             "WARC-Refers-To": source_id,
             "WARC-Refers-To-Block-Digest": digests[0],

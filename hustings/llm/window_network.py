@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Within this, a softmax neither overflows nor rounds to zero in single precision.
+_LOGIT_LIMIT = 40
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -94,7 +97,7 @@ class WindowNetwork:
             np.tanh(hidden, out=hidden)
             odds = hidden @ output
             odds += prior.take(node, axis=0)
-            np.exp(odds, out=odds)
+            np.exp(odds.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=odds), out=odds)
             odds /= odds @ np.ones((branches, branches), odds.dtype)
             yield node, np.arange(0, odds.size, branches) + branch, hidden, odds
 

@@ -78,15 +78,16 @@ def test_both_records_are_linked_and_keep_the_sources_headers(spark):
 def test_codings_and_odd_records(spark):
     plain, long_text, zipped = "Content-Type: text/plain", prose(0, 200_000), gzip.compress(b"zip")
     chunked = b"3\r\n%b\r\n%x;x=y\r\n%b\r\n0\r\n\r\n" % (zipped[:3], len(zipped) - 3, zipped[3:])
+    gzipped = f"{plain}\r\nContent-Encoding: gzip"
     records = [
-        response("gzip", chunked, f"{plain}\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip"),
+        response("gzip", chunked, f"{gzipped}\r\nTransfer-Encoding: chunked"),
         response("deflate", zlib.compress(b"flat"), f"{plain}\r\nContent-Encoding: deflate"),
         response("latin", b"<meta charset=latin-1>\xe9"),
         response("unknown", b"caf\xc3\xa9\xff", f"{plain}; charset=nonsense"),
         *[response("empty", b""), response("long", long_text.encode())],
         *[response("twice", b"2")] * 2,
         response("image", b"\x89PNG", "Content-Type: image/png"),
-        response("broken", zipped[:-9], f"{plain}\r\nContent-Encoding: gzip"),
+        response("broken", zipped[:-9], gzipped),
         response("altered", b"x", warc=f"WARC-Block-Digest: {sha1(b'other')}\r\n"),
         *[response("request", kind="request"), None, b"", b"\xff junk", response("cut")[:-30]],
     ]
@@ -136,6 +137,10 @@ def test_visible_text_agrees_with_a_full_parser(small_dir):
         assert "".join(html_pages.read_page(html).text.split()) == "".join(parser.seen.split())
 
 
+def test_an_absurd_character_reference_is_replaced():
+    assert html_pages.read_page(f"a&#{'9' * 5_000};b").text == "a\ufffdb"
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<p x="', "<title", "<a b='c' "])
 def test_unclosed_markup_does_not_take_quadratic_time(opening):
     assert html_pages.read_page("seen<p>" + opening * 100_000).text.startswith("seen")
