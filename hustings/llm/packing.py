@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hustings.llm import documents, tasks
@@ -33,7 +33,7 @@ _PACKING_SCHEMA = "region long, island long, rank long, bins array<array<long>>"
 class Evolution:
     """The pieces in a region, its islands, and the children that each breeds in each epoch."""
 
-    region_pieces: int = 2_000
+    region_pieces: int = 5_000
     islands: int = 2
     population: int = 3
     epochs: int = 2
@@ -64,11 +64,12 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
 def token_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
-    """Each document's tokens and ``end_id``, as ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Each document's tokens followed by ``end_id``, in pieces of at most ``capacity``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. A document longer than the ``capacity`` is
-    cut into pieces of exactly that length after a first one that takes the remainder. The tokenizer
-    file defaults to the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian unsigned
+    32-bit integers. A longer document is cut into pieces of exactly the capacity, after a first one
+    that takes the remainder. The tokenizer file defaults to the byte-level one in the folder that
+    ``TOKENIZER_DIR`` names.
 
     A null or empty text is just its ``end_id``. Ids are only carried: a null one stays null, and a
     repeated row gives its pieces again. Other columns are ignored. No documents give no rows.
@@ -94,7 +95,7 @@ def _epoch(
     """Every island's population after one more epoch, ranked from 0."""
 
     def evolve(home: pa.Table, arrivals: pa.Table) -> pa.Table:
-        region, number, lengths = (home[name][0].as_py() for name in ("region", "island", "lengths"))
+        region, number, lengths = home.to_pylist()[0].values()
         island = Island(lengths, capacity, f"{settings.seed}/{region}/{number}/{epoch}")
         for bins in sorted(arrivals["bins"].to_pylist()):
             island.admit(bins)
@@ -108,9 +109,10 @@ def _epoch(
             ]
         )
 
-    def by_island(df: DataFrame):
+    def by_island(df: DataFrame) -> GroupedData:
         # These rows are small but costly, so Spark must not merge their partitions by size.
-        return df.repartition(shuffle_partitions(df), "region", "island").groupBy("region", "island")
+        spread = df.repartition(shuffle_partitions(df), "region", "island")
+        return spread.groupBy("region", "island")
 
     return by_island(islands).cogroup(by_island(packings)).applyInArrow(evolve, _PACKING_SCHEMA)
 
@@ -119,11 +121,13 @@ def _best_packings(regions: DataFrame, capacity: int, settings: Evolution) -> Da
     ring = F.explode(F.sequence(F.lit(0), F.lit(settings.islands - 1).cast("long")))
     islands = regions.select("region", ring.alias("island"), F.col("items.length").alias("lengths"))
     arrivals = regions.sparkSession.createDataFrame([], _PACKING_SCHEMA).limit(0)
+    next_island = (F.col("island") + 1) % settings.islands
     for epoch in range(settings.epochs):
         packings = materialize(_epoch(islands, arrivals, capacity, settings, epoch))
         elites = packings.where(F.col("rank") == 0)
-        arrivals = packings.union(elites.withColumn("island", (F.col("island") + 1) % settings.islands))
-    return elites.groupBy("region").agg(F.min_by("bins", F.struct(F.size("bins"), "island")).alias("bins"))
+        arrivals = packings.union(elites.withColumn("island", next_island))
+    fewest_bins = F.min_by("bins", F.struct(F.size("bins"), "island"))
+    return elites.groupBy("region").agg(fewest_bins.alias("bins"))
 
 
 def _placements(items: DataFrame, capacity: int, settings: Evolution) -> DataFrame:
@@ -135,8 +139,8 @@ def _placements(items: DataFrame, capacity: int, settings: Evolution) -> DataFra
         )
     )
 
-    def placed(members):
-        def place(member, index):
+    def placed(members: Column) -> Column:
+        def place(member: Column, index: Column) -> Column:
             before = F.slice(members["length"], 1, index)
             return F.struct(
                 member["item"].alias("item"),
@@ -146,7 +150,7 @@ def _placements(items: DataFrame, capacity: int, settings: Evolution) -> DataFra
 
         return F.transform(members, place)
 
-    def members(indexes):
+    def members(indexes: Column) -> Column:
         return F.transform(indexes, lambda index: F.col("items")[index])
 
     sequences = F.transform("bins", lambda indexes: documents.let(members(indexes), placed))
@@ -175,7 +179,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, settings: Evolution = Evolutio
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` with all its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (

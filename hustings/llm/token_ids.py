@@ -96,7 +96,10 @@ class Vocabulary:
             return lambda texts: _end_to_end([np.array(tokenize(text.as_py())) for text in texts])
 
         merger = tiktoken.Encoding(
-            "words", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added
+            "words",
+            pat_str=_BYTE_LEVEL_PATTERN,
+            mergeable_ranks=self._ranks,
+            special_tokens=self._added,
         )
         sizes = np.zeros(merger.n_vocab, np.int32)
         sizes[list(self._ranks.values())] = [*map(len, self._ranks)]
