@@ -59,19 +59,21 @@ def _repeat_words(words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, documents.covered_length(ranges)).otherwise(0)
 
-    starts = documents.window_starts(words, _REPEAT_WORDS)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, _REPEAT_WORDS)))
-    return let(windows, covered)
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WORDS))
+
+    return let(F.transform(documents.window_starts(words, _REPEAT_WORDS), window), covered)
 
 
 def text_counts(text: Column) -> Column:
     """A struct of the counts that the rules read, for a text that is not null."""
 
     def counts(words: Column, lines: Column) -> Column:
+        without_symbols = F.regexp_replace(text, _SYMBOLS, "")
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, "")),
+            "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
@@ -133,7 +135,7 @@ def judge_documents(
 ) -> DataFrame:
     """One verdict for each row: ``kept`` unless it ``failed`` a rule or its host is blocked.
 
-    Returns ``doc_id``, ``host``, the ``text_counts``, ``base_failed`` (too short or too repetitive),
+    Returns ``doc_id``, ``host``, the ``text_counts``, ``base_failed`` (too short or repetitive),
     ``failed`` (any rule), ``host_failure_rate``, ``host_blocked`` and ``kept``. ``host`` may be an
     expression, such as ``try_parse_url(url, 'HOST')``. Texts are read once and never shuffled.
 

@@ -17,18 +17,20 @@ def _lines() -> Column:
     return F.split(documents.whole_text(), "\n")
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(_PADDING))
+
+
 def _filled(lines: Column) -> Column:
     """The indexes of the lines that are not blank."""
-    return F.array_compact(
-        F.transform(lines, lambda line, index: F.when(F.btrim(line, F.lit(_PADDING)) != "", index))
-    )
+    return F.array_compact(F.transform(lines, lambda line, index: F.when(_bare(line) != "", index)))
 
 
 def _windows(docs: DataFrame, key: list[str]) -> DataFrame:
     """Every window's ``doc``, its ``start`` among the filled lines, and one hash for each line."""
 
     def hashes(lines: Column) -> Column:
-        return F.transform(_filled(lines), lambda at: F.xxhash64(F.btrim(lines[at], F.lit(_PADDING))))
+        return F.transform(_filled(lines), lambda index: F.xxhash64(_bare(lines[index])))
 
     def windows(hashed: Column) -> Column:
         def window(start: Column) -> Column:

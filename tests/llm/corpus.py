@@ -5,11 +5,15 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings import catalog
+from tests.comparing import assert_same_rows
+
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for working columns or for their results.
@@ -64,3 +68,11 @@ def stored(data_dir: str, table: str = "documents", columns=("doc_id", "text"))
 def assert_extras_kept(rows: Sequence, replaced: Sequence[str] = ()) -> None:
     """Every clashing column, but for those that the operator returns, is as it was."""
     assert {row[name] for row in rows for name in CLASHING if name not in replaced} == {"extra"}
+
+
+def assert_as_defined(result: DataFrame, job: catalog.Job, data_dir: str) -> None:
+    """A job's result is what the SQL file of its name gives."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        assert_same_rows(result.toArrow(), connection.sql(catalog.own_sql(job)).to_arrow_table())

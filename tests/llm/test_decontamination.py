@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from hustings.llm import jobs, positional_index
 from hustings.llm.decontamination import mark_contamination
 from tests.building import sorted_tuples, tuples
-from tests.llm.corpus import assert_extras_kept, frame, odd_documents, prose, stored
+from tests.llm.corpus import (
+    assert_as_defined,
+    assert_extras_kept,
+    frame,
+    odd_documents,
+    prose,
+    stored,
+)
 
 
 def words(text):
@@ -43,7 +50,8 @@ def test_odd_rows_short_items_and_the_threshold(spark):
         *odd_documents(),
         *[(1, f"{quote} {prose(1, 247)}"), (2, f"{quote} {prose(1, 248)}")],
         *[(3, quote.title().replace("É", "é").replace(" ", ",\n_")), (4, quote.rpartition(" ")[0])],
-        *[(5, "été twice"), (6, "ÉTé TWICE"), (7, "an anonymous item"), (None, "SOLO"), (9004, "solo")],
+        *[(5, "été twice"), (6, "ÉTé TWICE"), (7, "an anonymous item")],
+        *[(None, "SOLO"), (9004, "solo"), *[(11, f"{quote} and more")] * 3_000],
         *[(8, "x " * 3_000), (9, quote), (9, quote), (10, f"{prose(10, 30_000)} {quote}")],
         *[(100 + n, " ".join(draw.choices("xyz", k=90))) for n in range(30)],
     ]
@@ -55,8 +63,9 @@ def test_odd_rows_short_items_and_the_threshold(spark):
 
 
 def test_a_stored_index_answers_phrase_and_proximity_queries(spark, tmp_path):
-    texts = ["so one rare two end", "one rare x two end", "rare one two end", "one rare x x two end"]
-    positional_index.build_index(frame(spark, [*enumerate([*texts, "one two end"])]), str(tmp_path))
+    texts = ["so one rare two end", "one rare x two end", "rare one two end"]
+    texts += ["one rare x x two end", "one two end"]
+    positional_index.build_index(frame(spark, [*enumerate(texts)]), str(tmp_path))
     index = spark.read.parquet(f"{tmp_path}/postings")
     terms = F.transform(positional_index.words(F.col("text")), positional_index.term)
     queries = frame(spark, [(1, "One rare two end"), (2, "rare unheard")], "phrase")
@@ -83,5 +92,7 @@ def test_the_job_covers_the_whole_table(spark, medium_dir):
 
     items = stored(medium_dir, "benchmark", ["item_id", "text"])
     expected = [(*row[:3], *listed(row[3]), row[4]) for row in scanned(stored(medium_dir), items)]
-    assert sorted_tuples(jobs.benchmark_overlap(spark, medium_dir).drop("n_near")) == sorted(expected)
+    result = jobs.benchmark_overlap(spark, medium_dir)
+    assert sorted_tuples(result.drop("n_near")) == sorted(expected)
+    assert_as_defined(result, jobs.benchmark_overlap, medium_dir)
     assert any(row[-1] for row in expected)

@@ -12,7 +12,7 @@ from pytest import approx
 from hustings.llm import jobs
 from hustings.llm.host_rules import empirical_prior, judge_documents
 from tests.building import tuples
-from tests.llm.corpus import frame, odd_documents, prose, stored
+from tests.llm.corpus import assert_as_defined, frame, odd_documents, prose, stored
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -66,7 +66,8 @@ def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(hot_spark):
 def test_the_prior_is_recovered_from_hosts_of_all_sizes(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 60, 20_000)
-    hosts = pa.table({"n_documents": sizes, "n_failed": draw.binomial(sizes, draw.beta(2, 8, 20_000))})
+    failures = draw.binomial(sizes, draw.beta(2, 8, len(sizes)))
+    hosts = pa.table({"n_documents": sizes, "n_failed": failures})
     assert empirical_prior(spark.createDataFrame(hosts)) == approx((2, 8), rel=0.1)
 
 
@@ -75,7 +76,9 @@ def test_no_documents(spark):
 
 
 def test_the_job_covers_the_whole_table(spark, medium_dir):
-    rows = jobs.host_rule_verdicts(spark, medium_dir).collect()
+    result = jobs.host_rule_verdicts(spark, medium_dir)
+    assert_as_defined(result, jobs.host_rule_verdicts, medium_dir)
+    rows = result.collect()
     assert Counter(row[:7] for row in rows) == Counter(counted(*doc) for doc in stored(medium_dir))
     assert not any(row.kept for row in rows if row.base_failed)
     quality = dict(stored(medium_dir, "labels", ["doc_id", "quality"]))

@@ -10,7 +10,7 @@ import pytest
 from hustings.llm import jobs
 from hustings.llm.line_dedup import remove_repeated_lines
 from tests.building import tuples
-from tests.llm.corpus import assert_extras_kept, frame, odd_documents, stored
+from tests.llm.corpus import assert_as_defined, assert_extras_kept, frame, odd_documents, stored
 
 
 def one_pass(rows, width=3):
@@ -64,6 +64,8 @@ def test_no_documents(spark):
 
 
 def test_the_job_covers_the_whole_table(spark, medium_dir):
-    result = tuples(jobs.deduplicated_lines(spark, medium_dir))
+    cleaned = jobs.deduplicated_lines(spark, medium_dir)
+    assert_as_defined(cleaned, jobs.deduplicated_lines, medium_dir)
+    result = tuples(cleaned)
     assert Counter(result) == one_pass(stored(medium_dir))
     assert any(removed for _, _, removed in result)

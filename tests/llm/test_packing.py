@@ -71,7 +71,7 @@ def test_ids_are_those_of_the_tokenizer(name):
 
 def test_every_character_is_cut_as_the_tokenizer_cuts_it():
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0x34000, sys.maxunicode, 997)]
-    texts = ["".join(f"{chr(n)}'s " for n in points[at : at + 999]) for at in range(0, len(points), 999)]
+    texts = ["".join(f"{chr(n)}'s " for n in some) for some in np.array_split(points, 200)]
     ids, _ = Vocabulary(tokenizer_path()).encoder()(pa.array(texts))
     assert np.array_equal(ids, [*chain(*encoded(texts))])
 
@@ -102,7 +102,8 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     packed = packing.pack(cut, 128, packing.Evolution(region_pieces=30))
     rows = packed.collect()
     assert Counter(row[:5] for row in rows) == Counter(pieces(docs, 128))
-    assert {row.sequence_id: (row.ids, row.doc_ids) for row in packing.sequences(packed).collect()} == {
+    assembled = packing.sequences(packed).collect()
+    assert {row.sequence_id: (row.ids, row.doc_ids) for row in assembled} == {
         sequence_id: (b"".join(row.ids for row in members), [row.doc_id for row in members])
         for sequence_id, members in filled_sequences(rows, 128).items()
     }

@@ -72,7 +72,7 @@ def test_the_job_lists_sizes_checksums_and_growth(spark, small_dir, tmp_path):
     frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
     rows = jobs.shard_assignments(spark, str(tmp_path)).collect()
     contents = [(doc_id, (text or "").encode()) for doc_id, text in docs]
-    expected = Counter((doc_id, len(data) + 1, zlib.crc32(data), "key") for doc_id, data in contents)
+    expected = Counter((n, len(data) + 1, zlib.crc32(data), "key") for n, data in contents)
     assert Counter(row[:4] for row in rows) == expected
     for row in rows:
         assert [row.shard, row.grown_shard] == [highest_bidder(row.doc_id, [1] * n) for n in (8, 9)]
