@@ -30,8 +30,9 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     kept = line_dedup.remove_repeated_lines(rows).where(~was_cut | F.col("text").rlike(r"\S"))
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", F.when(was_cut, n_chars).otherwise(F.col("row.n_chars")))
+        recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(was_cut, recounted).otherwise(F.col("row.n_chars"))
+        shortened = shortened.withField("n_chars", n_chars)
     return kept.select(shortened.alias("row")).select("row.*")
 
 
