@@ -26,13 +26,15 @@ class Bootstrap:
     """How readily patterns are believed.
 
     A pattern needs ``min_support`` different known identifiers of one kind, and ``min_confidence``
-    that an identifier beside it is of that kind. At least ``min_selectivity`` of all uses of its
+    that an identifier beside it is of that kind. One of another kind counts fully against it, and
+    one of no known kind by ``unknown_weight``. At least ``min_selectivity`` of all uses of its
     words in the corpus must stand beside an identifier, which rules out "of the _".
     """
 
     iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.6
+    unknown_weight: float = 0.1
     min_selectivity: float = 0.3
 
 
@@ -82,11 +84,13 @@ _FORMATS = {
 }
 KINDS = tuple(_FORMATS)
 
-# What could be an identifier at all: grouped digits, or a token with a digit or an at sign.
+# What could be an identifier at all: grouped digits, or a token with something that no word has.
+_SPELT_SIGN = r" ?[\[(](?:at|dot)[\])] ?"
 _CANDIDATE = _Format(
     r"(?<![\w@])(?:[+(]{0,2}[0-9]++(?:[ ()./-]{1,2}[0-9]++)++"
-    r"|(?<![\w@][.%+/-])(?=(?:[A-Za-z_]++[.%+/-]?)*+[0-9@])[\w@]++)(?:[.%+/-]?[\w@]++)*+",
-    "[0-9@]",
+    rf"|(?<![\w@][.%+/-])(?=(?:[A-Za-z]++[%+/-]?)*+(?:[0-9@_]|\.\w|{_SPELT_SIGN}))[\w@]++)"
+    rf"(?:(?:[.%+/-]|{_SPELT_SIGN})?[\w@]++)*+",
+    r"[0-9@_.)\]](?:(?<![.])|\w)",
     lambda value: F.length(value) >= 6,
 )
 
@@ -207,24 +211,29 @@ def _likeliest_kind(votes: DataFrame) -> DataFrame:
     return votes.groupBy("value").agg(best).select("value", "best.kind", "best.confidence")
 
 
+def _trusted_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
+    """A pattern's ``confidence`` is the mean of its values', with a wrong one added for caution."""
+    n_known = F.sum("support").over(Window.partitionBy("pattern"))
+    weight = n_known + settings.unknown_weight * (F.col("n_values") - n_known) + 1
+    return (
+        spread_join(graph, known, ["value"], spread_by=["pattern"])
+        .groupBy("pattern", "n_values", "kind")
+        .agg(F.count("*").alias("support"), F.sum("confidence").alias("confidence"))
+        .withColumn("confidence", F.round(F.col("confidence") / weight, 9))
+        .where(F.col("support") >= settings.min_support)
+        .where(F.col("confidence") >= settings.min_confidence)
+        .select("pattern", "kind", "confidence")
+    )
+
+
 def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
     """The ``kind`` and ``confidence`` of every seed, and of every value that patterns vouch for.
 
-    A pattern's confidence is the mean of its values', with one unknown value added for caution. A
-    value takes that of its best pattern, so confidence fades with each step away from the seeds.
+    A value takes the confidence of its best pattern, so that fades with each step from the seeds.
     """
     known = seeds = materialize(_likeliest_kind(seeds.withColumn("confidence", F.lit(1.0))))
     for _ in range(settings.iterations):
-        patterns = materialize(
-            spread_join(graph, known, ["value"], spread_by=["pattern"])
-            .groupBy("pattern", "kind")
-            .agg(
-                F.count("*").alias("support"),
-                F.round(F.sum("confidence") / (F.max("n_values") + 1), 9).alias("confidence"),
-            )
-            .where(F.col("support") >= settings.min_support)
-            .where(F.col("confidence") >= settings.min_confidence)
-        )
+        patterns = materialize(_trusted_patterns(graph, known, settings))
         if patterns.isEmpty():
             break
         votes = spread_join(graph, patterns, ["pattern"], spread_by=["value"])
@@ -232,13 +241,16 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataF
     return known
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), examples: DataFrame | None = None
+) -> DataFrame:
     """Add ``spans``: each finding's ``start``, ``end``, ``kind``, ``seed`` and ``confidence``.
 
     Places are code points from 0, end exclusive, in the order of the text. Seeds are the leftmost
     matches of each format that pass its check; those of different kinds may overlap. Any other span
     is a mention of a discovered identifier, wherever that stands, and overlaps nothing. Between
-    equally likely kinds the later in the alphabet wins.
+    equally likely kinds the later in the alphabet wins. ``examples`` may list further known
+    identifiers by ``value`` and ``kind``, also of kinds that have no format here.
 
     Null and empty texts have no spans, and long ones are searched whole. Each row gets the spans of
     its own text, also where ids are null or repeated; copies add no support to a pattern. A column
@@ -247,7 +259,10 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     mentions, is_seed = materialize(_mentions(docs)), F.col("kind").isNotNull()
     seeds = mentions.where(is_seed).drop("patterns")
     graph = materialize(_pattern_graph(docs, mentions, settings))
-    known = _bootstrap(graph, seeds.select("value", "kind"), settings)
+    given = seeds.select("value", "kind")
+    if examples is not None:
+        given = given.union(examples.select("value", "kind").dropna())
+    known = _bootstrap(graph, given, settings)
 
     candidates = mentions.where(~is_seed).drop("kind", "patterns")
     discovered = spread_join(candidates, known, ["value"], spread_by=["doc", "start"])
@@ -259,3 +274,25 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     return documents.attach(
         docs, spans, lambda found: {"spans": F.coalesce(found["spans"], F.array().cast(_SPANS))}
     )
+
+
+def redacted_text() -> Column:
+    """The ``text`` with ``<kind>`` in the place of each of its ``spans``. Null stays null."""
+    spans = F.col("spans")
+
+    def rebuilt(characters: Column, ends: Column) -> Column:
+        def gap(index: Column, until: Column) -> Column:
+            # With starts and ends each in order, this is empty wherever spans overlap.
+            since = F.zeroifnull(F.get(ends, index - 1))
+            length = F.greatest(until - since, F.lit(0))
+            return F.array_join(F.slice(characters, since + 1, length), "")
+
+        def replaced(span: Column, index: Column) -> Column:
+            return F.concat(gap(index, span["start"]), F.format_string("<%s>", span["kind"]))
+
+        ending = gap(F.size(spans), F.size(characters))
+        return F.concat(F.array_join(F.transform(spans, replaced), ""), ending)
+
+    ends = F.sort_array(spans["end"])
+    redacted = let(F.split("text", ""), lambda chars: let(ends, lambda ends: rebuilt(chars, ends)))
+    return F.when(F.size(spans) > 0, redacted).otherwise(F.col("text"))

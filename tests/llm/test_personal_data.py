@@ -11,7 +11,8 @@ import re
 from collections import Counter
 
 from hustings.llm import jobs
-from hustings.llm.personal_data import Bootstrap, find_personal_data
+from hustings.llm.personal_data import Bootstrap, find_personal_data, redacted_text
+from tests.building import sorted_tuples
 from tests.llm.corpus import assert_extras_kept, frame, odd_documents, prose, stored
 
 
@@ -85,6 +86,18 @@ def test_common_mixed_and_copied_wordings_discover_nothing(spark):
     assert not discovered(spark, texts)
 
 
+def test_examples_teach_a_new_kind_and_all_spans_can_be_redacted(spark):
+    odd_addresses = ["ann [at] example [dot] org", "bo(at)example.org", "cy_the_cat", "di.example"]
+    expected = {f"Staff badge ZX-{n:04d}.": "Staff badge <badge>." for n in range(20)}
+    for address in [*odd_addresses, *(f"u{n}@example.org" for n in range(3))]:
+        expected[f"🗳 mail to {address}, é"] = "🗳 mail to <email>, é"
+    expected |= {"1.2.3.4@example.org!": "<ip><email>!", "mail to nobody": "mail to nobody"}
+    examples = spark.createDataFrame([(f"ZX-000{n}", "badge") for n in range(5)], ["value", "kind"])
+    found = find_personal_data(frame(spark, [*enumerate([*expected, None])]), examples=examples)
+    redacted = sorted_tuples(found.select("doc_id", redacted_text()))
+    assert redacted == [*enumerate([*expected.values(), None])]
+
+
 def test_no_documents(spark):
     assert find_personal_data(frame(spark, [])).isEmpty()
 
