@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,8 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # How byte-level tokenizers cut a text before they merge its bytes.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Runs of white space this long overflow the backtracking stack of the fast encoder.
-_LONG_GAP = r"[\s\x0b\x{85}\p{Z}]{1000}"
+# On longer words the fast encoder may take quadratic time or overflow its stack.
+_LONG_WORD = 2_000
 
 
 def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
@@ -105,10 +106,12 @@ class Vocabulary:
         sizes[list(self._ranks.values())] = [*map(len, self._ranks)]
         sizes[list(self._added.values())] = [len(token.encode()) for token in self._added]
 
-        def one_by_one(words: pa.Array) -> list:
-            if pc.any(pc.match_substring_regex(words, _LONG_GAP)).as_py():
-                return [*map(self._tokenizer(), words.to_pylist())]
-            return [merger.encode(word, allowed_special="all") for word in words.to_pylist()]
+        tokenizer = cache(self._tokenizer)
+
+        def alone(word: str) -> list[int]:
+            if len(word) > _LONG_WORD:
+                return tokenizer()(word)
+            return merger.encode(word, allowed_special="all")
 
         def together(words: pa.Array) -> pa.Array:
             joined = "".join(words.to_numpy(zero_copy_only=False))
@@ -123,7 +126,8 @@ class Vocabulary:
             # Words cut at both ends can be laid side by side again in any order.
             is_inner = pc.match_substring_regex(coded.dictionary, r"(?s)^ .{0,200}[!-~]$")
             inner = together(coded.dictionary.filter(is_inner))
-            outer = pa.array(one_by_one(coded.dictionary.filter(pc.invert(is_inner))), inner.type)
+            others = coded.dictionary.filter(pc.invert(is_inner)).to_pylist()
+            outer = pa.array([*map(alone, others)], inner.type)
             place = pc.rank(is_inner, "descending").to_numpy().astype(np.int32) - 1
             ids = pa.concat_arrays([inner, outer]).take(place[coded.indices.to_numpy()])
             return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
