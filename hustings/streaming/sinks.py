@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hustings.publishing.versioned import VersionedTable
 
+_LOG = logging.getLogger(__name__)
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def start(writer: DataStreamWriter, progress_dir: str, every: str | None = None) -> StreamingQuery:
     """Start a stream that stops once it has caught up, or that looks for rows ``every`` so often.
@@ -32,6 +37,8 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 def upserting(aggregates: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Write the groups of a streaming aggregate that each batch changed."""
+    if "RocksDB" not in aggregates.sparkSession.conf.get(_STATE_STORE):
+        _LOG.warning("%s keeps its growing state on the heap; see %s", table.path, _STATE_STORE)
 
     def write(changed: DataFrame, batch_id: int) -> None:
         if batch_id == table.latest_version():
