@@ -20,6 +20,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         _, firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
         for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
+        # Workers outlive their tasks, and would keep their peak memory for good.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
