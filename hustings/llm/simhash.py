@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm import documents
 from hustings.operators.components import component_roots
-from hustings.operators.skew import spread_join
+from hustings.operators.skew import lookup_join, spread_join
 from hustings.sources.folders import materialize
 
 _BITS = 64
@@ -177,10 +177,13 @@ def near_duplicate_groups(
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("doc").alias("first")))
 
     roots = component_roots(connecting_links(distinct, max_distance, n_segments))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = spread_join(rooted.drop("first"), firsts, ["root"], spread_by=["fingerprint"])
+    linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
+    lowest = F.min("first").alias("lowest")
+    firsts = linked.join(distinct, "fingerprint").groupBy("root").agg(lowest)
+    merged = lookup_join(linked, firsts, ["root"], spread_by=["fingerprint"])
+    groups = distinct.join(merged, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("lowest", "first").alias("first")
+    )
     return spread_join(members, groups, ["fingerprint"], spread_by=["doc"]).select(
         "doc_id",
         "doc",
