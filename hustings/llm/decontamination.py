@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm import documents, positional_index
+from hustings.operators.skew import lookup_join
 from hustings.sources.folders import materialize, output_folder
 
 
@@ -38,11 +39,9 @@ def overlap_by_document(
         documents.covered_length(F.collect_set(F.when(F.col("exact"), span))).alias("n_hit"),
         F.count_if(~F.col("exact")).alias("n_near"),
     )
+    quoted = matches.where("exact").select("doc", "phrase").distinct()
     items = (
-        matches.where("exact")
-        .select("doc", "phrase")
-        .distinct()
-        .join(windows.select("phrase", "item_id"), "phrase")
+        lookup_join(quoted, windows.select("phrase", "item_id"), ["phrase"], spread_by=["doc"])
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
