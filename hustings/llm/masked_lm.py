@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,10 @@ from hustings.llm.window_network import Shape, WindowNetwork
 from hustings.operators.skew import spread_join
 from hustings.sources.folders import materialize
 
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 4_000_000
 _RUN_TOKENS = 32
 _RUNS_PER_STEP = 64
+_BANDS_PER_DOUBLING = 16
 
 
 class _Tokens(NamedTuple):
@@ -105,10 +107,23 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _commonest(word_counts: DataFrame, size: int) -> pa.Table:
+    """The words of the highest bands of counts that hold at most ``size`` together, in order.
+
+    A plain top-k would send ``size`` words from every partition to one task.
+    """
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    bands = sorted(word_counts.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in bands)
+    overflowing = next((level for (level, _), total in zip(bands, totals) if total > size), -1)
+    commonest = word_counts.where(band > overflowing).toArrow()
+    return commonest.sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _lexicon(word_counts: DataFrame, shape: Shape, shortlist: int) -> Lexicon:
     n_own = shape.n_units * 3 // 4
     n_shared = shape.n_units - n_own
-    commonest = word_counts.orderBy(F.desc("count"), "word").limit(max(shortlist, n_own)).toArrow()
+    commonest = _commonest(word_counts, max(shortlist, n_own))
     words, counts = commonest["word"].to_numpy(), commonest["count"].to_numpy()
     by_hash = word_counts.groupBy(F.pmod("word", F.lit(n_shared))).sum("count").toArrow()
 
