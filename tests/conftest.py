@@ -17,7 +17,7 @@ from tests.building import write_data_folder
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny plans in several sessions, which may share compiled code.
