@@ -57,7 +57,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _move(spark: SparkSession, path: str, target: str) -> None:
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder, making the target's parent if need be."""
     (file_system, source), (_, destination) = _locate(spark, path), _locate(spark, target)
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(source, destination):
@@ -81,8 +82,8 @@ def staging(spark: SparkSession, folder: str, names: Collection[str]) -> Iterato
     yield staged
     for name in names:
         if name in earlier:
-            _move(spark, f"{folder}/{name}", f"{folder}/_superseded/{stamp}-{name}")
-        _move(spark, f"{staged}/{name}", f"{folder}/{name}")
+            move(spark, f"{folder}/{name}", f"{folder}/_superseded/{stamp}-{name}")
+        move(spark, f"{staged}/{name}", f"{folder}/{name}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -94,7 +95,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    _move(spark, draft, path)
+    move(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -42,6 +42,15 @@ class Work:
         scans = [node for node in self.nodes() if path in node["metadata"].get("Location", "")]
         return self._by_stage(scans, "number of output rows")
 
+    def joins(self) -> list[int]:
+        """The rows that came out of each join."""
+        joins = [node for node in self.nodes() if "Join" in node["nodeName"]]
+        return self._by_stage(joins, "number of output rows")
+
+    def shuffled_bytes(self) -> int:
+        """The bytes written by all shuffles together."""
+        return sum(self._by_stage(self.nodes(), "shuffle bytes written"))
+
     def shuffles(self) -> list[int]:
         """The rows written by each shuffle."""
         return self._by_stage(self.nodes(), "shuffle records written")
