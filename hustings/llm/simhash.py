@@ -3,11 +3,15 @@
 A fingerprint is cut into segments, and each segment keys one table. Two fingerprints that differ in
 few bits must be very close in at least one segment, so looking up a small Hamming ball around each
 segment finds every link. Only distinct fingerprints are searched: copies cost one row.
+
+A huge group of near copies crowds a few buckets, whose matches would grow with its square. Such
+fingerprints still look the others up, but are linked among themselves where their balls meet.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -15,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.llm import documents
@@ -27,6 +31,7 @@ _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
 _LINKS_AT_ONCE = 500_000
+_BUCKET = ("segment", "key")
 
 # A table bucket with more fingerprints than this is compared in several tasks.
 _BUCKET_ROWS = 5_000
@@ -45,17 +50,21 @@ class Segment(NamedTuple):
     def value(self, fingerprint: Column) -> Column:
         return F.shiftrightunsigned(fingerprint, self.shift).bitwiseAND(2**self.width - 1)
 
-    def ball(self) -> list[int]:
-        """Every mask of at most ``radius`` bits."""
-        return [
+    def ball(self) -> Column:
+        """An array of every mask of at most ``radius`` bits."""
+        masks = [
             sum(1 << bit for bit in bits)
             for flips in range(self.radius + 1)
             for bits in itertools.combinations(range(self.width), flips)
         ]
+        signed = np.array(masks, np.uint64).view(np.int64)
+        return F.from_json(F.lit(json.dumps(signed.tolist())), "array<long>")
+
+    def ball_size(self) -> int:
+        return sum(math.comb(self.width, flips) for flips in range(self.radius + 1))
 
     def cost(self, n_fingerprints: int) -> float:
-        lookups = sum(math.comb(self.width, flips) for flips in range(self.radius + 1))
-        return lookups * (_LOOKUP_COST + n_fingerprints / 2**self.width)
+        return self.ball_size() * (_LOOKUP_COST + n_fingerprints / 2**self.width)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -102,6 +111,11 @@ def plan_segments(n_segments: int, max_distance: int) -> list[Segment]:
     ]
 
 
+def _halfway(max_distance: int) -> Segment:
+    """The whole fingerprint, with half the distance, rounded up, as its radius."""
+    return Segment(0, _BITS, (max_distance + 1) // 2)
+
+
 def _stars(links: np.ndarray) -> pa.RecordBatch:
     """Replace links by one from each node to the lowest node that those links connect it with."""
     nodes, ends = np.unique(links, return_inverse=True)
@@ -128,35 +142,90 @@ def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(np.hstack(held))
 
 
+def _tables(fingerprints: DataFrame, segments: list[Segment]) -> DataFrame:
+    """Each fingerprint once for every ``segment``, with its ``key`` there."""
+    keys = F.array(*[segment.value(F.col("fingerprint")) for segment in segments])
+    return fingerprints.select("fingerprint", F.posexplode(keys).alias(*_BUCKET))
+
+
+def _crowded(tables: DataFrame, max_bucket: int) -> DataFrame:
+    """The fingerprints that lie in a bucket of more than ``max_bucket``."""
+    overfull = tables.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket)
+    inside = lookup_join(tables, overfull, _BUCKET, "left_semi", ["fingerprint"])
+    return materialize(inside.select("fingerprint").distinct())
+
+
+def _table_links(
+    sparse: DataFrame, crowded: DataFrame | None, segments: list[Segment], max_distance: int
+) -> DataFrame:
+    """The close pairs with a ``sparse`` fingerprint: table matches, verified on all 64 bits."""
+    balls = F.array(*[segment.ball() for segment in segments])
+    neighbour = F.col("key").bitwiseXOR(F.col("flips"))
+
+    def lookups(fingerprints: DataFrame, is_needed: Column) -> DataFrame:
+        return (
+            _tables(fingerprints, segments)
+            .withColumn("flips", F.explode(balls[F.col("segment")]))
+            .where(is_needed)
+            .select(F.col("fingerprint").alias("b"), "segment", neighbour.alias("key"))
+        )
+
+    entries = _tables(sparse, segments).withColumnRenamed("fingerprint", "a")
+    # Two entries would find each other, so only the one with the higher key looks.
+    downwards = lookups(sparse, neighbour <= F.col("key"))
+    fetched = spread_join(entries, downwards, _BUCKET, "inner", ["a"], _BUCKET_ROWS)
+    if crowded is not None:
+        around = lookups(crowded, F.lit(True))
+        beside = spread_join(around, entries, _BUCKET, "inner", ["b"], _BUCKET_ROWS)
+        fetched = fetched.unionByName(beside)
+    return fetched.where(F.expr("bit_count(a ^ b)").between(1, max_distance)).select("a", "b")
+
+
+def _midpoint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect all close pairs, at a fixed cost for each fingerprint however dense.
+
+    Two fingerprints are close just if some value lies halfway between them. All that reach such a
+    midpoint are linked to one hub there. No midpoint has more rows than a ball has masks.
+    """
+    hub_radius = max_distance // 2
+    ball = _halfway(max_distance).ball()
+    reached = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(ball).alias("flips"))
+    hub = F.min(F.when(F.expr("bit_count(a ^ midpoint)") <= hub_radius, F.col("a")))
+    return (
+        reached.select("a", F.expr("a ^ flips").alias("midpoint"))
+        .select("a", hub.over(Window.partitionBy("midpoint")).alias("b"))
+        .where(F.col("a") != F.col("b"))
+    )
+
+
 def connecting_links(
-    fingerprints: DataFrame, max_distance: int = 4, n_segments: int | None = None
+    fingerprints: DataFrame,
+    max_distance: int = 4,
+    n_segments: int | None = None,
+    max_bucket: int | None = None,
 ) -> DataFrame:
     """Links ``a``-``b`` that connect distinct fingerprints just as all close pairs would.
 
-    Every table match is verified on all 64 bits. The task that finds links reduces them to stars,
-    so the pairs of a dense group are never stored or shuffled. ``n_segments`` changes only the
-    work: by default three, or two once chance matches would outweigh their larger balls.
+    The task that finds links reduces them to stars, so the pairs of a dense group are never stored
+    or shuffled. The last two arguments change only the work. ``n_segments`` is three by default, or
+    two once chance matches would outweigh their larger balls. No lookup fetches more than
+    ``max_bucket`` entries, by default as many as cost the same as linking through midpoints.
     """
     if n_segments is None:
         size = fingerprints.count()
         costs = {n: sum(part.cost(size) for part in plan_segments(n, max_distance)) for n in (2, 3)}
         n_segments = min(costs, key=costs.get)
     segments = plan_segments(n_segments, max_distance)
-    keys = F.array(*[segment.value(F.col("fingerprint")) for segment in segments])
-    tables = fingerprints.select("fingerprint", F.posexplode(keys).alias("segment", "key"))
-
-    balls = F.array(*[F.lit(segment.ball()).cast("array<long>") for segment in segments])
-    neighbour = F.col("key").bitwiseXOR(F.col("flips"))
-    lookups = (
-        tables.withColumn("flips", F.explode(balls[F.col("segment")]))
-        # A pair would be found from both ends, so only the higher key looks.
-        .where(neighbour <= F.col("key"))
-        .select(F.col("fingerprint").alias("b"), "segment", neighbour.alias("key"))
-    )
-    entries = tables.withColumnRenamed("fingerprint", "a")
-    fetched = spread_join(entries, lookups, ["segment", "key"], "inner", ["a"], _BUCKET_ROWS)
-    verified = fetched.where(F.expr("bit_count(a ^ b)").between(1, max_distance))
-    return verified.select("a", "b").mapInArrow(_thin_out, "a long, b long")
+    if max_bucket is None:
+        max_bucket = _LOOKUP_COST * _halfway(max_distance).ball_size()
+    crowded = _crowded(_tables(fingerprints, segments), max_bucket)
+    if crowded.isEmpty():
+        links = _table_links(fingerprints, None, segments, max_distance)
+    else:
+        sparse = materialize(fingerprints.join(crowded, "fingerprint", "left_anti"))
+        links = _table_links(sparse, crowded, segments, max_distance)
+        links = links.union(_midpoint_links(crowded, max_distance))
+    return links.mapInArrow(_thin_out, "a long, b long")
 
 
 def near_duplicate_groups(

@@ -12,6 +12,7 @@ import xxhash
 
 from hustings.llm import jobs, simhash
 from tests.building import tuples
+from tests.events import recorded
 from tests.llm.corpus import assert_extras_kept, frame, odd_documents, prose, stored
 
 
@@ -45,8 +46,11 @@ def components(docs):
         yield doc_id, f"{bits:016x}", min(ids, default=None)
 
 
-@pytest.mark.parametrize(("n_segments", "distance"), [(None, 4), (2, 4), (4, 6), (3, 0)])
-def test_the_search_connects_what_all_pairs_would(hot_spark, n_segments, distance):
+@pytest.mark.parametrize(
+    ("n_segments", "distance", "max_bucket"),
+    [(None, 4, None), (2, 4, None), (4, 6, None), (3, 0, None), (3, 4, 5), (3, 4, 0), (3, 3, 0)],
+)
+def test_the_search_connects_what_all_pairs_would(hot_spark, n_segments, distance, max_bucket):
     draw, prints = random.Random(distance), set()
     for n in range(250):
         centre = draw.getrandbits(64)
@@ -54,7 +58,7 @@ def test_the_search_connects_what_all_pairs_would(hot_spark, n_segments, distanc
         prints |= {centre, *[centre ^ sum(1 << bit for bit in bits) for bits in flips]}
     prints = [bits - 2**63 for bits in prints | set(range(64))]
     table = hot_spark.createDataFrame(pa.table({"fingerprint": prints}))
-    links = tuples(simhash.connecting_links(table, distance, n_segments))
+    links = tuples(simhash.connecting_links(table, distance, n_segments, max_bucket))
     assert groups(prints, links) == groups(prints, close_pairs(prints, distance))
 
 
@@ -64,6 +68,29 @@ def test_a_dense_group_gives_few_links(spark):
     assert len(set(groups(range(2**11), links).values())) == 1
 
 
+def test_a_crowd_is_linked_with_lone_fingerprints_above_and_below_it(spark):
+    centre = 1 << 1 | 1 << 30 | 1 << 50
+    crowd = [centre | n << 8 for n in range(16)]
+    below, above, far = 0, centre | 1 << 2 | 1 << 31 | 1 << 51, -1
+    prints = [*crowd, below, above, far]
+    table = spark.createDataFrame(pa.table({"fingerprint": prints}))
+    links = tuples(simhash.connecting_links(table, n_segments=3, max_bucket=10))
+    assert groups(prints, links)[centre] == {*crowd, below, above}
+
+
+def test_the_work_in_a_crowd_is_linear(spark, tmp_path):
+    def rows_joined_and_shuffled(size):
+        with recorded(spark, tmp_path / str(size)) as work:
+            crowd = spark.range(size).toDF("fingerprint")
+            links = tuples(simhash.connecting_links(crowd, max_distance=2, max_bucket=100))
+        assert len(set(groups(range(size), links).values())) == 1
+        return sum(work.joins()), sum(work.shuffles())
+
+    for size in (2**9, 2**11):
+        joined, shuffled = rows_joined_and_shuffled(size)
+        assert joined <= 3 * size and shuffled <= 80 * size
+
+
 def test_odd_rows_and_near_copies(hot_spark):
     original = prose("original", 900)
     docs = [*odd_documents(), (None, original), (3, "Short ONE"), (2, " short\tone\n")]
