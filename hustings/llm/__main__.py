@@ -10,6 +10,7 @@ from hustings.session import build_session
 from hustings.sources.tables import write_table
 
 _JOBS = (
+    jobs.derived_records,
     jobs.quality_scores,
     jobs.host_rule_verdicts,
     jobs.pseudo_likelihood_scores,

@@ -16,6 +16,8 @@ from hustings.llm import (
     quality_classifier,
     sharding,
     simhash,
+    warc_derivatives,
+    warc_records,
 )
 
 
@@ -42,6 +44,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces)
 
 
+def derived_records(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """A metadata record and a plain-text record for each response in a folder of WARC files."""
+    return warc_derivatives.build_derivatives(warc_records.read_records(spark, archive_dir))
+
+
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a masked language model of the whole corpus predicts each document."""
     docs = read_corpus_table(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -13,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.sources import folders
+
 _RECORD_END = b"\r\n\r\n"
+_MEMBER_END = b"\x00"
 _VERSION = b"WARC/1."
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
@@ -165,8 +169,39 @@ def _closed(parts: list[bytes], missing: int) -> bytes:
     return _RECORD_END.join(parts) + (b"" if missing else _RECORD_END)
 
 
+def _member(record: bytes) -> bytes:
+    """A record as a gzip member, in bytes that end with ``_MEMBER_END``.
+
+    A member's last byte is the highest of its size. From 16 MiB on, an empty member supplies it.
+    """
+    member = gzip.compress(record, compresslevel=6, mtime=0)
+    return member if member.endswith(_MEMBER_END) else member + gzip.compress(b"", mtime=0)
+
+
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a new folder in which every part is a WARC file. Null records are skipped."""
-    unclosed = F.expr(f"substring(record, 1, length(record) - {len(_RECORD_END)})")
-    lines = records.where(F.col("record").isNotNull()).select(unclosed.cast("string"))
-    lines.write.text(path, compression=compression, lineSep=_RECORD_END.decode())
+    """Write a new folder of ``.warc.gz`` files, or with ``compression="none"`` of ``.warc`` files.
+
+    Each record is a gzip member of its own, so that archive tools can read it from its offset
+    alone. Null records are skipped. The files get their endings once all of them are written.
+    """
+
+    @F.arrow_udf("binary")
+    def members(batch: pa.Array) -> pa.Array:
+        return pa.array([_member(record.as_py()) for record in batch], pa.binary())
+
+    if compression == "gzip":
+        stored, end, suffix = members("record"), _MEMBER_END, ".warc.gz"
+    elif compression == "none":
+        stored, end, suffix = F.col("record"), _RECORD_END, ".warc"
+    else:
+        raise ValueError("compression must be gzip or none")
+
+    # Spark's text writer ends every row with a separator, so the rows leave theirs to it.
+    rows = records.where(F.col("record").isNotNull()).select(stored.alias("stored"))
+    unclosed = F.substring("stored", 1, F.length("stored") - len(end))
+    rows.select(unclosed.cast("string")).write.text(path, "none", lineSep=end.decode())
+
+    spark = records.sparkSession
+    for name in folders.names_in(spark, path):
+        if name.endswith(".txt"):
+            folders.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{suffix}")

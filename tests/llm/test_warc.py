@@ -18,7 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.llm import html_pages, warc_records
+from hustings.llm import html_pages, jobs, warc_records
 from hustings.llm.warc_derivatives import build_derivatives
 from tests.llm.corpus import prose, stored
 
@@ -122,6 +122,34 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path, compression
     assert sorted(row.record for row in again) == sorted(records)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response("a"), response("huge", b"0" * 2**24), response("b", b"")]
+    warc_records.write_records(table(spark, [*records, None]).coalesce(1), f"{tmp_path}/w")
+    (part,) = (tmp_path / "w").glob("part-*.warc.gz")
+    rest, members = part.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(inflater.decompress(rest))
+        rest = inflater.unused_data
+    assert [sha1(member) for member in members if member] == [*map(sha1, records)]
+    again = warc_records.read_records(spark, f"{tmp_path}/w").collect()
+    assert [sha1(row.record) for row in again] == [*map(sha1, records)]
+
+
+def test_no_records_survive_a_round_trip(spark, tmp_path):
+    warc_records.write_records(table(spark, []), f"{tmp_path}/w")
+    assert warc_records.read_records(spark, f"{tmp_path}/w").isEmpty()
+
+
+def test_the_job_derives_records_from_a_folder_of_archives(spark, tmp_path):
+    (tmp_path / "one.warc").write_bytes(response("a") + response("asked", kind="request"))
+    (tmp_path / "two.warc.gz").write_bytes(b"".join(gzip.compress(response(n)) for n in "bc"))
+    rows = jobs.derived_records(spark, str(tmp_path)).collect()
+    assert sorted((row.refers_to, row.warc_type) for row in rows) == [
+        (f"<urn:{name}>", kind) for name in "abc" for kind in ("conversion", "metadata")
+    ]
+
+
 def test_visible_text_agrees_with_a_full_parser(small_dir):
     class Visible(HTMLParser):
         seen = ""
