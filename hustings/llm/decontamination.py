@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm import documents, positional_index
+from hustings.llm import documents, positional_index, sieve
 from hustings.operators.skew import lookup_join
 from hustings.sources.folders import materialize, output_folder
 
@@ -26,6 +26,14 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _shared_index(docs: DataFrame) -> DataFrame:
+    return positional_index.build_index(docs, output_folder(docs.sparkSession, None, "index"))
+
+
+def _is_contaminated(n_hit: Column, n_words: Column, min_hit_percent: int) -> Column:
+    return (n_hit > 0) & (100 * n_hit >= min_hit_percent * n_words)
+
+
 def overlap_by_document(
     index: DataFrame, benchmark: DataFrame, window_words: int = 13, slop: int = 2
 ) -> DataFrame:
@@ -77,11 +85,10 @@ def mark_contamination(
     no rows. Columns of the five names above are replaced, and all others are kept.
     """
     if index is None:
-        index = positional_index.build_index(docs, output_folder(docs.sparkSession, None, "index"))
+        index = _shared_index(docs)
 
     def marks(found: Column) -> dict[str, Column]:
-        n_hit = found["n_hit"]
-        contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * found["n_words"])
+        contaminated = _is_contaminated(found["n_hit"], found["n_words"], min_hit_percent)
         figures = {name: found[name] for name in ("n_words", "n_hit", "n_near", "item_ids")}
         return {**figures, "contaminated": contaminated}
 
@@ -91,7 +98,15 @@ def mark_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_hit_percent: int = 5
 ) -> DataFrame:
-    """The rows that ``mark_contamination`` leaves clean, with all their columns as they were."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    marked = mark_contamination(rows, benchmark, window_words, 0, min_hit_percent)
-    return marked.where(~F.col("contaminated")).select("row.*")
+    """The rows that ``mark_contamination`` leaves clean, with all their columns as they were.
+
+    Only the texts of rows that may have to go are shuffled.
+    """
+    key = documents.unused_name(docs, "_doc")
+    contaminated = materialize(
+        overlap_by_document(_shared_index(docs), benchmark, window_words, slop=0)
+        .where(_is_contaminated(F.col("n_hit"), F.col("n_words"), min_hit_percent))
+        .select(F.col("doc").alias(key))
+    )
+    suspects, clear = sieve.split(docs.withColumn(key, documents.identity()), contaminated, [key])
+    return clear.unionByName(suspects.join(contaminated, key, "left_anti")).drop(key)

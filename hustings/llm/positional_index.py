@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm import documents
+from hustings.llm import documents, sieve
 from hustings.operators.skew import broadcast_if_small
 from hustings.sources.folders import materialize
 from hustings.sources.tables import write_table
@@ -26,9 +26,6 @@ _END = ""
 # Postings are met block by block, so that a word's many places in a long text don't multiply.
 _BLOCK_WORDS = 64
 
-# Candidate documents are marked in a bitmap of this many 64-bit cells, whatever their number.
-_BITMAP_CELLS = 2**22
-
 _MATCH = ["phrase", "id", "digest", "start"]
 
 
@@ -67,16 +64,6 @@ def _postings_of(index: DataFrame, slots: DataFrame) -> DataFrame:
     return index.join(broadcast_if_small(slots.select("term").distinct()), "term", "left_semi")
 
 
-def _postings_in(index: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The postings of the candidates' documents, and of any others that share a bit with one."""
-    code = F.xxhash64("id", "digest")
-    cell, bit = F.shiftright(code, 6).bitwiseAND(_BITMAP_CELLS - 1), code.bitwiseAND(63).cast("int")
-    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    bitmap = candidates.groupBy(cell.alias("cell")).agg(marks.alias("marks"))
-    is_marked = (cell == F.col("cell")) & (F.getbit("marks", bit) == 1)
-    return index.join(F.broadcast(bitmap), is_marked, "left_semi")
-
-
 def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each word of each phrase with its ``offset`` there and its ``rank``, 0 for the rarest.
 
@@ -144,5 +131,6 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     )
     second, rest = F.least(length - 1, F.lit(1)), F.greatest(length - 2, F.lit(0))
     paired = materialize(_intersect(proposed, index, slots.where(rank == 1), second, slop))
-    matches = _intersect(paired, _postings_in(index, paired), slots.where(rank > 1), rest, slop)
+    remaining, _ = sieve.split(index, paired, ["id", "digest"])
+    matches = _intersect(paired, remaining, slots.where(rank > 1), rest, slop)
     return matches.select("phrase", F.struct("id", "digest").alias("doc"), "start", length, "exact")

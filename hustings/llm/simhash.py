@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.llm import documents
+from hustings.llm import documents, sieve
 from hustings.operators.components import component_roots
 from hustings.operators.skew import lookup_join, spread_join
 from hustings.sources.folders import materialize
@@ -265,9 +265,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``."""
+    """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
+
+    Only the texts of rows that may have to go are shuffled.
+    """
     key = documents.unused_name(docs, "_doc")
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.col("doc").alias(key)).distinct()
-    keyed = docs.withColumn(key, documents.identity())
-    return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    surplus = materialize(
+        near_duplicate_groups(docs, shingle_words, max_distance)
+        .groupBy(F.col("doc").alias(key), "is_first")
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
+    )
+    suspects, clear = sieve.split(docs.withColumn(key, documents.identity()), surplus, [key])
+    later = surplus.where(~F.col("is_first")).select(key)
+    firsts = suspects.dropDuplicates([key]).join(later, key, "left_anti")
+    return clear.unionByName(firsts).drop(key)

@@ -21,6 +21,7 @@ CLASHING = (
     *("doc", "_doc", "_found", "_item", "_hot", "_shard", "_place", "row", "record", "r", "id"),
     *("start", "first", "ranges", "kind", "value", "spans", "term", "position", "n_words", "host"),
     *("features", "score", "fingerprint", "shard", "slot", "contaminated", "n_lines_removed"),
+    *("_cell", "_marks", "count", "is_first"),
 )
 
 
