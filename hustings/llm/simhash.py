@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm import documents, sieve
 from hustings.operators.components import component_roots
-from hustings.operators.skew import lookup_join, spread_join
+from hustings.operators.skew import lookup_join, shuffle_partitions, spread_join
 from hustings.sources.folders import materialize
 
 _BITS = 64
@@ -36,6 +36,9 @@ _BUCKET = ("segment", "key")
 # A table bucket with more fingerprints than this is compared in several tasks.
 _BUCKET_ROWS = 5_000
 
+# So few documents with one fingerprint are never worth dealing over several tasks.
+_FEW_COPIES = 200
+
 # Shuffling one lookup costs about as much as this many comparisons of two fingerprints.
 _LOOKUP_COST = 30
 
@@ -253,7 +256,9 @@ def near_duplicate_groups(
     groups = distinct.join(merged, "fingerprint", "left").select(
         "fingerprint", F.coalesce("lowest", "first").alias("first")
     )
-    return spread_join(members, groups, ["fingerprint"], spread_by=["doc"]).select(
+    # Copies are dealt out as soon as they outnumber one task's even share of the documents.
+    even_share = max(members.count() // shuffle_partitions(members), _FEW_COPIES)
+    return spread_join(members, groups, ["fingerprint"], "inner", ["doc"], even_share).select(
         "doc_id",
         "doc",
         "fingerprint",

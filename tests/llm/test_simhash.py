@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from hustings.llm import jobs, simhash
 from tests.building import tuples
@@ -116,3 +117,13 @@ def test_the_job_covers_the_whole_table(spark, small_dir):
     result = tuples(jobs.simhash_groups(spark, small_dir))
     assert Counter(result) == Counter(components(stored(small_dir)))
     assert any(doc_id != first for doc_id, _, first in result)
+
+
+def test_copies_that_outnumber_an_even_share_are_dealt_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = frame(session, [(n, prose(n if n % 2 else "copied", 12)) for n in range(4_000)])
+    copies = simhash.near_duplicate_groups(docs).where("component_id = 0")
+    by_task = [row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 2_000 and max(by_task) <= 1_000
