@@ -20,6 +20,9 @@ _JOBS = (
     jobs.personal_data_spans,
     jobs.packed_pieces,
     jobs.shard_assignments,
+    jobs.nearest_vectors,
+    jobs.training_triples,
+    jobs.filter_interactions,
 )
 
 

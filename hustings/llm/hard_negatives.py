@@ -40,10 +40,6 @@ class Mining:
     sample_cells: int = 2**19
 
 
-def _is_other_row(anchors: Block, numbers: np.ndarray, cells: Cells, rows: slice) -> np.ndarray:
-    return anchors.column("vec_id")[numbers, None] != cells.ids[rows]
-
-
 def is_negative(anchors: Block, numbers: np.ndarray, cells: Cells, rows: slice) -> np.ndarray:
     """Whether each row has another label than each anchor."""
     return anchors.column("label")[numbers, None] != cells.labels[rows]
@@ -51,7 +47,8 @@ def is_negative(anchors: Block, numbers: np.ndarray, cells: Cells, rows: slice)
 
 def is_positive(anchors: Block, numbers: np.ndarray, cells: Cells, rows: slice) -> np.ndarray:
     """Whether each row has the label of each anchor, but not its id."""
-    return _is_other_row(anchors, numbers, cells, rows) & ~is_negative(anchors, numbers, cells, rows)
+    is_other_row = anchors.column("vec_id")[numbers, None] != cells.ids[rows]
+    return is_other_row & ~is_negative(anchors, numbers, cells, rows)
 
 
 def _with_windows(anchors: DataFrame, positives: DataFrame, settings: Mining) -> DataFrame:
@@ -71,7 +68,7 @@ def _with_windows(anchors: DataFrame, positives: DataFrame, settings: Mining) ->
 def mine_hard_negatives(
     vectors: DataFrame, anchors: DataFrame, settings: Mining = Mining(), limits: Limits = Limits()
 ) -> DataFrame:
-    """Training triples ``anchor_id``, ``positive_id`` and ``negative_id``, with ``rank`` and scores.
+    """Triples of ``anchor_id``, ``positive_id`` and ``negative_id``, with ``rank`` and scores.
 
     Both tables have a ``vec_id``, an ``embedding`` and an integer ``label``; other columns are
     ignored. An anchor's positives are its best rows of ``vectors`` with its label and another id.
@@ -98,7 +95,8 @@ def mine_hard_negatives(
     )
     searches = vector_search.as_searches(labelled(anchors))
     positives = best(searches, is_positive, settings.n_positives)
-    negatives = best(_with_windows(searches, positives, settings), is_negative, settings.n_negatives)
+    windows = _with_windows(searches, positives, settings)
+    negatives = best(windows, is_negative, settings.n_negatives)
     pairs = positives.select(
         "search",
         (F.col("rank") - 1).alias("window"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hustings.llm import (
     decontamination,
     documents,
+    filter_audit,
+    hard_negatives,
     host_rules,
     line_dedup,
     masked_lm,
@@ -16,6 +18,7 @@ from hustings.llm import (
     quality_classifier,
     sharding,
     simhash,
+    threshold_search,
     warc_derivatives,
     warc_records,
 )
@@ -38,6 +41,11 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.groupBy("doc_id").agg(F.min("quality").alias("worst")).where("worst = 1")
 
 
+def every_hundredth(vectors: DataFrame) -> DataFrame:
+    """The vectors that the jobs search for: those whose id is divisible by 100."""
+    return vectors.where(F.col("vec_id") % 100 == 0)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in the place of its token ids."""
     pieces = packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -147,3 +155,21 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         "n_near",
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all the others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return threshold_search.top_matches(vectors, every_hundredth(vectors))
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five positives for every hundredth embedding, and ten hard negatives for each of them."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(vectors, every_hundredth(vectors))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five standard filters remove from each source, at each step of each of their orders."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_standard_filters(docs, labels)

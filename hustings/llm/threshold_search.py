@@ -35,7 +35,8 @@ class SortedLists(NamedTuple):
     @classmethod
     def of(cls, rows: Block) -> SortedLists:
         order = np.argsort(rows.vectors, axis=0, kind="stable")[::-1]
-        return cls(rows.column("vec_id"), rows.vectors, order.astype(np.min_scalar_type(len(order))))
+        row_type = np.min_scalar_type(len(order))
+        return cls(rows.column("vec_id"), rows.vectors, order.astype(row_type))
 
     def read(self, queries: np.ndarray, depths: slice) -> np.ndarray:
         """Sorted access: the rows at these depths, from each end that one of the queries reads."""
@@ -66,7 +67,8 @@ def search_lists(shard: Shard, queries: Block, leaders: Leaders) -> int:
             fresh = np.unique(met[unseen[met]])
             unseen[fresh] = False
             scores = vector_search.inner_products(vectors, lists.vectors[fresh])
-            leaders.offer(active, lists.ids[fresh], scores, own_ids[active, None] != lists.ids[fresh])
+            ids = lists.ids[fresh]
+            leaders.offer(active, ids, scores, own_ids[active, None] != ids)
             n_scores += scores.size
             goes_on = lists.thresholds(vectors, depth) >= leaders.needed(active)
             active, vectors = active[goes_on], vectors[goes_on]

@@ -5,14 +5,13 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings import catalog
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 Document = tuple[int | None, str | None]
 
@@ -73,7 +72,4 @@ def assert_extras_kept(rows: Sequence, replaced: Sequence[str] = ()) -> None:
 
 def assert_as_defined(result: DataFrame, job: catalog.Job, data_dir: str) -> None:
     """A job's result is what the SQL file of its name gives."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
-        assert_same_rows(result.toArrow(), connection.sql(catalog.own_sql(job)).to_arrow_table())
+    assert_same_rows(result.toArrow(), run_sql(catalog.own_sql(job), data_dir))
