@@ -51,6 +51,21 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, for tables that are read only until the block ends.
+
+    It is made here and removed here. The library removes nothing else.
+    """
+    folder = output_folder(spark, None, "scratch")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -70,8 +85,8 @@ def staging(spark: SparkSession, folder: str, names: Collection[str]) -> Iterato
     """A folder in which to write the outputs ``names``, which end up in ``folder``.
 
     Earlier outputs of those names stay in place until all the new ones are complete, and so also
-    after a failure. They then move to ``_superseded``, which readers of Parquet skip. The library
-    deletes nothing; how long they stay is for the storage's owner to decide.
+    after a failure. They then move to ``_superseded``, which readers of Parquet skip. How long they
+    stay is for the storage's owner to decide.
     """
     earlier = [name for name in names if exists(spark, f"{folder}/{name}")]
     if not earlier:
