@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm import documents, positional_index, sieve
+from hustings.llm.positional_index import Index
 from hustings.operators.skew import lookup_join
-from hustings.sources.folders import materialize, output_folder
+from hustings.sources.folders import materialize, scratch
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -26,49 +27,52 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _shared_index(docs: DataFrame) -> DataFrame:
-    return positional_index.build_index(docs, output_folder(docs.sparkSession, None, "index"))
-
-
 def _is_contaminated(n_hit: Column, n_words: Column, min_hit_percent: int) -> Column:
     return (n_hit > 0) & (100 * n_hit >= min_hit_percent * n_words)
 
 
 def overlap_by_document(
-    index: DataFrame, benchmark: DataFrame, window_words: int = 13, slop: int = 2
+    index: Index, benchmark: DataFrame, window_words: int = 13, slop: int = 2
 ) -> DataFrame:
     """``n_words``, ``n_hit``, ``n_near`` and ``item_ids`` for every ``doc`` of a stored index."""
     windows = materialize(_windows(benchmark, window_words))
     phrases = windows.select("phrase", "terms").distinct()
-    matches = materialize(positional_index.find_phrases(index, phrases, slop))
+    matches = positional_index.find_phrases(index, phrases, slop)
 
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    hits = matches.groupBy("doc").agg(
-        documents.covered_length(F.collect_set(F.when(F.col("exact"), span))).alias("n_hit"),
-        F.count_if(~F.col("exact")).alias("n_near"),
-    )
-    quoted = matches.where("exact").select("doc", "phrase").distinct()
+    exact = matches.where("exact")
+    hits = exact.groupBy("doc").agg(documents.covered_length(F.collect_set(span)).alias("n_hit"))
+    near = matches.where("NOT exact").groupBy("doc").agg(F.count("*").alias("n_near"))
+    quoted = exact.select("doc", "phrase").distinct()
     items = (
         lookup_join(quoted, windows.select("phrase", "item_id"), ["phrase"], spread_by=["doc"])
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     return (
-        positional_index.document_lengths(index)
-        .join(hits, "doc", "left")
+        index.lengths.join(hits, "doc", "left")
+        .join(near, "doc", "left")
         .join(items, "doc", "left")
         .fillna(0, ["n_hit", "n_near"])
         .withColumn("item_ids", F.coalesce("item_ids", F.array()))
     )
 
 
+def _overlap(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int, index_dir: str | None
+) -> DataFrame:
+    with scratch(docs.sparkSession) as folder:
+        index = positional_index.current_index(docs, index_dir or folder)
+        return materialize(overlap_by_document(index, benchmark, window_words, slop))
+
+
 def mark_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 13,
     slop: int = 2,
     min_hit_percent: int = 5,
-    index: DataFrame | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Add how much of each document is quoted from the ``benchmark`` (``item_id``, ``text``).
 
@@ -76,37 +80,34 @@ def mark_contamination(
     document's ``n_words``, ``n_hit`` lie inside an exact occurrence of a window, and ``item_ids``
     lists whose windows those are. It is ``contaminated`` from ``min_hit_percent`` on, that share
     included. ``n_near`` counts the places where a window occurs only with words up to ``slop`` out
-    of place, which points to edited quotes. Pass the ``index`` of ``docs`` if there is one;
-    otherwise it is built in the shared folder.
+    of place, which points to edited quotes. With an ``index_dir`` the index is kept there, and
+    used again for as long as the documents stay the same.
 
-    Null and empty texts have no words, on either side, and long ones are searched whole. Each row
-    is judged by its own text, also where ids are null or repeated. An item without an id hits but
-    is not listed; repeated items count once. An empty benchmark hits nothing, and no documents give
-    no rows. Columns of the five names above are replaced, and all others are kept.
+    Null and empty texts have no words, on either side; long and repetitive ones are searched whole.
+    Each row is judged by its own text, also where ids are null or repeated. An item without an id
+    hits but is not listed; repeated items count once. An empty benchmark hits nothing, and no
+    documents give no rows. Columns of the five names above are replaced, and all others are kept.
     """
-    if index is None:
-        index = _shared_index(docs)
 
     def marks(found: Column) -> dict[str, Column]:
         contaminated = _is_contaminated(found["n_hit"], found["n_words"], min_hit_percent)
         figures = {name: found[name] for name in ("n_words", "n_hit", "n_near", "item_ids")}
         return {**figures, "contaminated": contaminated}
 
-    return documents.attach(docs, overlap_by_document(index, benchmark, window_words, slop), marks)
+    return documents.attach(docs, _overlap(docs, benchmark, window_words, slop, index_dir), marks)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_hit_percent: int = 5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    min_hit_percent: int = 5,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """The rows that ``mark_contamination`` leaves clean, with all their columns as they were.
 
     Only the texts of rows that may have to go are shuffled.
     """
-    key = documents.unused_name(docs, "_doc")
-    contaminated = materialize(
-        overlap_by_document(_shared_index(docs), benchmark, window_words, slop=0)
-        .where(_is_contaminated(F.col("n_hit"), F.col("n_words"), min_hit_percent))
-        .select(F.col("doc").alias(key))
-    )
-    suspects, clear = sieve.split(docs.withColumn(key, documents.identity()), contaminated, [key])
-    return clear.unionByName(suspects.join(contaminated, key, "left_anti")).drop(key)
+    overlap = _overlap(docs, benchmark, window_words, 0, index_dir)
+    is_contaminated = _is_contaminated(F.col("n_hit"), F.col("n_words"), min_hit_percent)
+    return sieve.drop_documents(docs, overlap.where(is_contaminated))

@@ -1,21 +1,26 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
-The index is a Parquet table with one posting for every word: ``term``, the document's ``id`` and
-``digest``, and ``position``. Each task sorts and writes the postings of its own documents. So
-building it shuffles nothing, and the list of a very common word lies spread over all files.
+The index has one posting for every word: ``term``, the document's ``id`` and ``digest``, and
+``position``. Each task sorts and writes the postings of its own documents. So building them
+shuffles nothing, and the list of a very common word lies spread over all files.
+
+A search packs the positions that it needs into bitmaps. Moving a list by an offset is then a shift,
+and intersecting two is an AND. A text of very few distinct words only sets more bits: it never
+makes a join give more than one row for each row that asks.
 """
 
 from __future__ import annotations
 
 import string
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.llm import documents, sieve
-from hustings.operators.skew import broadcast_if_small
-from hustings.sources.folders import materialize
-from hustings.sources.tables import write_table
+from hustings.operators.skew import lookup_join, spread_join
+from hustings.sources.folders import materialize, staging
+from hustings.sources.tables import is_written, write_table
 
 # Words are cut at every ASCII character that is neither a letter nor a digit.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -23,10 +28,23 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Posted after a document's last word, so that its position is the document's length.
 _END = ""
 
-# Postings are met block by block, so that a word's many places in a long text don't multiply.
-_BLOCK_WORDS = 64
+# A frame is a bitmap of 64 positions, and one begins at every multiple of this step. So any run of
+# positions that is no longer than the step lies within a single frame.
+_FRAME_STEP = 32
+MAX_SLOP = _FRAME_STEP // 2 - 1
+
+_DOC = ["id", "digest"]
+
+# A phrase's rarest term, its second rarest, and the words from the one to the other.
+_LEAD = ["anchor", "second", "second_gap"]
+
 
-_MATCH = ["phrase", "id", "digest", "start"]
+class Index(NamedTuple):
+    """The ``postings``, the ``frequency`` of each ``term``, and the ``n_words`` of each ``doc``."""
+
+    postings: DataFrame
+    frequencies: DataFrame
+    lengths: DataFrame
 
 
 def words(text: Column) -> Column:
@@ -41,96 +59,155 @@ def term(word: Column) -> Column:
     return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(letter_by_letter))
 
 
-def build_index(docs: DataFrame, folder: str) -> DataFrame:
-    """Write the postings of all words of all documents to ``folder/postings``, and return them."""
+def open_index(spark: SparkSession, folder: str) -> Index:
+    """The index that ``build_index`` left in a folder."""
+    return Index(*(spark.read.parquet(f"{folder}/index/{name}") for name in Index._fields))
+
+
+def build_index(docs: DataFrame, folder: str) -> Index:
+    """Index all words of all documents in ``folder/index``, in the place of any earlier index."""
     posted = F.array_append(words(F.col("text")), _END)
     postings = (
         docs.select(documents.identity(), "text")
         .select("doc.*", "text")
-        .select("id", "digest", F.posexplode(posted).alias("position", "word"))
-        .select(term(F.col("word")).alias("term"), "id", "digest", "position")
+        .select(*_DOC, F.posexplode(posted).alias("position", "word"))
+        .select(term(F.col("word")).alias("term"), *_DOC, "position")
     )
-    return write_table(postings.sortWithinPartitions("term"), folder, "postings")
-
-
-def document_lengths(index: DataFrame) -> DataFrame:
-    """``n_words`` for every indexed ``doc``."""
-    ends = index.where(F.col("term") == term(F.lit(_END)))
-    n_words = F.max("position").cast("long").alias("n_words")
-    return ends.groupBy(F.struct("id", "digest").alias("doc")).agg(n_words)
-
-
-def _postings_of(index: DataFrame, slots: DataFrame) -> DataFrame:
-    return index.join(broadcast_if_small(slots.select("term").distinct()), "term", "left_semi")
-
-
-def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Each word of each phrase with its ``offset`` there and its ``rank``, 0 for the rarest.
-
-    A phrase with a word that the corpus lacks can't occur, and is left out.
+    with staging(docs.sparkSession, folder, ["index"]) as staged:
+        postings = write_table(postings.sortWithinPartitions("term"), staged, "index/postings")
+        frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        write_table(frequencies, staged, "index/frequencies")
+        ends = postings.where(F.col("term") == term(F.lit(_END)))
+        lengths = ends.selectExpr("struct(id, digest) AS doc", "bigint(position) AS n_words")
+        write_table(lengths.distinct(), staged, "index/lengths")
+    return open_index(docs.sparkSession, folder)
+
+
+def current_index(docs: DataFrame, folder: str) -> Index:
+    """The folder's index if it is complete and of just these documents, and else a new one."""
+    if is_written(docs.sparkSession, folder, "index/lengths"):
+        index = open_index(docs.sparkSession, folder)
+        given = docs.select(documents.identity(), F.lit(True).alias("is_given")).distinct()
+        both = given.join(index.lengths, "doc", "full")
+        if both.where("is_given IS NULL OR n_words IS NULL").isEmpty():
+            return index
+    return build_index(docs, folder)
+
+
+def _by_rarity(index: Index, phrases: DataFrame) -> DataFrame:
+    """Each phrase's lead, the ``offset`` of its anchor, and the ``rest`` of its words.
+
+    A phrase of one or two words repeats its last, so that all have every part. One with a word that
+    the corpus lacks can't occur, and is left out.
     """
-    slots = phrases.select(
+    listed = phrases.select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    frequencies = _postings_of(index, slots).groupBy("term").agg(F.count("*").alias("frequency"))
+    slots, length = F.col("slots"), F.col("length")
+
+    def relative(slot: Column) -> Column:
+        gap = slot["offset"] - slots[0]["offset"]
+        return F.struct(slot["term"].alias("term"), gap.alias("gap"))
+
+    second = relative(slots[F.least(length - 1, F.lit(1))])
+    rest = F.transform(F.slice(slots, F.least(length, F.lit(3)), length), relative)
     return materialize(
-        slots.join(frequencies, "term")
+        spread_join(listed, index.frequencies, ["term"], spread_by=["phrase"])
         .groupBy("phrase", "length")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("slots"))
-        .where(F.size("slots") == F.col("length"))
-        .select("phrase", "length", F.posexplode("slots").alias("rank", "slot"))
-        .select("phrase", "length", "rank", "slot.offset", "slot.term")
+        .where(F.size(slots) == length)
+        .withColumns(dict(zip(_LEAD, [slots[0]["term"], second["term"], second["gap"]])))
+        .select("phrase", "length", *_LEAD, slots[0]["offset"].alias("offset"), rest.alias("rest"))
     )
 
 
-def _intersect(
-    candidates: DataFrame, postings: DataFrame, slots: DataFrame, needed: Column, slop: int
-) -> DataFrame:
-    """Keep the candidates that have each of their ``needed`` slots within ``slop`` of its place."""
-    expected = F.col("start") + F.col("offset")
-    blocks = F.sequence(*[F.floor((expected + shift) / _BLOCK_WORDS) for shift in (-slop, slop)])
-    wanted = candidates.join(
-        broadcast_if_small(slots.select("phrase", "offset", "term")), "phrase", "left"
-    ).withColumn("block", F.explode_outer(blocks))
-    # Repeated rows post everything again, and must not multiply in the join.
-    posted = _postings_of(postings, slots).distinct()
-    posted = posted.withColumn("block", F.floor(F.col("position") / _BLOCK_WORDS))
+def _bitmap(bit: Column) -> Column:
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int")))
+
+
+def _anchors(postings: DataFrame, block_words: int) -> DataFrame:
+    """Each term's places in each ``block``, as candidates that are still ``exact`` and ``near``."""
+    bit = F.col("position") % block_words
+    return (
+        postings.groupBy(F.col("term").alias("anchor"), *_DOC, F.col("position") - bit)
+        .agg(_bitmap(bit), _bitmap(bit))
+        .toDF("anchor", *_DOC, "block", "exact", "near")
+    )
 
-    def all_within(distance: int) -> Column:
-        found = F.when(F.abs(F.col("position") - expected) <= distance, F.col("offset"))
-        return F.size(F.collect_set(found)) == needed
 
+def _frames(postings: DataFrame) -> DataFrame:
+    """Each term's ``places`` in each ``frame``, which is named by its first position."""
+    position = F.col("position")
+    own = position - position % _FRAME_STEP
     return (
-        wanted.join(posted, ["id", "digest", "term", "block"], "left")
-        .groupBy(*_MATCH, "length")
-        .agg(all_within(slop).alias("near"), (F.bool_and("exact") & all_within(0)).alias("exact"))
-        .where("near")
-        .drop("near")
+        postings.withColumn("frame", F.explode(F.array(own - _FRAME_STEP, own)))
+        .groupBy("term", *_DOC, "frame")
+        .agg(_bitmap(position - F.col("frame")).alias("places"))
     )
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def _intersect(candidates: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Keep the anchors that have ``term`` at ``gap`` words from them, give or take ``slop``."""
+    earliest = F.col("block") + F.col("gap") - slop
+    moved = [f"(places >>> (block + gap + {error} - frame))" for error in range(-slop, slop + 1)]
+    return (
+        candidates.withColumn("frame", earliest - F.pmod(earliest, F.lit(_FRAME_STEP)))
+        .join(_frames(postings), ["term", *_DOC, "frame"])
+        .withColumn("exact", F.expr(f"exact & {moved[slop]}"))
+        .withColumn("near", F.expr(f"near & ({' | '.join(moved)})"))
+        .where(F.col("near") != 0)
+    )
+
+
+def _lists_of(postings: DataFrame, phrases: DataFrame, terms: Column) -> DataFrame:
+    """The postings of the phrases' ``terms``, and a few others that later joins drop."""
+    wanted, _ = sieve.split(postings, phrases.select(F.explode(terms).alias("term")), ["term"])
+    return wanted
+
+
+def _lead_matches(index: Index, phrases: DataFrame, block_words: int, slop: int) -> DataFrame:
+    """Where the two rarest words of a phrase stand right. Phrases with one lead share the work."""
+    leads = materialize(phrases.select(*_LEAD).distinct())
+    postings = materialize(_lists_of(index.postings, leads, F.array("anchor", "second")))
+    anchors = _anchors(_lists_of(postings, leads, F.array("anchor")), block_words)
+    proposed = lookup_join(anchors, leads, ["anchor"], spread_by=[*_DOC, "block"])
+    asking = proposed.withColumns({"term": F.col("second"), "gap": F.col("second_gap")})
+    paired = _intersect(asking, postings, slop)
+    return materialize(paired.select(*_LEAD, *_DOC, "block", "exact", "near"))
+
+
+def find_phrases(index: Index, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every match of every phrase: ``phrase``, ``doc``, ``start``, ``length`` and ``exact``.
 
     ``phrases`` has a unique ``phrase`` and its ``terms``. A phrase is laid over the text with its
-    rarest word in place. It matches if each other word occurs within ``slop`` words of where the
-    phrase has it, and is ``exact`` if all are in place.
+    rarest word in place, the first of equally rare ones. It matches if each other word occurs
+    within ``slop`` words of where the phrase has it, and is ``exact`` if all are in place.
 
-    The rarest word's postings, moved back by its offset, propose the starts. The second rarest list
-    removes nearly all chance proposals. The long lists of common words are then intersected only in
-    the documents that are left.
+    The postings are read twice. The lists of the two rarest words remove nearly all chance
+    candidates, and the long lists of the others are taken only for the documents that are left.
     """
-    if slop < 0:
-        raise ValueError("slop can't be negative")
-    slots, rank, length = _slots_by_rarity(index, phrases), F.col("rank"), F.col("length")
-    proposed = (
-        index.join(broadcast_if_small(slots.where(rank == 0)), "term")
-        .withColumns({"start": F.col("position") - F.col("offset"), "exact": F.lit(True)})
-        .select(*_MATCH, "length", "exact")
-        .distinct()
+    if not 0 <= slop <= MAX_SLOP:
+        raise ValueError(f"slop must be from 0 to {MAX_SLOP}")
+    phrases, block_words = _by_rarity(index, phrases), _FRAME_STEP - 2 * slop
+    paired = _lead_matches(index, phrases, block_words, slop)
+
+    remaining, _ = sieve.split(index.postings, paired, _DOC)
+    slots = phrases.select("*", F.size("rest").alias("n_needed"), F.inline("rest")).drop("rest")
+    asking = lookup_join(paired, slots, _LEAD, spread_by=[*_DOC, "block"])
+    matches = materialize(
+        _intersect(asking, _lists_of(remaining, phrases, F.col("rest.term")), slop)
+        .groupBy("phrase", "length", "offset", "n_needed", *_DOC, "block")
+        .agg(*[F.bit_and(bits).alias(bits) for bits in ("exact", "near")], F.count("*").alias("n"))
+        .where("n = n_needed AND near != 0")
+    )
+    return (
+        matches.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(block_words - 1))))
+        .where("getbit(near, bit) = 1")
+        .selectExpr(
+            "phrase",
+            "struct(id, digest) AS doc",
+            "block + bit - offset AS start",
+            "length",
+            "getbit(exact, bit) = 1 AS exact",
+        )
     )
-    second, rest = F.least(length - 1, F.lit(1)), F.greatest(length - 2, F.lit(0))
-    paired = materialize(_intersect(proposed, index, slots.where(rank == 1), second, slop))
-    remaining, _ = sieve.split(index, paired, ["id", "digest"])
-    matches = _intersect(paired, remaining, slots.where(rank > 1), rest, slop)
-    return matches.select("phrase", F.struct("id", "digest").alias("doc"), "start", length, "exact")

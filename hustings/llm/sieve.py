@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.documents import unused_name
+from hustings.llm.documents import identity, unused_name
+from hustings.sources.folders import materialize
 
 # The bitmap has at most this many 64-bit cells however long the list, so it is safe to broadcast.
 _CELLS = 2**22
@@ -27,3 +28,11 @@ def split(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> tuple[DataF
     bitmap = F.broadcast(listed.groupBy(cell.alias(cell_name)).agg(marks.alias(marks_name)))
     is_marked = (cell == F.col(cell_name)) & (F.getbit(marks_name, bit) == 1)
     return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
+def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose identity is not an ``unwanted`` ``doc``. Only suspects are shuffled."""
+    key = unused_name(docs, "_doc")
+    listed = materialize(unwanted.select(F.col("doc").alias(key)))
+    suspects, clear = split(docs.withColumn(key, identity()), listed, [key])
+    return clear.unionByName(suspects.join(listed, key, "left_anti")).drop(key)

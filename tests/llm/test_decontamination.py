@@ -6,12 +6,14 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from hustings.llm import jobs, positional_index
 from hustings.llm.decontamination import mark_contamination
 from tests.building import sorted_tuples, tuples
+from tests.events import recorded
 from tests.llm.corpus import (
     assert_as_defined,
     assert_extras_kept,
@@ -26,20 +28,34 @@ def words(text):
     return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
 
 
-def scanned(docs, items):
-    owners = defaultdict(set)
+def scanned(docs, items, slop=2):
+    """Each row's id, words, hits, items, verdict and near matches, by trying every place."""
+    owners, anchored = defaultdict(set), defaultdict(list)
     for item_id, text in items:
         for at in range(max(1, len(words(text)) - 12) if words(text) else 0):
             owners[words(text)[at : at + 13]].add(item_id)
-    widths = set(map(len, owners))
+    frequencies = Counter(word for _, text in docs for word in words(text))
+    for window in owners:
+        rarest = min(window, key=frequencies.__getitem__)
+        anchored[rarest].append((window, window.index(rarest)))
     for doc_id, text in docs:
-        found, hit, ids = words(text), set(), set()
-        for width in widths:
-            for at in range(len(found) - width + 1):
-                if found[at : at + width] in owners:
-                    hit.update(range(at, at + width))
-                    ids |= owners[found[at : at + width]] - {None}
-        yield doc_id, len(found), len(hit), tuple(sorted(ids)), 20 * len(hit) >= max(len(found), 1)
+        found, hit, ids, n_near = words(text), set(), set(), 0
+        reach = range(-slop, len(found) + slop)
+        around = {at: found[max(0, at - slop) : at + slop + 1] for at in reach}
+        for at, word in enumerate(found):
+            for window, offset in anchored[word]:
+                places = range(at - offset, at - offset + len(window))
+                if at >= offset and found[places.start : places.stop] == window:
+                    hit.update(places)
+                    ids |= owners[window] - {None}
+                else:
+                    n_near += all(w in around.get(place, ()) for place, w in zip(places, window))
+        is_contaminated = 20 * len(hit) >= max(len(found), 1)
+        yield doc_id, len(found), len(hit), tuple(sorted(ids)), is_contaminated, n_near
+
+
+def figures(rows):
+    return [(r.doc_id, r.n_words, r.n_hit, (*r.item_ids,), r.contaminated, r.n_near) for r in rows]
 
 
 def test_odd_rows_short_items_and_the_threshold(spark):
@@ -56,9 +72,9 @@ def test_odd_rows_short_items_and_the_threshold(spark):
         *[(100 + n, " ".join(draw.choices("xyz", k=90))) for n in range(30)],
     ]
     rows = mark_contamination(frame(spark, docs), frame(spark, items, "item_id")).collect()
-    found = [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in rows]
+    found = figures(rows)
     assert Counter(found) == Counter(scanned(docs, items))
-    assert {(1, 260, 13, (9, 10), True), (2, 261, 13, (9, 10), False)} <= set(found)
+    assert {(1, 260, 13, (9, 10), True, 0), (2, 261, 13, (9, 10), False, 0)} <= set(found)
     assert_extras_kept(rows, ["n_words", "contaminated"])
 
 
@@ -66,7 +82,7 @@ def test_a_stored_index_answers_phrase_and_proximity_queries(spark, tmp_path):
     texts = ["so one rare two end", "one rare x two end", "rare one two end"]
     texts += ["one rare x x two end", "one two end"]
     positional_index.build_index(frame(spark, [*enumerate(texts)]), str(tmp_path))
-    index = spark.read.parquet(f"{tmp_path}/postings")
+    index = positional_index.open_index(spark, str(tmp_path))
     terms = F.transform(positional_index.words(F.col("text")), positional_index.term)
     queries = frame(spark, [(1, "One rare two end"), (2, "rare unheard")], "phrase")
 
@@ -79,6 +95,43 @@ def test_a_stored_index_answers_phrase_and_proximity_queries(spark, tmp_path):
     assert matches(2) == [(1, 0, 1, True), (1, 1, 0, False), (1, 2, -1, False), (1, 3, 0, False)]
 
 
+def test_a_text_of_two_words_multiplies_in_no_join(spark, tmp_path):
+    draw = random.Random(0)
+    items, docs = ([(1, " ".join(draw.choices("01", k=size)))] for size in (250, 2_000))
+    with recorded(spark, tmp_path / "events") as work:
+        rows = mark_contamination(frame(spark, docs), frame(spark, items, "item_id")).collect()
+    assert figures(rows) == list(scanned(docs, items)) and rows[0].n_near > 100_000
+    n_windows, n_blocks = 250 - 12, 2_000 // 28 + 1
+    assert max(work.joins()) <= n_windows * n_blocks * 11
+
+
+def test_a_benchmark_too_large_to_broadcast_shuffles_few_postings(hot_spark, tmp_path):
+    docs = [(n, prose(n, 150).replace(" ", " the ")) for n in range(400)]
+    items = [(n, " ".join(docs[n][1].split()[:40])) for n in range(5)]
+    with recorded(hot_spark, tmp_path / "events") as work:
+        marked = mark_contamination(frame(hot_spark, docs), frame(hot_spark, items, "item_id"))
+        assert sorted(figures(marked.collect())) == list(scanned(docs, items))
+    n_postings, n_terms = 400 * 300, len({word for _, text in docs for word in words(text)})
+    assert max(work.shuffles()) < 1.2 * n_terms < n_postings / 4
+
+
+def test_a_kept_index_is_read_twice_and_rebuilt_only_for_other_documents(spark, tmp_path):
+    docs, items = [(n, prose(n)) for n in range(20)], [(1, prose(3)), (2, prose("later"))]
+
+    def run(docs):
+        tables = frame(spark, docs), frame(spark, items, "item_id")
+        marked = mark_contamination(*tables, index_dir=f"{tmp_path}/kept")
+        assert sorted(figures(marked.collect())) == list(scanned(docs, items))
+
+    run(docs)
+    with recorded(spark, tmp_path / "events") as work:
+        run(docs)
+    assert work.scans("index/postings") == [20 * 41] * 2
+    assert not (tmp_path / "kept/_superseded").exists()
+    run([*docs[:-1], (19, prose("later"))])
+    assert not [*Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*")]
+
+
 def test_an_empty_side(spark):
     some, none = [(1, "a few words")], []
     marked = mark_contamination(frame(spark, some), frame(spark, none, "item_id"))
@@ -91,8 +144,8 @@ def test_the_job_covers_the_whole_table(spark, medium_dir):
         return len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
 
     items = stored(medium_dir, "benchmark", ["item_id", "text"])
-    expected = [(*row[:3], *listed(row[3]), row[4]) for row in scanned(stored(medium_dir), items)]
+    expected = [(*r[:3], *listed(r[3]), *r[4:]) for r in scanned(stored(medium_dir), items)]
     result = jobs.benchmark_overlap(spark, medium_dir)
-    assert sorted_tuples(result.drop("n_near")) == sorted(expected)
+    assert sorted_tuples(result) == sorted(expected)
     assert_as_defined(result, jobs.benchmark_overlap, medium_dir)
-    assert any(row[-1] for row in expected)
+    assert any(row[-2] for row in expected)
