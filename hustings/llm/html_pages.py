@@ -21,15 +21,13 @@ _ANY_TAG = re.compile(rf"<[A-Za-z/!?]{_REST}(?:>|\Z)")
 _TITLE = re.compile(rf"<title(?![\w-]){_REST}>([^<]*+)", re.I)
 _DESCRIBING_TAG = re.compile(rf"<(a|area|link|img|iframe|meta)\s({_REST})>([^<]*+)", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
+_META_TAG = re.compile(rf"<meta[\s/]{_REST}", re.I)
+_CHARSET = re.compile(r"""charset\s*+=\s*+["']?([\w-]+)""", re.I | re.A)
 _BREAK = "\x00"
 
 # No character has such a number, and Python refuses to read one of thousands of digits.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-# How far into a page the HTML standard looks for a declared encoding.
-_DECLARATION_BYTES = 1024
-
 
 class Page(NamedTuple):
     """A page's text, with one line for each block, and what it says about itself."""
@@ -40,14 +38,20 @@ class Page(NamedTuple):
     links: list[dict[str, str]]
 
 
+def _own_charset(content: bytes) -> re.Match | None:
+    """The first encoding that a meta tag names, however far into the page."""
+    tags = _META_TAG.finditer(_UNSEEN.sub("", content.decode("latin-1")))
+    return next(filter(None, (_CHARSET.search(tag[0]) for tag in tags)), None)
+
+
 def decode(content: bytes, content_type: str) -> str:
     """Decode by byte-order mark, else as the HTTP header or the page declares, else as UTF-8."""
     if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return content.decode("utf-16", "replace")
-    declared = _CHARSET.search(content_type.encode() + b";" + content[:_DECLARATION_BYTES])
+    declared = _CHARSET.search(content_type) or _own_charset(content)
     if declared and not content.startswith(codecs.BOM_UTF8):
         try:
-            return content.decode(declared[1].decode(), "replace")
+            return content.decode(declared[1], "replace")
         except (LookupError, ValueError):
             return content.decode("utf-8", "replace")
     return content.decode("utf-8-sig", "replace")

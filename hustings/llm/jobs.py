@@ -20,7 +20,7 @@ from hustings.llm import (
     simhash,
     threshold_search,
     warc_derivatives,
-    warc_records,
+    warc_files,
 )
 
 
@@ -54,7 +54,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def derived_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     """A metadata record and a plain-text record for each response in a folder of WARC files."""
-    return warc_derivatives.build_derivatives(warc_records.read_records(spark, archive_dir))
+    return warc_derivatives.build_derivatives(warc_files.read_records(spark, archive_dir))
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from hustings.llm import html_pages, tasks, warc_records
+from hustings.llm import html_pages, warc_records
 from hustings.llm.html_pages import Page
-from hustings.llm.warc_records import MalformedRecord, Message
+from hustings.llm.warc_records import LARGEST_VALUE, MalformedRecord, Message
 
 _SLICE_BYTES = 4_000_000
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -46,14 +46,14 @@ _SCHEMA = pa.schema(
 )
 
 
-def _read_content(response: Message) -> Page | None:
+def _read_content(response: Message, max_inflated_bytes: int) -> Page | None:
     """The page or plain text that a response holds, or None if it holds something else."""
     if not response.first_line.startswith("HTTP/"):
         raise MalformedRecord("the block is not an HTTP response")
     content_type = response.fields.get("content-type", "").lower()
     if content_type and not content_type.startswith((*_HTML_TYPES, "text/plain")):
         return None
-    text = html_pages.decode(warc_records.content(response), content_type)
+    text = html_pages.decode(warc_records.content(response, max_inflated_bytes), content_type)
     if content_type.startswith("text/plain"):
         return Page(text, None, [], [])
     return html_pages.read_page(text) if content_type or text.lstrip().startswith("<") else None
@@ -85,17 +85,19 @@ def _description(source: Message, response: Message, page: Page | None, digests:
     return json.dumps(described)
 
 
-def _derive(data: bytes | None) -> list[Derivative]:
+def _derive(data: bytes, max_inflated_bytes: int) -> list[Derivative]:
     try:
-        source = warc_records.parse_record(data or b"")
+        source = warc_records.parse_record(data)
     except MalformedRecord as error:
-        return [Derivative(problem=str(error))]
+        fields = warc_records.parse_message(data).fields
+        source_id, uri = fields.get("warc-record-id"), fields.get("warc-target-uri")
+        return [Derivative(refers_to=source_id, target_uri=uri, problem=str(error))]
     if source.fields.get("warc-type", "").lower() != "response":
         return []
     response = warc_records.parse_message(source.body)
     page, problem = None, _digest_problem(source, response)
     try:
-        page = _read_content(response)
+        page = _read_content(response, max_inflated_bytes)
     except MalformedRecord as error:
         problem = problem or str(error)
 
@@ -137,30 +139,45 @@ def _derive(data: bytes | None) -> list[Derivative]:
     return [derivative(kind) for kind in texts]
 
 
-def build_derivatives(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _in_slices(records: pa.Array, max_inflated_bytes: int) -> Iterator[list[tuple]]:
+    """Each derivative after the index of its source, a few megabytes of them at a time."""
+    held, n_bytes = [], 0
+    for index, record in enumerate(records):
+        for derivative in _derive(record.as_py() or b"", max_inflated_bytes):
+            held.append((index, *derivative))
+            n_bytes += len(derivative.record or b"")
+        if held and (n_bytes > _SLICE_BYTES or index + 1 == len(records)):
+            yield held
+            held, n_bytes = [], 0
+
+
+def build_derivatives(
+    records: DataFrame, keep: Sequence[str] = (), max_inflated_bytes: int = LARGEST_VALUE
+) -> DataFrame:
     """One ``Derivative`` row for each record derived from a table of binary WARC ``record``s.
 
     Every response gives a ``metadata`` record: JSON with all its WARC and HTTP headers in order,
     its digests, and the page's title, meta tags and links. HTML and plain text also give a
     ``conversion`` record with the whole text, which is empty for an empty page. Source digests are
     checked and kept as declared, or computed where there are none. Other types of record give
-    nothing. ``warc_records.write_records`` writes the result as WARC files.
-
-    A null, empty or unreadable record gives one row with only its ``problem``. A wrong digest or an
-    undecodable body is named there too, beside what could be derived. A repeated record gives the
-    same rows again, and no records give no rows. The columns in ``keep`` are carried in front,
-    except that a name of the result means the result's column.
+    nothing. ``warc_files.write_records`` writes the result as WARC files.
+
+    A null, empty or unreadable record gives one row with its ``problem``, and its id and address if
+    it has them. A wrong digest or an undecodable body is named there too, beside what could be
+    derived. So is a body that inflates beyond ``max_inflated_bytes``, which can be lowered to guard
+    against compression bombs. A repeated record gives the same rows again, and no records give no
+    rows. The columns in ``keep`` are carried in front, except that a name of the result means the
+    result's column.
     """
     keep = [name for name in keep if name.lower() not in _SCHEMA.names]
     source = records.select(*keep, F.col("record").cast("binary"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tasks.slices(batches, "record", _SLICE_BYTES):
-            derived = [_derive(data) for data in batch["record"].to_pylist()]
-            if origins := [index for index, rows in enumerate(derived) for _ in rows]:
-                columns = zip(*[row for rows in derived for row in rows])
+        for batch in batches:
+            for derived in _in_slices(batch["record"], max_inflated_bytes):
+                origins, *columns = zip(*derived)
                 made = [pa.array(values, field.type) for values, field in zip(columns, _SCHEMA)]
-                carried = [column.take(origins) for column in batch.columns[:-1]]
+                carried = [column.take([*origins]) for column in batch.columns[:-1]]
                 yield pa.record_batch([*carried, *made], names=[*keep, *_SCHEMA.names])
 
     fields = [*source.schema.fields[:-1], *from_arrow_schema(_SCHEMA)]

@@ -1,30 +1,23 @@
-"""WARC records (ISO 28500) as bytes, and files of them as a table with one binary ``record``."""
+"""One WARC record (ISO 28500) as bytes, and the HTTP response inside it."""
 
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+RECORD_END = b"\r\n\r\n"
 
-from hustings.sources import folders
+# The most bytes that Spark can hold in one value.
+LARGEST_VALUE = 2**31 - 1
 
-_RECORD_END = b"\r\n\r\n"
-_MEMBER_END = b"\x00"
-_VERSION = b"WARC/1."
+_GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
 
-# A compressed body that inflates beyond this is reported as malformed, not held in memory.
-_MAX_INFLATED_BYTES = 128 * 1024 * 1024
-
 
 class MalformedRecord(ValueError):
     """A record that can't be read."""
@@ -72,6 +65,8 @@ def parse_record(data: bytes) -> Message:
         raise MalformedRecord("no Content-Length or no WARC-Record-ID")
     if len(record.body) < length:
         raise MalformedRecord("the block is shorter than its Content-Length")
+    if record.body[length:].strip(b"\r\n"):
+        raise MalformedRecord("the block is longer than its Content-Length")
     return record._replace(body=record.body[:length])
 
 
@@ -79,7 +74,7 @@ def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     """A whole record. Headers without a value are left out."""
     lines = "".join([f"{name}: {value}\r\n" for name, value in headers.items() if value])
     head = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
-    return b"".join([head.encode(), block, _RECORD_END])
+    return b"".join([head.encode(), block, RECORD_END])
 
 
 def digest(data: bytes) -> str:
@@ -111,97 +106,29 @@ def unchunked_body(response: Message) -> bytes:
     return body
 
 
-def content(response: Message) -> bytes:
-    """The body without its transfer coding and its compression."""
+def _inflated(body: bytes, coding: str, max_bytes: int) -> bytes:
+    """All members of a compressed body, one after the other."""
+    has_header, members = coding != "deflate" or body[:1] == b"\x78", []
+    while not members or body.startswith(_GZIP_MAGIC):
+        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
+        try:
+            members.append(inflater.decompress(body, max_bytes + 1))
+        except zlib.error as error:
+            raise MalformedRecord(f"the body is not valid {coding}") from error
+        body, max_bytes = inflater.unused_data, max_bytes - len(members[-1])
+        if max_bytes < 0:
+            raise MalformedRecord("the compressed body inflates too far")
+        if not inflater.eof:
+            raise MalformedRecord("the compressed body is cut short")
+    return b"".join(members)
+
+
+def content(response: Message, max_inflated_bytes: int = LARGEST_VALUE) -> bytes:
+    """The whole body without its transfer coding and its compression."""
     body, coding = unchunked_body(response), response.fields.get("content-encoding", "").lower()
     is_gzip = coding in ("gzip", "x-gzip")
-    if coding in ("", "identity") or is_gzip and not body.startswith(b"\x1f\x8b"):
+    if coding in ("", "identity") or is_gzip and not body.startswith(_GZIP_MAGIC):
         return body
     if not is_gzip and coding != "deflate":
         raise MalformedRecord(f"unknown content encoding {coding}")
-    has_header = is_gzip or body[:1] == b"\x78"
-    inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
-    try:
-        inflated = inflater.decompress(body, _MAX_INFLATED_BYTES)
-    except zlib.error as error:
-        raise MalformedRecord(f"the body is not valid {coding}") from error
-    if not inflater.eof:
-        raise MalformedRecord("the compressed body is cut short or inflates too far")
-    return inflated
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Stream ``.warc`` or ``.warc.gz`` files, record by record. Plain files are read in splits.
-
-    Files are cut where one record ends and the next begins, and a block that itself holds such a
-    boundary is put together again by its length. Only if a split of a plain file falls inside that
-    very block does the record come out short, and so as malformed.
-    """
-
-    def mend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_in, missing = [], None, 0
-        for batch in batches:
-            records = []
-            for part, split in zip(batch["part"].to_pylist(), batch["split"].to_pylist()):
-                if held and (missing <= 0 or split != held_in):
-                    records.append(_closed(held, missing))
-                    held = []
-                part = part if part.startswith(b"WARC/") else _VERSION + part
-                if held:
-                    missing -= len(_RECORD_END) + len(part)
-                else:
-                    record = parse_message(part)
-                    held_in, missing = split, (_declared_length(record) or 0) - len(record.body)
-                held.append(part)
-            yield pa.record_batch({"record": pa.array(records, pa.binary())})
-        if held:
-            yield pa.record_batch({"record": [_closed(held, missing)]})
-
-    parts = spark.read.text(path, lineSep=(_RECORD_END + _VERSION).decode()).select(
-        F.col("value").cast("binary").alias("part"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-    )
-    return parts.mapInArrow(mend, "record binary")
-
-
-def _closed(parts: list[bytes], missing: int) -> bytes:
-    """The record of these parts. Only the last one of a file still has its closing lines."""
-    return _RECORD_END.join(parts) + (b"" if missing else _RECORD_END)
-
-
-def _member(record: bytes) -> bytes:
-    """A record as a gzip member, in bytes that end with ``_MEMBER_END``.
-
-    A member's last byte is the highest of its size. From 16 MiB on, an empty member supplies it.
-    """
-    member = gzip.compress(record, compresslevel=6, mtime=0)
-    return member if member.endswith(_MEMBER_END) else member + gzip.compress(b"", mtime=0)
-
-
-def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a new folder of ``.warc.gz`` files, or with ``compression="none"`` of ``.warc`` files.
-
-    Each record is a gzip member of its own, so that archive tools can read it from its offset
-    alone. Null records are skipped. The files get their endings once all of them are written.
-    """
-
-    @F.arrow_udf("binary")
-    def members(batch: pa.Array) -> pa.Array:
-        return pa.array([_member(record.as_py()) for record in batch], pa.binary())
-
-    if compression == "gzip":
-        stored, end, suffix = members("record"), _MEMBER_END, ".warc.gz"
-    elif compression == "none":
-        stored, end, suffix = F.col("record"), _RECORD_END, ".warc"
-    else:
-        raise ValueError("compression must be gzip or none")
-
-    # Spark's text writer ends every row with a separator, so the rows leave theirs to it.
-    rows = records.where(F.col("record").isNotNull()).select(stored.alias("stored"))
-    unclosed = F.substring("stored", 1, F.length("stored") - len(end))
-    rows.select(unclosed.cast("string")).write.text(path, "none", lineSep=end.decode())
-
-    spark = records.sparkSession
-    for name in folders.names_in(spark, path):
-        if name.endswith(".txt"):
-            folders.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{suffix}")
+    return _inflated(body, coding, max_inflated_bytes)

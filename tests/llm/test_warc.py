@@ -9,6 +9,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import zlib
 from collections import Counter
 from email.parser import BytesParser
@@ -18,8 +19,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.llm import html_pages, jobs, warc_records
+from hustings.llm import html_pages, jobs, warc_files
 from hustings.llm.warc_derivatives import build_derivatives
+from tests.events import recorded
 from tests.llm.corpus import prose, stored
 
 PAGE = b"""<!DOCTYPE html><title>A &amp; B</title><meta name=robots content='none'>
@@ -37,6 +39,16 @@ def response(name, body=PAGE, http="Content-Type: text/html", warc="", kind="res
     return head.encode() + block + b"\r\n\r\n"
 
 
+def with_length(record, change):
+    return re.sub(rb"(?<=Length: )\d+", lambda old: b"%d" % (int(old[0]) + change), record, count=1)
+
+
+def split_every(spark, n_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    return session
+
+
 def table(spark, records):
     return spark.createDataFrame(pa.table({"record": pa.array(records, pa.binary())}))
 
@@ -99,7 +111,8 @@ def test_codings_and_odd_records(spark):
         *[("empty", ""), ("long", long_text), ("twice", "2"), ("twice", "2"), ("altered", "x")],
     ]
     assert Counter(row.warc_type for row in rows) == {"metadata": 11, "conversion": 9, None: 4}
-    assert {r.refers_to for r in rows if r.problem} == {"<urn:broken>", "<urn:altered>", None}
+    faulty = {row.refers_to for row in rows if row.problem}
+    assert faulty == {"<urn:broken>", "<urn:altered>", "<urn:cut>", None}
     assert len({row for row in rows if row.refers_to == "<urn:twice>"}) == 2
     assert {row.crawl for row in rows} == {"May"}
 
@@ -110,21 +123,20 @@ def test_no_records(spark):
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_records_survive_a_round_trip_through_files(spark, tmp_path, compression):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    session = split_every(spark, 5_000)
     nested = response("archive", response("inner") * 2, "Content-Type: application/warc")
     records = [nested, *[response(n, bytes(range(256)) + b"\r\n" * (n % 4)) for n in range(60)]]
-    warc_records.write_records(table(session, records).coalesce(1), f"{tmp_path}/w", compression)
+    warc_files.write_records(table(session, records).coalesce(1), f"{tmp_path}/w", compression)
     (part,) = (tmp_path / "w").glob("part-*")
     unpack = gzip.decompress if compression == "gzip" else bytes
     assert unpack(part.read_bytes()) == b"".join(records)
-    again = warc_records.read_records(session, f"{tmp_path}/w").collect()
+    again = warc_files.read_records(session, f"{tmp_path}/w").collect()
     assert sorted(row.record for row in again) == sorted(records)
 
 
 def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     records = [response("a"), response("huge", b"0" * 2**24), response("b", b"")]
-    warc_records.write_records(table(spark, [*records, None]).coalesce(1), f"{tmp_path}/w")
+    warc_files.write_records(table(spark, [*records, None]).coalesce(1), f"{tmp_path}/w")
     (part,) = (tmp_path / "w").glob("part-*.warc.gz")
     rest, members = part.read_bytes(), []
     while rest:
@@ -132,13 +144,13 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
         members.append(inflater.decompress(rest))
         rest = inflater.unused_data
     assert [sha1(member) for member in members if member] == [*map(sha1, records)]
-    again = warc_records.read_records(spark, f"{tmp_path}/w").collect()
+    again = warc_files.read_records(spark, f"{tmp_path}/w").collect()
     assert [sha1(row.record) for row in again] == [*map(sha1, records)]
 
 
 def test_no_records_survive_a_round_trip(spark, tmp_path):
-    warc_records.write_records(table(spark, []), f"{tmp_path}/w")
-    assert warc_records.read_records(spark, f"{tmp_path}/w").isEmpty()
+    warc_files.write_records(table(spark, []), f"{tmp_path}/w")
+    assert warc_files.read_records(spark, f"{tmp_path}/w").isEmpty()
 
 
 def test_the_job_derives_records_from_a_folder_of_archives(spark, tmp_path):
@@ -150,19 +162,94 @@ def test_the_job_derives_records_from_a_folder_of_archives(spark, tmp_path):
     ]
 
 
-def test_visible_text_agrees_with_a_full_parser(small_dir):
+def test_a_damaged_record_is_reported_and_costs_no_other(spark, tmp_path):
+    damages = {
+        **{f"by{n}": lambda record, n=n: with_length(record, n) for n in (-10, 10, 3_000, 10**9)},
+        "truncated": lambda record: record[:-100],
+        "unmeasured": lambda record: record.replace(b"Content-Length", b"Size"),
+    }
+    for name, damage in damages.items():
+        records = [response(f"{name}:{n}") for n in range(100)]
+        records[1] = damage(records[1])
+        (tmp_path / f"{name} 100%.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    rows = jobs.derived_records(spark, str(tmp_path)).collect()
+    intact = [f"<urn:{name}:{n}>" for name in damages for n in range(100) if n != 1]
+    assert sorted(row.refers_to for row in rows if row.warc_type == "conversion") == sorted(intact)
+    reported = sorted(row.refers_to for row in rows if row.problem)
+    assert reported == sorted(f"<urn:{name}:1>" for name in damages)
+
+
+@pytest.mark.parametrize(("session", "split_bytes"), [("spark", 10**8), ("hot_spark", 700)])
+def test_records_inside_records_survive_any_split(request, tmp_path, session, split_bytes):
+    def archive(name, records):
+        return response(name, b"".join(records), "Content-Type: application/warc")
+
+    inner = archive("inner", [response(n, bytes(range(256))) for n in range(8)])
+    records = [response("a"), archive("outer", [inner, with_length(response("b"), 10**6), inner])]
+    records += [with_length(response("c"), 700), *[response("a")] * 2, response("d", b""), inner]
+    (tmp_path / "one.warc").write_bytes(b"".join(records))
+    (tmp_path / "empty.warc").touch()
+    session = request.getfixturevalue(session)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = warc_files.read_records(session, str(tmp_path)).collect()
+    finally:
+        session.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(row.record for row in found) == sorted(records)
+
+
+def test_files_are_read_twice_and_only_uneven_ones_are_shuffled(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/even.warc").write_bytes(b"".join(map(response, range(500))))
+    (tmp_path / "in/uneven.warc").write_bytes(with_length(response("a"), 9) + response("b"))
+    with recorded(spark, tmp_path / "events") as work:
+        assert len(warc_files.read_records(spark, f"{tmp_path}/in").collect()) == 502
+    assert sum(work.scans(f"{tmp_path}/in")) == 2 * 502 and max(work.shuffles()) < 10
+
+
+def test_a_huge_compressed_body_is_converted_whole_unless_a_guard_is_set(spark):
+    http = "Content-Type: text/plain\r\nContent-Encoding: gzip"
+    records = table(spark, [response("a", gzip.compress(b"a" * 2**20) * 130, http)])
+    _, converted = build_derivatives(records).select("block_digest", "problem").collect()
+    assert converted == (sha1(b"a" * 130 * 2**20), None)
+    (guarded,) = build_derivatives(records, max_inflated_bytes=3 * 2**20).collect()
+    assert guarded.warc_type == "metadata" and "inflates too far" in guarded.problem
+
+
+def test_a_charset_counts_however_late_but_only_in_a_meta_tag():
+    head = b"<!-- <meta charset=koi8-r> --><script charset=utf-8>%b</script>" % (b"x;" * 5_000)
+    declared = b"<meta http-equiv=Content-Type content='text/html; charset=latin-1'>"
+    page = html_pages.decode(head + declared + "été".encode("latin-1"), "text/html")
+    assert html_pages.read_page(page).text == "été"
+
+
+def test_archived_pages_give_what_a_full_parser_sees(spark, small_dir, tmp_path):
     class Visible(HTMLParser):
-        seen = ""
+        def __init__(self, html):
+            super().__init__()
+            self.seen, self.links = "", []
+            self.feed(html)
+            self.close()
+
+        def handle_starttag(self, tag, attributes):
+            self.links += [value for name, value in attributes if (tag, name) == ("a", "href")]
 
         def handle_data(self, data):
             if self.cdata_elem not in ("script", "style"):
                 self.seen += data
 
-    for (html,) in stored(small_dir, "pages", ["html"]):
-        parser = Visible()
-        parser.feed(html)
-        parser.close()
-        assert "".join(html_pages.read_page(html).text.split()) == "".join(parser.seen.split())
+    pages = dict(stored(small_dir, "pages", ["page_id", "html"]))
+    archived = table(spark, [response(page_id, html.encode()) for page_id, html in pages.items()])
+    warc_files.write_records(archived, f"{tmp_path}/w")
+    derived = [opened(row.record) for row in jobs.derived_records(spark, f"{tmp_path}/w").collect()]
+    blocks = {(head["WARC-Refers-To"], head["WARC-Type"]): block for head, block in derived}
+    assert len(derived) == 2 * len(pages)
+    for page_id, html in pages.items():
+        about, parsed = json.loads(blocks[f"<urn:{page_id}>", "metadata"]), Visible(html)
+        text = blocks[f"<urn:{page_id}>", "conversion"].decode()
+        assert "".join(text.split()) == "".join(parsed.seen.split())
+        assert [link["url"] for link in about["Links"] if link["path"] == "A@/href"] == parsed.links
+        assert about["Payload-Digest"] == sha1(html.encode())
 
 
 def test_an_absurd_character_reference_is_replaced():
