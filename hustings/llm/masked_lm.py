@@ -8,49 +8,32 @@ the network has a fixed size, and the counts, which grow with the corpus, stay a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm import documents, tasks
+from hustings.llm.tasks import Words
 from hustings.llm.window_network import Shape, WindowNetwork
 from hustings.operators.skew import spread_join
-from hustings.sources.folders import materialize
+from hustings.sources.folders import materialize, scratch
 
 _SLICE_BYTES = 4_000_000
+_PASSAGE_TOKENS = 4_096
 _RUN_TOKENS = 32
 _RUNS_PER_STEP = 64
 _BANDS_PER_DOUBLING = 16
 
 
-class _Tokens(NamedTuple):
-    """The tokens of some texts: how many each has, and each one's index in the hashed ``words``."""
-
-    lengths: np.ndarray
-    indexes: np.ndarray
-    words: np.ndarray
-
-
-def _tokenize(texts: pa.Array) -> _Tokens:
-    split = pc.ascii_split_whitespace(texts)
-    written = split.flatten().dictionary_encode()
-    indexes = written.indices.to_numpy()
-    empty = np.flatnonzero(indexes == pc.index(written.dictionary, "").as_py())
-    bounds = split.offsets.to_numpy()
-    lowered = pc.utf8_lower(written.dictionary).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64).view(np.int64)
-    return _Tokens(np.diff(bounds - empty.searchsorted(bounds)), np.delete(indexes, empty), words)
-
-
 class Lexicon(NamedTuple):
     """The commonest ``words`` with their ``counts``, and the tokens in each unit plus one.
 
@@ -99,9 +82,9 @@ class MaskedModel:
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tasks.slices(batches, "text", _SLICE_BYTES):
-            tokens = _tokenize(batch["text"])
-            counts = np.bincount(tokens.indexes, minlength=len(tokens.words))
-            yield pa.record_batch({"word": tokens.words, "count": counts}).filter(counts > 0)
+            words = Words.of(batch["text"])
+            hashes, counts = tasks.hashes(words.distinct), words.counts()
+            yield pa.record_batch({"word": hashes, "count": counts}).filter(counts > 0)
 
     partial = texts.mapInArrow(count, "word long, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
@@ -134,47 +117,96 @@ def _lexicon(word_counts: DataFrame, shape: Shape, shortlist: int) -> Lexicon:
     return Lexicon(words, counts, unit_counts, n_own)
 
 
+def _passages(texts: DataFrame, lexicon: Lexicon, shape: Shape) -> DataFrame:
+    """The ``units`` of every text as bytes, with long texts cut into several passages."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tasks.slices(batches, "text", _SLICE_BYTES):
+            words = Words.of(batch["text"])
+            units, _ = lexicon.look_up(tasks.hashes(words.distinct))
+            units = units.astype(shape.unit_type)[words.indexes]
+            in_text = np.arange(len(units)) - tasks.offsets(words.lengths)[words.rows()]
+            cuts = np.append(np.flatnonzero(in_text % _PASSAGE_TOKENS == 0), len(units))
+            buffers = [None, *map(pa.py_buffer, [(units.itemsize * cuts).astype(np.int32), units])]
+            passages = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+            yield pa.record_batch({"units": passages})
+
+    return texts.mapInArrow(cut, "units binary")
+
+
+def _dealt(passages: DataFrame, n_blocks: int) -> DataFrame:
+    """Each passage with its ``block`` and its ``repeats`` there, both decided by content alone.
+
+    Copies go to the following blocks in turn, so even a huge group of them fills none.
+    """
+    shares = F.sequence(F.lit(0), F.least("count", F.lit(n_blocks)) - 1)
+    return (
+        passages.groupBy("units")
+        .count()
+        .withColumn("share", F.explode(shares))
+        .selectExpr(
+            f"(pmod(xxhash64(units), {n_blocks}) + share) % {n_blocks} AS block",
+            f"(count - share - 1) div {n_blocks} + 1 AS repeats",
+            "units",
+        )
+    )
+
+
+def _trained_on(blocks: DataFrame, start: MaskedModel, rate: float, seed: list[int]) -> MaskedModel:
+    """The mean of the networks that come of training ``start`` on each block by itself."""
+    shape, parameters, unit_counts = start.shape, start.parameters, start.lexicon.unit_counts
+
+    def descend(block: pa.Table) -> pa.Table:
+        number, block = block["block"][0].as_py(), block.sort_by("units")
+        distinct = block["units"].to_numpy(zero_copy_only=False)
+        passages = np.repeat(distinct, block["repeats"].to_numpy())
+        units = np.frombuffer(b"".join(passages), shape.unit_type)
+        runs, _ = _runs(units, np.fromiter(map(len, passages), int) // units.itemsize, shape)
+        network = WindowNetwork(shape, parameters, unit_counts)
+        for step in _steps(np.random.default_rng([*seed, number]).permutation(len(runs))):
+            network.learn(runs[step], rate)
+        return tasks.update(number, network.parameters, len(units))
+
+    updates = blocks.groupBy("block").applyInArrow(descend, tasks.SUMMAND_SCHEMA)
+    return replace(start, parameters=tasks.averaged(updates, parameters))
+
+
 def train(
     docs: DataFrame,
     shape: Shape = Shape(),
     epochs: int = 1,
     merges: int = 3,
+    block_tokens: int = 2**20,
     learning_rate: float = 0.1,
     shortlist: int = 65_536,
     seed: int = 0,
 ) -> MaskedModel:
     """Count every word, and train the network on every token of every document in each epoch.
 
-    An epoch is dealt into ``merges`` parts. For each part, every task trains a copy of the network
-    on its own texts, and the copies are averaged (McDonald et al., 2010). The result repeats for
-    the same partitioning. The counts of the ``shortlist`` commonest words travel with the network
-    and the rest are joined, which changes only the work.
+    The texts are tokenized once into stored blocks of about ``block_tokens`` at most, and an epoch
+    takes those in ``merges`` turns. In a turn each block trains a copy of the network, and the
+    copies are averaged (McDonald et al., 2010). Content alone decides what a block holds and in
+    which order, so the model is the same however the documents are ordered or partitioned.
+
+    The counts of the ``shortlist`` commonest words travel with the network and the rest are joined,
+    which changes only the work.
     """
-    texts = docs.select(documents.whole_text().alias("text"))
+    spark, texts = docs.sparkSession, docs.select(documents.whole_text().alias("text"))
     word_counts = materialize(_count_words(texts))
     lexicon = _lexicon(word_counts, shape, shortlist)
+    model = MaskedModel(shape, shape.initial_parameters(seed), lexicon, word_counts)
 
-    def trained_on(part: DataFrame, start: np.ndarray, rate: float) -> np.ndarray:
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network, n_tokens = WindowNetwork(shape, start, lexicon.unit_counts), 0
-            shuffler = np.random.default_rng(seed)
-            for batch in tasks.slices(batches, "text", _SLICE_BYTES):
-                tokens = _tokenize(batch["text"])
-                units, _ = lexicon.look_up(tokens.words)
-                runs, _ = _runs(units[tokens.indexes], tokens.lengths, shape)
-                for step in _steps(shuffler.permutation(len(runs))):
-                    network.learn(runs[step], rate)
-                n_tokens += len(tokens.indexes)
-            if n_tokens:
-                yield tasks.update(network.parameters, n_tokens)
-
-        return tasks.averaged(part.mapInArrow(descend, tasks.UPDATE_SCHEMA), start)
-
-    parameters = shape.initial_parameters(seed)
-    for turn in range(epochs * merges):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == turn % merges)
-        parameters = trained_on(part, parameters, learning_rate / (1 + turn) ** 0.5)
-    return MaskedModel(shape, parameters, lexicon, word_counts)
+    blocks_per_turn = math.ceil(lexicon.unit_counts.sum() / (merges * block_tokens))
+    dealt = _dealt(_passages(texts, lexicon, shape), merges * blocks_per_turn).withColumns(
+        {"turn": F.col("block") % merges, "block": F.expr(f"block div {merges}")}
+    )
+    with scratch(spark) as folder:
+        dealt.write.partitionBy("turn").parquet(f"{folder}/blocks")
+        stored = spark.read.schema(dealt.schema).parquet(f"{folder}/blocks")
+        for turn in range(epochs * merges):
+            blocks = stored.where(F.col("turn") == turn % merges)
+            model = _trained_on(blocks, model, learning_rate / (1 + turn) ** 0.5, [seed, turn])
+    return model
 
 
 def _network_scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -184,7 +216,8 @@ def _network_scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(shape, parameters, lexicon.unit_counts)
         for batch in tasks.slices(batches, "text", _SLICE_BYTES):
-            lengths, indexes, words = _tokenize(batch["text"])
+            lengths, indexes, distinct = Words.of(batch["text"])
+            words = tasks.hashes(distinct)
             units, counts = lexicon.look_up(words)
             runs, places = _runs(units[indexes], lengths, shape)
             of_unit = np.concatenate([network.log_probabilities(step) for step in _steps(runs)])

@@ -9,7 +9,8 @@ estimate is unbiased, but a model can overfit it below zero, so it is held at ze
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm import tasks
-from hustings.llm.text_signals import text_signals
+from hustings.llm import documents, sieve, tasks
+from hustings.llm.text_signals import corpus_usage, text_signals
 from hustings.sources.folders import materialize
 
 _BLOCK_ROWS = 16_384
 _POSITIVES_PER_STEP = 4_096
 _STEPS = 300
 _LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 0.1
+_WEIGHT_DECAY = 1.0
 _PRIOR_TURNS = 2
 _BIN_SHARES = np.array([1, 0.99, 0.98, 0.95, 0.9, 0.8, 0.6, 0.4, 0.2])
 
@@ -37,7 +38,7 @@ _BOUND_RISK = 0.1
 
 # Training takes the prior this much, and two standard errors, below its estimate. Too high a prior
 # makes the model pass junk to fill it, while a slightly low one changes no verdict.
-_PRIOR_MARGIN = 0.02
+_PRIOR_MARGIN = 0.05
 
 
 class QualityModel(NamedTuple):
@@ -113,20 +114,21 @@ class _Scale(NamedTuple):
         matrix = features.flatten().to_numpy().reshape(-1, len(self.centre))
         return np.column_stack([(matrix - self.centre) / self.spread, np.ones(len(matrix))])
 
-    def model(self, weights: np.ndarray, prior: float) -> QualityModel:
+    def model(self, weights: np.ndarray, prior: float | None) -> QualityModel:
         plain = weights[:-1] / self.spread
         return QualityModel(plain.tolist(), float(weights[-1] - plain @ self.centre), prior)
 
 
-def _estimate_prior(corpus: DataFrame, score: Column, trusted: np.ndarray) -> tuple[float, float]:
+def _estimate_prior(
+    trusted: np.ndarray, count_above: Callable[[np.ndarray], np.ndarray]
+) -> tuple[float, float]:
     """The prior and its standard error, from the scores of trusted rows that weren't trained on.
 
     Above a score that no bad document reaches, the corpus's share is the prior times the trusted
     documents' share. The threshold with the lowest upper bound on that ratio is taken.
     """
     thresholds = np.quantile(trusted, 1 - _BIN_SHARES, method="lower") - 1e-9
-    above = [F.count_if(F.col("score") >= threshold) for threshold in thresholds.tolist()]
-    n_rows, *counts = corpus.select(score.alias("score")).agg(F.count("*"), *above).first()
+    n_rows, *counts = count_above(np.append(0, thresholds))
     of_all, of_trusted = np.array(counts) / n_rows, (trusted[:, None] >= thresholds).mean(axis=0)
     ratio = of_all / of_trusted
 
@@ -139,6 +141,45 @@ def _estimate_prior(corpus: DataFrame, score: Column, trusted: np.ndarray) -> tu
     return min(1.0, float(ratio[best])), float(error[best] / of_trusted[best])
 
 
+def _learn_in_turns(trusted: np.ndarray, corpus: _Corpus) -> tuple[np.ndarray, float]:
+    """Train on half the trusted rows and estimate the prior on the others; then train on all."""
+    prior = cautious = 0.5
+    for _ in range(_PRIOR_TURNS):
+        weights = corpus.train(trusted[::2], cautious)
+        unseen = 0.5 + 0.5 * np.tanh(trusted[1::2] @ weights / 2)
+        prior, error = _estimate_prior(unseen, partial(corpus.count_above, weights))
+        cautious = max(prior * (1 - _PRIOR_MARGIN) - 2 * error, 0.75 * prior)
+    return corpus.train(trusted, cautious), prior
+
+
+class _Corpus:
+    """Unlabelled ``features``, stored in even blocks that their content alone decides."""
+
+    def __init__(self, rows: DataFrame, n_rows: int, width: int):
+        self.rows, self.scale = rows, _Scale.of(rows, width)
+        number = F.pmod(F.xxhash64("features"), F.lit(math.ceil(n_rows / _BLOCK_ROWS)))
+        members = F.flatten(F.sort_array(F.collect_list("features"))).alias("members")
+        self._blocks = materialize(rows.groupBy(number.alias("number")).agg(members))
+
+    def train(self, positives: np.ndarray, prior: float) -> np.ndarray:
+        """The mean of the weights at which each block has its least risk."""
+        scale, start = self.scale, np.zeros(positives.shape[1])
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                rows = scale.rows(block["members"])
+                weights = _minimise(start, positives, rows, prior)
+                yield from tasks.update(block["number"][0].as_py(), weights, len(rows)).to_batches()
+
+        return tasks.averaged(self._blocks.mapInArrow(descend, tasks.SUMMAND_SCHEMA), start)
+
+    def count_above(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """How many rows score at least each threshold."""
+        scores = self.rows.select(self.scale.model(weights, None).score("features").alias("score"))
+        above = [F.count_if(F.col("score") >= threshold) for threshold in thresholds.tolist()]
+        return np.array(scores.agg(*above).first())
+
+
 def _sample(positives: DataFrame, size: int) -> pa.Array:
     """At most ``size`` distinct feature vectors, chosen and ordered by their hash."""
     distinct, draw = materialize(positives.select("features").distinct()), F.xxhash64("features")
@@ -162,49 +203,30 @@ def fit(corpus: DataFrame, positives: DataFrame, max_positives: int = 20_000) ->
     sample, n_rows = _sample(positives, max_positives), distinct.count()
     if len(sample) < 2 or not n_rows:
         return QualityModel([], 0.0, None)
-    blocks = materialize(distinct.repartition(math.ceil(n_rows / _BLOCK_ROWS)))
-    scale = _Scale.of(blocks, len(sample[0]))
-    trusted = scale.rows(sample)
-
-    def trained(start: np.ndarray, examples: np.ndarray, prior: float) -> np.ndarray:
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := [scale.rows(batch["features"]) for batch in batches if batch.num_rows]:
-                block = np.vstack(parts)
-                yield tasks.update(_minimise(start, examples, block, prior), len(block))
-
-        return tasks.averaged(blocks.mapInArrow(descend, tasks.UPDATE_SCHEMA), start)
-
-    start, prior, cautious = np.zeros(trusted.shape[1]), 0.5, 0.5
-    for _ in range(_PRIOR_TURNS):
-        weights = trained(start, trusted[::2], cautious)
-        held_out = 0.5 + 0.5 * np.tanh(trusted[1::2] @ weights / 2)
-        score = scale.model(weights, prior).score("features")
-        prior, error = _estimate_prior(blocks, score, held_out)
-        cautious = max(prior * (1 - _PRIOR_MARGIN) - 2 * error, 0.75 * prior)
-    return scale.model(trained(start, trusted, cautious), prior)
+    unlabelled = _Corpus(distinct, n_rows, len(sample[0]))
+    return unlabelled.scale.model(*_learn_in_turns(unlabelled.scale.rows(sample), unlabelled))
 
 
-def _described_and_model(
-    docs: DataFrame, trusted_ids: DataFrame, max_positives: int
-) -> tuple[DataFrame, QualityModel]:
-    described = materialize(docs.select("doc_id", text_signals().alias("features")))
+def _scored(docs: DataFrame, trusted_ids: DataFrame, max_positives: int) -> DataFrame:
+    features = text_signals(corpus_usage(docs)).alias("features")
+    described = materialize(docs.select("doc_id", documents.identity(), features))
     positives = described.join(trusted_ids.select("doc_id"), "doc_id", "left_semi")
-    return described, fit(described, positives, max_positives)
+    model = fit(described, positives, max_positives)
+    prior = F.lit(model.prior).cast("double").alias("class_prior")
+    return described.select("doc_id", "doc", model.score("features").alias("score"), prior)
 
 
 def score_quality(
     docs: DataFrame, trusted_ids: DataFrame, max_positives: int = 20_000
 ) -> DataFrame:
-    """Each row's ``doc_id``, its ``score`` from its whole text alone, and the ``class_prior``.
+    """Each row's ``doc_id``, the ``score`` of its whole text, and the ``class_prior``.
 
     ``trusted_ids`` lists the ``doc_id`` of documents known to be good; repeats and unknown ids do
     no harm. A null text scores as an empty one, and equal texts score the same. A row with a null
     id is never trusted, and all rows of a trusted id are. Other columns are ignored. No documents
     give no rows; see ``fit`` for too few trusted ones.
     """
-    described, model = _described_and_model(docs, trusted_ids, max_positives)
-    prior = F.lit(model.prior).cast("double").alias("class_prior")
-    return described.select("doc_id", model.score("features").alias("score"), prior)
+    return _scored(docs, trusted_ids, max_positives).drop("doc")
 
 
 def drop_low_quality(
@@ -212,7 +234,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, with all their columns, to which ``score_quality`` gives 0.5 or more.
 
-    The texts are read a second time rather than shuffled to their scores.
+    Only the texts of rows that may have to go are shuffled.
     """
-    _, model = _described_and_model(docs, trusted_ids, max_positives)
-    return docs.where(model.score(text_signals()) >= 0.5)
+    rejected = _scored(docs, trusted_ids, max_positives).where("score < 0.5")
+    return sieve.drop_documents(docs, rejected)

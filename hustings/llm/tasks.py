@@ -1,16 +1,23 @@
-"""What the operators that run NumPy inside tasks share: bounded batches, and averaged updates."""
+"""What the operators that run NumPy inside tasks share: bounded batches, words and sums."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UPDATE_SCHEMA = "weight double, parameters array<double>"
+from hustings.sources.folders import materialize
+
+# A vector of doubles as bytes, under a small number of its own.
+SUMMAND_SCHEMA = "number long, vector binary"
+
+_FAN_IN = 32
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -29,22 +36,71 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def update(parameters: np.ndarray, weight: float) -> pa.RecordBatch:
-    """The parameters that one task has reached, weighed by the examples that it saw."""
-    return pa.record_batch({"weight": [float(weight)], "parameters": [parameters.astype(float)]})
+class Words(NamedTuple):
+    """The words of some texts: how many each has, and each one's index among the ``distinct``."""
 
+    lengths: np.ndarray
+    indexes: np.ndarray
+    distinct: pa.Array
 
-def averaged(updates: DataFrame, previous: np.ndarray) -> np.ndarray:
-    """The weighted mean of the tasks' parameters, or ``previous`` if no task had an example.
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        """Cut texts that are not null at ASCII white space."""
+        split = pc.ascii_split_whitespace(texts)
+        written = split.flatten().dictionary_encode()
+        indexes = written.indices.to_numpy()
+        empty = np.flatnonzero(indexes == pc.index(written.dictionary, "").as_py())
+        bounds = split.offsets.to_numpy()
+        lengths = np.diff(bounds - empty.searchsorted(bounds))
+        return cls(lengths, np.delete(indexes, empty), written.dictionary)
+
+    def rows(self) -> np.ndarray:
+        """The text that each word is in."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+    def counts(self) -> np.ndarray:
+        """How often each distinct word occurs."""
+        return np.bincount(self.indexes, minlength=len(self.distinct))
+
+
+def hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word in lower case."""
+    lowered = pc.utf8_lower(words).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64).view(np.int64)
+
+
+def summand(number: int, vector: np.ndarray) -> pa.Table:
+    """One row for ``summed``."""
+    return pa.table({"number": [number], "vector": [vector.astype(float).tobytes()]})
 
-    Spark does the averaging, so one vector is fetched however many tasks there were.
+
+def summed(summands: DataFrame) -> np.ndarray | None:
+    """The sum of some vectors, or None if there are none.
+
+    Spark adds them in a tree that their numbers fix, so no task holds more than a few, one vector
+    is fetched, and the rounding is the same in every run.
     """
-    means = (
-        updates.select("weight", F.posexplode("parameters").alias("index", "value"))
-        .groupBy("index")
-        .agg(F.expr("sum(weight * value) / sum(weight)").alias("mean"))
-        .toArrow()
-    )
-    if not means.num_rows:
-        return previous
-    return means.sort_by("index")["mean"].to_numpy().astype(previous.dtype)
+
+    def add(group: pa.Table) -> pa.Table:
+        vectors = (np.frombuffer(data.as_buffer()) for data in group.sort_by("number")["vector"])
+        return summand(group["parent"][0].as_py(), sum(vectors))
+
+    summands = materialize(summands)
+    highest = summands.agg(F.max("number")).first()[0]
+    if highest is None:
+        return None
+    while highest:
+        siblings = summands.withColumn("parent", F.expr(f"number div {_FAN_IN}")).groupBy("parent")
+        summands, highest = siblings.applyInArrow(add, SUMMAND_SCHEMA), highest // _FAN_IN
+    return np.frombuffer(summands.collect()[0].vector)
+
+
+def update(block: int, parameters: np.ndarray, weight: float) -> pa.Table:
+    """The parameters that one block has led to, weighed by the examples in it."""
+    return summand(block, weight * np.append(parameters.astype(float), 1))
+
+
+def averaged(updates: DataFrame, previous: np.ndarray) -> np.ndarray:
+    """The weighted mean of the blocks' parameters, or ``previous`` if there was no block."""
+    total = summed(updates)
+    return previous if total is None else (total[:-1] / total[-1]).astype(previous.dtype)

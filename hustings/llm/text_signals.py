@@ -1,18 +1,27 @@
-"""Figures that tell prose from junk in any language, read from the text alone."""
+"""Figures that tell prose from junk in any language, computed for a batch of texts at a time.
+
+Most describe a text's surface: its kinds of characters and its repetitions. Two hold its words
+against the *usage* of the whole corpus, and so tell language from gibberish of the same shape: how
+unexpected their spelling is, letter by letter, and how unexpected the words themselves are.
+"""
 
 from __future__ import annotations
 
-import math
-import operator
 import string
-from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CHARACTER_CLASSES = {
+from hustings.llm import documents, tasks
+from hustings.llm.tasks import Words
+
+CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
     "digits": string.digits,
     "stops": ".,;:",
@@ -22,12 +31,8 @@ _CHARACTER_CLASSES = {
     "symbols": "#$%&*+<>@^`",
     "line_breaks": "\n",
 }
-_MEMBERS = np.array(
-    [[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()]
-).astype(float)
-
 SIGNALS = (
-    *_CHARACTER_CLASSES,
+    *CHARACTER_CLASSES,
     "doubled_words",
     "repeated_words",
     "commonest_word",
@@ -35,36 +40,163 @@ SIGNALS = (
     "repeated_lines",
     "word_length",
     "length",
+    "odd_spelling",
+    "odd_words",
 )
 
 # Shares are taken as if each text had this many more plain words, so short ones aren't extreme.
+# Spelling is padded by just one, as every letter is evidence of it.
 _PADDING_WORDS = 5
 _PLAIN_WORD_BYTES = 6
 
+# Words are counted by hash, and letters as one of a few symbols, so both tables have a fixed size.
+_WORD_BUCKETS = 2**18
+_SYMBOLS = 64
+
+_SLICE_BYTES = 4_000_000
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+_CLASS_OF_BYTE = np.zeros(256, np.uint8)
+for _number, _members in enumerate(CHARACTER_CLASSES.values(), 1):
+    _CLASS_OF_BYTE[[*_members.encode()]] = _number
+
+# A to Z in either case are 1 to 26, bytes beyond ASCII share the higher symbols, and the rest is 0.
+_SYMBOL_OF_BYTE = np.zeros(256, np.int32)
+_SYMBOL_OF_BYTE[[*string.ascii_letters.encode()]] = 1 + np.arange(52) % 26
+_SYMBOL_OF_BYTE[128:] = 27 + np.arange(128, 256) % (_SYMBOLS - 27)
+
+
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts end to end, and how many each has."""
+    sizes = pc.binary_length(texts).to_numpy()
+    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, sizes.sum()), sizes
+
+
+def _trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter, and each end of a run of them, with the two symbols before; and its word."""
+    data, sizes = _bytes(pc.binary_join_element_wise("  ", words.cast(pa.string()), " ", ""))
+    symbols = _SYMBOL_OF_BYTE[data]
+    at = np.flatnonzero(symbols[2:] | symbols[1:-1])
+    trigrams = (symbols[at] * _SYMBOLS + symbols[at + 1]) * _SYMBOLS + symbols[at + 2]
+    return trigrams, np.repeat(np.arange(len(words)), sizes)[at + 2]
+
+
+def _buckets(words: pa.Array) -> np.ndarray:
+    return tasks.hashes(pc.ascii_trim(words, string.punctuation)) % _WORD_BUCKETS
+
+
+class Usage(NamedTuple):
+    """The surprise above the average, in nats, of each trigram's last symbol and of each word."""
+
+    trigrams: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Usage:
+        """From the ``usage_counts`` of a corpus, each taken as one more."""
+
+        def surprises(table: np.ndarray) -> np.ndarray:
+            nats = np.log((table + 1).sum(axis=1, keepdims=True) / (table + 1))
+            return (nats - (table * nats).sum() / max(table.sum(), 1)).ravel().astype(np.float32)
+
+        trigrams, words = np.split(counts, [_SYMBOLS**3])
+        return cls(surprises(trigrams.reshape(-1, _SYMBOLS)), surprises(words[None]))
+
+
+def usage_counts(texts: pa.Array) -> np.ndarray:
+    """How often the texts have each trigram of symbols, and then each bucket of words."""
+    words = Words.of(texts)
+    counts, (trigrams, owners) = words.counts(), _trigrams(words.distinct)
+    of_words = np.bincount(_buckets(words.distinct), counts, _WORD_BUCKETS)
+    return np.append(np.bincount(trigrams, counts[owners], _SYMBOLS**3), of_words)
+
+
+def corpus_usage(docs: DataFrame) -> Usage:
+    """The usage of all whole texts. Each task sends one table of counts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = tasks.slices(batches, "text", _SLICE_BYTES)
+        total = sum(usage_counts(batch["text"]) for batch in slices)
+        if np.any(total):
+            yield from tasks.summand(TaskContext.get().partitionId(), total).to_batches()
+
+    texts = docs.select(documents.whole_text().alias("text"))
+    counts = tasks.summed(texts.mapInArrow(count, tasks.SUMMAND_SCHEMA))
+    return Usage.of(np.zeros(_SYMBOLS**3 + _WORD_BUCKETS) if counts is None else counts)
+
+
+def _class_counts(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many characters of each class each text has, by class."""
+    classes, n_classes = _CLASS_OF_BYTE[data], len(CHARACTER_CLASSES)
+    at = np.flatnonzero(classes > 0)
+    rows = np.repeat(np.arange(len(sizes)), np.diff(at.searchsorted(tasks.offsets(sizes))))
+    counts = np.bincount(rows * n_classes + classes[at] - 1, minlength=len(sizes) * n_classes)
+    return counts.reshape(-1, n_classes).T
+
+
+def _repetitions(words: Words) -> list[np.ndarray]:
+    """Each text's doubled and repeated words, repeats of its commonest, and repeated triples."""
+    rows, codes, n_texts = words.rows(), words.indexes.astype(np.uint64), len(words.lengths)
+    code_bits = np.uint64(64 - n_texts.bit_length())
+    tags = rows.astype(np.uint64) << code_bits
+
+    def per_text(keys: np.ndarray) -> np.ndarray:
+        repeats = keys[1:][keys[1:] == keys[:-1]]
+        return np.bincount((repeats >> code_bits).astype(int), minlength=n_texts)
+
+    uses = np.sort(tags | codes)
+    distinct, counts = np.unique(uses, return_counts=True)
+    commonest = np.zeros(n_texts, int)
+    np.maximum.at(commonest, (distinct >> code_bits).astype(int), counts - 1)
+
+    mixed = ((codes[:-2] * _MIXER + codes[1:-1]) * _MIXER + codes[2:]) * _MIXER
+    triples = (tags[2:] | mixed >> np.uint64(64) - code_bits)[rows[2:] == rows[:-2]]
+    return [per_text(tags | codes), per_text(uses), commonest, per_text(np.sort(triples))]
+
+
+def _repeated_line_bytes(texts: pa.Array) -> np.ndarray:
+    """For each text, the bytes of the lines that are not blank and equal an earlier one."""
+    split = pc.split_pattern(texts, "\n")
+    lines = split.flatten().dictionary_encode()
+    is_filled = pc.binary_length(pc.ascii_trim_whitespace(lines.dictionary)).to_numpy() > 0
+    sizes = is_filled * pc.binary_length(lines.dictionary).to_numpy()
+    keys = np.sort(pc.list_parent_indices(split).to_numpy() * len(sizes) + lines.indices.to_numpy())
+    rows, codes = np.divmod(keys[1:][keys[1:] == keys[:-1]], len(sizes))
+    return np.bincount(rows, sizes[codes], len(texts))
+
+
+def signals(texts: pa.Array, usage: Usage) -> np.ndarray:
+    """The ``SIGNALS`` of each whole text, as a row. Null counts as empty."""
+    texts = texts.fill_null("")
+    words, (data, sizes) = Words.of(texts), _bytes(texts)
+    n_words, rows = words.lengths + _PADDING_WORDS, words.rows()
+    n_bytes = sizes + _PADDING_WORDS * _PLAIN_WORD_BYTES
+
+    def total(of_distinct: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, of_distinct[words.indexes], len(texts))
 
-def _signals(text: bytes) -> list[float]:
-    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
-    uses = Counter(words)
-    n_words = len(words) + _PADDING_WORDS
-    n_bytes = len(text) + _PADDING_WORDS * _PLAIN_WORD_BYTES
-    n_triples = len(set(map(hash, zip(words, words[1:], words[2:]))))
-    return [
-        *_MEMBERS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / n_bytes,
-        sum(map(operator.eq, words, words[1:])) / n_words,
-        (len(words) - len(uses)) / n_words,
-        (max(uses.values(), default=1) - 1) / n_words,
-        (max(len(words) - 2, 0) - n_triples) / n_words,
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / n_bytes,
-        math.log(n_bytes / n_words),
-        math.log(n_words),
-    ]
+    trigrams, owners = _trigrams(words.distinct)
+    n_symbols = total(np.bincount(owners, minlength=len(words.distinct))) + _PLAIN_WORD_BYTES
+    return np.column_stack(
+        [
+            *_class_counts(data, sizes) / n_bytes,
+            *[count / n_words for count in _repetitions(words)],
+            _repeated_line_bytes(texts) / n_bytes,
+            np.log(n_bytes / n_words),
+            np.log(n_words),
+            total(np.bincount(owners, usage.trigrams[trigrams], len(words.distinct))) / n_symbols,
+            total(usage.words[_buckets(words.distinct)]) / n_words,
+        ]
+    )
 
 
-def text_signals(text: Column | str = "text") -> Column:
-    """The ``SIGNALS`` of a whole text, as an array. Null counts as empty."""
+def text_signals(usage: Usage) -> Column:
+    """The ``SIGNALS`` of the ``text``, as an array."""
 
     @F.arrow_udf("array<double>")
-    def signals(texts: pa.Array) -> pa.Array:
-        return pa.array([_signals(text.as_py() or b"") for text in texts], pa.list_(pa.float64()))
+    def described(texts: pa.Array) -> pa.Array:
+        slices = tasks.slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+        values = np.concatenate([signals(batch["text"], usage) for batch in slices], axis=None)
+        return pa.ListArray.from_arrays(len(SIGNALS) * np.arange(len(texts) + 1), values)
 
-    return signals((F.col(text) if isinstance(text, str) else text).cast("binary"))
+    return described("text")

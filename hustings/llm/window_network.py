@@ -32,6 +32,11 @@ class Shape:
         """The number of units, and also the code for a place outside any document."""
         return self.branches**self.depth
 
+    @property
+    def unit_type(self) -> np.dtype:
+        """The smallest type that holds a unit."""
+        return np.min_scalar_type(self.n_units)
+
     def layers(self) -> list[tuple[int, int]]:
         return [
             (self.n_units + 1, self.embedding),

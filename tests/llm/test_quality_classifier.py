@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -80,3 +82,33 @@ def test_the_job_is_accurate_on_labels_that_it_never_reads(spark, medium_dir, tm
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
     again = dict(tuples(jobs.quality_scores(spark, str(tmp_path)), "doc_id", "score"))
     assert again == approx({row.doc_id: row.score for row in rows}, abs=1e-9)
+
+
+def test_gibberish_in_the_shape_of_good_documents_is_rejected(spark, medium_dir):
+    docs, draw = dict(stored(medium_dir)), random.Random(0)
+    quality = dict(stored(medium_dir, "labels", ["doc_id", "quality"]))
+
+    def consonants(letters):
+        return "".join(draw.choices("bcdfghjklmnpqrstvwxz", k=len(letters[0])))
+
+    # Corrupted texts made up for the test.
+    good = [doc_id for doc_id, label in quality.items() if label == 1]
+    planted = {-1 - doc_id: re.sub("[a-z]+", consonants, docs[doc_id]) for doc_id in good[:100]}
+    corpus = frame(spark, [*docs.items(), *planted.items()])
+    scored = score_quality(corpus, jobs.trusted_ids(spark, medium_dir))
+    scores = dict(tuples(scored, "doc_id", "score"))
+    assert max(map(scores.get, planted)) < 0.5
+    assert np.mean([(scores[doc_id] >= 0.5) == label for doc_id, label in quality.items()]) > 0.98
+
+
+def test_the_fit_comes_as_low_as_a_search_of_all_boundaries(spark):
+    draw = np.random.default_rng(2)
+    trusted, mixed = draw.normal(2, 1, 3_000), draw.normal(np.repeat([2, -1], [1_800, 1_200]), 1)
+    tables = [pa.table({"features": values[:, None].tolist()}) for values in (mixed, trusted)]
+    model = quality_classifier.fit(*map(spark.createDataFrame, tables))
+
+    def error_rate(boundary):
+        return np.mean((mixed >= boundary) != (np.arange(3_000) < 1_800))
+
+    least = min(map(error_rate, np.linspace(-3, 4, 700)))
+    assert error_rate(-model.bias / model.weights[0]) < least + 0.03
