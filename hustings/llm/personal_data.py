@@ -3,7 +3,8 @@
 Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words
 beside them become patterns, such as "call me _". Patterns and identifiers then vouch for each other
 in turns (Brin, 1998; Agichtein and Gravano, 2000), which finds identifiers in formats that no
-expression here describes.
+expression here describes. It errs towards marking: once "number _" is trusted for phones, it also
+vouches for order numbers.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.llm import documents
+from hustings.llm import documents, sieve
 from hustings.llm.documents import let
-from hustings.operators.skew import broadcast_if_small, spread_join
+from hustings.operators.skew import spread_join
 from hustings.sources.folders import materialize
 
 
@@ -29,6 +30,9 @@ class Bootstrap:
     that an identifier beside it is of that kind. One of another kind counts fully against it, and
     one of no known kind by ``unknown_weight``. At least ``min_selectivity`` of all uses of its
     words in the corpus must stand beside an identifier, which rules out "of the _".
+
+    A discovered identifier is marked wherever it stands, so one with fewer than ``min_length``
+    characters is not taken for one: a year or an hour would be marked all over the corpus.
     """
 
     iterations: int = 3
@@ -36,12 +40,13 @@ class Bootstrap:
     min_confidence: float = 0.6
     unknown_weight: float = 0.1
     min_selectivity: float = 0.3
+    min_length: int = 5
 
 
 class _Format(NamedTuple):
     pattern: str
     clue: str
-    is_valid: Callable[[Column], Column]
+    is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
 def _digits(value: Column) -> Column:
@@ -72,7 +77,6 @@ _FORMATS = {
     "email": _Format(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         "@",
-        lambda value: F.lit(True),
     ),
     "ip": _Format(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", _is_ip),
     "card": _Format(r"[0-9](?:[ -]?[0-9])++", r"[0-9][ 0-9-]{12}", _is_card),
@@ -91,11 +95,10 @@ _CANDIDATE = _Format(
     rf"|(?<![\w@][.%+/-])(?=(?:[A-Za-z]++[%+/-]?)*+(?:[0-9@_]|\.\w|{_SPELT_SIGN}))[\w@]++)"
     rf"(?:(?:[.%+/-]|{_SPELT_SIGN})?[\w@]++)*+",
     r"[0-9@_.)\]](?:(?<![.])|\w)",
-    lambda value: F.length(value) >= 6,
 )
 
 _NOT_LETTERS = r"\P{L}+"
-_CONTEXT_CHARS = 80
+_TWO_WORDS = r"\A(?:\P{L}*+\p{L}*+){2}"
 _SPANS = "array<struct<start: long, end: long, kind: string, seed: boolean, confidence: double>>"
 
 
@@ -105,8 +108,8 @@ def _context_words(text: Column) -> Column:
 
 def _patterns(before: Column, after: Column) -> Column:
     """The wordings around a mention, with ``_`` for the mention: up to two words on one side."""
-    left = _context_words(F.right(before, F.lit(_CONTEXT_CHARS)))
-    right = _context_words(F.left(after, F.lit(_CONTEXT_CHARS)))
+    left = _context_words(F.reverse(F.regexp_extract(F.reverse(before), _TWO_WORDS, 0)))
+    right = _context_words(F.regexp_extract(after, _TWO_WORDS, 0))
 
     def wordings(left: Column, right: Column) -> Column:
         last, space = F.get(left, F.size(left) - 1), F.lit(" ")
@@ -139,12 +142,13 @@ def _matches(kind: str | None, form: _Format) -> Column:
     return F.when(F.col("text").rlike(form.clue), found).otherwise(F.array())
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _mentions(docs: DataFrame, min_length: int) -> DataFrame:
     """Seeds, and the candidates that overlap none, with their places and their patterns.
 
     A candidate's ``kind`` is null.
     """
-    formats = [*_FORMATS.items(), (None, _CANDIDATE)]
+    candidate = _CANDIDATE._replace(is_valid=lambda value: F.length(value) >= min_length)
+    formats = [*_FORMATS.items(), (None, candidate)]
     matches = (
         docs.where(F.col("text").rlike(_CANDIDATE.clue))
         .select(documents.identity(), "text")
@@ -170,19 +174,19 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _wording_counts(docs: DataFrame, wordings: DataFrame) -> DataFrame:
-    """How often the whole corpus has each hashed ``wording`` of one or two words."""
+    """How often the whole corpus has each hashed ``wording`` of one or two words.
+
+    Uses are sieved and counted where they are read, so a few other wordings are counted too.
+    """
     pairs = let(
         _context_words(documents.whole_text()),
         lambda words: F.arrays_zip(words, F.slice(words, 2, F.size(words))),
     )
     hashes = F.array(F.xxhash64("word"), F.xxhash64(F.concat("word", F.lit(" "), "next")))
-    return (
-        docs.select(F.inline(pairs).alias("word", "next"))
-        .select(F.explode(hashes).alias("wording"))
-        .join(broadcast_if_small(wordings), "wording", "left_semi")
-        .groupBy("wording")
-        .agg(F.count("*").alias("n_uses"))
-    )
+    neighbours = docs.select(F.inline(pairs).alias("word", "next"))
+    uses = neighbours.select(F.explode(hashes).alias("wording"))
+    wanted, _ = sieve.split(uses, wordings, ["wording"])
+    return wanted.groupBy("wording").agg(F.count("*").alias("n_uses"))
 
 
 def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -256,7 +260,7 @@ def find_personal_data(
     its own text, also where ids are null or repeated; copies add no support to a pattern. A column
     ``spans`` is replaced and all others are kept. No documents give no rows.
     """
-    mentions, is_seed = materialize(_mentions(docs)), F.col("kind").isNotNull()
+    mentions, is_seed = materialize(_mentions(docs, settings.min_length)), F.col("kind").isNotNull()
     seeds = mentions.where(is_seed).drop("patterns")
     graph = materialize(_pattern_graph(docs, mentions, settings))
     given = seeds.select("value", "kind")

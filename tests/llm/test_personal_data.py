@@ -8,11 +8,14 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+from pytest import approx
 
 from hustings.llm import jobs
 from hustings.llm.personal_data import Bootstrap, find_personal_data, redacted_text
 from tests.building import sorted_tuples
+from tests.events import recorded
 from tests.llm.corpus import assert_extras_kept, frame, odd_documents, prose, stored
 
 
@@ -78,6 +81,78 @@ def test_patterns_find_unseen_formats_step_by_step(hot_spark):
     assert discovered(hot_spark, texts) == first_step + Counter([("phone", "(0161)496-0000")])
 
 
+def bootstrapped(mentions, fillers):
+    """Each value's confidence and kind, from texts of two words, a value and two words."""
+    values, beside, uses = defaultdict(set), Counter(), Counter()
+    for a, b, value, c, d in mentions:
+        for pattern in (f"{b} _", f"{a} {b} _", f"_ {c} {d}"):
+            values[pattern].add(value)
+            beside[pattern] += 1
+    for text in [*map(" ".join, mentions), *fillers]:
+        words = re.findall("[a-z]+", text)
+        uses.update([*words, *map(" ".join, zip(words, words[1:]))])
+    selective = [p for p in values if beside[p] >= 0.3 * uses[p.strip("_ ")]]
+    known = given = {m[2]: (1.0, seeds(m[2])[0][0]) for m in mentions if seeds(m[2])}
+    for _ in range(3):
+        votes = defaultdict(list, {value: [vote] for value, vote in given.items()})
+        for pattern in selective:
+            judged = [known[value] for value in values[pattern] if value in known]
+            weight = len(judged) + 0.1 * (len(values[pattern]) - len(judged)) + 1
+            for kind in FORMATS:
+                support = [confidence for confidence, theirs in judged if theirs == kind]
+                if len(support) >= 3 and sum(support) / weight >= 0.6:
+                    for value in values[pattern]:
+                        votes[value].append((sum(support) / weight, kind))
+        known = {value: max(cast) for value, cast in votes.items()}
+    return known
+
+
+def test_confidences_match_a_plain_version_and_planted_identifiers_are_found(hot_spark):
+    draw, common = random.Random(0), ["the", "and", "for", "now", "see", "new", "our", "all"]
+    wordings = {
+        "phone": ["call me", "phone number", "dial direct", "fax line"],
+        "ip": ["server address", "ping host", "client node", "route via"],
+        "order": ["order number", "invoice code", "parcel mark", "stock item"],
+    }
+    forms = {"phone": ("+44 20 7946 0%d", "0161-496-%d"), "ip": ("192.0.2.%d", "192_0_2_%d")}
+    mentions, planted = [], {}
+    for kind in draw.choices([*wordings], k=900):
+        is_unseen = draw.random() < 0.4
+        value = forms.get(kind, ["77-%d"] * 2)[is_unseen] % draw.randrange(100, 200)
+        # No seed stands after a kind's last wording, so that takes a second step to learn.
+        telling = draw.choice(wordings[kind][: 3 + is_unseen]).split()
+        before = telling if draw.random() < 0.9 else draw.sample(common, 2)
+        mentions.append((*before, value, *draw.sample(common, 2)))
+        planted |= {value: kind} if is_unseen and kind in forms else {}
+    fillers = [" ".join(draw.choices(common, k=100)) for _ in range(100)]
+    docs = frame(hot_spark, [*enumerate([*map(" ".join, mentions), *fillers])])
+    spans = [(row.text, span) for row in find_personal_data(docs).collect() for span in row.spans]
+    found = {text[span.start : span.end]: (span.confidence, span.kind) for text, span in spans}
+    expected = bootstrapped(mentions, fillers)
+    assert found == {value: (approx(share), kind) for value, (share, kind) in expected.items()}
+    new = {value: kind for value, (confidence, kind) in found.items() if confidence < 1}
+    assert len(new.items() & planted.items()) >= 0.9 * len(planted)
+    # One word of context can mislead: through "number _", order numbers pass for phones too.
+    assert {(value[:3], new[value]) for value in new.keys() - planted.keys()} == {("77-", "phone")}
+
+
+def test_wording_is_whole_words_at_any_distance_and_short_values_are_a_setting(spark):
+    long_word, gap = "x" * 100, " " * 90
+    texts = [f"{start} +44 20 7946 010{n}" for start in ("call me", long_word) for n in range(9)]
+    texts += [f"call me{gap}020 7946 0001", "call me 61234", "call me 6123", f"{long_word} 71234"]
+    texts += [f"other{long_word} 81234"]
+    expected = Counter(("phone", value) for value in ("020 7946 0001", "61234", "71234"))
+    assert discovered(spark, texts, iterations=1) == expected
+    assert discovered(spark, texts, iterations=1, min_length=4) - expected == {("phone", "6123"): 1}
+
+
+def test_the_words_of_the_corpus_are_counted_where_they_are_read(hot_spark, tmp_path):
+    texts = [f"{prose(n % 30, 2)} u{n}@example.org {prose(-n, 500)}" for n in range(120)]
+    with recorded(hot_spark, tmp_path / "events") as work:
+        discovered(hot_spark, texts, iterations=1)
+    assert max(work.shuffles()) < 120 * 500 / 20
+
+
 def test_common_mixed_and_copied_wordings_discover_nothing(spark):
     texts = [f"of the u{n}@example.org" for n in range(10)] + ["of the AB-123456"]
     texts += [f"of the {prose(n)}" for n in range(60)]
