@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from hustings.llm import jobs
+from hustings.llm import jobs, warc_files
 from hustings.session import build_session
 from hustings.sources.tables import write_table
 
@@ -18,7 +18,9 @@ _JOBS = (
     jobs.simhash_groups,
     jobs.benchmark_overlap,
     jobs.personal_data_spans,
+    jobs.redacted_documents,
     jobs.packed_pieces,
+    jobs.training_sequences,
     jobs.shard_assignments,
     jobs.nearest_vectors,
     jobs.training_triples,
@@ -35,8 +37,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--input", required=True, help="the data folder")
         command.add_argument("--output", required=True, help="the folder to write the table in")
         command.set_defaults(job=job)
+    commands.choices["derived_records"].add_argument("--warc", help="a new folder for WARC files")
+    commands.choices["benchmark_overlap"].add_argument("--index", help="where to keep the index")
     args = parser.parse_args(argv)
-    write_table(args.job(build_session(), args.input), args.output, args.job.__name__).show()
+    options = {"index_dir": args.index} if "index" in args else {}
+    result = args.job(build_session(), args.input, **options)
+    stored = write_table(result, args.output, args.job.__name__)
+    if getattr(args, "warc", None):
+        warc_files.write_records(stored, args.warc)
+    stored.show()
 
 
 if __name__ == "__main__":

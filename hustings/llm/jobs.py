@@ -90,6 +90,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with the kind of each piece of personal data in its place."""
+    found = personal_data.find_personal_data(read_corpus_table(spark, data_dir))
+    text = personal_data.redacted_text().alias("text")
+    return found.select("doc_id", text, F.size("spans").alias("n_redacted"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of all documents, packed in sequences of at most 2,048."""
+    return packing.sequences(packing.token_pieces(read_corpus_table(spark, data_dir)))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document, or piece of a long one, in sequences of 2,048 tokens."""
     return packing_manifest(read_corpus_table(spark, data_dir))
@@ -140,11 +152,12 @@ def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_overlap(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """How many words of each document are quoted from the benchmark, and from which items."""
-    marked = decontamination.mark_contamination(
-        read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
-    )
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    marked = decontamination.mark_contamination(*tables, index_dir=index_dir)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return marked.select(
         "doc_id",

@@ -130,14 +130,15 @@ def _best_packings(regions: DataFrame, capacity: int, settings: Evolution) -> Da
     return elites.groupBy("region").agg(fewest_bins.alias("bins"))
 
 
+def _with_regions(items: DataFrame, settings: Evolution) -> DataFrame:
+    n_regions = max(1, math.ceil(items.count() / settings.region_pieces))
+    return items.withColumn("region", F.pmod(F.xxhash64("item"), F.lit(n_regions)))
+
+
 def _placements(items: DataFrame, capacity: int, settings: Evolution) -> DataFrame:
     """Each ``item`` with its ``sequence_id``, which is the first item there, and its ``offset``."""
-    n_regions = max(1, math.ceil(items.count() / settings.region_pieces))
-    regions = materialize(
-        items.groupBy(F.pmod(F.xxhash64("item"), F.lit(n_regions)).alias("region")).agg(
-            F.sort_array(F.collect_list(F.struct("length", "item")), asc=False).alias("items")
-        )
-    )
+    longest_first = F.sort_array(F.collect_list(F.struct("length", "item")), asc=False)
+    regions = materialize(items.groupBy("region").agg(longest_first.alias("items")))
 
     def placed(members: Column) -> Column:
         def place(member: Column, index: Column) -> Column:
@@ -155,7 +156,15 @@ def _placements(items: DataFrame, capacity: int, settings: Evolution) -> DataFra
 
     sequences = F.transform("bins", lambda indexes: documents.let(members(indexes), placed))
     best = _best_packings(regions, capacity, settings)
-    return regions.join(best, "region").select(F.inline(F.flatten(sequences)))
+    return regions.join(best, "region").select("region", F.inline(F.flatten(sequences)))
+
+
+def _numbered(pieces: DataFrame, item: str, capacity: int) -> DataFrame:
+    """The pieces, stored with a unique number in the column ``item``."""
+    numbered = materialize(pieces.withColumn(item, F.monotonically_increasing_id()))
+    if not numbered.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}").isEmpty():
+        raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    return numbered
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, settings: Evolution = Evolution()) -> DataFrame:
@@ -165,30 +174,49 @@ def pack(pieces: DataFrame, capacity: int = 2048, settings: Evolution = Evolutio
     the search, so drop a payload that isn't needed afterwards. Every row is a piece of its own, so
     equal and repeated rows are all placed. The two columns replace any of their names, and no
     pieces give no rows. A length that is null, below 1 or above the ``capacity`` is an error.
+
+    Pieces are numbered as they are read, and their numbers decide regions, ties between equal
+    lengths and sequence ids. So the result repeats only for the same order and partitioning.
     """
     item, length = documents.unused_name(pieces, "_item"), F.col("length")
-    numbered = materialize(
-        pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
-    )
-    if not numbered.where(length.isNull() | ~length.between(1, capacity)).isEmpty():
-        raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    numbered = _numbered(pieces.drop("sequence_id", "offset"), item, capacity)
     short = numbered.where(length < capacity).select(F.col(item).alias("item"), length.cast("long"))
-    placements = _placements(short, capacity, settings).withColumnRenamed("item", item)
+    placements = _placements(_with_regions(short, settings), capacity, settings)
+    placements = placements.drop("region").withColumnRenamed("item", item)
     alone = {"sequence_id": F.coalesce("sequence_id", item), "offset": F.zeroifnull("offset")}
     return numbered.join(placements, item, "left").withColumns(alone).drop(item)
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with all its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+def _assembled(pieces: DataFrame) -> DataFrame:
+    """From each sequence's ordered ``pieces``, its ids end to end and where they are from."""
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(pieces)
-        .select(
-            "sequence_id",
-            ids.alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+    origins = [F.col("pieces")[name].alias(f"{name}s") for name in ("doc_id", "offset", "piece")]
+    return pieces.select("sequence_id", ids.alias("ids"), *origins)
+
+
+def sequences(
+    pieces: DataFrame, capacity: int = 2048, settings: Evolution = Evolution()
+) -> DataFrame:
+    """Pack ``token_pieces`` as ``pack`` does, and put the training sequences together.
+
+    Returns each ``sequence_id`` with all its ``ids``, in the form that the pieces have, and those
+    pieces' ``doc_ids``, ``offsets`` and numbers in their documents, ``pieces``. The ids of a piece
+    that fills a sequence are not shuffled, and the others' once, to their region.
+    """
+    numbered = _numbered(pieces.select("doc_id", "piece", "length", "ids"), "item", capacity)
+    member = F.struct("offset", "doc_id", "piece", "ids")
+    alone = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("long")}
+    full = numbered.where(F.col("length") == capacity).withColumns(alone)
+
+    short = _with_regions(numbered.where(F.col("length") < capacity), settings)
+    both = short.unionByName(_placements(short, capacity, settings), allowMissingColumns=True)
+    # Grouping within regions needs no further shuffle, where a join by item would need two.
+    filled = [F.any_value(name, True).alias(name) for name in both.drop("region", "item").columns]
+    shared = (
+        both.repartition("region")
+        .groupBy("region", "item")
+        .agg(*filled)
+        .groupBy("region", "sequence_id")
+        .agg(F.sort_array(F.collect_list(member)).alias("pieces"))
     )
+    return _assembled(shared).union(_assembled(full.withColumn("pieces", F.array(member))))

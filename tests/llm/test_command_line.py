@@ -1,11 +1,29 @@
-"""A corpus job run from the command line."""
+"""Corpus jobs run from the command line."""
 
 import pyarrow.parquet as pq
 
 from hustings.llm.__main__ import main
+from hustings.llm.warc_files import read_records
 from tests.llm.corpus import stored
+from tests.llm.test_warc import response
 
 
 def test_a_job_writes_its_table(spark, small_dir, tmp_path):
     main(["shard_assignments", "--input", small_dir, "--output", str(tmp_path)])
     assert pq.read_table(tmp_path / "shard_assignments").num_rows == len(stored(small_dir))
+
+
+def test_derived_records_are_also_written_as_an_archive(spark, tmp_path):
+    (tmp_path / "in.warc").write_bytes(response("a"))
+    folders = ["--input", f"{tmp_path}/in.warc", "--output", str(tmp_path)]
+    main(["derived_records", *folders, "--warc", f"{tmp_path}/out"])
+    archived = [row.record for row in read_records(spark, f"{tmp_path}/out").collect()]
+    assert archived == pq.read_table(tmp_path / "derived_records")["record"].to_pylist() != []
+
+
+def test_redacted_texts_differ_just_where_something_was_found(spark, small_dir, tmp_path):
+    main(["redacted_documents", "--input", small_dir, "--output", str(tmp_path)])
+    rows = pq.read_table(tmp_path / "redacted_documents").to_pylist()
+    texts = dict(stored(small_dir))
+    assert all((row["text"] != texts[row["doc_id"]]) == (row["n_redacted"] > 0) for row in rows)
+    assert any("<email>" in row["text"] for row in rows)

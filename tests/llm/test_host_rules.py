@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from statistics import mean, variance
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,33 @@ def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(hot_spark):
     assert rates[None] is None
 
 
+def verdicts(docs):
+    """Each document's host rate and whether it is kept, one document and one host at a time."""
+    failed, by_host = {}, defaultdict(list)
+    for doc_id, text, host in docs:
+        _, n_words, _, n_symbols, n_dup_lines, _, base_failed = counted(doc_id, text)
+        n_lines = sum(bool(line.split()) for line in text.split("\n"))
+        failed[doc_id] = base_failed or 10 * n_symbols > 3 * n_words or 2 * n_dup_lines > n_lines
+        by_host[host].append(failed[doc_id])
+    rates = [sum(fails) / len(fails) for fails in by_host.values()]
+    usual, chance = mean(rates), mean(1 / len(fails) for fails in by_host.values())
+    strength = (1 - chance) / (variance(rates) / (usual * (1 - usual)) - chance) - 1
+    for doc_id, _, host in docs:
+        rate = (sum(by_host[host]) + usual * strength) / (len(by_host[host]) + strength)
+        yield doc_id, approx(rate), not failed[doc_id] and rate <= 0.5
+
+
+def test_rates_and_verdicts_match_a_plain_version(spark):
+    draw, docs = random.Random(0), []
+    for n in range(900):
+        host = int(30 * draw.random() ** 2)
+        junk = draw.choice(["short", prose(n).replace(" ", "# "), prose(n) + "\nagain" * 4])
+        docs.append((n, junk if draw.random() < (0.2 if host % 6 else 0.7) else prose(n), host))
+    judged = judge_documents(spark.createDataFrame(docs, ["doc_id", "text", "source"]))
+    assert sorted(tuples(judged, "doc_id", "host_failure_rate", "kept")) == list(verdicts(docs))
+    assert not judged.where("host_blocked AND NOT failed").isEmpty()
+
+
 def test_the_prior_is_recovered_from_hosts_of_all_sizes(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 60, 20_000)

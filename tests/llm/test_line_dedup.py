@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+import xxhash
 
 from hustings.llm import jobs
 from hustings.llm.line_dedup import remove_repeated_lines
@@ -69,3 +70,11 @@ def test_the_job_covers_the_whole_table(spark, medium_dir):
     result = tuples(cleaned)
     assert Counter(result) == one_pass(stored(medium_dir))
     assert any(removed for _, _, removed in result)
+
+
+def test_of_two_texts_under_one_id_the_lower_digest_keeps_their_common_lines(spark):
+    texts = ["one\na\nb\nc", "two\na\nb\nc"]
+    first, second = sorted(texts, key=lambda t: xxhash.xxh64_intdigest(t.encode(), 42) ^ 2**63)
+    for ordered in (texts, texts[::-1]):
+        result = remove_repeated_lines(frame(spark, [(1, text) for text in ordered]))
+        assert set(tuples(result, "text")) == {(first,), (second[:3],)}

@@ -7,6 +7,7 @@ import random
 import sys
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -95,14 +96,68 @@ def test_islands_need_fewer_sequences_than_best_fit_decreasing(spark):
     assert_extras_kept(rows)
 
 
+@cache
+def fewest_bins(lengths, loads=()):
+    """The optimum for bins of 100, by trying every bin for every item."""
+    if not lengths:
+        return len(loads)
+    bins = enumerate((*loads, 0))
+    choices = [(*loads[:at], load + lengths[0], *loads[at + 1 :]) for at, load in bins]
+    return min(fewest_bins(lengths[1:], (*sorted(new),)) for new in choices if max(new) <= 100)
+
+
+def test_small_cases_reach_the_optimum_also_where_best_fit_decreasing_does_not():
+    draw, n_hard = random.Random(0), 0
+    for case in range(150):
+        lengths = tuple(sorted((draw.randint(18, 52) for _ in range(10)), reverse=True))
+        island = Island(lengths, 100, str(case))
+        n_hard += len(island.best_fit([], range(10))) > fewest_bins(lengths)
+        island.found(3)
+        island.evolve(3, 100)
+        assert len(island.population[0]) == fewest_bins(lengths), lengths
+    assert n_hard >= 10
+
+
+def test_crossover_saves_bins_that_mutation_alone_does_not():
+    class WithoutCrossover(Island):
+        def crossover(self, mother, father):
+            return mother, []
+
+    def n_bins(kind):
+        island = kind(triplets(1_666), 1000, "seed")
+        island.found(3)
+        island.evolve(3, 24)
+        return len(island.population[0])
+
+    assert n_bins(Island) < n_bins(WithoutCrossover) - 20
+
+
+def test_each_islands_best_packing_migrates_to_the_next(spark, monkeypatch):
+    run_epoch, before, after = packing._epoch, [], []
+
+    def watched(islands, arrivals, *settings):
+        packings = run_epoch(islands, arrivals, *settings)
+        before.append(sorted((row.island, row.bins) for row in arrivals.collect()))
+        after.append(packings.collect())
+        return packings
+
+    monkeypatch.setattr(packing, "_epoch", watched)
+    items = frame(spark, [(length, None) for length in triplets(200)], "length")
+    packing.pack(items, 1000, packing.Evolution(islands=3, children=5))
+    migrants = [((row.island + 1) % 3, row.bins) for row in after[0] if row.rank == 0]
+    assert before == [[], sorted([(row.island, row.bins) for row in after[0]] + migrants)]
+    best = {row.island: len(row.bins) for row in after[1] if row.rank == 0}
+    assert len(migrants) == 3 and all(best[island] <= len(bins) for island, bins in migrants)
+
+
 def test_odd_rows_come_back_from_their_sequences(spark):
     docs = odd_documents() + [(n, prose(n, n)) for n in range(80)]
     docs += [(100 + n, " a" * (126 + n)) for n in range(3)]
     cut = packing.token_pieces(frame(spark, docs), capacity=128)
-    packed = packing.pack(cut, 128, packing.Evolution(region_pieces=30))
-    rows = packed.collect()
+    settings = packing.Evolution(region_pieces=30)
+    rows = packing.pack(cut, 128, settings).collect()
     assert Counter(row[:5] for row in rows) == Counter(pieces(docs, 128))
-    assembled = packing.sequences(packed).collect()
+    assembled = packing.sequences(cut, 128, settings).collect()
     assert {row.sequence_id: (row.ids, row.doc_ids) for row in assembled} == {
         sequence_id: (b"".join(row.ids for row in members), [row.doc_id for row in members])
         for sequence_id, members in filled_sequences(rows, 128).items()
