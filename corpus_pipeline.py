@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that also holds the
-labels and the benchmark. All but the last return the columns of the documents that they were given.
-Nulls, repeats and empty tables are treated as each stage's operator describes.
+labels and the benchmark. All but the last return the columns of the documents that they were given,
+whatever their names. Every stage reads long texts whole, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -10,24 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm import decontamination, jobs, line_dedup, quality_classifier, simhash
+from hustings.llm import decontamination, jobs, line_dedup, packing, quality_classifier, simhash
 from hustings.sources.folders import output_folder
 from hustings.sources.tables import write_table
 
+# A text of which less than this is left once copied lines are cut was a copy with a few edits.
+MIN_OWN_SHARE = 0.5
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the positive-unlabelled classifier rejects. Without good labels, all rows stay."""
+    """Drop what the positive-unlabelled classifier rejects. Without good labels, all rows stay.
+
+    Each row is judged by its text alone, so repeated rows stay or go together and null ids do no
+    harm. A null text is judged as an empty one, and a score of exactly 0.5 passes.
+    """
     return quality_classifier.drop_low_quality(docs, jobs.trusted_ids(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated three-line runs, and drop the documents that had nothing else.
+    """Cut repeated three-line runs, and drop the documents that had little else.
 
-    Texts that were null or blank before stay. ``n_chars``, if there, follows a shortened text.
+    The stub that is left of a near copy no longer resembles its original, so the next stage would
+    pass it. It goes here, if it is shorter than ``MIN_OWN_SHARE`` of the text's distinct lines. A
+    text that only repeats itself, or that has just that share left, stays.
+
+    Null and blank texts stay as they are. A null id comes last, and repeated rows share one fate.
+    ``n_chars``, if there, follows a shortened text.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    distinct_lines = F.array_join(F.array_distinct(F.split("text", "\n")), "\n")
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = docs.select("doc_id", "text", F.length(distinct_lines).alias("n_before"), others)
     was_cut = F.col("n_lines_removed") > 0
-    kept = line_dedup.remove_repeated_lines(rows).where(~was_cut | F.col("text").rlike(r"\S"))
+    is_enough = F.col("text").rlike(r"\S") & (F.length("text") >= MIN_OWN_SHARE * F.col("n_before"))
+    kept = line_dedup.remove_repeated_lines(rows).where(~was_cut | is_enough)
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -37,19 +52,31 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group linked within four SimHash bits."""
+    """Keep one row, that of the smallest id, of each group linked within four SimHash bits.
+
+    Null and blank texts form one group. A null id comes last, texts under one id are ordered by
+    their digest, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts quote nothing and
+    stay, as does everything if the benchmark is empty.
+    """
     benchmark = jobs.read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every remaining document, empty ones too, in sequences of 2,048 tokens."""
-    return jobs.packing_manifest(docs)
+    """The training data: the token ids of all remaining documents, in sequences of at most 2,048.
+
+    A null or empty text is just the end token. A null id is listed as null, and a repeated row is
+    packed again. Which of two equally long pieces takes a place depends on the order of the rows.
+    """
+    return packing.sequences(packing.token_pieces(docs))
 
 
 STAGES = [
