@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from hustings.llm.line_dedup import remove_repeated_lines
+from tests.events import recorded
 from tests.llm.corpus import assert_extras_kept, frame, odd_documents, prose
 
 
@@ -26,25 +31,43 @@ def run(spark, folder, docs, good_ids, items):
     return [stage.collect() for stage in stages]
 
 
+def decoded(sequences):
+    """The text of each document, put together again from the pieces of the sequences."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces, ids = [], defaultdict(list)
+    for row in sequences:
+        assert len(row.ids) <= 4 * 2048
+        parts = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        pieces += zip(row.doc_ids, row.pieces, map(np.ndarray.tolist, parts))
+    for doc_id, _, part in sorted(pieces):
+        ids[doc_id] += part
+    assert all(tokens.pop() == 0 for tokens in ids.values())
+    return {doc_id: tokenizer.decode(tokens) for doc_id, tokens in ids.items()}
+
+
 def test_each_stage_removes_its_planted_cases(spark, tmp_path):
     clean = {n: prose(n, 600 + 3 * n, 200 if n % 2 else 2_000) for n in range(100)}
-    quote = prose("quote", 60)
+    clean |= {n: prose(n, 800, 40) for n in range(100, 120)}
+    quote, lines = prose("quote", 60), clean[100].split("\n")
     planted = {
         # Junk made up for the test.
         **{200 + n: prose(n, 300).upper().replace(" ", "!! ") for n in range(25)},
         300: clean[1],
-        301: f"{prose(301, 200)}\n{clean[3]}",
+        301: f"{prose(301, 700)}\n{clean[3]}",
+        302: "\n".join([*lines[:9], f"{lines[9]} edited", *lines[10:]]),
+        303: "\n".join(line if at % 4 else f"{line} changed" for at, line in enumerate(lines)),
         400: clean[2],
         401: f"{clean[4]} more",
         500: f"{prose(500, 600)} {quote}",
     }
     docs = [*clean.items(), *planted.items()]
     stages = run(spark, tmp_path, docs, [*clean, 301], [(1, quote)])
-    left = [{row.doc_id for row in rows} for rows in stages]
+    left = [{row.doc_id for row in rows} for rows in stages[:-1]]
     assert [before - after for before, after in zip([{*clean, *planted}, *left], left)] == [
-        *(set(range(200, 225)), {300}, {400, 401}, {500}, set())
+        *(set(range(200, 225)), {300, 302, 303}, {400, 401}, {500})
     ]
-    assert {row.doc_id: row.text for row in stages[3]} == {**clean, 301: prose(301, 200)}
+    kept = {row.doc_id: row.text for row in stages[3]}
+    assert kept == decoded(stages[4]) == {**clean, 301: prose(301, 700)}
     assert all(row.n_chars == len(row.text) for row in stages[3])
 
 
@@ -54,10 +77,39 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     for rows in (judged, cut):
         assert Counter((row.doc_id, row.text) for row in rows) == Counter(docs)
     survivors = Counter([9000, 9003, 9004, 9004, 9005, None, -7])
-    for rows in (distinct, clean, [row for row in packed if row.piece == 0]):
+    for rows in (distinct, clean):
         assert Counter(row.doc_id for row in rows) == survivors
+    starts = (n for row in packed for n, piece in zip(row.doc_ids, row.pieces) if piece == 0)
+    assert Counter(starts) == survivors
     assert_extras_kept(clean)
 
 
+def test_odd_rows_meet_a_trained_classifier(spark, tmp_path):
+    clean = [(n, prose(n, 10 + 40 * (n % 20), 6 + n % 7)) for n in range(200)]
+    # Junk made up for the test, some of it without an id or under that of a good text.
+    junk = [(n, prose(n).replace(" ", "$$$ ")) for n in [*range(200, 250), 9004, None, None]]
+    labels = pa.table({"doc_id": range(150), "quality": [1] * 150})
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    docs = frame(spark, clean + junk + odd_documents())
+    rows = corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).collect()
+    kept = Counter((row.doc_id, row.text) for row in rows)
+    assert kept >= Counter(clean + odd_documents()[4:9]) and kept.keys().isdisjoint(junk)
+    assert kept[9000, None] == kept[9001, ""] == kept[None, None]
+    assert_extras_kept(rows)
+
+
+def test_the_line_stage_keeps_a_text_that_repeats_itself_and_shuffles_texts_once(spark, tmp_path):
+    verse = prose("verse", 30, 10)
+    docs = [(n, prose(n, 2_000, 500)) for n in range(50)] + [(50, "\n".join([verse] * 9))]
+    frame(spark, docs).select("doc_id", "text").write.parquet(f"{tmp_path}/in")
+    stored = spark.read.parquet(f"{tmp_path}/in").hint("merge")
+    with recorded(spark, tmp_path / "stage") as stage:
+        rows = sorted(corpus_pipeline.dedup_lines(spark, stored, "").collect())
+    with recorded(spark, tmp_path / "operator") as operator:
+        remove_repeated_lines(stored).collect()
+    assert rows == [*docs[:50], (50, verse)]
+    assert stage.shuffled_bytes() < 1.02 * operator.shuffled_bytes()
+
+
 def test_empty_tables(spark, tmp_path):
     assert run(spark, tmp_path, [], [], []) == [[]] * 5
