@@ -4,16 +4,18 @@ Plain Parquet cannot be changed in place, and rewriting a large table for a few
 dear. So keys are hashed into buckets, and a change rewrites only the buckets that it touches:
 
     <path>/0000000007/rows/_bucket=12/   all rows of a bucket that version 7 changed
-    <path>/0000000007/manifest.json      the version that holds each bucket, as of version 7
+    <path>/0000000007/manifest.json      the buckets that make up the table after version 7
 
-A version exists once its manifest does, so a stopped write is invisible. Reading is a plain scan of
-the listed buckets. Other copies of a bucket are needed only to read the table as it once stood.
+The number of buckets doubles as the table grows, and a bucket is split when it is next rewritten.
+So buckets keep their size, and a change costs at most one of them for each of its keys, however
+large the table. A version exists once its manifest does, so a stopped write is invisible. Reading
+is a plain scan of the listed buckets.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,24 +25,42 @@ from pyspark.sql.types import StructType
 from hustings.operators.skew import filter_keys, shuffle_partitions
 from hustings.sources import folders
 
-_BUCKETS_PER_CORE = 4
+# The most rows that the average bucket has. Smaller buckets make changes cheaper, and more files.
+BUCKET_ROWS_SETTING = "spark.hustings.bucketRows"
+DEFAULT_BUCKET_ROWS = 50_000
+
+_LEAST_BUCKETS_PER_CORE = 4
+
+# After a count, buckets are at most this full, so that the next count is far off.
+_FILL = 0.75
 
 # Buckets go by the contest and what comes next in the key, such as the question or the line-up.
 # That keeps a wave's changes in few buckets, yet spreads a very large contest over many.
 _BUCKET_COLUMNS = 2
 
 
+class _Bucket(NamedTuple):
+    """The keys whose hash is ``number`` modulo ``modulus``, as ``version`` wrote them."""
+
+    modulus: int
+    number: int
+    version: int
+
+
 class _Manifest(NamedTuple):
+    """``most_rows`` is the last count of the table, plus all the rows that were put in since."""
+
     schema: dict
     n_buckets: int
-    holders: dict[str, int]
+    most_rows: int
+    buckets: list[_Bucket]
 
 
 class VersionedTable:
     """A table with one writer, in which a ``key`` may have any number of rows.
 
-    Where one key can have very many, ``spread_by`` names columns that tell them apart. The number
-    of buckets is fixed by the first version; by default it follows the size of the cluster.
+    Where one key can have very many, ``spread_by`` names columns that tell them apart. The table
+    has at least ``n_buckets``; by default, enough to keep the cluster busy.
     """
 
     def __init__(
@@ -57,11 +77,10 @@ class VersionedTable:
         self.spread_by = spread_by or key
         self.n_buckets = n_buckets
 
-    def latest_version(self, as_of: int | None = None) -> int | None:
-        """The number of the newest complete version, up to ``as_of``, or None before the first."""
+    def latest_version(self) -> int | None:
+        """The number of the newest complete version, or None before the first."""
         for version in folders.numbers_newest_first(self.spark, f"{self.path}/"):
-            is_wanted = as_of is None or version <= as_of
-            if is_wanted and folders.exists(self.spark, self._file(version, "manifest.json")):
+            if folders.exists(self.spark, self._file(version, "manifest.json")):
                 return version
         return None
 
@@ -69,10 +88,10 @@ class VersionedTable:
         """Whether any version is complete."""
         return self.latest_version() is not None
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood at version ``as_of``."""
-        manifest = self._manifest(as_of)
-        return self._scan(manifest, manifest.holders)
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        manifest = self._manifest()
+        return self._scan(manifest, manifest.buckets)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows of some keys, read from their buckets only."""
@@ -92,52 +111,86 @@ class VersionedTable:
         version = following if version is None else version
         if version < following:
             raise ValueError(f"{self.path} is already past version {version}")
+        rows = folders.materialize(rows)
         if latest is None:
-            cores = self.spark.sparkContext.defaultParallelism
-            n_buckets = self.n_buckets or min(shuffle_partitions(rows), _BUCKETS_PER_CORE * cores)
-            self._write(rows, _Manifest(rows.schema.jsonValue(), n_buckets, {}), version)
+            self._write(rows, self._with_room(self._blank(rows), rows.count()), version)
             return
 
-        manifest, rows = self._manifest(), folders.materialize(rows)
-        replaced = rows.select(*self.key)
+        manifest, replaced = self._manifest(), rows.select(*self.key)
         if keys is not None:
             replaced = replaced.union(keys.select(*self.key))
         touched = self._touched(manifest, replaced)
         kept = filter_keys(self._scan(manifest, touched), replaced, self.spread_by, keep=False)
-        others = {name: held for name, held in manifest.holders.items() if name not in touched}
-        self._write(kept.unionByName(rows), manifest._replace(holders=others), version)
+        others = [bucket for bucket in manifest.buckets if bucket not in touched]
+        manifest = self._with_room(manifest, rows.count())._replace(buckets=others)
+        self._write(kept.unionByName(rows), manifest, version)
+
+    def superseded(self) -> Iterator[str]:
+        """The bucket folders that later versions have replaced, newest first.
+
+        The library removes none. Their owner may, once no reader of an earlier version is running.
+        """
+        latest, current = self.latest_version(), set(map(self._folder, self._manifest().buckets))
+        for version in folders.numbers_newest_first(self.spark, f"{self.path}/"):
+            if version < latest and folders.exists(self.spark, self._file(version, "rows")):
+                written = map(self._folder, self._written(version))
+                yield from (folder for folder in written if folder not in current)
 
     def _file(self, version: int, name: str) -> str:
         return f"{folders.numbered(f'{self.path}/', version)}/{name}"
 
-    def _manifest(self, as_of: int | None = None) -> _Manifest:
-        version = self.latest_version(as_of)
+    def _folder(self, bucket: _Bucket) -> str:
+        return self._file(bucket.version, f"rows/_bucket={bucket.number}")
+
+    def _written(self, version: int, modulus: int = 0) -> list[_Bucket]:
+        names = folders.names_in(self.spark, self._file(version, "rows"))
+        numbers = [name.removeprefix("_bucket=") for name in names if name.startswith("_bucket=")]
+        return [_Bucket(modulus, int(number), version) for number in numbers]
+
+    def _manifest(self) -> _Manifest:
+        version = self.latest_version()
         if version is None:
             raise FileNotFoundError(f"no complete version in {self.path}")
         text = folders.read_text(self.spark, self._file(version, "manifest.json"))
-        return _Manifest(**json.loads(text))
-
-    def _bucket(self, manifest: _Manifest) -> Column:
+        manifest = _Manifest(**json.loads(text))
+        return manifest._replace(buckets=[*map(_Bucket._make, manifest.buckets)])
+
+    def _blank(self, rows: DataFrame) -> _Manifest:
+        cores = self.spark.sparkContext.defaultParallelism
+        least = min(shuffle_partitions(rows), _LEAST_BUCKETS_PER_CORE * cores)
+        return _Manifest(rows.schema.jsonValue(), self.n_buckets or least, 0, [])
+
+    def _with_room(self, manifest: _Manifest, n_added: int) -> _Manifest:
+        """Double the buckets as often as needed. The table is counted only if it may be full."""
+        bucket_rows = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        n_buckets, most_rows = manifest.n_buckets, manifest.most_rows + n_added
+        if most_rows > n_buckets * bucket_rows:
+            most_rows = self._scan(manifest, manifest.buckets).count() + n_added
+            while most_rows > _FILL * n_buckets * bucket_rows:
+                n_buckets *= 2
+        return manifest._replace(n_buckets=n_buckets, most_rows=most_rows)
+
+    def _number(self, manifest: _Manifest) -> Column:
         schema = StructType.fromJson(manifest.schema)
         columns = [F.col(name).cast(schema[name].dataType) for name in self.key[:_BUCKET_COLUMNS]]
         return F.pmod(F.xxhash64(*columns), F.lit(manifest.n_buckets))
 
-    def _touched(self, manifest: _Manifest, keys: DataFrame) -> set[str]:
-        numbers = keys.select(self._bucket(manifest)).distinct().collect()
-        return {f"_bucket={number}" for (number,) in numbers}
+    def _touched(self, manifest: _Manifest, keys: DataFrame) -> set[_Bucket]:
+        """The buckets of some keys. Each earlier modulus divides the present one."""
+        numbers = keys.select(self._number(manifest)).distinct().collect()
+        moduli = {bucket.modulus for bucket in manifest.buckets}
+        wanted = {(modulus, number % modulus) for (number,) in numbers for modulus in moduli}
+        return {bucket for bucket in manifest.buckets if bucket[:2] in wanted}
 
-    def _scan(self, manifest: _Manifest, buckets: Collection[str]) -> DataFrame:
-        holders = manifest.holders.items()
-        paths = [self._file(held, f"rows/{name}") for name, held in holders if name in buckets]
+    def _scan(self, manifest: _Manifest, buckets: Iterable[_Bucket]) -> DataFrame:
+        paths = map(self._folder, sorted(buckets))
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
     def _write(self, rows: DataFrame, untouched: _Manifest, version: int) -> None:
         """Rebalancing gives a small bucket one file, and a large one many."""
-        bucketed = rows.withColumn("_bucket", self._bucket(untouched)).hint("rebalance", "_bucket")
+        bucketed = rows.withColumn("_bucket", self._number(untouched)).hint("rebalance", "_bucket")
         with folders.staging(self.spark, self._file(version, ""), ["rows"]) as staged:
             bucketed.write.partitionBy("_bucket").parquet(f"{staged}/rows")
-        names = folders.names_in(self.spark, self._file(version, "rows"))
-        written = {name: version for name in names if name.startswith("_bucket=")}
-        manifest = untouched._replace(holders=untouched.holders | written)
-        text = json.dumps(manifest._asdict())
+        written = self._written(version, untouched.n_buckets)
+        text = json.dumps(untouched._replace(buckets=untouched.buckets + written)._asdict())
         folders.write_text(self.spark, self._file(version, "manifest.json"), text)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from hustings.publishing.versioned import VersionedTable
+from hustings.publishing.versioned import BUCKET_ROWS_SETTING, VersionedTable
 from hustings.sources import folders, tables
 from tests.building import sorted_tuples
 
@@ -16,6 +18,12 @@ def frame(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value long")
 
 
+def with_buckets_of(spark, n_rows):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS_SETTING, n_rows)
+    return session
+
+
 def test_replacing_keys_version_by_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"], n_buckets=64)
     steps = [
@@ -25,17 +33,46 @@ def test_replacing_keys_version_by_version(spark, tmp_path):
         ([("c", 6), ("c", 7)], [("a", 0), ("c", 0)], [("b", 2), ("c", 6), ("c", 7)]),
         ([("b", 8)], None, [("b", 8), ("c", 6), ("c", 7)]),
     ]
-    for rows, keys, _ in steps:
-        table.replace(frame(spark, *rows), keys and frame(spark, *keys))
     reopened = VersionedTable(spark, str(tmp_path), ["key"])
-    for version, (_, _, expected) in enumerate(steps):
-        assert sorted_tuples(reopened.read(as_of=version)) == [*expected, (None, 3)]
+    for rows, keys, expected in steps:
+        table.replace(frame(spark, *rows), keys and frame(spark, *keys))
+        assert sorted_tuples(reopened.read()) == [*expected, (None, 3)]
     rewritten = [len(list(path.glob("rows/_bucket=*"))) for path in sorted(tmp_path.iterdir())]
     assert rewritten == [3, 2, 0, 1, 1]
     chosen = reopened.rows_of(frame(spark, ("b", 0), (None, 0)))
     assert sorted_tuples(chosen) == [("b", 8), (None, 3)]
 
 
+def test_a_change_rewrites_no_more_of_a_table_that_is_ten_times_larger(spark, tmp_path):
+    session = with_buckets_of(spark, 1_000)
+
+    def rewritten(n_rows):
+        rows = session.range(n_rows).selectExpr("string(id) AS key", "md5(string(id)) AS value")
+        table = VersionedTable(session, f"{tmp_path}/{n_rows}", ["key"])
+        table.replace(rows)
+        table.replace(rows.where("int(key) < 5").selectExpr("key", "'changed' AS value"))
+        assert table.read().where("value != 'changed'").count() == n_rows - 5
+        parts = [*tmp_path.glob(f"{n_rows}/*1/rows/*/*.parquet")]
+        assert sum(pq.read_metadata(part).num_rows for part in parts) < 5 * 1_000
+        return sum(part.stat().st_size for part in parts)
+
+    assert rewritten(200_000) < 1.25 * rewritten(20_000)
+
+
+def test_buckets_split_as_a_table_grows_and_those_left_behind_are_listed(spark, tmp_path):
+    session, draw, expected = with_buckets_of(spark, 4), random.Random(0), {}
+    table = VersionedTable(session, str(tmp_path), ["key"], n_buckets=3)
+    for step, size in enumerate([11, 2, 1, 9, 2, 2, 30, 1]):
+        rows = {str(key): step for key in draw.sample(range(300), size)}
+        gone = draw.choice([*expected, "unknown"])
+        table.replace(frame(session, *rows.items()), frame(session, (gone, 0)))
+        expected = {key: value for key, value in expected.items() if key != gone} | rows
+        assert sorted_tuples(table.rows_of(table.read())) == sorted(expected.items())
+    in_use = {str(Path(file.removeprefix("file:")).parent) for file in table.read().inputFiles()}
+    assert len(in_use) > len(expected) / 4
+    assert sorted([*table.superseded(), *in_use]) == sorted(map(str, tmp_path.glob("*/rows/_b*")))
+
+
 def test_a_hot_key_is_replaced_like_any_other(hot_spark, tmp_path):
     table = VersionedTable(hot_spark, str(tmp_path), ["key"], ["value"], n_buckets=1)
     many = [(key, value) for key in ("kept", "replaced") for value in range(20)]
@@ -78,6 +115,15 @@ def test_outputs_and_checkpoints_go_to_the_shared_folder(spark):
     assert set(shared.glob("*/rdd-*")) - before
 
 
+def test_a_scratch_folder_goes_with_its_block_and_nothing_else_does(spark):
+    kept = folders.output_folder(spark, None, "job")
+    tables.write_table(spark.range(1), kept, "table")
+    with pytest.raises(InterruptedError), folders.scratch(spark) as folder:
+        tables.write_table(spark.range(1), folder, "table")
+        raise InterruptedError
+    assert Path(kept).exists() and not Path(folder).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
