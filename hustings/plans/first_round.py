@@ -43,15 +43,17 @@ def first_round_report(
     output_dir: str | None = None,
     sources: Sequence[str] | None = None,
     sigma: float = qualification.DEFAULT_SIGMA,
+    scenario: str | None = None,
 ) -> DataFrame:
     """Write the first-round report from all or some institutes; returns each race's headlines.
 
     Writes ``headlines``, ``averages``, ``top_two_chances``, ``trends`` and ``scenario_matrix``.
-    Headlines show labels as published; the other tables use folded names.
+    Headlines show labels as published; the other tables use folded names. A ``scenario`` narrows
+    all but the matrix, which is there to compare the line-ups.
     """
     chosen = selection.filter_facets(inputs.prepared(spark, data_dir), {"source": sources})
     folder = output_folder(spark, output_dir, "first_round_report")
-    return reports.write_first_round(chosen, folder, sigma)["headlines"]
+    return reports.write_first_round(chosen, folder, sigma, scenario)["headlines"]
 
 
 def report_labels(
@@ -113,19 +115,38 @@ def filter_members(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     return kept.select("row_id", *SERIES, "field_end", "source", "score")
 
 
-def top_by_peak(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+def top_by_peak(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 8,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
     """The candidates with the highest single score in every race."""
-    return standings.top_by_peak(inputs.readings(spark, data_dir), k)
+    readings = inputs.chosen(inputs.readings(spark, data_dir), scenario, sources)
+    return standings.top_by_peak(readings, k)
 
 
-def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_counts(
+    spark: SparkSession,
+    data_dir: str,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
     """How many institutes and waves have polled each race."""
-    return standings.coverage_counts(inputs.race_rows(spark, data_dir))
+    rows = inputs.chosen(inputs.race_rows(spark, data_dir), scenario, sources)
+    return standings.coverage_counts(rows)
 
 
-def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_date(
+    spark: SparkSession,
+    data_dir: str,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
     """The most recent day of fieldwork in each race."""
-    return standings.latest_date(inputs.race_rows(spark, data_dir))
+    rows = inputs.chosen(inputs.race_rows(spark, data_dir), scenario, sources)
+    return standings.latest_date(rows)
 
 
 def latest_snapshot(
@@ -141,9 +162,16 @@ def latest_snapshot(
     return format_values(snapshot.select("row_id", *RACE, "position", *poll), "score", unit="%")
 
 
-def latest_leaders(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def latest_leaders(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 2,
+    scenario: str | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
     """The best rows from each race's most recent day of fieldwork, under their published labels."""
-    leaders = standings.latest_leaders(inputs.race_rows(spark, data_dir), k)
+    rows = inputs.chosen(inputs.race_rows(spark, data_dir), scenario, sources)
+    leaders = standings.latest_leaders(rows, k)
     return leaders.select(*RACE, "position", "row_id", "field_end", "entity", "score")
 
 

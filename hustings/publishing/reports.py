@@ -12,6 +12,7 @@ from hustings.operators import averages, context, duels, matrices, measures, sta
 from hustings.operators.formatting import format_values
 from hustings.operators.ordering import best_row_first
 from hustings.operators.prepare import having_values, to_readings
+from hustings.operators.selection import filter_facets
 from hustings.operators.skew import with_position
 from hustings.sources.folders import materialize
 from hustings.sources.tables import run_together, write_table, write_tables
@@ -19,28 +20,35 @@ from hustings.sources.tables import run_together, write_table, write_tables
 Report = dict[str, DataFrame]
 
 
-def write_first_round(prepared: DataFrame, folder: str, sigma: float = DEFAULT_SIGMA) -> Report:
-    """Write the headlines, averages, top-two chances, trends and scenario matrix.
+def write_first_round(
+    prepared: DataFrame, folder: str, sigma: float = DEFAULT_SIGMA, scenario: str | None = None
+) -> Report:
+    """Write the headlines, averages, top-two chances and trends, and the matrix of all scenarios.
 
     There are three passes: one for the headlines, one for the trends, and one that summarises every
     series for the other tables and for the choice of trend lines.
     """
+
+    def in_scenario(rows: DataFrame) -> DataFrame:
+        return filter_facets(rows, {"scenario": scenario})
+
     readings = to_readings(prepared)
     extras = [F.max("score").alias("peak"), F.avg("score").alias("plain_mean")]
-    series, headlines = run_together(
+    all_series, headlines = run_together(
         prepared.sparkSession,
         [
             lambda: materialize(averages.weighted_average(readings, also=extras)),
-            lambda: standings.headlines(having_values(prepared, "scenario", "source")),
+            lambda: standings.headlines(in_scenario(having_values(prepared, "source"))),
         ],
     )
+    series, plain = in_scenario(all_series), all_series.withColumn("score", F.col("plain_mean"))
     leading = standings.top_by_peak(series.withColumn("score", F.col("peak")), trends.TREND_LINES)
     tables = {
         "headlines": headlines,
         "averages": series.drop("peak", "plain_mean"),
         "top_two_chances": topk_probability(series, sigma=sigma),
-        "trends": trends.weighted_trend(readings, leading),
-        "scenario_matrix": matrices.scenario_cells(series.withColumn("score", F.col("plain_mean"))),
+        "trends": trends.weighted_trend(in_scenario(readings), leading),
+        "scenario_matrix": matrices.scenario_cells(plain),
     }
     return write_tables(tables, folder)
 

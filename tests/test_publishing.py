@@ -261,3 +261,11 @@ def test_reports_follow_the_chosen_institutes_and_measures(spark, tmp_path):
     assert sorted_tuples(taxes, "entity") == [("a",), ("b",), (None,)]
     exported = programmes.export_measures(spark, data_dir, entities=["a"])
     assert sorted_tuples(exported, "position", "category") == [(1, "tax"), (2, "health")]
+
+
+def test_a_chosen_scenario_narrows_every_table_but_the_matrix(spark, tmp_path):
+    polls = [poll(name, 30, scenario=scenario) for name in "ab" for scenario in "XY"]
+    data_dir, out = write_data_folder(tmp_path / "in", observations=polls), tmp_path / "out"
+    first_round.first_round_report(spark, data_dir, str(out), scenario="Y")
+    shown = {path.name: {*pq.read_table(path)["scenario"].to_pylist()} for path in out.iterdir()}
+    assert shown.pop("scenario_matrix") == {"X", "Y"} and [*shown.values()] == [{"Y"}] * 4
