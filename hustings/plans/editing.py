@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.models import spellings
-from hustings.operators import citations, context, formatting, prepare, quality, screening
+from hustings.operators import (
+    citations,
+    context,
+    formatting,
+    prepare,
+    quality,
+    references,
+    screening,
+)
 from hustings.plans import inputs
 from hustings.sources import csv_io
 from hustings.sources.folders import output_folder, staging
@@ -78,6 +86,17 @@ def citation_register(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in duels, programmes and saved views that match nothing in their contest.
+
+    Such a name silently drops out of every report that joins the tables. One row per contest,
+    ``link`` and ``value``, with the number of rows that use it and the lowest of their ids.
+    """
+    names = ("observations", "duels", "policy_measures", "view_settings")
+    tables = [read_table(spark, data_dir, name) for name in names]
+    return references.unmatched_references(*tables, read_aliases(spark, data_dir))
+
+
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each candidate across polls, duels and programmes, to propose aliases.
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.models import forecast, smoothing
+from hustings.models import backtest, forecast, smoothing
 from hustings.operators import trends
 from hustings.plans import inputs
 from hustings.publishing.evaluation import publish_predictions
@@ -72,3 +72,17 @@ def trend_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     forecasts = forecast.forecast_latest_day(inputs.readings(spark, data_dir))
     folder = output_folder(spark, output_dir, "trend_forecast")
     return publish_predictions(forecasts, forecast.forecast_errors, folder, "forecasts")
+
+
+def weighting_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    size_powers: Sequence[float] = backtest.SIZE_POWERS,
+    half_lives: Sequence[int] = backtest.HALF_LIVES,
+) -> DataFrame:
+    """Rank ways of weighting and fading polls by how well they would have foretold later ones.
+
+    One row per contest, ``size_power`` and ``half_life_days``, where 0 days means no fading. The
+    published average is the rule of power 0.5 without fading.
+    """
+    return backtest.rank_rules(inputs.readings(spark, data_dir), size_powers, half_lives)

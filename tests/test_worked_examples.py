@@ -306,3 +306,56 @@ def test_waves_are_peers_at_14_days_apart_but_not_at_15(result, size, misfits):
         (1, "v", 1, misfits[0]),
         (2, "w", 1, misfits[1]),
     ]
+
+
+def test_a_backtest_uses_only_what_was_published_before_a_poll_ended(result):
+    def published(ended, out, score, size=None):
+        return on(ended, "a", score, size, published_on=day(out))
+
+    rows = [published(0, 9, 10, 400), published(7, 9, 40, 100), published(8, 10, 99)]
+    rows += [published(10, 10, 26), published(5, 5, 101), on(3, "a", 50)]
+    rules = {"size_powers": [0, 1], "half_lives": [0, 7]}
+    columns = "position size_power half_life_days n_tested rmse"
+    assert result("weighting_backtest", columns, rules, observations=rows) == [
+        *[(1, 0, 0, 1, 1), (2, 0, 7, 1, 4), (3, 1, 7, 1, 6), (4, 1, 0, 1, 10)]
+    ]
+
+
+def test_a_backtest_survives_mistyped_years_and_sizes(result):
+    dated = [(-600_000, 10, "1e308"), (0, 13, None), (2_000_000, 17, None)]
+    rows = [on(n, "a", score, size, published_on=day(n)) for n, score, size in dated]
+    rule = {"size_powers": [1], "half_lives": [7]}
+    assert result("weighting_backtest", "rmse", rule, observations=rows) == [(3.535534,)]
+
+
+def test_references_are_folded_only_where_candidates_are_published(result):
+    sides = [{"entity": name} for name in ("A / B", "a", "a", None)]
+    view = {"focus_entity": "A / B", "sources": ["S", "T", "T", None], "entities": ["A", "C"]}
+    tables = {
+        "observations": [poll("A / B", 1)],
+        "entity_aliases": [{"label": "A / B", "entity_norm": "A"}],
+        "duels": [*sides, {"entity": "A", "contest_id": 2}],
+        "policy_measures": [{"entity": "C"}],
+        "view_settings": [view, {"focus_entity": "A", "scenario": "", "categories": ["tax"]}],
+    }
+    assert result("unmatched_references", "*", **tables) == [
+        *[(1, "duel_entity", "a", 2, 2), (1, "measure_entity", "C", 1, 1)],
+        *[(1, "view_category", "tax", 1, 2), (1, "view_entity", "A", 1, 1)],
+        *[(1, "view_focus", "A / B", 1, 1), (1, "view_scenario", "", 1, 2)],
+        *[(1, "view_source", "T", 1, 1), (2, "duel_entity", "A", 1, 5)],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("top_by_peak", "position entity peak", [(1, "b", 20), (2, "a", 10)]),
+        ("coverage_counts", "scenario n_sources", [("X", 1)]),
+        ("latest_date", "scenario latest_date", [("X", day(0))]),
+        ("latest_leaders", "position entity score", [(1, "b", 20), (2, "a", 10)]),
+        ("first_round_report", "scenario first_entity", [("X", "b")]),
+    ],
+)
+def test_a_job_keeps_to_the_chosen_scenario_and_institutes(result, name, columns, expected):
+    rows = [*VIEWED["observations"], on(3, "c", 80, scenario="Y")]
+    assert result(name, columns, {"scenario": "X", "sources": ["S"]}, observations=rows) == expected
