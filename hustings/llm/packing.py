@@ -130,15 +130,15 @@ def _best_packings(regions: DataFrame, capacity: int, settings: Evolution) -> Da
     return elites.groupBy("region").agg(fewest_bins.alias("bins"))
 
 
-def _with_regions(items: DataFrame, settings: Evolution) -> DataFrame:
+def _region(items: DataFrame, settings: Evolution) -> Column:
     n_regions = max(1, math.ceil(items.count() / settings.region_pieces))
-    return items.withColumn("region", F.pmod(F.xxhash64("item"), F.lit(n_regions)))
+    return F.pmod(F.xxhash64("item"), F.lit(n_regions)).alias("region")
 
 
-def _placements(items: DataFrame, capacity: int, settings: Evolution) -> DataFrame:
+def _placements(items: DataFrame, region: Column, capacity: int, settings: Evolution) -> DataFrame:
     """Each ``item`` with its ``sequence_id``, which is the first item there, and its ``offset``."""
     longest_first = F.sort_array(F.collect_list(F.struct("length", "item")), asc=False)
-    regions = materialize(items.groupBy("region").agg(longest_first.alias("items")))
+    regions = materialize(items.groupBy(region).agg(longest_first.alias("items")))
 
     def placed(members: Column) -> Column:
         def place(member: Column, index: Column) -> Column:
@@ -159,12 +159,14 @@ def _placements(items: DataFrame, capacity: int, settings: Evolution) -> DataFra
     return regions.join(best, "region").select("region", F.inline(F.flatten(sequences)))
 
 
-def _numbered(pieces: DataFrame, item: str, capacity: int) -> DataFrame:
-    """The pieces, stored with a unique number in the column ``item``."""
+def _numbered(pieces: DataFrame, item: str, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The pieces, stored under a unique ``item``, and the lengths of those that leave room."""
     numbered = materialize(pieces.withColumn(item, F.monotonically_increasing_id()))
-    if not numbered.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}").isEmpty():
+    lengths = numbered.select(F.col(item).alias("item"), F.col("length").cast("long"))
+    short = materialize(lengths.where(f"length IS DISTINCT FROM {capacity}"))
+    if not short.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}").isEmpty():
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    return numbered
+    return numbered, short
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, settings: Evolution = Evolution()) -> DataFrame:
@@ -178,10 +180,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, settings: Evolution = Evolutio
     Pieces are numbered as they are read, and their numbers decide regions, ties between equal
     lengths and sequence ids. So the result repeats only for the same order and partitioning.
     """
-    item, length = documents.unused_name(pieces, "_item"), F.col("length")
-    numbered = _numbered(pieces.drop("sequence_id", "offset"), item, capacity)
-    short = numbered.where(length < capacity).select(F.col(item).alias("item"), length.cast("long"))
-    placements = _placements(_with_regions(short, settings), capacity, settings)
+    item = documents.unused_name(pieces, "_item")
+    numbered, short = _numbered(pieces.drop("sequence_id", "offset"), item, capacity)
+    placements = _placements(short, _region(short, settings), capacity, settings)
     placements = placements.drop("region").withColumnRenamed("item", item)
     alone = {"sequence_id": F.coalesce("sequence_id", item), "offset": F.zeroifnull("offset")}
     return numbered.join(placements, item, "left").withColumns(alone).drop(item)
@@ -203,13 +204,15 @@ def sequences(
     pieces' ``doc_ids``, ``offsets`` and numbers in their documents, ``pieces``. The ids of a piece
     that fills a sequence are not shuffled, and the others' once, to their region.
     """
-    numbered = _numbered(pieces.select("doc_id", "piece", "length", "ids"), "item", capacity)
+    numbered, short = _numbered(pieces.select("doc_id", "piece", "length", "ids"), "item", capacity)
     member = F.struct("offset", "doc_id", "piece", "ids")
     alone = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("long")}
     full = numbered.where(F.col("length") == capacity).withColumns(alone)
 
-    short = _with_regions(numbered.where(F.col("length") < capacity), settings)
-    both = short.unionByName(_placements(short, capacity, settings), allowMissingColumns=True)
+    region = _region(short, settings)
+    both = _placements(short, region, capacity, settings).unionByName(
+        numbered.where(F.col("length") < capacity).select("*", region), allowMissingColumns=True
+    )
     # Grouping within regions needs no further shuffle, where a join by item would need two.
     filled = [F.any_value(name, True).alias(name) for name in both.drop("region", "item").columns]
     shared = (
