@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hustings.keys import CONTEST
 from hustings.operators import inbox
+from hustings.operators.skew import filter_keys
 from hustings.publishing.versioned import VersionedTable
 from hustings.sources import folders
 from hustings.sources.schemas import FILE_SCHEMAS
@@ -45,17 +46,24 @@ def read_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Load:
-    """The files that no finished load has seen, inspected and ready to be written."""
+    """The files that no finished load has seen, inspected and ready to be written.
+
+    ``history`` is their audit together with the earlier one of the contests that they are about.
+    """
 
     def __init__(self, files: DataFrame, folder: str):
         self.spark = files.sparkSession
         self.folder = folder
         self.number = _next_load(self.spark, folder)
-        earlier = read_audit(self.spark, folder) if self.number else None
+        earlier = self._earlier_audit(files) if self.number else None
         self.files = files if earlier is None else files.join(earlier, "file_id", "left_anti")
         self.inspected = folders.materialize(inbox.inspect_files(self.files))
         self.audit = self.inspected.select(*inbox.AUDIT_COLUMNS)
-        self.full_audit = self.audit if earlier is None else self.audit.unionByName(earlier)
+        self.history = self.audit if earlier is None else self.audit.unionByName(earlier)
+
+    def _earlier_audit(self, files: DataFrame) -> DataFrame:
+        audit = read_audit(self.spark, self.folder)
+        return folders.materialize(filter_keys(audit, files.select(*CONTEST), ["file_id"]))
 
     def is_needed(self) -> bool:
         """The first load always runs, so that the tables exist even if they are empty."""
@@ -96,7 +104,7 @@ def publish_files(files: DataFrame, folder: str, kinds: Sequence[str] = (*FILE_S
     load = _Load(files.where(F.col("kind").isin(*kinds)), folder)
     if not load.is_needed():
         return
-    newest = inbox.current_files(load.full_audit).join(load.audit, "file_id", "left_semi")
+    newest = inbox.current_files(load.history).join(load.audit, "file_id", "left_semi")
     newest = folders.materialize(newest)
 
     def publish(kind: str) -> None:

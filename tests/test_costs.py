@@ -10,6 +10,7 @@ import pytest
 
 from hustings import catalog
 from hustings.operators.skew import HOT_KEY_ROWS_SETTING
+from hustings.publishing.versioned import BUCKET_ROWS_SETTING
 from hustings.sources.tables import run_together
 from tests.building import add_part, day, poll, sorted_tuples, write_data_folder
 from tests.events import recorded
@@ -75,6 +76,41 @@ def test_a_small_batch_reads_only_its_bucket(spark, tmp_path):
     assert table.count() == 2_001
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_observations",
+        "replace_current_files",
+        "stream_duel_margins",
+        "stream_apply_updates",
+        "stream_ingest_files",
+    ],
+)
+def test_scattered_changes_rewrite_a_small_part_of_a_keyed_table(spark, tmp_path, name):
+    def tables(contests, version):
+        keys = [{"contest_id": n, "scenario_id": "s", "duel_id": "q"} for n in contests]
+        ids = [dict.fromkeys(["row_id", "update_id", "file_id"], 2 * n + version) for n in contests]
+        rows = [poll("a", version, **key, **more) for key, more in zip(keys, ids)]
+        return {
+            "observation_updates": rows,
+            "duels": [{**row, "entity": f"side {version}"} for row in rows],
+            "csv_files": [{**row, "kind": "observations", "content": "score\n1"} for row in rows],
+        }
+
+    def stored_rows():
+        return sum(pq.read_metadata(part).num_rows for part in out.glob("*/*/rows/*/*.parquet"))
+
+    session, out = spark.newSession(), tmp_path / "out"
+    session.conf.set(BUCKET_ROWS_SETTING, 50)
+    data_dir = write_data_folder(tmp_path / "in", **tables(range(2_000), 0))
+    JOBS[name](session, data_dir, str(out))
+    at_first = stored_rows()
+    for table, rows in tables(range(0, 2_000, 400), 1).items():
+        add_part(data_dir, table, rows)
+    assert JOBS[name](session, data_dir, str(out)).count() == 2_000
+    assert 0 < stored_rows() - at_first < 0.15 * at_first
+
+
 def test_reading_the_merged_table_shuffles_nothing(session, tmp_path):
     rows = [poll("a", n, scenario_id=f"s{n}") for n in range(50)]
     data_dir, out = write_data_folder(tmp_path / "in", observations=rows), str(tmp_path / "out")
