@@ -15,6 +15,7 @@ RECORD_END = b"\r\n\r\n"
 LARGEST_VALUE = 2**31 - 1
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_INFLATED_AT_ONCE = 16_384
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
 
@@ -107,20 +108,23 @@ def unchunked_body(response: Message) -> bytes:
 
 
 def _inflated(body: bytes, coding: str, max_bytes: int) -> bytes:
-    """All members of a compressed body, one after the other."""
-    has_header, members = coding != "deflate" or body[:1] == b"\x78", []
-    while not members or body.startswith(_GZIP_MAGIC):
-        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
+    """All members of a compressed body, one after the other, in time linear in its length."""
+    has_header = coding != "deflate" or body[:1] == b"\x78"
+    window = 32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS
+    inflater, inflated, at = zlib.decompressobj(window), bytearray(), 0
+    while not inflater.eof:
+        if not (chunk := body[at : at + _INFLATED_AT_ONCE]):
+            raise MalformedRecord("the compressed body is cut short")
         try:
-            members.append(inflater.decompress(body, max_bytes + 1))
+            inflated += inflater.decompress(chunk)
         except zlib.error as error:
             raise MalformedRecord(f"the body is not valid {coding}") from error
-        body, max_bytes = inflater.unused_data, max_bytes - len(members[-1])
-        if max_bytes < 0:
+        if len(inflated) > max_bytes:
             raise MalformedRecord("the compressed body inflates too far")
-        if not inflater.eof:
-            raise MalformedRecord("the compressed body is cut short")
-    return b"".join(members)
+        at += len(chunk) - len(inflater.unused_data)
+        if inflater.eof and body.startswith(_GZIP_MAGIC, at):
+            inflater = zlib.decompressobj(window)
+    return bytes(inflated)
 
 
 def content(response: Message, max_inflated_bytes: int = LARGEST_VALUE) -> bytes:

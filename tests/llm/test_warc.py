@@ -19,7 +19,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.llm import html_pages, jobs, warc_files
+from hustings.llm import html_pages, jobs, warc_files, warc_records
 from hustings.llm.warc_derivatives import build_derivatives
 from tests.events import recorded
 from tests.llm.corpus import prose, stored
@@ -216,6 +216,12 @@ def test_a_huge_compressed_body_is_converted_whole_unless_a_guard_is_set(spark):
     assert guarded.warc_type == "metadata" and "inflates too far" in guarded.problem
 
 
+def test_very_many_gzip_members_do_not_take_quadratic_time():
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n"
+    served = warc_records.parse_message(head + gzip.compress(b"a") * 400_000 + b"\r\n")
+    assert warc_records.content(served) == b"a" * 400_000
+
+
 def test_a_charset_counts_however_late_but_only_in_a_meta_tag():
     head = b"<!-- <meta charset=koi8-r> --><script charset=utf-8>%b</script>" % (b"x;" * 5_000)
     declared = b"<meta http-equiv=Content-Type content='text/html; charset=latin-1'>"
