@@ -3,9 +3,9 @@
 ``jobs`` applies them to a data folder. Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import hustings
+
 # Tasks carry the code that they run, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(hustings)
