@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.llm import documents
-from hustings.operators.skew import spread_join
+from hustings.operators.skew import shuffle_partitions, spread_join
 from hustings.sources.folders import materialize
 
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+# So few documents with one text are never worth dealing over several tasks.
+_FEW_COPIES = 200
+
 # Which masks a figure counts, given the bits ``applied`` before a step and that step's own ``bit``.
 _COUNTED_MASKS = {
     "kept": "cell.mask & (applied | bit) = 0",
@@ -164,7 +167,9 @@ def standard_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.bool_or(F.col("toxic") == 1).alias("toxic"),
     )
     labelled = materialize(spread_join(figures, marks, ["doc_id"], "left", spread_by=["row"]))
-    return spread_join(labelled, copied, ["digest"], "left", spread_by=["row"]).select(
+    # Copies are dealt out as soon as they outnumber one task's even share of the documents.
+    even_share = max(labelled.count() // shuffle_partitions(labelled), _FEW_COPIES)
+    return spread_join(labelled, copied, ["digest"], "left", ["row"], even_share).select(
         "doc_id",
         "source",
         F.expr("words.n_words < 200").alias("A"),
