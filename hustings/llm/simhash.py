@@ -18,21 +18,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.llm import documents, sieve
+from hustings.llm import documents, sieve, tasks
 from hustings.operators.components import component_roots
 from hustings.operators.skew import lookup_join, shuffle_partitions, spread_join
 from hustings.sources.folders import materialize
 
 _BITS = 64
 _SEED = 42
-_SHINGLES_AT_ONCE = 50_000
+_SLICE_BYTES = 2_000_000
 _LINKS_AT_ONCE = 500_000
 _BUCKET = ("segment", "key")
 
+# Votes are summed side by side in fields of 16 bits, which so few shingles can't overflow.
+_SHINGLES_AT_ONCE = 20_000
+_EVERY_16TH_BIT = 0x0001_0001_0001_0001
+
 # A table bucket with more fingerprints than this is compared in several tasks.
 _BUCKET_ROWS = 5_000
 
@@ -70,19 +75,35 @@ class Segment(NamedTuple):
         return self.ball_size() * (_LOOKUP_COST + n_fingerprints / 2**self.width)
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    n_shingles = len(words) - width + 1
-    votes = np.zeros(_BITS, np.int64)
-    for first in range(0, n_shingles, _SHINGLES_AT_ONCE):
-        shifted = [words[first + step : first + step + _SHINGLES_AT_ONCE] for step in range(width)]
-        shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_SEED)), ">u8")
-        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "big", signed=True)
+def _hashes(shingles: pa.Array) -> np.ndarray:
+    values = shingles.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashed = map(xxhash.xxh64_intdigest, values, itertools.repeat(_SEED))
+    return np.fromiter(hashed, np.uint64, len(values))
+
+
+def _votes(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each run of hashes, how many have each bit set. Four bits are counted in one sum."""
+    sums = [np.add.reduceat(hashes >> bit & _EVERY_16TH_BIT, firsts) for bit in range(16)]
+    return np.hstack([np.transpose(sums) >> shift & 0xFFFF for shift in range(0, _BITS, 16)])
+
+
+def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
+    split = pc.ascii_split_whitespace(trimmed)
+    words, rows = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    votes, n_starts = np.zeros((len(texts), _BITS), np.uint64), len(words) - shingle_words + 1
+    for first in range(0, n_starts, _SHINGLES_AT_ONCE):
+        end = min(first + _SHINGLES_AT_ONCE, n_starts)
+        steps = [slice(first + step, end + step) for step in range(shingle_words)]
+        shingles = pc.binary_join_element_wise(*[words[step] for step in steps], " ")
+        in_one_text = rows[steps[0]] == rows[steps[-1]]
+        voters, firsts = np.unique(rows[steps[0]][in_one_text], return_index=True)
+        votes[voters] += _votes(_hashes(shingles)[in_one_text], firsts)
+
+    n_shingles = pc.list_value_length(split).to_numpy() - shingle_words + 1
+    prints = np.packbits(2 * votes > n_shingles[:, None], bitorder="little").view("<u8")
+    prints[n_shingles < 1] = _hashes(pc.binary_join(split.filter(n_shingles < 1), " "))
+    return prints.view("<i8") * (pc.binary_length(trimmed).to_numpy() > 0)
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -94,10 +115,10 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        prints = [_fingerprint(text.as_py() or b"", shingle_words) for text in texts]
-        return pa.array(prints, pa.int64())
+        slices = tasks.slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+        return pa.array(np.concatenate([_fingerprints(s["text"], shingle_words) for s in slices]))
 
-    return simhash((F.col(text) if isinstance(text, str) else text).cast("binary"))
+    return simhash(text)
 
 
 def plan_segments(n_segments: int, max_distance: int) -> list[Segment]:
