@@ -43,12 +43,13 @@ def import_contest(
     added_here = ("row_id", "contest_id")
     columns = [field for field in TABLE_SCHEMAS[table] if field.name not in added_here]
     quarantine = f"{data_dir}/quarantine/{table}/contest_id={contest_id}"
-    rows = read_csv_typed(spark, path, StructType(columns), headers, quarantine)
-    with_position(rows, (), ["row_id"]).select(
-        (F.col("position") + (last_row_id or 0)).alias("row_id"),
-        F.lit(contest_id).cast("long").alias("contest_id"),
-        *(field.name for field in columns),
-    ).write.parquet(target, mode="append")
+    with folders.scratch(spark) as landing_dir:
+        rows = read_csv_typed(spark, path, StructType(columns), headers, quarantine, landing_dir)
+        with_position(rows, (), ["row_id"]).select(
+            (F.col("position") + (last_row_id or 0)).alias("row_id"),
+            F.lit(contest_id).cast("long").alias("contest_id"),
+            *(field.name for field in columns),
+        ).write.parquet(target, mode="append")
 
 
 def import_aliases(spark: SparkSession, path: str, data_dir: str) -> None:
