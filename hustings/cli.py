@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from hustings import catalog
 from hustings.publishing import importing
+from hustings.publishing.versioned import VersionedTable
 from hustings.session import build_session
 from hustings.sources.tables import read_table, write_table
 
@@ -51,6 +52,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="the data folder")
     load.add_argument("--contest", type=int, default=1, help="the contest that the file is about")
     load.set_defaults(command=_import)
+
+    spent = commands.add_parser("superseded", help="list a keyed table's replaced bucket folders")
+    spent.add_argument("path", help="the table's folder")
+    spent.set_defaults(command=_superseded)
     return parser
 
 
@@ -90,6 +95,11 @@ def _import(args: argparse.Namespace) -> None:
     print(f"{args.table} now holds {read_table(spark, args.output, args.table).count()} rows")
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    for folder in VersionedTable(build_session(args.master), args.path, key=()).superseded():
+        print(folder)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
     args = _parser().parse_args(argv)

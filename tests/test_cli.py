@@ -7,6 +7,7 @@ import pytest
 
 from hustings import catalog
 from hustings.cli import main
+from hustings.publishing.versioned import VersionedTable
 from tests.building import add_part, poll
 
 # Polls made up for the test.
@@ -64,6 +65,14 @@ def test_an_ambiguous_alias_is_refused(spark, tmp_path):
         main(["import-csv", "entity_aliases", str(tmp_path), "--output", str(tmp_path / "data")])
 
 
+def test_replaced_buckets_are_listed_and_left_in_place(spark, tmp_path, capsys):
+    for _ in range(2):
+        VersionedTable(spark, str(tmp_path), ["id"]).replace(spark.range(1))
+    main(["superseded", str(tmp_path)])
+    (replaced,) = tmp_path.glob("*0/rows/_bucket=*")
+    assert capsys.readouterr().out == f"{replaced}\n"
+
+
 def test_an_unknown_option_is_refused():
     with pytest.raises(SystemExit, match="no option sigma"):
         main(["run", "top_by_peak", "--input", "nowhere", "--option", "sigma=1"])
