@@ -17,7 +17,7 @@ from hustings.sources.folders import materialize
 # A vector of doubles as bytes, under a small number of its own.
 SUMMAND_SCHEMA = "number long, vector binary"
 
-_FAN_IN = 32
+_FAN_IN = 16
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
