@@ -35,6 +35,9 @@ MAX_SLOP = _FRAME_STEP // 2 - 1
 
 _DOC = ["id", "digest"]
 
+# Candidates are handled as one bitmap for each block of a document's positions.
+_BLOCK = [*_DOC, "block"]
+
 # A phrase's rarest term, its second rarest, and the words from the one to the other.
 _LEAD = ["anchor", "second", "second_gap"]
 
@@ -95,29 +98,32 @@ def current_index(docs: DataFrame, folder: str) -> Index:
 
 
 def _by_rarity(index: Index, phrases: DataFrame) -> DataFrame:
-    """Each phrase's lead, the ``offset`` of its anchor, and the ``rest`` of its words.
+    """Each phrase's lead, the ``offset`` of its anchor, its ``third`` rarest word and the ``rest``.
 
-    A phrase of one or two words repeats its last, so that all have every part. One with a word that
-    the corpus lacks can't occur, and is left out.
+    A word's second use in a phrase comes last, as the first may satisfy it too. A phrase of too few
+    words takes its last again, so that all have every part. One with a word that the corpus lacks
+    can't occur, and is left out.
     """
-    listed = phrases.select(
-        "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-    )
+    listed = phrases.select("phrase", "terms", F.posexplode("terms").alias("offset", "term"))
+    is_repeat = F.array_position("terms", F.col("term")) <= F.col("offset")
+    listed = listed.withColumns({"length": F.size("terms"), "is_repeat": is_repeat}).drop("terms")
+    in_order = F.sort_array(F.collect_list(F.struct("is_repeat", "frequency", "offset", "term")))
     slots, length = F.col("slots"), F.col("length")
 
     def relative(slot: Column) -> Column:
         gap = slot["offset"] - slots[0]["offset"]
         return F.struct(slot["term"].alias("term"), gap.alias("gap"))
 
-    second = relative(slots[F.least(length - 1, F.lit(1))])
-    rest = F.transform(F.slice(slots, F.least(length, F.lit(3)), length), relative)
+    second, third = (relative(slots[F.least(length - 1, F.lit(rank))]) for rank in (1, 2))
+    rest = F.transform(F.slice(slots, F.least(length, F.lit(4)), length), relative)
     return materialize(
         spread_join(listed, index.frequencies, ["term"], spread_by=["phrase"])
         .groupBy("phrase", "length")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("slots"))
+        .agg(in_order.alias("slots"))
         .where(F.size(slots) == length)
         .withColumns(dict(zip(_LEAD, [slots[0]["term"], second["term"], second["gap"]])))
-        .select("phrase", "length", *_LEAD, slots[0]["offset"].alias("offset"), rest.alias("rest"))
+        .withColumns({"offset": slots[0]["offset"], "third": third, "rest": rest})
+        .drop("slots")
     )
 
 
@@ -170,10 +176,35 @@ def _lead_matches(index: Index, phrases: DataFrame, block_words: int, slop: int)
     leads = materialize(phrases.select(*_LEAD).distinct())
     postings = materialize(_lists_of(index.postings, leads, F.array("anchor", "second")))
     anchors = _anchors(_lists_of(postings, leads, F.array("anchor")), block_words)
-    proposed = lookup_join(anchors, leads, ["anchor"], spread_by=[*_DOC, "block"])
+    proposed = lookup_join(anchors, leads, ["anchor"], spread_by=_BLOCK)
     asking = proposed.withColumns({"term": F.col("second"), "gap": F.col("second_gap")})
     paired = _intersect(asking, postings, slop)
-    return materialize(paired.select(*_LEAD, *_DOC, "block", "exact", "near"))
+    return materialize(paired.select(*_LEAD, *_BLOCK, "exact", "near"))
+
+
+def _whole_matches(index: Index, phrases: DataFrame, paired: DataFrame, slop: int) -> DataFrame:
+    """The lead matches at which all other words of a phrase stand right too.
+
+    A lead of common words matches all over the corpus. So the third word thins the candidates out
+    before each of them asks for all the rest.
+    """
+    in_candidates, _ = sieve.split(index.postings, paired, _DOC)
+    wanted = F.array_append("rest.term", F.col("third.term"))
+    postings = materialize(_lists_of(in_candidates, phrases, wanted))
+
+    thirds = phrases.select("phrase", *_LEAD, "third.*")
+    asking = lookup_join(paired, thirds, _LEAD, spread_by=_BLOCK)
+    thinned = _intersect(asking, _lists_of(postings, thirds, F.array("term")), slop)
+    thinned = materialize(thinned.select("phrase", *_BLOCK, "exact", "near"))
+
+    about = ["phrase", "length", "offset"]
+    slots = phrases.select(*about, F.size("rest").alias("n_needed"), F.inline("rest"))
+    return materialize(
+        _intersect(lookup_join(thinned, slots, ["phrase"], spread_by=_BLOCK), postings, slop)
+        .groupBy(*about, "n_needed", *_BLOCK)
+        .agg(*[F.bit_and(bits).alias(bits) for bits in ("exact", "near")], F.count("*").alias("n"))
+        .where("n = n_needed AND near != 0")
+    )
 
 
 def find_phrases(index: Index, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -190,18 +221,9 @@ def find_phrases(index: Index, phrases: DataFrame, slop: int = 0) -> DataFrame:
         raise ValueError(f"slop must be from 0 to {MAX_SLOP}")
     phrases, block_words = _by_rarity(index, phrases), _FRAME_STEP - 2 * slop
     paired = _lead_matches(index, phrases, block_words, slop)
-
-    remaining, _ = sieve.split(index.postings, paired, _DOC)
-    slots = phrases.select("*", F.size("rest").alias("n_needed"), F.inline("rest")).drop("rest")
-    asking = lookup_join(paired, slots, _LEAD, spread_by=[*_DOC, "block"])
-    matches = materialize(
-        _intersect(asking, _lists_of(remaining, phrases, F.col("rest.term")), slop)
-        .groupBy("phrase", "length", "offset", "n_needed", *_DOC, "block")
-        .agg(*[F.bit_and(bits).alias(bits) for bits in ("exact", "near")], F.count("*").alias("n"))
-        .where("n = n_needed AND near != 0")
-    )
     return (
-        matches.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(block_words - 1))))
+        _whole_matches(index, phrases, paired, slop)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(block_words - 1))))
         .where("getbit(near, bit) = 1")
         .selectExpr(
             "phrase",

@@ -115,6 +115,17 @@ def test_a_benchmark_too_large_to_broadcast_shuffles_few_postings(hot_spark, tmp
     assert max(work.shuffles()) < 1.2 * n_terms < n_postings / 4
 
 
+def test_chance_matches_of_common_words_are_thinned_out_early(spark, tmp_path):
+    draw, common = random.Random(0), [f"w{n}" for n in range(60)]
+    items = [(n, " ".join(draw.sample(common, 13))) for n in range(2_000)]
+    docs = [(n, " ".join(draw.choices(common, k=200))) for n in range(50)]
+    with recorded(spark, tmp_path / "events") as work:
+        rows = mark_contamination(frame(spark, docs), frame(spark, items, "item_id")).collect()
+    assert sorted(figures(rows)) == list(scanned(docs, items))
+    n_lead_matches = len(items) * (50 * 200 / 60) * (5 / 60)
+    assert max(work.shuffles()) < 2 * n_lead_matches
+
+
 def test_a_kept_index_is_read_twice_and_rebuilt_only_for_other_documents(spark, tmp_path):
     docs, items = [(n, prose(n)) for n in range(20)], [(1, prose(3)), (2, prose("later"))]
 
