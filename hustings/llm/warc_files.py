@@ -4,7 +4,8 @@ Files are cut into *parts* wherever a blank line meets a version line. Nearly al
 one record, of the length that it declares. A first pass finds the files in which that is not so,
 because a record is damaged or holds other records in its block. Only their parts are stored, placed
 by byte offset and put together. So the result never depends on how files were split, and no task
-reads ahead on the word of a length that may be wrong.
+reads ahead on the word of a length that may be wrong. The same pass finds the files whose gzip is
+damaged, and only those are inflated in Python.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.llm import gzip_salvage
 from hustings.llm.warc_records import RECORD_END
 from hustings.operators.skew import with_preceding_max, with_preceding_sum
 from hustings.sources import folders
@@ -111,23 +113,61 @@ def _mended(parts: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, stop_at_damage: bool = False) -> DataFrame:
+    """The text between record boundaries. Unless told to stop there, damaged gzip fails a scan."""
+    file = F.expr("named_struct('path', _metadata.file_path, 'block', _metadata.file_block_start)")
+    reader = spark.read.option("ignoreCorruptFiles", stop_at_damage)
+    return reader.text(path, lineSep=(RECORD_END + _VERSION).decode()).withColumn("file", file)
+
+
+def _odd_files(lines: DataFrame, compressed: DataFrame) -> tuple[list[str], list[str]]:
+    """The paths of uneven files, and of ``compressed`` ones whose last record was never reached."""
+    is_last = _declared_size().eqNullSafe(F.length("part") - len(RECORD_END)) & _is_whole()
+    scanned = (
+        _parts(lines)
+        .groupBy("file.path")
+        .agg(F.bool_and(_is_whole()).alias("is_even"), F.bool_or(is_last).alias("has_end"))
+    )
+    listed = compressed.selectExpr("_metadata.file_path AS path", "true AS is_compressed")
+    files = scanned.join(listed, "path", "full").fillna(False)
+    odd = files.where("NOT (is_even AND has_end)")
+    # These are some of the paths that Spark's own listing already holds in this process.
+    found = dict(odd.selectExpr("path", "is_compressed AND NOT has_end").collect())
+    return [path for path in found if not found[path]], [path for path in found if found[path]]
+
+
+def _salvaged(files: DataFrame) -> DataFrame:
+    """A lost record's headers are kept from the mending, where its length could claim others."""
+    parts = materialize(gzip_salvage.salvaged_parts(files))
+    file = F.struct("path", F.lit(0).alias("block")).alias("file")
+    mended = _mended(parts.where("NOT is_lost").select(file, "part"))
+    return mended.union(parts.where("is_lost").select("part"))
+
+
+def read_records(
+    spark: SparkSession, path: str, max_salvaged_bytes: int = 1_500_000_000
+) -> DataFrame:
     """Every record of some ``.warc`` or ``.warc.gz`` files. Plain files are read in splits.
 
     A record that holds other records comes out whole. One that is truncated, or whose length is
     wrong or missing, comes out with the bytes that it has, so that parsing reports it, and the
     records after it are not affected. Repeated records are all returned. Empty files give no rows.
+
+    Where gzip itself is damaged, the record that broke off comes out without its block, and is
+    reported likewise. Reading goes on at the next member that begins a record. Earlier records of
+    the damaged member come out as they inflated; only their digests can vouch for them. Such a file
+    is held in one task's memory, so one of over ``max_salvaged_bytes`` fails the job instead.
     """
-    file = F.expr("named_struct('path', _metadata.file_path, 'block', _metadata.file_block_start)")
-    lines = spark.read.text(path, lineSep=(RECORD_END + _VERSION).decode()).withColumn("file", file)
-    odd_parts = _parts(lines).where(~_is_whole())
-    # These are some of the paths that Spark's own listing already holds in this process.
-    uneven = [row.path for row in odd_parts.select("file.path").distinct().collect()]
-    if not uneven:
-        return _records(_parts(lines))
-    is_uneven = F.col("_metadata.file_path").isin(uneven)
-    mended = _mended(_parts(lines.where(is_uneven)))
-    return _records(_parts(lines.where(~is_uneven)).select("part").union(mended))
+    compressed = spark.read.load(path, "binaryFile", pathGlobFilter="*.gz")
+    salvageable = compressed.where(F.col("length") <= max_salvaged_bytes)
+    uneven, broken = _odd_files(_lines(spark, path, stop_at_damage=True), salvageable)
+    lines, file_path = _lines(spark, path), F.col("_metadata.file_path")
+    parts = _parts(lines.where(~file_path.isin(uneven + broken))).select("part")
+    if uneven:
+        parts = parts.union(_mended(_parts(lines.where(file_path.isin(uneven)))))
+    if broken:
+        parts = parts.union(_salvaged(compressed.where(file_path.isin(broken))))
+    return _records(parts)
 
 
 def _member(record: bytes) -> bytes:

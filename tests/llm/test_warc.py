@@ -9,6 +9,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import re
 import zlib
 from collections import Counter
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.llm import html_pages, jobs, warc_files, warc_records
+from hustings.llm import gzip_salvage, html_pages, jobs, warc_files, warc_records
 from hustings.llm.warc_derivatives import build_derivatives
 from tests.events import recorded
 from tests.llm.corpus import prose, stored
@@ -179,6 +180,61 @@ def test_a_damaged_record_is_reported_and_costs_no_other(spark, tmp_path):
     assert reported == sorted(f"<urn:{name}:1>" for name in damages)
 
 
+def flipped(data, at):
+    return data[:at] + bytes([data[at] ^ 0x55]) + data[at:][1:]
+
+
+def test_damaged_gzip_costs_only_the_record_in_it(spark, tmp_path):
+    damages = {
+        "signature": (0, lambda member: flipped(member, 0)),
+        "checksum": (1, lambda member: flipped(member, -6)),
+        "stream": (20, lambda member: flipped(member, -40)),
+        "gap": (30, lambda member: member[:-40]),
+        "ending": (49, lambda member: member[:-40]),
+    }
+    intact = [f"<urn:sound:{n}>" for n in range(50)]
+    for name, (place, damage) in {**damages, "sound": (0, bytes)}.items():
+        members = [gzip.compress(response(f"{name}:{n}"), mtime=0) for n in range(50)]
+        members[place] = damage(members[place])
+        (tmp_path / f"{name} 100%.warc.gz").write_bytes(b"".join(members))
+        intact += [f"<urn:{name}:{n}>" for n in range(50) if n != place and name in damages]
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    rows = jobs.derived_records(spark, str(tmp_path)).collect()
+    assert sorted(row.refers_to for row in rows if row.warc_type == "conversion") == sorted(intact)
+    named = [f"<urn:{name}:{place}>" for name, (place, _) in damages.items() if place]
+    assert Counter(row.refers_to for row in rows if row.problem) == Counter([*named, None])
+
+
+def test_a_damaged_file_beyond_the_memory_bound_fails_rather_than_lose_records(spark, tmp_path):
+    members = b"".join(gzip.compress(response(n)) for n in range(9))
+    (tmp_path / "cut.warc.gz").write_bytes(members[:-40])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warc_files.read_records(spark, str(tmp_path), max_salvaged_bytes=100).collect()
+
+
+def test_no_fault_anywhere_in_a_member_reaches_its_neighbours():
+    noise = gzip.compress(random.Random(0).randbytes(300), mtime=0)
+    records = [response("a"), response("b", noise, "Content-Encoding: gzip"), response("c")]
+    for level in (0, 9):
+        first, middle, last = (gzip.compress(record, level, mtime=0) for record in records)
+        for at in range(1, len(middle)):
+            for damaged in (flipped(middle, at), middle[:at]):
+                before, part, after = gzip_salvage.archive_parts(memoryview(first + damaged + last))
+                assert (before, after) == (records[0], records[2])
+                assert part == records[1] or isinstance(part, gzip_salvage.LostRecord)
+
+
+@pytest.mark.parametrize("member_bytes", [101, 10**9])
+def test_a_cut_file_gives_its_records_wherever_its_members_end(member_bytes):
+    records = [response(n, prose(n, 200).encode()) for n in range(100)]
+    plain = b"".join(records)
+    starts = range(0, len(plain), member_bytes)
+    data = b"".join(gzip.compress(plain[at : at + member_bytes]) for at in starts)
+    *parts, lost = gzip_salvage.archive_parts(memoryview(data[:-5]))
+    assert b"".join(parts) == b"".join(records[:-1])
+    assert isinstance(lost, gzip_salvage.LostRecord) and b"<urn:99>" in lost
+
+
 @pytest.mark.parametrize(("session", "split_bytes"), [("spark", 10**8), ("hot_spark", 700)])
 def test_records_inside_records_survive_any_split(request, tmp_path, session, split_bytes):
     def archive(name, records):
