@@ -3,8 +3,8 @@
 Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words
 beside them become patterns, such as "call me _". Patterns and identifiers then vouch for each other
 in turns (Brin, 1998; Agichtein and Gravano, 2000), which finds identifiers in formats that no
-expression here describes. It errs towards marking: once "number _" is trusted for phones, it also
-vouches for order numbers.
+expression here describes. One word vouches only where the longer wording is too rare to be judged
+by itself, so "number _" can be trusted for phones without marking what follows "order number".
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ class Bootstrap:
     one of no known kind by ``unknown_weight``. At least ``min_selectivity`` of all uses of its
     words in the corpus must stand beside an identifier, which rules out "of the _".
 
+    Two words that stand before ``settled_values`` different identifiers are judged by those alone.
+    Rarer ones are also judged by their last word.
+
     A discovered identifier is marked wherever it stands, so one with fewer than ``min_length``
     characters is not taken for one: a year or an hour would be marked all over the corpus.
     """
@@ -41,6 +44,7 @@ class Bootstrap:
     unknown_weight: float = 0.1
     min_selectivity: float = 0.3
     min_length: int = 5
+    settled_values: int = 10
 
 
 class _Format(NamedTuple):
@@ -189,8 +193,21 @@ def _wording_counts(docs: DataFrame, wordings: DataFrame) -> DataFrame:
     return wanted.groupBy("wording").agg(F.count("*").alias("n_uses"))
 
 
+def _with_back_off(edges: DataFrame, settled: DataFrame) -> DataFrame:
+    """An edge ``vouches`` unless longer, ``settled`` patterns account for all its mentions."""
+    longer = settled.select("pattern").where(F.col("pattern").like(r"% % \_"))
+    accounted = spread_join(edges, longer, ["pattern"], spread_by=["value"]).withColumns(
+        {"pattern": F.substring_index("pattern", " ", -2), "n_mentions": -F.col("n_mentions")}
+    )
+    vouches = (F.sum("n_mentions") > 0).alias("vouches")
+    return edges.unionByName(accounted).groupBy("pattern", "value").agg(vouches)
+
+
 def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The edges ``pattern``-``value`` of the selective patterns, with their ``n_values``."""
+    """The edges ``pattern``-``value`` of the selective patterns, with their ``n_values``.
+
+    Every edge counts towards its pattern's confidence, but only one that ``vouches`` passes it on.
+    """
     edges = materialize(
         mentions.select(F.explode("patterns").alias("pattern"), "value")
         .groupBy("pattern", "value")
@@ -207,7 +224,9 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) ->
         .where(F.col("n_mentions") >= settings.min_selectivity * F.col("n_uses"))
         .select("pattern", "n_values")
     )
-    return spread_join(edges.drop("n_mentions"), selective, ["pattern"], spread_by=["value"])
+    settled = supported.where(F.col("n_values") >= settings.settled_values)
+    edges = materialize(_with_back_off(edges, settled))
+    return spread_join(edges, selective, ["pattern"], spread_by=["value"])
 
 
 def _likeliest_kind(votes: DataFrame) -> DataFrame:
@@ -240,7 +259,7 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataF
         patterns = materialize(_trusted_patterns(graph, known, settings))
         if patterns.isEmpty():
             break
-        votes = spread_join(graph, patterns, ["pattern"], spread_by=["value"])
+        votes = spread_join(graph.where("vouches"), patterns, ["pattern"], spread_by=["value"])
         known = materialize(_likeliest_kind(votes.select(*seeds.columns).unionByName(seeds)))
     return known
 

@@ -92,6 +92,10 @@ def bootstrapped(mentions, fillers):
         words = re.findall("[a-z]+", text)
         uses.update([*words, *map(" ".join, zip(words, words[1:]))])
     selective = [p for p in values if beside[p] >= 0.3 * uses[p.strip("_ ")]]
+    vouched = defaultdict(set, {p: values[p] for p in values if p.count(" ") == 2})
+    for a, b, value, _, _ in mentions:
+        if len(values[f"{a} {b} _"]) < 10:
+            vouched[f"{b} _"].add(value)
     known = given = {m[2]: (1.0, seeds(m[2])[0][0]) for m in mentions if seeds(m[2])}
     for _ in range(3):
         votes = defaultdict(list, {value: [vote] for value, vote in given.items()})
@@ -101,7 +105,7 @@ def bootstrapped(mentions, fillers):
             for kind in FORMATS:
                 support = [confidence for confidence, theirs in judged if theirs == kind]
                 if len(support) >= 3 and sum(support) / weight >= 0.6:
-                    for value in values[pattern]:
+                    for value in vouched[pattern]:
                         votes[value].append((sum(support) / weight, kind))
         known = {value: max(cast) for value, cast in votes.items()}
     return known
@@ -132,8 +136,18 @@ def test_confidences_match_a_plain_version_and_planted_identifiers_are_found(hot
     assert found == {value: (approx(share), kind) for value, (share, kind) in expected.items()}
     new = {value: kind for value, (confidence, kind) in found.items() if confidence < 1}
     assert len(new.items() & planted.items()) >= 0.9 * len(planted)
-    # One word of context can mislead: through "number _", order numbers pass for phones too.
-    assert {(value[:3], new[value]) for value in new.keys() - planted.keys()} == {("77-", "phone")}
+    assert new.items() <= planted.items()
+
+
+def test_one_word_vouches_only_where_the_longer_wording_is_rare(hot_spark):
+    orders = [f"77-{n}" for n in range(100, 110)]
+    texts = [f"phone number +44 20 7946 0{n}" for n in range(100, 130)]
+    texts += [f"order number {order}" for order in orders]
+    texts += ["mobile number 0161-496-100", f"home number {orders[0]}"]
+    found = discovered(hot_spark, texts, iterations=1)
+    assert found == {("phone", "0161-496-100"): 1, ("phone", orders[0]): 2}
+    unsettled = discovered(hot_spark, texts, iterations=1, settled_values=11)
+    assert unsettled - found == Counter(("phone", order) for order in orders[1:])
 
 
 def test_wording_is_whole_words_at_any_distance_and_short_values_are_a_setting(spark):
