@@ -11,18 +11,20 @@ damaged, and only those are inflated in Python.
 from __future__ import annotations
 
 import gzip
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm import gzip_salvage
+from hustings.llm import gzip_salvage, tasks
 from hustings.llm.warc_records import RECORD_END
 from hustings.operators.skew import with_preceding_max, with_preceding_sum
 from hustings.sources import folders
 from hustings.sources.folders import materialize
 
 _MEMBER_END = b"\x00"
+_COMPRESSED_AT_ONCE = 2**19
 _VERSION = b"WARC/1."
 _CONTENT_LENGTH = r"(?im)^Content-Length[ \t]*:[ \t]*([0-9]{1,18})[ \t]*$"
 _BEFORE_VERSION_LINE = r"(?=WARC/1\.[01]\r?\n)"
@@ -57,8 +59,10 @@ def _is_whole() -> Column:
 
 
 def _records(parts: DataFrame) -> DataFrame:
-    size = F.when(_declared_size() == _size(), _size()).otherwise(F.length("part"))
-    return parts.select(F.substring("part", 1, size).alias("record"))
+    """Only a part that ends in two closings has its headers read again."""
+    is_overlong = (_size() < F.length("part")) & (_declared_size() == _size())
+    record = F.when(is_overlong, F.substring("part", 1, _size())).otherwise(F.col("part"))
+    return parts.select(record.alias("record"))
 
 
 def _pieces(parts: DataFrame) -> DataFrame:
@@ -179,28 +183,34 @@ def _member(record: bytes) -> bytes:
     return member if member.endswith(_MEMBER_END) else member + gzip.compress(b"", mtime=0)
 
 
+def _runs_of_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many members in each row, without the last ``_MEMBER_END``.
+
+    Nulls are skipped here, as a filter for them would have Spark compute every record twice.
+    """
+    for batch in tasks.slices(batches, "record", _COMPRESSED_AT_ONCE):
+        if run := b"".join(map(_member, batch["record"].drop_null().to_pylist())):
+            yield pa.record_batch({"unclosed": [run.removesuffix(_MEMBER_END)]})
+
+
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write a new folder of ``.warc.gz`` files, or with ``compression="none"`` of ``.warc`` files.
 
     Each record is a gzip member of its own, so that archive tools can read it from its offset
     alone. Null records are skipped. The files get their endings once all of them are written.
     """
-
-    @F.arrow_udf("binary")
-    def members(batch: pa.Array) -> pa.Array:
-        return pa.array([_member(record.as_py()) for record in batch], pa.binary())
-
     if compression == "gzip":
-        stored, end, suffix = members("record"), _MEMBER_END, ".warc.gz"
+        end, suffix = _MEMBER_END, ".warc.gz"
+        rows = records.select("record").mapInArrow(_runs_of_members, "unclosed binary")
     elif compression == "none":
-        stored, end, suffix = F.col("record"), RECORD_END, ".warc"
+        end, suffix = RECORD_END, ".warc"
+        unclosed = F.substring("record", 1, F.length("record") - len(end))
+        rows = records.where(F.col("record").isNotNull()).select(unclosed.alias("unclosed"))
     else:
         raise ValueError("compression must be gzip or none")
 
     # Spark's text writer ends every row with a separator, so the rows leave theirs to it.
-    rows = records.where(F.col("record").isNotNull()).select(stored.alias("stored"))
-    unclosed = F.substring("stored", 1, F.length("stored") - len(end))
-    rows.select(unclosed.cast("string")).write.text(path, "none", lineSep=end.decode())
+    rows.select(F.col("unclosed").cast("string")).write.text(path, "none", lineSep=end.decode())
 
     spark = records.sparkSession
     for name in folders.names_in(spark, path):
