@@ -143,6 +143,8 @@ def _odd_files(lines: DataFrame, compressed: DataFrame) -> tuple[list[str], list
 def _salvaged(files: DataFrame) -> DataFrame:
     """A lost record's headers are kept from the mending, where its length could claim others."""
     parts = materialize(gzip_salvage.salvaged_parts(files))
+    if parts.where(~F.col("is_lost") & ~_is_whole()).isEmpty():
+        return parts.select("part")
     file = F.struct("path", F.lit(0).alias("block")).alias("file")
     mended = _mended(parts.where("NOT is_lost").select(file, "part"))
     return mended.union(parts.where("is_lost").select("part"))

@@ -205,6 +205,13 @@ def test_damaged_gzip_costs_only_the_record_in_it(spark, tmp_path):
     assert Counter(row.refers_to for row in rows if row.problem) == Counter([*named, None])
 
 
+def test_nested_records_stay_whole_beside_damaged_gzip(spark, tmp_path):
+    outer = response("outer", response("a") + response("b"))
+    (tmp_path / "one.warc.gz").write_bytes(b"junk" + gzip.compress(outer))
+    found = warc_files.read_records(spark, str(tmp_path)).collect()
+    assert sorted(row.record for row in found) == [warc_records.RECORD_END, outer]
+
+
 def test_a_damaged_file_beyond_the_memory_bound_fails_rather_than_lose_records(spark, tmp_path):
     members = b"".join(gzip.compress(response(n)) for n in range(9))
     (tmp_path / "cut.warc.gz").write_bytes(members[:-40])
