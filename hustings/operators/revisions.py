@@ -9,7 +9,7 @@ from hustings.functions.parsing import parse_decimal
 from hustings.keys import READING
 from hustings.operators.ordering import first_rows
 from hustings.operators.prepare import coerce_numeric, having_values
-from hustings.operators.skew import drop_copies, lookup_join, with_preceding_min, with_preceding_sum
+from hustings.operators.skew import drop_copies, sparse_join, with_preceding_min, with_preceding_sum
 from hustings.sources.folders import materialize
 from hustings.sources.schemas import FILE_SCHEMAS
 
@@ -49,7 +49,7 @@ def replacement_rows(winners: DataFrame) -> DataFrame:
 
 def apply_updates(observations: DataFrame, winners: DataFrame) -> DataFrame:
     """The observations after ``winning_updates`` have replaced, added or removed their keys."""
-    untouched = lookup_join(observations, winners.select(*READING), READING, "left_anti")
+    untouched = sparse_join(observations, winners.select(*READING), READING, "left_anti")
     return base_rows(untouched).unionByName(replacement_rows(winners))
 
 
@@ -79,7 +79,7 @@ def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     """
     keyed = having_values(updates, *READING)
     revisions = keyed.select(*READING, "update_id", "issued_at", "score", "withdrawn").distinct()
-    corrected = lookup_join(observations, keyed.select(*READING).distinct(), READING, "left_semi")
+    corrected = sparse_join(observations, keyed.select(*READING).distinct(), READING, "left_semi")
     originals = first_rows(corrected, READING).select(*READING, "score")
     versions = materialize(revisions.unionByName(originals, allowMissingColumns=True))
 

@@ -8,6 +8,7 @@ whatever it finds, and no row is left out.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -27,6 +28,13 @@ _PROBES_PER_SHARD = 200
 # A table of narrow rows may be broadcast up to the size of this many shards.
 _BROADCAST_SHARDS = 5
 
+# A task sorts or groups this many shards of rows without spilling.
+_TASK_SHARDS = 4
+
+# In a Bloom filter's block, a key sets one bit of each word, picked by six bits of its hash.
+_SIEVE_WORDS = {f"_word_{index}": 6 * index for index in range(4)}
+_SIEVE_KEYS_PER_BLOCK = 16
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session's shuffles have."""
@@ -37,8 +45,17 @@ def _shard_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def partitions_for(df: DataFrame, n_rows: int) -> int:
+    """The session's number of partitions, or more if a task's share of ``n_rows`` would spill."""
+    return max(shuffle_partitions(df), math.ceil(n_rows / (_TASK_SHARDS * _shard_rows(df))))
+
+
+def _broadcast_rows(df: DataFrame) -> int:
+    return _BROADCAST_SHARDS * _shard_rows(df)
+
+
 def _is_small(stored: DataFrame) -> bool:
-    return stored.count() <= _BROADCAST_SHARDS * _shard_rows(stored)
+    return stored.count() <= _broadcast_rows(stored)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -128,6 +145,54 @@ def lookup_join(
     return spread_join(rows, stored, on, how, spread_by)
 
 
+def _sift(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], n_blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match ``lookup`` and those that cannot, by a broadcast Bloom filter."""
+
+    def hashed(df: DataFrame) -> DataFrame:
+        block = F.pmod(F.shiftright("_hash", 6 * len(_SIEVE_WORDS)), F.lit(n_blocks))
+        return df.withColumn("_hash", _key_hash(on)).withColumn("_block", block)
+
+    bits = {
+        word: f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))"
+        for word, shift in _SIEVE_WORDS.items()
+    }
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    sieve = materialize(hashed(lookup).groupBy("_block").agg(*words))
+    passes = F.expr(" AND ".join(f"zeroifnull({word}) & {bit} != 0" for word, bit in bits.items()))
+    sifted = hashed(rows).join(F.broadcast(sieve), "_block", "left")
+    added = ["_hash", *sieve.columns]
+    return sifted.where(passes).drop(*added), sifted.where(~passes).drop(*added)
+
+
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = ("row_id",),
+) -> DataFrame:
+    """A ``lookup_join`` for a ``lookup`` that matches few of the ``rows``.
+
+    Where it is too large to broadcast, only the rows that may match are shuffled. Any others that
+    the join keeps come from a second scan, so ``rows`` must be the same each time it is read.
+    """
+    stored = materialize(lookup)
+    n_keys = stored.count()
+    if n_keys <= _broadcast_rows(stored):
+        return rows.join(F.broadcast(stored), list(on), how)
+    if rows.select(*on).dtypes != stored.select(*on).dtypes:
+        # Equal values of different types have different hashes.
+        return spread_join(rows, stored, on, how, spread_by)
+    n_blocks = min(math.ceil(n_keys / _SIEVE_KEYS_PER_BLOCK), _broadcast_rows(stored))
+    candidates, unmatched = _sift(rows, stored, on, n_blocks)
+    joined = spread_join(candidates, stored, on, how, spread_by)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
+
+
 def filter_keys(
     rows: DataFrame, keys: DataFrame, spread_by: Sequence[str], keep: bool = True
 ) -> DataFrame:
@@ -135,7 +200,7 @@ def filter_keys(
     key = F.struct(*keys.columns).alias("_key")
     how = "left_semi" if keep else "left_anti"
     listed = keys.select(key).distinct()
-    return lookup_join(rows.select("*", key), listed, ["_key"], how, spread_by).drop("_key")
+    return sparse_join(rows.select("*", key), listed, ["_key"], how, spread_by).drop("_key")
 
 
 def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from hustings.functions.weights import weighted_mean
 from hustings.keys import CONTEST, POLLED_SCENARIO, READING, SERIES
 from hustings.operators import revisions
 from hustings.operators.prepare import Aliases, normalize_labels, prepare_observations, to_readings
-from hustings.operators.skew import filter_keys, lookup_join
+from hustings.operators.skew import filter_keys, sparse_join
 from hustings.publishing.versioned import VersionedTable
 from hustings.sources.folders import materialize
 from hustings.sources.tables import run_together
@@ -72,8 +72,11 @@ def _within(rows: DataFrame, parts: DataFrame | None, row_id: str) -> DataFrame:
     return rows if parts is None else filter_keys(rows, parts, [row_id])
 
 
-def _replace_parts(table: VersionedTable, rows: DataFrame, parts: DataFrame | None) -> None:
-    table.replace(rows, keys=table.read() if parts is None and table.exists() else parts)
+def _replace_parts(
+    table: VersionedTable, rows: DataFrame, parts: DataFrame | None, most_rows: int | None = None
+) -> None:
+    keys = table.read() if parts is None and table.exists() else parts
+    table.replace(rows, keys, most_rows=most_rows)
 
 
 def merge_updates(observations: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
@@ -97,7 +100,8 @@ def merge_updates(observations: DataFrame, updates: DataFrame, folder: str) -> D
 
     def merge(parts: DataFrame | None) -> None:
         rows = _within(observations, parts, "row_id"), _within(winners, parts, "update_id")
-        _replace_parts(target, revisions.apply_updates(*rows), parts)
+        most_rows = None if target.exists() else observations.count() + winners.count()
+        _replace_parts(target, revisions.apply_updates(*rows), parts, most_rows)
 
     digests = _digests(observations, winners, POLLED_SCENARIO)
     _redo_changed(digests, f"{folder}/merged_inputs", merge)
@@ -107,7 +111,7 @@ def merge_updates(observations: DataFrame, updates: DataFrame, folder: str) -> D
 def _before_and_after(observations: DataFrame, winners: DataFrame, aliases: Aliases) -> DataFrame:
     """Each series' ``score`` and ``n_rows`` as structs ``before`` and ``after``, in one pass."""
     superseded = winners.select(*READING, F.lit(False).alias("after"))
-    entered = lookup_join(observations, superseded, READING, "left").fillna(True, ["after"])
+    entered = sparse_join(observations, superseded, READING, "left").fillna(True, ["after"])
     updated = revisions.replacement_rows(winners).withColumn("after", F.lit(True))
     rows = entered.withColumn("before", F.lit(True)).unionByName(updated, allowMissingColumns=True)
     times = ("before", "after")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hustings.operators.skew import filter_keys, shuffle_partitions
+from hustings.operators.skew import filter_keys, partitions_for, shuffle_partitions
 from hustings.sources import folders
 
 # The most rows that the average bucket has. Smaller buckets make changes cheaper, and more files.
@@ -100,20 +100,28 @@ class VersionedTable:
         return filter_keys(rows, keys, self.spread_by)
 
     def replace(
-        self, rows: DataFrame, keys: DataFrame | None = None, version: int | None = None
+        self,
+        rows: DataFrame,
+        keys: DataFrame | None = None,
+        version: int | None = None,
+        most_rows: int | None = None,
     ) -> None:
         """Make ``rows`` the only rows of their keys, and remove any further ``keys``.
 
-        A stream passes its batch number as ``version``.
+        A stream passes its batch number as ``version``. The rows are first stored and counted. A
+        caller whose rows are the same each time they are read can spare that copy by saying in
+        ``most_rows`` how many there are at most.
         """
         latest = self.latest_version()
         following = 0 if latest is None else latest + 1
         version = following if version is None else version
         if version < following:
             raise ValueError(f"{self.path} is already past version {version}")
-        rows = folders.materialize(rows)
+        if most_rows is None:
+            rows = folders.materialize(rows)
+            most_rows = rows.count()
         if latest is None:
-            self._write(rows, self._with_room(self._blank(rows), rows.count()), version)
+            self._write(rows, self._with_room(self._blank(rows), most_rows), version)
             return
 
         manifest, replaced = self._manifest(), rows.select(*self.key)
@@ -122,7 +130,7 @@ class VersionedTable:
         touched = self._touched(manifest, replaced)
         kept = filter_keys(self._scan(manifest, touched), replaced, self.spread_by, keep=False)
         others = [bucket for bucket in manifest.buckets if bucket not in touched]
-        manifest = self._with_room(manifest, rows.count())._replace(buckets=others)
+        manifest = self._with_room(manifest, most_rows)._replace(buckets=others)
         self._write(kept.unionByName(rows), manifest, version)
 
     def superseded(self) -> Iterator[str]:
@@ -188,7 +196,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, untouched: _Manifest, version: int) -> None:
         """Rebalancing gives a small bucket one file, and a large one many."""
-        bucketed = rows.withColumn("_bucket", self._number(untouched)).hint("rebalance", "_bucket")
+        bucketed = rows.withColumn("_bucket", self._number(untouched))
+        bucketed = bucketed.hint("rebalance", partitions_for(rows, untouched.most_rows), "_bucket")
         with folders.staging(self.spark, self._file(version, ""), ["rows"]) as staged:
             bucketed.write.partitionBy("_bucket").parquet(f"{staged}/rows")
         written = self._written(version, untouched.n_buckets)

@@ -27,6 +27,14 @@ def session(request, spark):
     return session
 
 
+def with_shards_of(spark, n_rows):
+    """A session in which a small table is handled as a large one would be."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, n_rows)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def work_of(name, session, data_dir, tmp_path):
     with recorded(session, tmp_path / "events") as work:
         JOBS[name](session, data_dir).collect()
@@ -123,6 +131,14 @@ def test_reading_the_merged_table_shuffles_nothing(session, tmp_path):
     assert len(list(tmp_path.glob("out/merged_observations/*1/rows/_bucket=*"))) == 1
 
 
+def test_a_feed_too_large_to_broadcast_adds_no_shuffle_of_the_observations(spark, tmp_path):
+    rows = [poll(name, 10, scenario_id=f"s{n}") for n in range(500) for name in "abcdefghij"]
+    feed = [poll("a", 11, scenario_id=f"s{n}") for n in range(200)]
+    data_dir = write_data_folder(tmp_path / "in", observations=rows, observation_updates=feed)
+    work = work_of("upsert_observations", with_shards_of(spark, 20), data_dir, tmp_path)
+    assert sum(n_rows for n_rows in work.shuffles() if n_rows > 1_000) == 5_000
+
+
 def test_doubling_a_line_up_at_most_quadruples_the_transfer_models_cells(spark, tmp_path):
     def cells(size):
         rows = [

@@ -41,6 +41,17 @@ def test_a_spread_join_equals_the_plain_one(rows, how):
     assert_same_rows(spread.toArrow(), rows.join(lookup, "key", how).toArrow())
 
 
+@pytest.mark.parametrize(
+    ("how", "key_type"),
+    [*((how, "bigint") for how in ("inner", "left", "left_semi", "left_anti")), ("inner", "int")],
+)
+def test_a_sparse_join_equals_the_plain_one(rows, how, key_type):
+    key = f"nullif({key_type}(id % 1000 * 7), 7) AS key"
+    lookup = rows.sparkSession.range(2_000).selectExpr(key, "id AS tag")
+    sparse = skew.sparse_join(rows, lookup, ["key"], how)
+    assert_same_rows(sparse.toArrow(), rows.join(lookup, "key", how).toArrow())
+
+
 def test_a_join_that_would_repeat_lookup_rows_is_refused(rows):
     with pytest.raises(ValueError):
         skew.spread_join(rows, rows, ["key"], "full")
