@@ -6,7 +6,7 @@ change which polls the figure stands for. Jobs that want to skip such readings f
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hustings.functions import quoted
@@ -46,6 +46,11 @@ def mean_of_sums() -> Column:
     return F.expr("CASE WHEN n_unscored = 0 THEN try_divide(weighted_sum, total_weight) END")
 
 
+def without_sums(means: DataFrame) -> DataFrame:
+    """Drop the ``SUMS`` that serve only to merge means, which is all but ``n_rows``."""
+    return means.drop(*(name for name in SUMS if name != "n_rows"))
+
+
 def settled(value: Column | str) -> Column:
     """Round off the last digits, which depend on the order of summation, before comparing."""
     return F.round(value, _SETTLED_DECIMALS)

@@ -131,12 +131,16 @@ def wave_over_wave_change(readings: DataFrame) -> DataFrame:
     return compared.withColumn("delta", settled(F.col("score") - F.col("previous_score")))
 
 
-def weekly_trend(readings: DataFrame) -> DataFrame:
-    """The weighted mean per Monday-to-Sunday week of fieldwork. Also runs on a stream."""
+def weekly_trend(readings: DataFrame, with_sums: bool = False) -> DataFrame:
+    """The weighted mean per Monday-to-Sunday week of fieldwork. Also runs on a stream.
+
+    ``with_sums`` adds the sums behind each mean, so that it can be merged with later readings.
+    """
+    counts = weighted_sums() if with_sums else [F.count("*").alias("n_rows")]
     return (
         having_values(readings, "field_end")
         .groupBy(*SERIES, F.trunc("field_end", "week").alias("week_start"))
-        .agg(weighted_mean().alias("score"), F.count("*").alias("n_rows"))
+        .agg(weighted_mean().alias("score"), *counts)
     )
 
 

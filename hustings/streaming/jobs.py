@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hustings.functions.weights import without_sums
 from hustings.keys import QUESTION, RACE, READING, SERIES
 from hustings.operators import prepare
 from hustings.publishing.loading import current_table
@@ -67,7 +68,7 @@ def stream_weekly_trend(
     """Keep weekly trend points live, revising past weeks when late waves come in."""
     folder = output_folder(spark, output_dir, "stream_weekly_trend")
     key = [*SERIES, "week_start"]
-    return _follow(_readings(spark, data_dir), live.weekly_points, key, folder, every)
+    return without_sums(_follow(_readings(spark, data_dir), live.weekly_points, key, folder, every))
 
 
 def stream_latest_leaders(

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hustings.functions.weights import weighted_mean
+from hustings.functions.weights import mean_of_sums, merged_sums, weighted_mean
 from hustings.keys import QUESTION, RACE, SERIES
 from hustings.operators import duels, revisions, standings, trends
 from hustings.operators.prepare import having_values
 from hustings.operators.skew import drop_copies
 from hustings.publishing.loading import publish_files
 from hustings.publishing.versioned import VersionedTable
-from hustings.streaming.sinks import reducing, upserting
+from hustings.streaming.sinks import accumulating, reducing, upserting
 
 
 def current_files(files: DataFrame, folder: str, kind: str = "observations") -> DataStreamWriter:
@@ -45,8 +45,17 @@ def averages(readings: DataFrame, table: VersionedTable) -> DataStreamWriter:
 
 
 def weekly_points(readings: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep each series' weekly means; a late wave revises the week it belongs to."""
-    return upserting(trends.weekly_trend(readings), table)
+    """Keep each series' weekly means and their sums; a late wave revises the week it belongs to."""
+
+    def total(batch: DataFrame) -> DataFrame:
+        return trends.weekly_trend(batch, with_sums=True)
+
+    def merge(points: DataFrame) -> DataFrame:
+        sums = points.groupBy(*SERIES, "week_start").agg(*merged_sums())
+        return sums.withColumn("score", mean_of_sums())
+
+    figures = readings.select(*SERIES, "score", "weight", "field_end")
+    return accumulating(figures, table, total, merge)
 
 
 def reading_states(updates: DataFrame, table: VersionedTable) -> DataStreamWriter:

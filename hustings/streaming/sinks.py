@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hustings.publishing.versioned import VersionedTable
+from hustings.sources.folders import materialize
 
 _LOG = logging.getLogger(__name__)
 
@@ -50,6 +51,33 @@ def upserting(aggregates: DataFrame, table: VersionedTable) -> DataStreamWriter:
     return aggregates.writeStream.outputMode("update").foreachBatch(write)
 
 
+def _add_totals(
+    totals: DataFrame, table: VersionedTable, merge: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    if table.exists():
+        totals = materialize(totals)
+        totals = merge(totals.unionByName(table.rows_of(totals)))
+    table.replace(totals, version=batch_id)
+
+
+def accumulating(
+    rows: DataFrame,
+    table: VersionedTable,
+    total: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Keep the ``total`` of all rows so far, where ``merge`` makes one of a key's several totals.
+
+    The table is the only state, so executors hold nothing between batches however many keys it has.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id != table.latest_version():
+            _add_totals(total(batch), table, merge, batch_id)
+
+    return rows.writeStream.foreachBatch(write)
+
+
 def reducing(
     rows: DataFrame,
     table: VersionedTable,

@@ -97,3 +97,16 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
         assert leaders_after(poll("late", 99, field_end=day(-300))) == ["d"]
     finally:
         query.stop()
+
+
+def test_weeks_are_revised_without_a_state_store(spark, tmp_path):
+    first = [poll("a", 10, 100), poll("a", 40, field_end=day(7)), poll("b", 5)]
+    data_dir, out = write_data_folder(tmp_path / "in", observations=first), tmp_path / "out"
+    jobs.stream_weekly_trend(spark, data_dir, str(out))
+    add_part(data_dir, "observations", [poll("a", 30, 900, field_end=day(6)), poll("b", None)])
+    assert sorted_tuples(jobs.stream_weekly_trend(spark, data_dir, str(out))) == [
+        (1, "X", "a", day(0), 25, 2),
+        (1, "X", "a", day(7), pytest.approx(40), 1),
+        (1, "X", "b", day(0), None, 2),
+    ]
+    assert not [*out.glob("progress/*/state/*")]
