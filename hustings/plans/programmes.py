@@ -14,6 +14,7 @@ from hustings.plans import inputs
 from hustings.publishing import exports, reports
 from hustings.publishing.evaluation import publish_predictions
 from hustings.sources.folders import output_folder
+from hustings.sources.tables import estimated_rows
 
 _RANGE = ("row_id", *MEASURE, "amount_low", "amount_high")
 
@@ -48,7 +49,8 @@ def export_measures(
     """
     selected = measures.select_measures(inputs.measures(spark, data_dir), entities, categories)
     folder = output_folder(spark, output_dir, "export_measures")
-    return exports.MEASURES.write_and_list(selected, folder)
+    n_rows = estimated_rows(spark, data_dir, "policy_measures")
+    return exports.MEASURES.write_and_list(selected, folder, n_rows)
 
 
 def measure_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from hustings.operators import averages, duels, matrices, ordering
 from hustings.plans import inputs
 from hustings.publishing import exports, reports
 from hustings.sources.folders import output_folder
+from hustings.sources.tables import estimated_rows
 
 
 def runoff_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,7 +30,8 @@ def export_duels(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes ``duels_csv``, and returns the same rows with their ``position`` in the contest.
     """
     folder = output_folder(spark, output_dir, "export_duels")
-    return exports.DUELS.write_and_list(inputs.duel_rows(spark, data_dir), folder)
+    n_rows = estimated_rows(spark, data_dir, "duels")
+    return exports.DUELS.write_and_list(inputs.duel_rows(spark, data_dir), folder, n_rows)
 
 
 def duel_summary(spark: SparkSession, data_dir: str, duel: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from functools import partial
 
@@ -162,3 +163,22 @@ def test_no_writing_or_iterative_job_pairs_all_rows(spark, small_dir, tmp_path):
     names = " ".join({node["nodeName"] for node in work.nodes()})
     assert "WriteFiles" in names
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", names)
+
+
+def test_a_large_export_is_sorted_in_more_ranges_with_the_same_result(spark, small_dir, tmp_path):
+    def export(session, out):
+        rows = sorted_tuples(JOBS["export_observations"](session, small_dir, str(out)))
+        parts = [part.read_bytes() for part in sorted(out.glob("observations_csv/part-*"))]
+        return len(parts), rows, b"".join(part.partition(b"\n")[2] for part in parts)
+
+    few, *expected = export(spark, tmp_path / "small")
+    many, *actual = export(with_shards_of(spark, 50), tmp_path / "large")
+    assert few == 1 and many >= 20 and actual == expected
+
+
+def test_an_export_does_not_shuffle_a_name_twice(spark, tmp_path):
+    # The names are made up for the test: too long and random to compress.
+    names = [random.Random(n).randbytes(40_000).hex() for n in range(10)]
+    data_dir = write_data_folder(tmp_path / "in", observations=[poll(name, 10) for name in names])
+    work = work_of("export_observations", spark, data_dir, tmp_path)
+    assert work.shuffled_bytes() < 1.2 * sum(map(len, names))
