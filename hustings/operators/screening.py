@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.weights import settled
 from hustings.keys import CONTEST, SERIES, WAVE
 from hustings.operators.prepare import having_values, respondents
-from hustings.operators.skew import spread_join, with_position
+from hustings.operators.skew import lookup_join, partitions_for, set_hot_keys_apart, with_position
 from hustings.sources.folders import materialize
 
 # Sample sizes beyond this are summed apart, or subtracting one would wipe out the others' digits.
@@ -37,43 +39,64 @@ def _of_peers(side: str) -> Column:
     return sum(F.when(others(f"{name}_rows") > 0, others(name)).otherwise(0) for name in names)
 
 
-def wave_misfits(readings: DataFrame, days: int = 14) -> DataFrame:
-    """Each wave's ``misfit``, the root mean square of its readings' z-scores, and its ``position``.
+def _around(values: Mapping[str, Column | str], key: Sequence[str], days: int) -> Column:
+    period = Window.partitionBy(*key).orderBy("day").rangeBetween(-days, days)
+    return F.struct(*(F.sum(value).over(period).alias(name) for name, value in values.items()))
 
-    A reading is compared with the pooled respondents of the other waves of its series within
-    ``days``. Their tally is a sliding total over the calendar less the wave's own share of it, so
-    waves are never paired with each other.
-    """
-    day = F.unix_date("field_end").alias("day")
-    distinct = materialize(
-        having_values(readings, "wave_id", "field_end")
-        .where(F.col("score").between(0, 100))
-        .groupBy(*SERIES, "wave_id", day, "score", respondents().alias("n"))
-        .agg(F.count("*").alias("n_rows"))
+
+def _tallied_by_contest(rows: DataFrame, days: int, n_partitions: int) -> DataFrame:
+    """Add the tallies of ``everyone`` and the wave's ``own``, after one shuffle of bare rows."""
+    return (
+        rows.repartition(n_partitions, *CONTEST)
+        .withColumn("n_rows", F.lit(1))
+        .withColumn("everyone", _around(_tallies(), SERIES, days))
+        .withColumn("own", _around(_tallies(), [*SERIES, "wave_id"], days))
     )
-    tallies = _tallies()
 
-    def around(values: dict[str, Column | str], *key: str) -> Column:
-        period = Window.partitionBy(*key).orderBy("day").rangeBetween(-days, days)
-        return F.struct(*(F.sum(value).over(period).alias(name) for name, value in values.items()))
 
+def _tallied_by_day(rows: DataFrame, days: int) -> DataFrame:
+    """The same for contests of any size: copies are counted, and series summed by day first."""
+    distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows")))
+    tallies = _tallies()
+    everyone = _around({name: name for name in tallies}, SERIES, days)
     totals = (
         distinct.groupBy(*SERIES, "day")
         .agg(*(F.sum(value).alias(name) for name, value in tallies.items()))
-        .select(*SERIES, "day", around({name: name for name in tallies}, *SERIES).alias("everyone"))
-    )
-    compared = (
-        spread_join(distinct, totals, [*SERIES, "day"], spread_by=["wave_id"])
-        .withColumn("own", around(tallies, *SERIES, "wave_id"))
-        .withColumns({"pro": _of_peers("for"), "contra": _of_peers("against")})
-        .where("pro > 0 AND contra > 0")
+        .select(*SERIES, "day", everyone.alias("everyone"))
     )
+    owned = distinct.withColumn("own", _around(tallies, [*SERIES, "wave_id"], days))
+    return lookup_join(owned, totals, [*SERIES, "day"], spread_by=["wave_id"])
+
+
+def _misfits(tallied: DataFrame) -> DataFrame:
+    sides = {"pro": _of_peers("for"), "contra": _of_peers("against")}
+    compared = tallied.withColumns(sides).where("pro > 0 AND contra > 0")
     peers = F.expr("(pro + contra) / 100")
     expected = F.col("pro") / peers
     variance = expected * (F.col("contra") / peers) * (1 / F.col("n") + 1 / peers)
     z_squared = F.try_divide((F.col("score") - expected) ** 2, variance)
-    waves = compared.groupBy(*WAVE).agg(
+    return compared.groupBy(*WAVE).agg(
         F.sum("n_rows").alias("n_compared"),
         settled(F.sqrt(F.sum(F.col("n_rows") * z_squared) / F.sum("n_rows"))).alias("misfit"),
     )
+
+
+def wave_misfits(readings: DataFrame, days: int = 14) -> DataFrame:
+    """Each wave's ``misfit``, the root mean square of its readings' z-scores, and its ``position``.
+
+    A reading is compared with the pooled respondents of the other waves of its series within
+    ``days``. Their tally is a sliding total over the calendar less the wave's own share of it, so
+    waves are never paired with each other. Only a hot contest is spread over several tasks.
+    """
+    day, n = F.unix_date("field_end").alias("day"), respondents().alias("n")
+    dated = having_values(readings, "wave_id", "field_end")
+
+    def scored(rows: DataFrame) -> DataFrame:
+        possible = rows.where(F.col("score").between(0, 100))
+        return possible.select(*WAVE, day, "scenario", n, "entity", "score")
+
+    quiet, hot = set_hot_keys_apart(dated, CONTEST)
+    waves = _misfits(_tallied_by_contest(scored(quiet), days, partitions_for(dated, dated.count())))
+    if hot is not None:
+        waves = waves.unionByName(_misfits(_tallied_by_day(scored(hot), days)))
     return with_position(materialize(waves), CONTEST, [F.desc("misfit"), "wave_id"])

@@ -245,18 +245,24 @@ def sort_into_stretches(
     )
 
 
+def set_hot_keys_apart(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of quiet keys, and those of hot keys if there are any."""
+    hot = hot_keys(df, keys)
+    if hot is None:
+        return df, None
+    is_hot = _key_hash(keys) == F.col("_hot")
+    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
+
+
 def _set_hot_groups_apart(
     df: DataFrame, by: Sequence[str], order: Order
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of quiet groups, and the stretches of any hot ones, which are few enough to list."""
-    hot = hot_keys(df, by)
+    quiet, hot = set_hot_keys_apart(df, by)
     if hot is None:
-        return df, None
-    is_hot = _key_hash(by) == F.col("_hot")
+        return quiet, None
     # The sort reads its input twice, and this spares it a second pass over the quiet rows.
-    hot_rows = materialize(df.join(hot, is_hot, "left_semi"))
-    stretches = sort_into_stretches(hot_rows, by, order, shuffle_partitions(df))
-    return df.join(hot, is_hot, "left_anti"), stretches
+    return quiet, sort_into_stretches(materialize(hot), by, order, shuffle_partitions(df))
 
 
 def _earlier_rows(partition: Sequence[Column | str], order: Order) -> WindowSpec:

@@ -182,3 +182,15 @@ def test_an_export_does_not_shuffle_a_name_twice(spark, tmp_path):
     data_dir = write_data_folder(tmp_path / "in", observations=[poll(name, 10) for name in names])
     work = work_of("export_observations", spark, data_dir, tmp_path)
     assert work.shuffled_bytes() < 1.2 * sum(map(len, names))
+
+
+def test_screening_shuffles_the_readings_of_quiet_contests_once(spark, tmp_path):
+    rows = [
+        poll(f"c{index}", index + n + 1, contest_id=contest, wave_id=f"w{n}", field_end=day(n))
+        for contest in range(10)
+        for n in range(10)
+        for index in range(10)
+    ]
+    data_dir = write_data_folder(tmp_path / "in", observations=rows)
+    work = work_of("rogue_waves", with_shards_of(spark, 1_000), data_dir, tmp_path)
+    assert [n_rows for n_rows in work.shuffles() if n_rows > 100] == [len(rows)]
