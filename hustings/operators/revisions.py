@@ -72,6 +72,16 @@ def latest_states(updates: DataFrame) -> DataFrame:
     )
 
 
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per key from the ``latest_states`` of parts of the feed that share no update."""
+    figures = states.drop(*READING, "update_id", "issued_at", "n_updates").columns
+    winner = F.max(F.struct("issued_at", "update_id", *figures))
+    return states.groupBy(*READING).agg(
+        *(winner[name].alias(name) for name in ("update_id", "issued_at", *figures)),
+        F.sum("n_updates").alias("n_updates"),
+    )
+
+
 def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each corrected reading, with the period in which it held.
 

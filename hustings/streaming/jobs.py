@@ -59,7 +59,7 @@ def stream_weighted_average(
 ) -> DataFrame:
     """Keep every poll average live as readings are entered."""
     folder = output_folder(spark, output_dir, "stream_weighted_average")
-    return _follow(_readings(spark, data_dir), live.averages, SERIES, folder, every)
+    return without_sums(_follow(_readings(spark, data_dir), live.averages, SERIES, folder, every))
 
 
 def stream_weekly_trend(

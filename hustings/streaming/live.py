@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hustings.functions.weights import mean_of_sums, merged_sums, weighted_mean
-from hustings.keys import QUESTION, RACE, SERIES
+from hustings.functions.weights import mean_of_sums, merged_sums, weighted_mean, weighted_sums
+from hustings.keys import POLLED_SCENARIO, QUESTION, RACE, READING, SERIES
 from hustings.operators import duels, revisions, standings, trends
 from hustings.operators.prepare import having_values
-from hustings.operators.skew import drop_copies
+from hustings.operators.skew import drop_copies, filter_keys
 from hustings.publishing.loading import publish_files
 from hustings.publishing.versioned import VersionedTable
-from hustings.streaming.sinks import accumulating, reducing, upserting
+from hustings.streaming.sinks import accumulating, accumulating_distinct, reducing
 
 
 def current_files(files: DataFrame, folder: str, kind: str = "observations") -> DataStreamWriter:
@@ -22,26 +22,44 @@ def current_files(files: DataFrame, folder: str, kind: str = "observations") ->
 
 
 def averages(readings: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep each series' weighted mean and counts.
+    """Keep each series' weighted mean, its sums and its counts.
 
-    A stream cannot count distinct values in an aggregate, and a set per series would grow without
-    bound in one state row. So first sightings of a scenario id flow in as weightless rows of their
-    own, found by a deduplication whose state is spread over all partitions.
+    Distinct counts cannot be added up, and a set per series would grow without bound in one row.
+    So first sightings of a scenario id flow in as weightless rows of their own. They are remembered
+    as the line-up of each polled scenario, which takes far fewer rows than one for each candidate.
     """
-    polled = [*SERIES, "scenario_id"]
-    sightings = drop_copies(having_values(readings, "scenario_id").select(*polled), polled)
-    figures = readings.select(*SERIES, "score", "weight", "field_end")
-    totals = (
-        figures.unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*SERIES)
-        .agg(
+    figures = ["score", "weight", "field_end"]
+    polled = [*POLLED_SCENARIO, "scenario"]
+
+    def by_candidate(lineups: DataFrame) -> DataFrame:
+        return lineups.select(*polled, F.explode("entities").alias("entity"))
+
+    def unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+        named = having_values(batch, "scenario_id").select(*polled, "entity")
+        fresh = named if seen is None else named.subtract(by_candidate(seen))
+        return fresh.groupBy(*polled).agg(F.collect_set("entity").alias("entities"))
+
+    def total(batch: DataFrame, lineups: DataFrame) -> DataFrame:
+        # With a race's line-ups in the same task, their sightings are added up before the shuffle.
+        sightings = by_candidate(lineups.hint("rebalance", *RACE))
+        rows = batch.select(*SERIES, *figures).unionByName(sightings, allowMissingColumns=True)
+        return rows.groupBy(*SERIES).agg(
             weighted_mean().alias("score"),
-            F.count("weight").alias("n_rows"),
+            *weighted_sums(),
             F.count("scenario_id").alias("n_readings"),
             F.max("field_end").alias("latest_date"),
         )
-    )
-    return upserting(totals, table)
+
+    def merge(totals: DataFrame) -> DataFrame:
+        sums = totals.groupBy(*SERIES).agg(
+            *merged_sums(),
+            F.sum("n_readings").alias("n_readings"),
+            F.max("latest_date").alias("latest_date"),
+        )
+        return sums.withColumn("score", mean_of_sums())
+
+    narrowed = readings.select(*polled, "entity", *figures)
+    return accumulating_distinct(narrowed, table, polled, unseen, total, merge)
 
 
 def weekly_points(readings: DataFrame, table: VersionedTable) -> DataStreamWriter:
@@ -60,7 +78,16 @@ def weekly_points(readings: DataFrame, table: VersionedTable) -> DataStreamWrite
 
 def reading_states(updates: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Keep the winning update of each reading, whatever is redelivered or out of order."""
-    return upserting(revisions.latest_states(updates), table)
+
+    def unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+        ids = drop_copies(batch.select("update_id"), ["update_id"])
+        return ids if seen is None else ids.subtract(seen)
+
+    def total(batch: DataFrame, new_ids: DataFrame) -> DataFrame:
+        return revisions.latest_states(filter_keys(batch, new_ids, ["update_id"]))
+
+    keyed = having_values(updates, *READING)
+    return accumulating_distinct(keyed, table, ["update_id"], unseen, total, revisions.merge_states)
 
 
 def unkeyed_updates(updates: DataFrame, path: str) -> DataStreamWriter:

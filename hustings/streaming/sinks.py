@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,10 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hustings.publishing.versioned import VersionedTable
 from hustings.sources.folders import materialize
 
-_LOG = logging.getLogger(__name__)
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
 
 def start(writer: DataStreamWriter, progress_dir: str, every: str | None = None) -> StreamingQuery:
     """Start a stream that stops once it has caught up, or that looks for rows ``every`` so often.
@@ -36,21 +31,6 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def upserting(aggregates: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Write the groups of a streaming aggregate that each batch changed."""
-    if "RocksDB" not in aggregates.sparkSession.conf.get(_STATE_STORE):
-        _LOG.warning("%s keeps its growing state on the heap; see %s", table.path, _STATE_STORE)
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        if batch_id == table.latest_version():
-            # A replayed batch is in the table, but Spark saves state only while it is being read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.replace(changed, version=batch_id)
-
-    return aggregates.writeStream.outputMode("update").foreachBatch(write)
-
-
 def _add_totals(
     totals: DataFrame, table: VersionedTable, merge: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> None:
@@ -78,6 +58,36 @@ def accumulating(
     return rows.writeStream.foreachBatch(write)
 
 
+def accumulating_distinct(
+    rows: DataFrame,
+    table: VersionedTable,
+    seen_by: Sequence[str],
+    unseen: Callable[[DataFrame, DataFrame | None], DataFrame],
+    total: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Like ``accumulating``, for totals that count something once however often it comes.
+
+    ``unseen`` finds what is new in a batch, given all that it found before for the batch's
+    ``seen_by`` keys, or None at first. ``total`` gets that beside the batch. It is kept in a second
+    table, ``<path>_seen``, which takes a batch last, so that a replay finds the same things new.
+    """
+    seen = VersionedTable(table.spark, f"{table.path.rstrip('/')}_seen", seen_by)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == seen.latest_version():
+            return
+        fresh = materialize(unseen(batch, seen.rows_of(batch) if seen.exists() else None))
+        if batch_id != table.latest_version():
+            _add_totals(total(batch, fresh), table, merge, batch_id)
+        if seen.exists():
+            seen.replace(fresh.unionByName(seen.rows_of(fresh)), version=batch_id)
+        else:
+            seen.replace(fresh, version=batch_id, most_rows=fresh.count())
+
+    return rows.writeStream.foreachBatch(write)
+
+
 def reducing(
     rows: DataFrame,
     table: VersionedTable,

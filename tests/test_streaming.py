@@ -110,3 +110,24 @@ def test_weeks_are_revised_without_a_state_store(spark, tmp_path):
         (1, "X", "b", day(0), None, 2),
     ]
     assert not [*out.glob("progress/*/state/*")]
+
+
+def test_repeats_across_batches_count_once_without_a_state_store(spark, tmp_path):
+    def polls(*numbers):
+        return [poll("a", 10 * n, 100, scenario_id=f"s{n}", field_end=day(n)) for n in numbers]
+
+    def updates(*ids):
+        return [poll("a", n, scenario_id="s", update_id=n) for n in ids]
+
+    def live_tables():
+        averages = jobs.stream_weighted_average(spark, data_dir, str(out))
+        states = jobs.stream_apply_updates(spark, data_dir, str(out))
+        return sorted_tuples(averages), sorted_tuples(states, "update_id", "score", "n_updates")
+
+    first = {"observations": polls(2, 3), "observation_updates": updates(2, 3)}
+    data_dir, out = write_data_folder(tmp_path / "in", **first), tmp_path / "out"
+    assert live_tables() == ([(1, "X", "a", 25, 2, 2, day(3))], [(3, 3, 2)])
+    add_part(data_dir, "observations", polls(1, 2))
+    add_part(data_dir, "observation_updates", updates(1, 2))
+    assert live_tables() == ([(1, "X", "a", 20, 4, 3, day(3))], [(3, 3, 3)])
+    assert {path.parts[-3] for path in out.glob("progress/*/state/*")} == {"quarantine"}
