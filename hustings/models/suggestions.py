@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions import clamp
@@ -15,7 +15,7 @@ from hustings.functions.amounts import midpoint
 from hustings.functions.text import plain_title, title_words
 from hustings.models.batches import NotConverged
 from hustings.operators.prepare import having_values
-from hustings.operators.skew import lookup_join
+from hustings.operators.skew import lookup_join, partitions_for
 from hustings.sources.folders import materialize
 
 _HELD_OUT_EVERY = 5
@@ -59,17 +59,28 @@ def _word_evidence(train: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _likeliest_categories(titles: DataFrame, model: DataFrame) -> DataFrame:
-    """Each ``title``'s best category, among those with which it shares a word."""
-    words = titles.select("title", F.explode("words").alias("word")).distinct()
-    scores = (
-        lookup_join(words, model, ["word"], spread_by=["title"])
-        .groupBy("title", "category", "prior", "per_word")
-        .agg(F.sum("evidence").alias("evidence"))
+    """Each ``title``'s best category, among those with which it shares a word.
+
+    A word brings its categories as one list, which is opened only in the task that scores the
+    title. So the rows for every word and category of a title are never shuffled.
+    """
+    entries = F.collect_list(F.struct("category", "prior", "per_word", "evidence"))
+    by_word = materialize(model.groupBy("word").agg(entries.alias("entries")))
+    most_categories = by_word.agg(F.max(F.array_size("entries"))).first()[0] or 0
+    distinct = materialize(titles.select("title", "words").distinct())
+    n_partitions = partitions_for(distinct, distinct.count() * most_categories)
+    words = distinct.repartition(n_partitions, "title").select(
+        "title", F.explode("words").alias("word")
     )
-    known = lookup_join(words, model.select("word").distinct(), ["word"], spread_by=["title"])
-    likelihood = F.round(F.expr("prior + count * per_word + evidence"), 6)
+    likelihood = F.round(F.expr("prior + n_known * per_word + evidence"), 6)
     return (
-        scores.join(known.groupBy("title").count(), "title")
+        lookup_join(words, by_word, ["word"], spread_by=["title"])
+        # Spark skips this shuffle if the vocabulary was broadcast, as no word has left its title.
+        .repartition(n_partitions, "title")
+        .withColumn("n_known", F.count("*").over(Window.partitionBy("title")))
+        .select("title", "n_known", F.inline("entries"))
+        .groupBy("title", "n_known", "category", "prior", "per_word")
+        .agg(F.sum("evidence").alias("evidence"))
         .groupBy("title")
         .agg(F.min_by("category", F.struct(-likelihood, "category")).alias("predicted"))
     )

@@ -194,3 +194,19 @@ def test_screening_shuffles_the_readings_of_quiet_contests_once(spark, tmp_path)
     data_dir = write_data_folder(tmp_path / "in", observations=rows)
     work = work_of("rogue_waves", with_shards_of(spark, 1_000), data_dir, tmp_path)
     assert [n_rows for n_rows in work.shuffles() if n_rows > 100] == [len(rows)]
+
+
+@pytest.mark.parametrize("shard_rows", [100_000, 5], ids=["broadcast", "joined"])
+def test_classifying_shuffles_no_row_per_title_and_category(spark, tmp_path, shard_rows):
+    topics, places = [f"t{letter}" for letter in "abcdefghijklmnopqrst"], "abcdefghij"
+    rows = [
+        {"measure": f"fund {topic} {place}", "category": topic}
+        for topic in topics
+        for place in places
+    ]
+    data_dir = write_data_folder(tmp_path / "in", policy_measures=rows)
+    session = with_shards_of(spark, shard_rows)
+    with recorded(session, tmp_path / "events") as work:
+        suggested = JOBS["classify_measure_category"](session, data_dir).collect()
+    assert [row.predicted == row.category for row in suggested] == [True] * len(rows)
+    assert max(work.shuffles()) <= 3 * len(rows)
