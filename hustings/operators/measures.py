@@ -16,7 +16,7 @@ from hustings.operators.averages import leading_averages
 from hustings.operators.ordering import first_rows
 from hustings.operators.prepare import having_values
 from hustings.operators.selection import filter_facets
-from hustings.operators.skew import spread_join, with_position
+from hustings.operators.skew import partitions_for, spread_join, with_position
 
 # The columns that each view shows after the candidate and the measure.
 VIEWS = {
@@ -163,7 +163,8 @@ def feasibility_cube(measures: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each dimension left out. Each candidate's own small cube is built
     within one task and the cubes are then added up, so the sixteenfold rows that ``cube`` with a
-    distinct count would shuffle never leave their task.
+    distinct count would shuffle never leave their task. Spark would size those tasks by the few
+    bytes that reach them, so their number is set from the rows that they make.
     """
     dimensions = [F.coalesce(name, F.lit("unknown")).alias(name) for name in _CUBE_BITS]
     counted = distinct_measures(measures).groupBy(*CANDIDATE, *dimensions).agg(*_measure_counts())
@@ -173,8 +174,9 @@ def feasibility_cube(measures: DataFrame) -> DataFrame:
         for name, bit in _CUBE_BITS.items()
     ]
     totals = [F.sum(name).alias(name) for name in ("n_measures", "n_estimated")]
+    n_partitions = partitions_for(measures, measures.count() * 2 ** len(_CUBE_BITS))
     return (
-        counted.repartition(*CANDIDATE)
+        counted.repartition(n_partitions, *CANDIDATE)
         .withColumn("rolled_up", subsets)
         .groupBy(*CANDIDATE, "rolled_up", *cell)
         .agg(*totals)

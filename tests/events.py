@@ -47,6 +47,14 @@ class Work:
         joins = [node for node in self.nodes() if "Join" in node["nodeName"]]
         return self._by_stage(joins, "number of output rows")
 
+    def most_exploded(self) -> int:
+        """The most rows that exploding a list made in one task."""
+        nodes = [node for node in self.nodes() if node["nodeName"] == "Generate"]
+        ids = {metric["accumulatorId"] for node in nodes for metric in node["metrics"]}
+        ends = [event for event in self.events if event["Event"] == "SparkListenerTaskEnd"]
+        updates = (update for end in ends for update in end["Task Info"]["Accumulables"])
+        return max(int(update["Update"]) for update in updates if update["ID"] in ids)
+
     def shuffled_bytes(self) -> int:
         """The bytes written by all shuffles together."""
         return sum(self._by_stage(self.nodes(), "shuffle bytes written"))

@@ -210,3 +210,14 @@ def test_classifying_shuffles_no_row_per_title_and_category(spark, tmp_path, sha
         suggested = JOBS["classify_measure_category"](session, data_dir).collect()
     assert [row.predicted == row.category for row in suggested] == [True] * len(rows)
     assert max(work.shuffles()) <= 3 * len(rows)
+
+
+def test_a_task_of_the_cube_gets_no_more_cells_from_a_larger_table(spark, tmp_path):
+    def most_cells(n_rows):
+        rows = [{"entity": f"c{n}", "measure": "m"} for n in range(n_rows)]
+        folder = tmp_path / str(n_rows)
+        data_dir = write_data_folder(folder, policy_measures=rows)
+        work = work_of("feasibility_cube", with_shards_of(spark, 1_000), data_dir, folder)
+        return work.most_exploded()
+
+    assert 0 < most_cells(10_000) < 1.25 * most_cells(2_500)
