Shuffle readings once per table in first_round_report

Symptom: first_round_report shuffled about 17 times the bytes it read.
Evidence: On 0.043 GB it wrote and read 753 MB of shuffle. The distinct count behind the averages took 335 MB in two shuffles and the daily trend 245 MB in two more, as nearly every reading has its own id and day and so nothing combines before the shuffle.
Fix: Averages and trends each shuffle narrow readings once, by race, in partitions that follow the row count. Hot races are noticed during the headline scan and split by id or day; if one id or day would overfill a task, the former plan is used. The only new broadcast is the list of hot races, about one entry per partition at most.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1289 -> 1148 s, shuffle 8.45 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.92 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 805 -> 738 MB; at 6 GB of input CPU 5173 -> 4828 s, shuffle 52.20 -> 25.16 GB, spill 7.15 -> 0.00 GB, read 4.70 -> 5.51 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1498 -> 1244 s, shuffle 9.12 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.98 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -11,6 +11,7 @@ from hustings.functions.weights import mean_of_sums, merged_sums, weighted_mean,
 from hustings.keys import RACE, SERIES
 from hustings.operators.ordering import best_average_first, place, top_rows
 from hustings.operators.prepare import having_values
+from hustings.operators.skew import Shards
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _HALF_LIVES_PER_PERIOD = 64
@@ -21,15 +22,30 @@ def mean_scores(readings: DataFrame, by: Sequence[str] = RACE) -> DataFrame:
     return readings.groupBy(*by, "entity").agg(weighted_mean().alias("score"))
 
 
+def polled_scenario() -> Column:
+    """What a race can be split by without parting an id. Rows that have none may go anywhere."""
+    return F.coalesce("scenario_id", F.col("row_id").cast("string"))
+
+
 def weighted_average(
-    readings: DataFrame, by: Sequence[str] = RACE, also: Sequence[Column] = ()
+    readings: DataFrame,
+    by: Sequence[str] = RACE,
+    also: Sequence[Column] = (),
+    shards: Shards | None = None,
 ) -> DataFrame:
     """Each candidate's weighted mean, the number of polled scenarios behind it, and its rank.
 
-    The aggregates in ``also`` are computed in the same pass.
+    The aggregates in ``also`` are computed in the same pass. A distinct count shuffles all of them
+    twice for nearly every reading. Given ``shards`` of ``by`` that are spread by
+    ``polled_scenario``, the readings are shuffled once and their ids are told apart there.
     """
-    figures = [weighted_mean().alias("score"), F.count_distinct("scenario_id").alias("n_readings")]
-    averages = having_values(readings, "entity").groupBy(*by, "entity").agg(*figures, *also)
+    named, n_readings = having_values(readings, "entity"), F.count_distinct("scenario_id")
+    if shards is not None:
+        in_shard = Window.partitionBy(*shards.by, "entity").orderBy("scenario_id")
+        named = shards.deal(named).withColumn("_previous", F.lag("scenario_id").over(in_shard))
+        n_readings = F.count(F.nullif("scenario_id", "_previous"))
+    figures = [weighted_mean().alias("score"), n_readings.alias("n_readings")]
+    averages = named.groupBy(*by, "entity").agg(*figures, *also)
     return averages.withColumn("position", place(by, best_average_first()))
 
 

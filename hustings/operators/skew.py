@@ -10,9 +10,11 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hustings.sources.folders import materialize
@@ -25,6 +27,10 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 _PROBES_PER_SHARD = 200
 
+# A sketch of the n largest keys then misses none with an nth of the rows. Spark limits its size.
+_COUNTERS_PER_KEY = 16
+_MOST_SKETCHED_KEYS = 1_000_000 // _COUNTERS_PER_KEY
+
 # A table of narrow rows may be broadcast up to the size of this many shards.
 _BROADCAST_SHARDS = 5
 
@@ -109,6 +115,84 @@ def hot_keys(df: DataFrame, keys: Sequence[str], shard_rows: int | None = None)
     return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(entries)))
 
 
+class Shards(NamedTuple):
+    """A division of a table's ``n_rows`` by ``keys``, in which ``spread_by`` splits the hot ones.
+
+    Once dealt, the rows can be grouped, numbered and joined ``by`` shard with no further shuffle.
+    ``hot`` lists about one key per shuffle partition at most, as ``hot_keys`` does.
+    """
+
+    keys: Sequence[str]
+    spread_by: Column
+    hot: DataFrame | None
+    n_rows: int
+
+    @property
+    def by(self) -> list[str]:
+        """The columns that identify a shard."""
+        return [*self.keys] if self.hot is None else [*self.keys, "_shard"]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle each row to its shard."""
+        return self._shuffle(rows, lambda n_shards: F.pmod(F.xxhash64(self.spread_by), n_shards))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Shuffle each row of another table to every shard of its key."""
+        return self._shuffle(lookup, lambda n_shards: F.explode(F.sequence(F.lit(0), n_shards - 1)))
+
+    def _shuffle(self, df: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
+        if self.hot is not None:
+            df = df.join(F.broadcast(self.hot), _key_hash(self.keys) == F.col("_hot"), "left")
+            df = df.withColumn("_shard", shard(F.coalesce("_shards", F.lit(1))))
+        return df.drop("_hot", "_shards").repartition(partitions_for(df, self.n_rows), *self.by)
+
+
+def observe_shards(
+    df: DataFrame, keys: Sequence[str], spread_by: Column
+) -> tuple[DataFrame, Callable[[], Shards | None]]:
+    """Look for hot keys during a pass over ``df`` that is needed anyway.
+
+    Returns the rows to use in that pass, and a function to call once it has run. That gives the
+    ``Shards``, or None if the rows of one key and one value of ``spread_by`` would overfill a task.
+    """
+    shard_rows, n_listed = _shard_rows(df), min(shuffle_partitions(df), _MOST_SKETCHED_KEYS)
+    rows_per_probe = math.ceil(shard_rows / _PROBES_PER_SHARD)
+    is_probe = F.pmod(_key_hash([*keys, "row_id"]), F.lit(rows_per_probe)) == 0
+    probes = {
+        "_key": F.when(is_probe, _key_hash(keys)),
+        "_part": F.when(is_probe, _key_hash([*keys, spread_by])),
+    }
+    # One more value is listed: the null of the rows that are not probed.
+    bounds = f"{n_listed + 1}, {_COUNTERS_PER_KEY * n_listed}"
+    sketches = [F.expr(f"approx_top_k({name}, {bounds}) AS {name}") for name in probes]
+    seen = Observation()
+    observed = df.withColumns(probes).observe(seen, F.count("*").alias("n_rows"), *sketches)
+
+    def larger_than(n_rows: float, probe: str) -> dict[int, int]:
+        sizes = {key: n * rows_per_probe for key, n in seen.get[probe] if key is not None}
+        return {key: size for key, size in sizes.items() if size > n_rows}
+
+    def shards() -> Shards | None:
+        try:
+            n_rows = seen.get["n_rows"]
+        except Py4JJavaError:
+            # Spark skips a scan that no row can pass, and then has no figures to hand over.
+            return None
+        task_rows = max(n_rows / partitions_for(df, n_rows), rows_per_probe)
+        if larger_than(max(shard_rows, task_rows), "_part"):
+            return None
+        most_rows = min(shard_rows, task_rows)
+        # Shards meet in tasks at random, so many small ones fill them more evenly.
+        hot = [
+            {"_hot": key, "_shards": math.ceil(_TASK_SHARDS * size / most_rows)}
+            for key, size in larger_than(most_rows, "_key").items()
+        ]
+        listed = df.sparkSession.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
+        return Shards(keys, spread_by, listed, n_rows)
+
+    return observed.drop(*probes), shards
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

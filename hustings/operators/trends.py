@@ -18,6 +18,7 @@ from hustings.keys import RACE, SERIES
 from hustings.operators.ordering import best_average_first, first_rows
 from hustings.operators.prepare import having_values
 from hustings.operators.selection import filter_facets
+from hustings.operators.skew import Shards
 
 # The number of candidates whose trend is shown unless others are chosen.
 TREND_LINES = 4
@@ -27,19 +28,36 @@ def weighted_trend(
     readings: DataFrame,
     entities: DataFrame | Sequence[str] | None = None,
     by: Sequence[str] = RACE,
+    shards: Shards | None = None,
 ) -> DataFrame:
     """The weighted mean per last day of fieldwork, for all candidates or for the given ones.
 
     ``entities`` is a list of names, or a table of the chosen candidates of each ``by`` group.
+    Given ``shards`` of ``by`` that are spread by day, one shuffle serves that table and the means.
     """
     key = [*by, "entity"]
     dated = having_values(readings, "entity", "field_end")
+    if shards is not None and isinstance(entities, DataFrame):
+        return _trend_in_shards(dated, entities.select(*key), shards)
     days = dated.groupBy(*key, "field_end").agg(weighted_mean().alias("score"))
     if isinstance(entities, DataFrame):
         return days.join(entities.select(*key).distinct(), key)
     return filter_facets(days, {"entity": entities})
 
 
+def _trend_in_shards(dated: DataFrame, entities: DataFrame, shards: Shards) -> DataFrame:
+    # With the name among the keys of the join, Spark would shuffle the readings again.
+    lines = shards.copy(entities).groupBy(*shards.by).agg(F.collect_set("entity").alias("_names"))
+    return (
+        shards.deal(dated)
+        .join(lines.hint("shuffle_hash"), shards.by)
+        .where(F.array_contains("_names", F.col("entity")))
+        .groupBy(*shards.by, "entity", "field_end")
+        .agg(weighted_mean().alias("score"))
+        .drop("_shard")
+    )
+
+
 def leading_trend(readings: DataFrame, k: int = TREND_LINES, by: Sequence[str] = RACE) -> DataFrame:
     """``weighted_trend`` of the ``k`` candidates with the highest peaks, in one pass.
 

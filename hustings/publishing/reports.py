@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.labels import value_label
-from hustings.keys import CONTEST, DUEL, SERIES
+from hustings.keys import CONTEST, DUEL, RACE, SERIES
 from hustings.models.qualification import DEFAULT_SIGMA, topk_probability
 from hustings.operators import averages, context, duels, matrices, measures, standings, trends
 from hustings.operators.formatting import format_values
 from hustings.operators.ordering import best_row_first
 from hustings.operators.prepare import having_values, to_readings
 from hustings.operators.selection import filter_facets
-from hustings.operators.skew import with_position
+from hustings.operators.skew import observe_shards, with_position
 from hustings.sources.folders import materialize
-from hustings.sources.tables import run_together, write_table, write_tables
+from hustings.sources.tables import write_table, write_tables
 
 Report = dict[str, DataFrame]
 
@@ -26,28 +26,29 @@ def write_first_round(
     """Write the headlines, averages, top-two chances and trends, and the matrix of all scenarios.
 
     There are three passes: one for the headlines, one for the trends, and one that summarises every
-    series for the other tables and for the choice of trend lines.
+    series for the other tables and for the choice of trend lines. The first also notes which races
+    are large, so that the others can shuffle their readings once, by race, and split only those.
     """
 
     def in_scenario(rows: DataFrame) -> DataFrame:
         return filter_facets(rows, {"scenario": scenario})
 
+    rows = having_values(prepared, "scenario", "source")
+    rows, shards_by_id = observe_shards(rows, RACE, averages.polled_scenario())
+    rows, shards_by_day = observe_shards(rows, RACE, F.col("field_end"))
+    # This reads the rows at once, which the shards wait for.
+    headlines = standings.headlines(in_scenario(rows))
+
     readings = to_readings(prepared)
     extras = [F.max("score").alias("peak"), F.avg("score").alias("plain_mean")]
-    all_series, headlines = run_together(
-        prepared.sparkSession,
-        [
-            lambda: materialize(averages.weighted_average(readings, also=extras)),
-            lambda: standings.headlines(in_scenario(having_values(prepared, "source"))),
-        ],
-    )
+    all_series = materialize(averages.weighted_average(readings, RACE, extras, shards_by_id()))
     series, plain = in_scenario(all_series), all_series.withColumn("score", F.col("plain_mean"))
     leading = standings.top_by_peak(series.withColumn("score", F.col("peak")), trends.TREND_LINES)
     tables = {
         "headlines": headlines,
         "averages": series.drop("peak", "plain_mean"),
         "top_two_chances": topk_probability(series, sigma=sigma),
-        "trends": trends.weighted_trend(in_scenario(readings), leading),
+        "trends": trends.weighted_trend(in_scenario(readings), leading, RACE, shards_by_day()),
         "scenario_matrix": matrices.scenario_cells(plain),
     }
     return write_tables(tables, folder)

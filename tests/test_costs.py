@@ -54,6 +54,18 @@ def test_the_input_is_scanned_few_times(session, small_dir, tmp_path, name, tabl
     assert 1 <= len(work_of(name, session, small_dir, tmp_path).scans(f"{table}.parquet")) <= most
 
 
+@pytest.mark.parametrize("n_contests", [20, 1], ids=["even", "hot"])
+def test_averages_and_trends_each_shuffle_the_reports_readings_once(spark, tmp_path, n_contests):
+    rows = [
+        poll(name, n, contest_id=n % n_contests, scenario_id=f"s{n}", field_end=day(n))
+        for n in range(1_000)
+        for name in "abcdef"
+    ]
+    data_dir = write_data_folder(tmp_path / "in", observations=rows)
+    work = work_of("first_round_report", with_shards_of(spark, 1_000), data_dir, tmp_path)
+    assert [n_rows for n_rows in work.shuffles() if n_rows > 500] == [len(rows)] * 2
+
+
 def test_an_export_shuffles_its_rows_once(session, small_dir, tmp_path):
     work = work_of("export_observations", session, small_dir, tmp_path)
     n_rows = pq.read_table(f"{small_dir}/observations.parquet").num_rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from hustings.sources import folders
 from hustings.sources import tables as parquet_tables
 from hustings.sources.schemas import FILE_SCHEMAS
 from tests import awkward
-from tests.building import add_part, poll, sorted_tuples, write_data_folder
+from tests.building import add_part, day, poll, sorted_tuples, write_data_folder
 from tests.comparing import assert_same_rows, grouped, run_sql
 
 
@@ -247,6 +248,41 @@ def test_a_rerun_replaces_a_reports_tables(spark, small_dir, awkward_dir, tmp_pa
         assert_same_rows(pq.read_table(tmp_path / name), defined(job, awkward_dir))
 
 
+@pytest.mark.parametrize("n_copies", [0, 2_000], ids=["split", "unsplittable"])
+def test_hot_races_with_odd_rows_give_the_same_report(hot_spark, tmp_path, n_copies):
+    pick = random.Random(0).choice
+    pools = {
+        "contest_id": [1, 1, 1, 2],
+        "scenario": awkward.SCENARIOS,
+        "source": awkward.SOURCES,
+        "scenario_id": [*map(str, range(60)), "", *[None] * 30],
+        "field_end": [*map(day, range(30)), None],
+    }
+    rows = [
+        poll(pick(awkward.NAMES), pick(awkward.NUMBERS), pick(awkward.SIZES))
+        | {name: pick(pool) for name, pool in pools.items()}
+        for _ in range(2_000)
+    ]
+    rows += [poll("Ana", 10, scenario_id="0")] * n_copies
+    data_dir = write_data_folder(tmp_path / "in", **{**awkward.tables(), "observations": rows})
+    first_round.first_round_report(hot_spark, data_dir, str(tmp_path))
+    tables = {
+        "headlines": first_round.first_round_report,
+        "averages": first_round.weighted_average,
+        "trends": catalog.jobs()["weighted_trend"],
+        "scenario_matrix": first_round.scenario_matrix,
+    }
+    for name, job in tables.items():
+        assert_same_rows(pq.read_table(tmp_path / name), defined(job, data_dir))
+
+
+@pytest.mark.parametrize("choice", [{"sources": []}, {"sources": ["T"]}, {"scenario": "Y"}])
+def test_a_choice_that_matches_nothing_gives_an_empty_report(spark, tmp_path, choice):
+    data_dir = write_data_folder(tmp_path / "in", observations=[poll("a", 30)])
+    assert first_round.first_round_report(spark, data_dir, str(tmp_path), **choice).isEmpty()
+    assert [pq.read_table(tmp_path / name).num_rows for name in ("averages", "trends")] == [0, 0]
+
+
 def test_reports_follow_the_chosen_institutes_and_measures(spark, tmp_path):
     polls = [poll("a", 30), poll("b", 20), poll("c", 19), poll("c", 90, source="T")]
     measures = [

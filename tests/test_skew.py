@@ -78,6 +78,23 @@ def test_a_hot_key_ends_up_in_several_tasks(rows):
         assert placed[placed.key == 0].task.value_counts(normalize=True).max() < 0.7
 
 
+def shards_of(rows, spread_by):
+    observed, shards = skew.observe_shards(rows, ["key"], spread_by)
+    observed.count()
+    return shards()
+
+
+def test_shards_split_hot_keys_and_keep_quiet_ones_whole(rows):
+    dealt = shards_of(rows, F.col("row_id")).deal(rows)
+    placed = dealt.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 9000 and placed.task.value_counts(normalize=True).max() < 0.25
+    assert placed[placed.key > 0].groupby("key").task.nunique().max() == 1
+
+
+def test_there_are_no_shards_if_a_hot_key_cannot_be_split(rows):
+    assert shards_of(rows, F.lit("the same everywhere")) is None
+
+
 def test_results_survive_the_loss_of_all_shuffle_output(rows):
     lookup = rows.sparkSession.range(500).withColumnRenamed("id", "key")
     numbered = skew.with_position(skew.spread_join(rows, lookup, ["key"]), ["key"], ["row_id"])
