@@ -49,7 +49,8 @@ def replacement_rows(winners: DataFrame) -> DataFrame:
 
 def apply_updates(observations: DataFrame, winners: DataFrame) -> DataFrame:
     """The observations after ``winning_updates`` have replaced, added or removed their keys."""
-    untouched = sparse_join(observations, winners.select(*READING), READING, "left_anti")
+    keys = winners.select(*READING)
+    untouched = sparse_join(observations, keys, READING, "left_anti", store_candidates=True)
     return base_rows(untouched).unionByName(replacement_rows(winners))
 
 

@@ -266,11 +266,13 @@ def sparse_join(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("row_id",),
+    store_candidates: bool = False,
 ) -> DataFrame:
     """A ``lookup_join`` for a ``lookup`` that matches few of the ``rows``.
 
     Where it is too large to broadcast, only the rows that may match are shuffled. Any others that
     the join keeps come from a second scan, so ``rows`` must be the same each time it is read.
+    Looking for hot keys takes one more, unless ``store_candidates`` keeps the rows that may match.
     """
     stored = materialize(lookup)
     n_keys = stored.count()
@@ -281,6 +283,8 @@ def sparse_join(
         return spread_join(rows, stored, on, how, spread_by)
     n_blocks = min(math.ceil(n_keys / _SIEVE_KEYS_PER_BLOCK), _broadcast_rows(stored))
     candidates, unmatched = _sift(rows, stored, on, n_blocks)
+    if store_candidates:
+        candidates = materialize(candidates)
     joined = spread_join(candidates, stored, on, how, spread_by)
     if how in ("left", "left_anti"):
         return joined.unionByName(unmatched, allowMissingColumns=True)

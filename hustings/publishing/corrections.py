@@ -37,7 +37,7 @@ def _winners(updates: DataFrame, path: str) -> DataFrame:
 
 
 def _digests(observations: DataFrame, winners: DataFrame, part: Sequence[str]) -> DataFrame:
-    """For each ``part``, a sum of hashes that any added, changed or removed row alters."""
+    """Each part's ``n_rows``, and a sum of hashes that any added, changed or removed row alters."""
 
     def hashed(rows: DataFrame) -> DataFrame:
         # The hash skips nulls, so it is also told which columns are null.
@@ -45,7 +45,8 @@ def _digests(observations: DataFrame, winners: DataFrame, part: Sequence[str]) -
         return rows.select(*part, digest.cast("decimal(28)").alias("digest"))
 
     rows = hashed(observations).union(hashed(winners))
-    return rows.groupBy(*part).agg(F.sum("digest").alias("digest"))
+    figures = F.sum("digest").alias("digest"), F.count("*").alias("n_rows")
+    return materialize(rows.groupBy(*part).agg(*figures))
 
 
 def _redo_changed(digests: DataFrame, path: str, redo: Callable[[DataFrame | None], None]) -> None:
@@ -53,13 +54,13 @@ def _redo_changed(digests: DataFrame, path: str, redo: Callable[[DataFrame | Non
 
     Their digests are blanked first and recorded last, so after a stop those parts are redone.
     """
+    digests = digests.drop("n_rows")
     part = digests.drop("digest").columns
     record = VersionedTable(digests.sparkSession, path, part)
     if not record.exists():
         redo(None)
-        record.replace(digests)
+        record.replace(digests, most_rows=digests.count())
         return
-    digests = materialize(digests)
     unpaired = digests.union(record.read()).groupBy(*digests.columns).count().where("count = 1")
     changed = materialize(unpaired.select(*part).distinct())
     if not changed.isEmpty():
@@ -97,13 +98,13 @@ def merge_updates(observations: DataFrame, updates: DataFrame, folder: str) -> D
 
     steps = [lambda: _winners(updates, f"{folder}/merged_updates"), set_unkeyed_aside]
     winners, _ = run_together(spark, steps)
+    digests = _digests(observations, winners, POLLED_SCENARIO)
 
     def merge(parts: DataFrame | None) -> None:
         rows = _within(observations, parts, "row_id"), _within(winners, parts, "update_id")
-        most_rows = None if target.exists() else observations.count() + winners.count()
+        most_rows = None if target.exists() else digests.agg(F.sum("n_rows")).first()[0] or 0
         _replace_parts(target, revisions.apply_updates(*rows), parts, most_rows)
 
-    digests = _digests(observations, winners, POLLED_SCENARIO)
     _redo_changed(digests, f"{folder}/merged_inputs", merge)
     return target.read()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
 from functools import partial
@@ -14,6 +15,7 @@ from hustings.operators.skew import HOT_KEY_ROWS_SETTING
 from hustings.publishing.versioned import BUCKET_ROWS_SETTING
 from hustings.sources.tables import run_together
 from tests.building import add_part, day, poll, sorted_tuples, write_data_folder
+from tests.comparing import assert_same_rows, run_sql
 from tests.events import recorded
 from tests.test_plans import READ_ONLY
 
@@ -152,6 +154,27 @@ def test_a_feed_too_large_to_broadcast_adds_no_shuffle_of_the_observations(spark
     assert sum(n_rows for n_rows in work.shuffles() if n_rows > 1_000) == 5_000
 
 
+@pytest.mark.parametrize(("shard_rows", "n_scans"), [(100_000, 2), (3, 3)], ids=["small", "sifted"])
+def test_a_merge_scans_no_rows_just_to_size_it(spark, awkward_dir, tmp_path, shard_rows, n_scans):
+    job, session = JOBS["upsert_observations"], with_shards_of(spark, shard_rows)
+    with recorded(session, tmp_path / "events") as work:
+        merged = job(session, awkward_dir).toArrow()
+    assert_same_rows(merged, run_sql(catalog.definition(job), awkward_dir))
+    assert len(work.scans("/observations.parquet")) == n_scans
+
+
+def test_a_first_merge_has_buckets_for_all_its_rows(spark, tmp_path):
+    rows = [poll("a", 10, scenario_id="s")] * 400 + [poll(None, 10)] * 400
+    feed = [poll("b", 11, scenario_id="s", update_id=1)] * 2 + [poll(None, 12)]
+    data_dir = write_data_folder(tmp_path / "in", observations=rows, observation_updates=feed)
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS_SETTING, 50)
+    assert JOBS["upsert_observations"](session, data_dir, str(tmp_path)).count() == 801
+    (path,) = tmp_path.glob("merged_observations/*/manifest.json")
+    manifest = json.loads(path.read_text())
+    assert (manifest["most_rows"], manifest["n_buckets"]) == (801, 32)
+
+
 def test_doubling_a_line_up_at_most_quadruples_the_transfer_models_cells(spark, tmp_path):
     def cells(size):
         rows = [
