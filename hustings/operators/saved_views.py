Stop sorting whole input splits in saved_view_averages

Symptom: Each scan task of saved_view_averages held and sorted all its readings, so large splits spill to disk.
Evidence: Gathering the institutes of every id makes Spark's aggregate fall back to sorting, and it combines almost nothing: on 0.044 GB, 3,966,653 rows went in and 3,881,033 came out, in the costliest stage. Races that no view asks for were summed and sorted for the join too.
Fix: Readings stream into one shuffle by race, with hot races split and partitions that follow the row count. Unviewed races are dropped there before any sort, and ids are counted in place. Institutes are gathered only for ids that several of them used. If one id would overfill a task, the former plan is used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 777 -> 552 s, shuffle 5.26 -> 1.95 GB, spill 0.09 -> 0.00 GB, read 0.41 -> 0.63 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 403 -> 159 MB; at 6 GB of input CPU 3489 -> 1935 s, shuffle 37.52 -> 11.81 GB, spill 4.85 -> 0.00 GB, read 2.47 -> 3.80 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 638 -> 405 MB; with hot keys, at 1 GB of input CPU 865 -> 571 s, shuffle 5.53 -> 2.41 GB, spill 0.11 -> 0.00 GB, read 0.45 -> 0.67 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 403 -> 210 MB.

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.weights import mean_of_sums, merged_sums, weighted_sums
 from hustings.keys import CONTEST, RACE, SERIES
+from hustings.operators.averages import polled_scenario
 from hustings.operators.matrices import scenario_cells
 from hustings.operators.ordering import best_average_first, place
 from hustings.operators.prepare import having_values
 from hustings.operators.selection import HISTORY_COLUMNS
-from hustings.operators.skew import lookup_join, spread_join
+from hustings.operators.skew import Shards, find_shards, lookup_join, spread_join
 from hustings.operators.standings import latest_leaders, leading_pair, top_by_peak
 from hustings.operators.trends import TREND_LINES
 from hustings.sources.folders import materialize
@@ -77,10 +78,38 @@ def view_scores(settings: DataFrame, readings: DataFrame, *carried: str) -> Data
     return totals.select(*key, mean_of_sums().alias("score"))
 
 
+def _counted_sums(settings: DataFrame, readings: DataFrame, shards: Shards) -> DataFrame:
+    """Each institute's sums in the viewed races, and ``n_readings`` for the ids that only it used.
+
+    An id that several institutes used is not counted, and keeps rows of its own.
+    """
+    races = shards.copy(settings.select(*RACE).distinct()).hint("shuffle_hash")
+    one_id = Window.partitionBy(*shards.by, "entity", "scenario_id").orderBy("source")
+    whole_id = one_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_shared = F.min("source").over(whole_id) != F.max("source").over(whole_id)
+    is_first = F.col("scenario_id").isNotNull() & (F.row_number().over(one_id) == 1)
+    # Spark would move a semi join ahead of the dealing, and shuffle the readings for each.
+    return (
+        shards.deal(readings)
+        .join(races, shards.by)
+        .withColumns({"is_shared": is_shared, "is_first": is_first})
+        .groupBy(*SERIES, "source", F.expr("if(is_shared, scenario_id, NULL) AS scenario_id"))
+        .agg(*weighted_sums(), F.expr("count_if(is_first AND NOT is_shared) AS n_readings"))
+    )
+
+
 def view_averages(settings: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each setting's weighted averages, with exact counts of polled scenarios and ranks."""
-    sums = readings.groupBy(*SERIES, "source").agg(*weighted_sums())
-    counts = _additive_counts(readings, SERIES, "scenario_id", "n_readings")
+    """Each setting's weighted averages, with exact counts of polled scenarios and ranks.
+
+    To gather the institutes of every id, a task would sort all that it scans. So where the races
+    can be split, ids are counted in shards, and only those that institutes share are gathered.
+    """
+    shards = find_shards(readings, RACE, polled_scenario())
+    if shards is None:
+        sums, uncounted = readings.groupBy(*SERIES, "source").agg(*weighted_sums()), readings
+    else:
+        sums = uncounted = materialize(_counted_sums(settings, readings, shards))
+    counts = _additive_counts(uncounted, SERIES, "scenario_id", "n_readings")
     totals = (
         _chosen(settings, _with_counts(sums, counts))
         .groupBy("setting_id", "entity", *RACE)

@@ -123,6 +123,7 @@ class Shards(NamedTuple):
     """
 
     keys: Sequence[str]
+    key_hash: Column
     spread_by: Column
     hot: DataFrame | None
     n_rows: int
@@ -142,7 +143,7 @@ class Shards(NamedTuple):
 
     def _shuffle(self, df: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
         if self.hot is not None:
-            df = df.join(F.broadcast(self.hot), _key_hash(self.keys) == F.col("_hot"), "left")
+            df = df.join(F.broadcast(self.hot), self.key_hash == F.col("_hot"), "left")
             df = df.withColumn("_shard", shard(F.coalesce("_shards", F.lit(1))))
         return df.drop("_hot", "_shards").repartition(partitions_for(df, self.n_rows), *self.by)
 
@@ -158,8 +159,10 @@ def observe_shards(
     shard_rows, n_listed = _shard_rows(df), min(shuffle_partitions(df), _MOST_SKETCHED_KEYS)
     rows_per_probe = math.ceil(shard_rows / _PROBES_PER_SHARD)
     is_probe = F.pmod(_key_hash([*keys, "row_id"]), F.lit(rows_per_probe)) == 0
+    # Another table may hold the same keys in other types, which have other hashes.
+    key_hash = _key_hash([F.col(name).try_cast(df.schema[name].dataType) for name in keys])
     probes = {
-        "_key": F.when(is_probe, _key_hash(keys)),
+        "_key": F.when(is_probe, key_hash),
         "_part": F.when(is_probe, _key_hash([*keys, spread_by])),
     }
     # One more value is listed: the null of the rows that are not probed.
@@ -188,11 +191,18 @@ def observe_shards(
             for key, size in larger_than(most_rows, "_key").items()
         ]
         listed = df.sparkSession.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
-        return Shards(keys, spread_by, listed, n_rows)
+        return Shards(keys, key_hash, spread_by, listed, n_rows)
 
     return observed.drop(*probes), shards
 
 
+def find_shards(df: DataFrame, keys: Sequence[str], spread_by: Column) -> Shards | None:
+    """What ``observe_shards`` finds, in a pass of its own that reads only the columns it needs."""
+    observed, shards = observe_shards(df, keys, spread_by)
+    observed.count()
+    return shards()
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

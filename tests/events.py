@@ -55,6 +55,10 @@ class Work:
         updates = (update for end in ends for update in end["Task Info"]["Accumulables"])
         return max(int(update["Update"]) for update in updates if update["ID"] in ids)
 
+    def sorting_aggregates(self) -> int:
+        """How often an aggregate in some task gave up its hash table and sorted its input."""
+        return sum(self._by_stage(self.nodes(), "number of sort fallback tasks"))
+
     def shuffled_bytes(self) -> int:
         """The bytes written by all shuffles together."""
         return sum(self._by_stage(self.nodes(), "shuffle bytes written"))

@@ -68,6 +68,20 @@ def test_averages_and_trends_each_shuffle_the_reports_readings_once(spark, tmp_p
     assert [n_rows for n_rows in work.shuffles() if n_rows > 500] == [len(rows)] * 2
 
 
+@pytest.mark.parametrize("n_contests", [20, 1], ids=["even", "hot"])
+def test_view_averages_hold_no_readings_before_their_one_shuffle(spark, tmp_path, n_contests):
+    rows = [
+        poll(name, n, contest_id=n % n_contests, scenario_id=f"s{n}")
+        for n in range(1_000)
+        for name in "abcdef"
+    ]
+    views = [{"contest_id": contest} for contest in range(n_contests)]
+    data_dir = write_data_folder(tmp_path / "in", observations=rows, view_settings=views)
+    work = work_of("saved_view_averages", with_shards_of(spark, 100), data_dir, tmp_path)
+    assert work.sorting_aggregates() == 0
+    assert [n_rows for n_rows in work.shuffles() if n_rows > 1_000] == [len(rows)]
+
+
 def test_an_export_shuffles_its_rows_once(session, small_dir, tmp_path):
     work = work_of("export_observations", session, small_dir, tmp_path)
     n_rows = pq.read_table(f"{small_dir}/observations.parquet").num_rows

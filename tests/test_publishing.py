@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hustings import catalog
-from hustings.plans import editing, first_round, ingest, programmes, runoff
+from hustings.plans import editing, first_round, ingest, programmes, runoff, views
 from hustings.publishing import exports, loading, versioned
 from hustings.sources import folders
 from hustings.sources import tables as parquet_tables
@@ -248,8 +248,9 @@ def test_a_rerun_replaces_a_reports_tables(spark, small_dir, awkward_dir, tmp_pa
         assert_same_rows(pq.read_table(tmp_path / name), defined(job, awkward_dir))
 
 
-@pytest.mark.parametrize("n_copies", [0, 2_000], ids=["split", "unsplittable"])
-def test_hot_races_with_odd_rows_give_the_same_report(hot_spark, tmp_path, n_copies):
+@pytest.fixture(params=[0, 2_000], ids=["split", "unsplittable"])
+def hot_dir(request, tmp_path) -> str:
+    """Hot races with null, repeated and shared ids; in one case half the rows are one reading."""
     pick = random.Random(0).choice
     pools = {
         "contest_id": [1, 1, 1, 2],
@@ -263,9 +264,18 @@ def test_hot_races_with_odd_rows_give_the_same_report(hot_spark, tmp_path, n_cop
         | {name: pick(pool) for name, pool in pools.items()}
         for _ in range(2_000)
     ]
-    rows += [poll("Ana", 10, scenario_id="0")] * n_copies
-    data_dir = write_data_folder(tmp_path / "in", **{**awkward.tables(), "observations": rows})
-    first_round.first_round_report(hot_spark, data_dir, str(tmp_path))
+    rows += [poll("Ana", 10, scenario_id="0")] * request.param
+    return write_data_folder(tmp_path / "in", **{**awkward.tables(), "observations": rows})
+
+
+def test_hot_races_with_odd_rows_give_the_same_view_averages(hot_spark, hot_dir):
+    expected = defined(views.saved_view_averages, hot_dir)
+    assert_same_rows(views.saved_view_averages(hot_spark, hot_dir).toArrow(), expected)
+    assert expected.num_rows
+
+
+def test_hot_races_with_odd_rows_give_the_same_report(hot_spark, hot_dir, tmp_path):
+    first_round.first_round_report(hot_spark, hot_dir, str(tmp_path))
     tables = {
         "headlines": first_round.first_round_report,
         "averages": first_round.weighted_average,
@@ -273,7 +283,7 @@ def test_hot_races_with_odd_rows_give_the_same_report(hot_spark, tmp_path, n_cop
         "scenario_matrix": first_round.scenario_matrix,
     }
     for name, job in tables.items():
-        assert_same_rows(pq.read_table(tmp_path / name), defined(job, data_dir))
+        assert_same_rows(pq.read_table(tmp_path / name), defined(job, hot_dir))
 
 
 @pytest.mark.parametrize("choice", [{"sources": []}, {"sources": ["T"]}, {"scenario": "Y"}])

@@ -78,21 +78,22 @@ def test_a_hot_key_ends_up_in_several_tasks(rows):
         assert placed[placed.key == 0].task.value_counts(normalize=True).max() < 0.7
 
 
-def shards_of(rows, spread_by):
-    observed, shards = skew.observe_shards(rows, ["key"], spread_by)
-    observed.count()
-    return shards()
-
-
 def test_shards_split_hot_keys_and_keep_quiet_ones_whole(rows):
-    dealt = shards_of(rows, F.col("row_id")).deal(rows)
+    dealt = skew.find_shards(rows, ["key"], F.col("row_id")).deal(rows)
     placed = dealt.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(placed) == 9000 and placed.task.value_counts(normalize=True).max() < 0.25
     assert placed[placed.key > 0].groupby("key").task.nunique().max() == 1
 
 
 def test_there_are_no_shards_if_a_hot_key_cannot_be_split(rows):
-    assert shards_of(rows, F.lit("the same everywhere")) is None
+    assert skew.find_shards(rows, ["key"], F.lit("the same everywhere")) is None
+
+
+def test_every_shard_gets_the_lookup_rows_even_if_their_keys_have_another_type(rows):
+    lookup = rows.sparkSession.range(400).selectExpr("nullif(int(id % 200), 7) AS key", "id AS tag")
+    shards = skew.find_shards(rows, ["key"], F.col("row_id"))
+    joined = shards.deal(rows).join(shards.copy(lookup), shards.by).drop("_shard")
+    assert_same_rows(joined.toArrow(), rows.join(lookup, "key").toArrow())
 
 
 def test_results_survive_the_loss_of_all_shuffle_output(rows):
